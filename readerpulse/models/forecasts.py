@@ -1,0 +1,166 @@
+"""Forecasts of the weekly users and of the scorecard's metrics."""
+
+from datetime import date
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+
+from readerpulse import defaults
+from readerpulse.functions.columns import all_present, ratio
+from readerpulse.functions.dates import WEEKS_PER_YEAR, week_end
+from readerpulse.functions.periods import Period
+from readerpulse.operators.series import fill_weeks
+from readerpulse.plans.scorecard.metrics import METRICS, monthly_actuals
+from readerpulse.sources.inputs import Inputs
+from readerpulse.sources.schemas import FORECAST, PAGEVIEWS
+
+LEVEL_WEEKS = 8
+GROWTH_WEEKS = 26
+# Last year's lift is trusted by half at this size, more when larger and less when smaller.
+HALF_TRUSTED_LIFT = 0.3
+# Beyond counting noise, a week may pull the level this far from the recent median.
+LEVEL_PULL = 0.15
+NOISE_DEVIATIONS = 3
+
+LEARNED_SCENARIO = "learned forecast"
+# Metrics that can be negative; seasons add to them, and scale all others.
+SIGNED_METRICS = ("net_adds",)
+
+
+def one_week_ahead(counts: DataFrame, key: str, value: str) -> DataFrame:
+    """Add ``predicted`` to gap-free weekly series, from earlier weeks only.
+
+    The forecast is a series' recent level, times the growth by which such levels have lately
+    fallen short, times the lift that this week had a year ago. Growth and lift are learned from
+    all series together, since one alone is noisy.
+    """
+    in_order = Window.partitionBy(key).orderBy("week_end")
+    same_week = Window.partitionBy("week_end")
+
+    def year_ago(column: Column) -> Column:
+        return F.lag(column, WEEKS_PER_YEAR).over(in_order)
+
+    usual = F.percentile("site", 0.5).over(in_order.rowsBetween(-4, 4))
+    # A series' first week is usually partial, so it teaches no lift.
+    lift = F.when(F.row_number().over(in_order) > 1, ratio("site", "usual") - 1)
+    doubt = HALF_TRUSTED_LIFT**2 + ratio(F.lit(NOISE_DEVIATIONS**2), "usual")
+    trusted_lift = F.col("lift") ** 3 / (F.col("lift") ** 2 + doubt)
+
+    adjusted = F.col(value) / F.col("season")
+    median = F.percentile(adjusted, 0.5).over(in_order.rowsBetween(-4, 0))
+    room = LEVEL_PULL * median + NOISE_DEVIATIONS * F.sqrt(median + 1)
+    lately = in_order.rowsBetween(-GROWTH_WEEKS, -1)
+    growth = ratio(F.sum("site_calm").over(lately), F.sum("site_level").over(lately))
+    predicted = F.zeroifnull("level") * F.coalesce(growth, F.lit(1.0)) * F.col("season")
+    return (
+        counts.withColumn("site", F.sum(value).over(same_week))
+        .withColumn("usual", usual)
+        .withColumn("lift", lift)
+        .withColumn("season", 1 + F.zeroifnull(year_ago(trusted_lift)))
+        .withColumn("calm", F.least(F.greatest(adjusted, median - room), median + room))
+        .withColumn("level", F.avg("calm").over(in_order.rowsBetween(-LEVEL_WEEKS, -1)))
+        .withColumn("site_calm", F.sum(F.when(F.isnotnull("level"), F.col("calm"))).over(same_week))
+        .withColumn("site_level", F.sum("level").over(same_week))
+        .select(*counts.columns, predicted.alias("predicted"))
+    )
+
+
+def wau_forecast(
+    spark: SparkSession,
+    data_dir: str,
+    first_week: date = defaults.FIRST_WEEK,
+    last_week: date = defaults.LAST_WEEK,
+) -> DataFrame:
+    """Forecast each channel's weekly active users one week ahead, for a range of Sundays.
+
+    It covers the channels seen before the first week, beside what then happened.
+    """
+    channel = "session_channel_2"
+    counts = (
+        Inputs(spark, data_dir)
+        .read(PAGEVIEWS)
+        .where(all_present("user_id", channel) & (F.col("date") <= last_week))
+        .groupBy(channel, week_end("date").alias("week_end"))
+        .agg(F.count_distinct("user_id").alias("active_users"))
+        .withColumn("first_seen", F.min("week_end").over(Window.partitionBy(channel)))
+        .where(F.col("first_seen") < first_week)
+        .transform(fill_weeks, [channel], "active_users", last_week)
+    )
+    forecast = one_week_ahead(counts, channel, "active_users")
+    forecast = forecast.where(F.col("week_end") >= first_week)
+    return forecast.withColumnRenamed("predicted", "predicted_users")
+
+
+def project_months(actuals: DataFrame, year: int) -> DataFrame:
+    """From monthly ``actual`` values per ``metric``, a ``value`` for each month of ``year``.
+
+    The trend is a line whose slope is the median change on the year, which neither seasons nor
+    a broken month can tilt; with under a year of history it is the median change on the month.
+    A calendar month's season is its mean departure from that line.
+    """
+    metric = Window.partitionBy("metric")
+    actual, time = F.col("actual"), F.col("time")
+
+    def monthly_change(months: int) -> Column:
+        then = F.max(actual).over(metric.orderBy(time).rangeBetween(-months, -months))
+        return (actual - then) / months
+
+    def trend(at: Column) -> Column:
+        return F.col("origin") + F.col("slope") * at
+
+    slopes = [F.median(change).over(metric) for change in ("on_year", "on_month")]
+    signed = F.col("metric").isin(*SIGNED_METRICS)
+
+    def season_unit(at: Column) -> Column:
+        return F.when(signed, 1.0).otherwise(F.greatest(trend(at), F.lit(0.0)))
+
+    seasons = (
+        actuals.where(all_present("year", "month", "actual"))
+        .withColumn("time", 12 * (F.col("year") - year) + F.col("month"))
+        .withColumns({"on_year": monthly_change(12), "on_month": monthly_change(1)})
+        .withColumn("slope", F.coalesce(*slopes, F.lit(0.0)))
+        .withColumn("origin", F.median(actual - F.col("slope") * time).over(metric))
+        .groupBy("metric", "origin", "slope", "month")
+        .agg(ratio(F.sum(actual - trend(time)), F.sum(season_unit(time))).alias("season"))
+        .groupBy("metric", "origin", "slope")
+        .agg(F.map_from_entries(F.collect_list(F.struct("month", "season"))).alias("seasons"))
+    )
+    month = F.col("month")
+    value = trend(month) + season_unit(month) * F.zeroifnull(F.try_element_at("seasons", month))
+    return seasons.withColumn("month", F.explode(F.sequence(F.lit(1), F.lit(12)))).select(
+        "metric",
+        month.cast("long"),
+        F.when(signed, value).otherwise(F.greatest(value, F.lit(0.0))).alias("value"),
+    )
+
+
+def scorecard_metric_forecast(
+    spark: SparkSession,
+    data_dir: str,
+    run_date: date = defaults.RUN_DATE,
+    history_start: date = defaults.HISTORY_START,
+    year: int | None = None,
+) -> DataFrame:
+    """Learn a year of monthly forecast rows for the 13 metrics from the closed months so far.
+
+    ``year`` is the one after the run date unless given. The rows have the layout of the
+    hand-kept forecast table, so they can be appended to it. The two engagement ratios are
+    worked out from the forecast counts, which keeps each row consistent.
+    """
+    year = year or run_date.year + 1
+    closed = Period(history_start, Period.month_before(run_date).last)
+    values = project_months(monthly_actuals(Inputs(spark, data_dir), closed), year)
+
+    def planned(name: str) -> Column:
+        value = F.max(F.when(F.col("metric") == name, F.col("value")))
+        is_count = FORECAST.schema[name].dataType.typeName() == "long"
+        return (F.round(value).cast("long") if is_count else value).alias(name)
+
+    derived = {
+        "year": F.lit(year).cast("long"),
+        "metric_type": F.lit(LEARNED_SCENARIO),
+        "sessions_per_reader": ratio("sessions", "readers"),
+        "pages_per_session": ratio("pv", "sessions"),
+    }
+    months = values.groupBy("month").agg(*map(planned, METRICS))
+    return months.withColumns(derived).select(*FORECAST.schema.names)
