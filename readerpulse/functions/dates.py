@@ -3,16 +3,13 @@
 None of these depends on the session's time zone.
 """
 
-from datetime import datetime
+from datetime import datetime, timedelta
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from readerpulse.functions.columns import ColumnOrName, as_column
 
-MICROS_PER_SECOND = 1_000_000
-MICROS_PER_MINUTE = 60 * MICROS_PER_SECOND
-
 # Comparing with a year earlier means 52 weeks, so that weekdays line up.
 WEEKS_PER_YEAR = 52
 DAYS_IN_52_WEEKS = 7 * WEEKS_PER_YEAR
@@ -49,9 +46,15 @@ def moment(value: datetime) -> Column:
     return F.lit(value.isoformat()).cast("timestamp_ntz")
 
 
-def micros_between(start: ColumnOrName, end: ColumnOrName) -> Column:
-    return F.timestamp_diff("MICROSECOND", start, end)
+def seconds_between(start: ColumnOrName, end: ColumnOrName) -> Column:
+    """The seconds, with fractions, between two timestamps without a zone.
+
+    ``timestampdiff`` would read them in the session's zone and see its daylight saving.
+    """
+    return (as_column(end) - as_column(start)).cast("decimal(18,6)").cast("double")
 
 
-def epoch_micros(timestamp: ColumnOrName) -> Column:
-    return micros_between(moment(datetime(1970, 1, 1)), timestamp)
+def clock_slot(timestamp: ColumnOrName, length: timedelta) -> Column:
+    """The running number of the timestamp's slot, when time is cut into slots of whole seconds."""
+    seconds = (as_column(timestamp) - moment(datetime.min)).cast("long")
+    return F.floor(seconds / length.total_seconds())

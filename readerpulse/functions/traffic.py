@@ -1,14 +1,15 @@
 """Expressions on page events and pageviews: apps, product clicks, URLs and session keys."""
 
+from datetime import timedelta
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from readerpulse import vocabulary
 from readerpulse.functions.columns import ColumnOrName, as_column
-from readerpulse.functions.dates import MICROS_PER_MINUTE
 
 # A longer pause between two events of one agent ends a visit.
-VISIT_GAP_MICROS = 30 * MICROS_PER_MINUTE
+VISIT_GAP = timedelta(minutes=30)
 
 
 def on_site(pattern: str = vocabulary.SITE_APP_PATTERN) -> Column:

@@ -17,6 +17,8 @@ from readerpulse.sources.schemas import PAGEVIEWS, USER_TYPES
 
 # A new level must hold this long, and is compared with as many weeks before it.
 LASTING_WEEKS = 8
+# Growth is measured over spans so short that a step falls into few of them.
+GROWTH_SPAN_WEEKS = 4
 MIN_SCORE = 4.0
 MIN_LOG_STEP = 0.1
 # For normal noise, the median absolute difference of two values in standard deviations.
@@ -30,7 +32,7 @@ def with_level_shifts(counts: DataFrame, keys: Sequence[str], value: str) -> Dat
 
     - a running median of five weeks removes deals days and other outliers, but keeps steps;
     - a week's step is the mean from it on minus the mean before it;
-    - the median step of the surrounding year is growth, and is taken off;
+    - the median change of the surrounding year is growth, and is taken off;
     - a step that also occurs a year before or after is seasonal, and is taken off;
     - what remains must stand out from the series' noise, and from the neighbouring weeks.
     """
@@ -47,6 +49,9 @@ def with_level_shifts(counts: DataFrame, keys: Sequence[str], value: str) -> Dat
     covered = F.count("*").over(before) + F.count("*").over(after) == 2 * LASTING_WEEKS
     raw_step = F.when(covered, F.avg("smooth").over(after) - F.avg("smooth").over(before))
 
+    recent_change = F.col("smooth") - F.lag("smooth", GROWTH_SPAN_WEEKS).over(in_order)
+    growth = median("change", WEEKS_PER_YEAR // 2) * LASTING_WEEKS / GROWTH_SPAN_WEEKS
+
     step = F.col("step")
     echoes = [F.sign(step) * at(step, WEEKS_PER_YEAR).over(in_order) for at in (F.lag, F.lead)]
     unseasonal = F.abs(step) - F.greatest(*echoes, F.lit(0.0))
@@ -58,15 +63,15 @@ def with_level_shifts(counts: DataFrame, keys: Sequence[str], value: str) -> Dat
     strength = F.struct(F.abs(step).alias("size"), "week_end")
     is_shift = (
         (F.col("score") >= MIN_SCORE)
-        & (F.abs(step) >= MIN_LOG_STEP)
+        & (unseasonal >= MIN_LOG_STEP)
         & (strength == F.max(strength).over(around(LASTING_WEEKS - 1)))
     )
     return (
         counts.withColumn("log", F.log1p(value))
         .withColumn("smooth", median("log", 2))
         .withColumn("jitter", F.abs(F.col("log") - F.lag("log").over(in_order)))
-        .withColumn("step", raw_step)
-        .withColumn("step", step - median(step, WEEKS_PER_YEAR // 2))
+        .withColumn("change", recent_change)
+        .withColumn("step", raw_step - growth)
         .withColumn("score", unseasonal / step_noise)
         .select(
             *counts.columns,

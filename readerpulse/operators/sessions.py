@@ -5,13 +5,14 @@ session or the agent would leave that part to a single task.
 """
 
 from collections.abc import Callable, Sequence
+from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from readerpulse.functions.columns import least_row, salt
-from readerpulse.functions.dates import epoch_micros, micros_between
-from readerpulse.functions.traffic import VISIT_GAP_MICROS
+from readerpulse.functions.dates import clock_slot
+from readerpulse.functions.traffic import VISIT_GAP
 from readerpulse.operators.joins import join_null_safe
 
 SESSION_SALTS = 4096
@@ -44,39 +45,33 @@ def with_first_touch(
 
 
 def with_previous_event(
-    events: DataFrame, key: str, time: str, tie_break: str, value: str, gap: int = VISIT_GAP_MICROS
+    events: DataFrame, key: str, time: str, tie_break: str, value: str, gap: timedelta = VISIT_GAP
 ) -> DataFrame:
-    """Add ``previous``: the value of the key's preceding event, if at most ``gap`` µs earlier.
+    """Add ``previous``: the value of the key's preceding event, if at most ``gap`` earlier.
 
     A key's events are sorted in slices of a few gaps. Those near the end of a slice are also
     sent to the next, where they serve only as predecessors.
     """
-    slice_length = GAPS_PER_SLICE * gap
-    micros = F.col("_micros")
-    own_slice = micros - F.pmod(micros, F.lit(slice_length))
-    near_end = micros + gap >= own_slice + slice_length
-    slices = F.when(near_end, F.array(own_slice, own_slice + slice_length))
-    in_order = Window.partitionBy(key, "_slice").orderBy(micros, tie_break)
-    close = micros - F.lag(micros).over(in_order) <= gap
+    at = F.col(time)
+    own, reached = (clock_slot(moment, GAPS_PER_SLICE * gap) for moment in (at, at + gap))
+    in_order = Window.partitionBy(key, "_slice").orderBy(time, tie_break)
+    close = F.lag(at).over(in_order) + gap >= at
     return (
-        events.withColumn("_micros", epoch_micros(time))
-        .withColumn("_slice", F.explode(slices.otherwise(F.array(own_slice))))
+        events.withColumn("_slice", F.explode(F.sequence(own, reached)))
         .withColumn("previous", F.when(close, F.lag(value).over(in_order)))
-        .where(micros >= F.col("_slice"))
-        .drop("_micros", "_slice")
+        .where(F.col("_slice") == own)
+        .drop("_slice")
     )
 
 
 def visit_fragments(
-    events: DataFrame, key: str, time: str, gap: int = VISIT_GAP_MICROS
+    events: DataFrame, key: str, time: str, gap: timedelta = VISIT_GAP
 ) -> DataFrame:
     """Reduce events to one piece of a visit per key and ``gap``-long slot of the clock.
 
     Events in one slot are closer than the gap, so they always share a visit.
     """
-    micros = epoch_micros(time)
-    slot = (micros - F.pmod(micros, F.lit(gap))).alias("_slot")
-    fragments = events.groupBy(key, slot).agg(
+    fragments = events.groupBy(key, clock_slot(time, gap).alias("_slot")).agg(
         F.min(time).alias("visit_start"),
         F.max(time).alias("visit_end"),
         F.count("*").alias("event_count"),
@@ -84,15 +79,15 @@ def visit_fragments(
     return fragments.drop("_slot")
 
 
-def merge_visits(fragments: DataFrame, key: str, gap: int = VISIT_GAP_MICROS) -> DataFrame:
-    """Join a key's visits or fragments that overlap or lie at most ``gap`` µs apart.
+def merge_visits(fragments: DataFrame, key: str, gap: timedelta = VISIT_GAP) -> DataFrame:
+    """Join a key's visits or fragments that overlap or lie at most ``gap`` apart.
 
     The clock bounds how many fragments a key can have, whatever its number of events.
     """
     in_order = Window.partitionBy(key).orderBy("visit_start", "visit_end")
     reached = F.max("visit_end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     return (
-        fragments.withColumn("_opens", micros_between(reached, "visit_start") > gap)
+        fragments.withColumn("_opens", F.col("visit_start") > reached + gap)
         .withColumn("_visit", F.count_if("_opens").over(in_order))
         .groupBy(key, "_visit")
         .agg(

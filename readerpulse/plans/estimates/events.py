@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from readerpulse.functions.columns import all_present
-from readerpulse.functions.dates import MICROS_PER_SECOND, micros_between, month_start
+from readerpulse.functions.dates import month_start, seconds_between
 from readerpulse.functions.traffic import url_address
 from readerpulse.operators.events import site_events
 from readerpulse.sources.inputs import Inputs
@@ -26,7 +26,7 @@ def approx_arrival_delay(spark: SparkSession, data_dir: str) -> DataFrame:
 
     The delay is negative where a device's clock runs ahead.
     """
-    delay = micros_between("event_time", "_pt") / MICROS_PER_SECOND
+    delay = seconds_between("event_time", "_pt")
     fractions = [percentile / 100 for percentile in DELAY_PERCENTILES]
     named = {
         f"p{percentile}_seconds": F.col("delays")[position]

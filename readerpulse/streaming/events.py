@@ -1,13 +1,11 @@
 """Live tables from the stream of page events."""
 
-from datetime import timedelta
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from readerpulse.functions.columns import all_present
 from readerpulse.functions.dates import month_start
-from readerpulse.functions.traffic import VISIT_GAP_MICROS, is_product_click, product_clicks
+from readerpulse.functions.traffic import VISIT_GAP, is_product_click, product_clicks
 from readerpulse.operators.events import flat_interactions, site_events
 from readerpulse.operators.sessions import merge_visits, visit_fragments
 from readerpulse.sources.inputs import Inputs
@@ -85,7 +83,7 @@ def extend_visits(events: DataFrame, visits: StoredTable, batch: str) -> None:
     earliest = events.agg(F.min("event_time")).first()[0]
     if earliest is None:
         return
-    first_month = (earliest - timedelta(microseconds=VISIT_GAP_MICROS)).date().replace(day=1)
+    first_month = (earliest - VISIT_GAP).date().replace(day=1)
     visits.recover(VISITS_SCHEMA)
     months = {first_month, *(month for month in visits.partitions() if month > first_month)}
     fragments = visit_fragments(events, "agent_id", "event_time")
