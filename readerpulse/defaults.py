@@ -7,7 +7,6 @@ these describe the year-end reporting of 2022.
 from datetime import date, datetime
 
 RUN_DATE = date(2022, 12, 26)
-YEAR_END_RUN_DATE = date(2023, 1, 2)
 HISTORY_START = date(2021, 1, 1)
 
 # The deals weekend, Thursday to Monday.

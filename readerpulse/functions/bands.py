@@ -1,4 +1,4 @@
-"""Quartile bands and Tukey's outlier fences, by which a value is judged against its history."""
+"""Quartile bands and Tukey's outlier fences, which place a value within its history."""
 
 from dataclasses import dataclass
 

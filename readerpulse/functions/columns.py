@@ -1,5 +1,6 @@
 """Null handling, ordering and arithmetic shared by all jobs."""
 
+from collections.abc import Mapping
 from functools import reduce
 from operator import and_
 
@@ -15,6 +16,10 @@ def as_column(column: ColumnOrName) -> Column:
     return F.col(column) if isinstance(column, str) else column
 
 
+def named(columns: Mapping[str, Column]) -> list[Column]:
+    return [column.alias(name) for name, column in columns.items()]
+
+
 def all_present(*columns: ColumnOrName) -> Column:
     """True where no column is null. Unlike ``dropna``, this test is pushed into the scan."""
     return reduce(and_, (as_column(column).isNotNull() for column in columns))

@@ -3,7 +3,8 @@
 None of these depends on the session's time zone.
 """
 
-from datetime import datetime, timedelta
+from collections.abc import Iterable
+from datetime import date, datetime, timedelta
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -41,6 +42,18 @@ def month_from_parts(year: ColumnOrName, month: ColumnOrName) -> Column:
     return F.when(year.between(1, 9999) & month.between(1, 12), F.make_date(year, month, F.lit(1)))
 
 
+def date_array(days: Iterable[date]) -> Column:
+    """A constant array of dates, handed to Spark in one piece however many there are."""
+    listed = F.split(F.lit(",".join(map(str, days))), ",")
+    return F.array_remove(listed, "").cast("array<date>")
+
+
+def is_among(day: str, days: Iterable[date]) -> Column:
+    """Like ``isin``, which is slow to build for hundreds of dates."""
+    listed = ", ".join(f"DATE '{value}'" for value in days)
+    return F.expr(f"`{day}` IN ({listed})") if listed else F.lit(False)
+
+
 def moment(value: datetime) -> Column:
     """A literal timestamp without a zone, like those in the source tables."""
     return F.lit(value.isoformat()).cast("timestamp_ntz")

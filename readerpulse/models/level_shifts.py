@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from readerpulse.functions.columns import all_present
 from readerpulse.functions.dates import WEEKS_PER_YEAR, week_end
 from readerpulse.operators.segments import count_segments
-from readerpulse.operators.series import fill_weeks
+from readerpulse.operators.series import fill_gaps
 from readerpulse.plans.weekly.active_users import typed_views
 from readerpulse.plans.weekly.history import SEGMENT, SEGMENT_TOTALS
 from readerpulse.sources.inputs import Inputs
@@ -98,7 +98,7 @@ def wau_level_shifts(spark: SparkSession, data_dir: str) -> DataFrame:
     counts = count_segments(whole_weeks, ["week_end"], SEGMENT_TOTALS, exact=True)
     shifts_so_far = F.count("shift_score").over(Window.partitionBy(*SEGMENT).orderBy("week_end"))
     return (
-        fill_weeks(counts, SEGMENT, "users", last_week)
+        fill_gaps(counts, SEGMENT, "week_end", "users", step_days=7, until=last_week)
         .transform(with_level_shifts, SEGMENT, "users")
         .withColumn("period", shifts_so_far)
         .groupBy(*SEGMENT, "period")

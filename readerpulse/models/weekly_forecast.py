@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from readerpulse import defaults
 from readerpulse.functions.columns import all_present, ratio
 from readerpulse.functions.dates import WEEKS_PER_YEAR, week_end
-from readerpulse.operators.series import fill_weeks
+from readerpulse.operators.series import fill_gaps
 from readerpulse.sources.inputs import Inputs
 from readerpulse.sources.schemas import PAGEVIEWS
 
@@ -78,7 +78,7 @@ def wau_forecast(
         .agg(F.count_distinct("user_id").alias("active_users"))
         .withColumn("first_seen", F.min("week_end").over(Window.partitionBy(channel)))
         .where(F.col("first_seen") < first_week)
-        .transform(fill_weeks, [channel], "active_users", last_week)
+        .transform(fill_gaps, [channel], "week_end", "active_users", step_days=7, until=last_week)
     )
     forecast = one_week_ahead(counts, channel, "active_users")
     forecast = forecast.where(F.col("week_end") >= first_week)

@@ -4,20 +4,18 @@ All run until they converge, with no limit on the length of a path. Each pass is
 to the shared folder, so plans stay short and a lost executor costs at most one pass.
 """
 
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from contextlib import closing
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from readerpulse.functions.columns import all_present, salt
-from readerpulse.operators.joins import join_lookup
+from readerpulse.functions.columns import all_present, salt, total
+from readerpulse.operators.joins import join_lookup, stack
 from readerpulse.sources.workspace import materialize
 
-EDGES_PER_SHARD = 250_000
-STEPS_PER_PASS = 8
-
-Step = Callable[..., DataFrame]
+# The most nodes whose values are broadcast, and the most edges of one node in one task.
+SHARD_SIZE = 500_000
+STEPS_PER_PASS = 6
 
 
 def _ends(edges: DataFrame, *columns: str) -> DataFrame:
@@ -29,111 +27,124 @@ def _ends(edges: DataFrame, *columns: str) -> DataFrame:
     return edges.select(F.inline(F.array(*ends)), *columns)
 
 
-@contextmanager
-def _message_passing(edges: DataFrame, edges_per_shard: int) -> Iterator[tuple[DataFrame, Step]]:
-    """Yield the nodes, and a step that sends their values along the weighted edges.
+class _Graph:
+    """Distinct weighted edges, laid out for sending values along them again and again.
 
-    ``step(values, *aggregates)`` joins each node's values to its links and aggregates them at
-    the other end. A link has its ``share`` of the weight leaving the node. Every node also has
-    a link to itself, marked ``own`` and without a share, by which it keeps its values.
+    Nodes are numbered, and the links between the numbers are partitioned once. A link has its
+    ``share`` of the weight that leaves its sender, and its receiver's number of ``out_edges``.
+    Every node also has an ``own`` link, without a share, that leads back to it.
 
-    The links are partitioned once and reused by every step. Those of a hub are cut into shards,
-    each of which gets a copy of the hub's values.
+    Up to ``shard_size`` nodes, values are broadcast and a step shuffles nothing. Beyond that
+    they are shuffled to the links, and a hub's links are cut into shards that each get a copy.
     """
-    nodes = materialize(
-        _ends(edges, "weight")
-        .groupBy("node")
-        .agg(
-            F.sum(F.when(F.col("outgoing"), F.col("weight"))).alias("out_weight"),
-            (F.floor(F.count_if("outgoing") / edges_per_shard) + 1).cast("int").alias("shards"),
+
+    def __init__(self, edges: DataFrame, shard_size: int):
+        self.nodes = materialize(
+            _ends(edges, "weight")
+            .groupBy("node")
+            .agg(
+                F.sum(F.when(F.col("outgoing"), F.col("weight"))).alias("out_weight"),
+                F.count_if("outgoing").alias("out_edges"),
+            )
+            .withColumn("id", F.monotonically_increasing_id())
         )
-    )
-    has_hubs = not nodes.where(F.col("shards") > 1).isEmpty()
-    keys = ["node", "shard"] if has_hubs else ["node"]
-    outward = edges.withColumnRenamed("source", "node").join(nodes, "node")
-    outward = outward.select(
-        "node",
-        salt(F.col("shards"), "target").alias("shard"),
-        "target",
-        (F.col("weight") / F.col("out_weight")).alias("share"),
-    )
-    own = nodes.select("node", F.lit(0).alias("shard"), F.col("node").alias("target"))
-    links = outward.unionByName(own, allowMissingColumns=True).withColumn("own", F.isnull("share"))
-    partitions = int(edges.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    links = links.repartition(partitions, *keys).persist()
-    shard_numbers = F.sequence(F.lit(0), F.col("shards") - 1)
-    shards = nodes.select("node", F.explode(shard_numbers).alias("shard"))
-
-    def step(values: DataFrame, *aggregates: Column) -> DataFrame:
-        senders = values.join(shards, "node") if has_hubs else values
-        messages = links.join(senders.hint("shuffle_hash"), keys)
-        return messages.groupBy(F.col("target").alias("node")).agg(*aggregates)
-
-    try:
-        yield nodes, step
-    finally:
-        links.unpersist()
-
-
-def _kept(name: str) -> Column:
-    """A node's own value from before the step."""
-    return F.max(F.when(F.col("own"), F.col(name)))
+        node_count, edge_count = self.nodes.agg(F.count("*"), total("out_edges")).first()
+        self._small = node_count <= shard_size
+        self._shards = (F.floor(F.col("out_edges") / shard_size) + 1).cast("int")
+
+        senders = self.nodes.select(
+            F.col("node").alias("source"), "id", "out_weight", self._shards.alias("shards")
+        )
+        receivers = self.nodes.select(
+            F.col("node").alias("target"), F.col("id").alias("to"), "out_edges"
+        )
+        outward = (
+            edges.join(senders, "source")
+            .join(receivers, "target")
+            .withColumn("share", F.col("weight") / F.col("out_weight"))
+            .select("id", salt(F.col("shards"), "to").alias("shard"), "to", "out_edges", "share")
+        )
+        own = receivers.select(F.col("to").alias("id"), F.lit(0).alias("shard"), "to", "out_edges")
+        links = stack([outward, own])
+        tasks = 1 + (node_count + edge_count) // shard_size
+        layout = ["to"] if self._small else ["id", "shard"]
+        self._links = links.repartition(tasks, *layout).persist()
+
+    def step(
+        self, values: DataFrame, *aggregates: Column, sends: Column | None = None
+    ) -> DataFrame:
+        """Send each node's values along its links, and aggregate what each node receives.
+
+        ``values`` has the ``id`` and ``out_edges`` of ``nodes``, and so has the result. A node
+        for which ``sends`` is false uses its own link only.
+        """
+        if self._small:
+            messages = self._links.join(F.broadcast(values.drop("out_edges")), "id")
+        else:
+            copies = values.withColumn("shard", F.explode(F.sequence(F.lit(0), self._shards - 1)))
+            copies = copies.drop("out_edges").hint("shuffle_hash")
+            messages = self._links.join(copies, ["id", "shard"])
+        messages = messages.withColumn("own", F.isnull("share"))
+        if sends is not None:
+            messages = messages.where(F.col("own") | sends)
+        received = messages.groupBy(F.col("to").alias("id"))
+        return received.agg(F.max("out_edges").alias("out_edges"), *aggregates)
+
+    def named(self, values: DataFrame, value: Column | str) -> DataFrame:
+        return self.nodes.join(values, "id").select("node", value)
+
+    def close(self) -> None:
+        self._links.unpersist()
 
 
 def page_rank(
-    edges: DataFrame,
-    damping: float = 0.85,
-    tolerance: float = 1e-8,
-    edges_per_shard: int = EDGES_PER_SHARD,
+    edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-8, shard_size: int = SHARD_SIZE
 ) -> DataFrame:
     """The PageRank ``rank`` of each ``node``, following edges in proportion to their ``weight``.
 
     From a node without edges the walker jumps anywhere. Ranks are scaled so that every node
-    receives 1 from jumps; the largest change in a step then bounds the relative error of every
-    rank, and the walk ends when that is within ``tolerance``.
+    receives 1 from jumps, which lets several steps run as one job. The walk ends when a step
+    changes no rank by more than the fraction ``tolerance``.
     """
     rank = F.col("rank")
-    jumping = F.sum(F.when(F.col("dead_end"), rank).otherwise((1 - damping) * rank))
+    jumping = F.sum(F.when(F.col("out_edges") == 0, rank).otherwise((1 - damping) * rank))
     updates = [
-        (1 + damping * F.zeroifnull(F.sum(rank * F.col("share")))).alias("rank"),
-        _kept("rank").alias("before"),
-        _kept("dead_end").alias("dead_end"),
+        (1 + damping * total(rank * F.col("share"))).alias("rank"),
+        F.max(F.when(F.col("own"), rank)).alias("before"),
     ]
-    with _message_passing(materialize(edges), edges_per_shard) as (nodes, step):
-        ranks = nodes.select(
-            "node",
-            F.lit(1.0).alias("rank"),
-            F.lit(0.0).alias("before"),
-            F.isnull("out_weight").alias("dead_end"),
-        )
+    with closing(_Graph(materialize(edges), shard_size)) as graph:
+        ranks = graph.nodes.select("id", "out_edges", F.lit(1 / (1 - damping)).alias("rank"))
         while True:
+            for _ in range(STEPS_PER_PASS):
+                ranks = graph.step(ranks, *updates)
+            ranks = materialize(ranks)
             change, rescale, whole = ranks.agg(
-                F.max(F.abs(rank - F.col("before"))), F.count("*") / jumping, F.sum(rank)
+                F.max(F.abs(1 - F.col("before") / rank)), F.count("*") / jumping, F.sum(rank)
             ).first()
             if change is None or change <= tolerance:
-                return ranks.select("node", (rank / whole).alias("rank"))
+                return graph.named(ranks, (rank / whole).alias("rank"))
             # Restoring the balance of jumps removes the error that the steps shrink most slowly.
             ranks = ranks.withColumn("rank", rank * rescale)
-            for _ in range(STEPS_PER_PASS):
-                ranks = step(ranks, *updates)
-            ranks = materialize(ranks)
 
 
-def distances(
-    edges: DataFrame, origins: DataFrame, edges_per_shard: int = EDGES_PER_SHARD
-) -> DataFrame:
+def distances(edges: DataFrame, origins: DataFrame, shard_size: int = SHARD_SIZE) -> DataFrame:
     """The fewest edges, ``distance``, from any origin ``node`` to each node that they reach."""
     edges = edges.where(all_present("source", "target")).withColumn("weight", F.lit(1))
     origins = origins.select("node", F.lit(0).alias("distance")).distinct()
-    nearest = F.min(F.col("distance") + F.when(F.col("own"), 0).otherwise(1)).alias("distance")
-    with _message_passing(edges, edges_per_shard) as (_, step):
-        reached, steps_taken, farthest = origins, 0, 0
-        while farthest == steps_taken:
+    distance = F.col("distance")
+    updates = [
+        F.min(F.when(F.col("own"), distance).otherwise(distance + 1)).alias("distance"),
+        (~F.bool_or("own")).alias("just_reached"),
+    ]
+    with closing(_Graph(edges, shard_size)) as graph:
+        reached = graph.nodes.join(origins, "node").withColumn("just_reached", F.lit(True))
+        spreading = True
+        while spreading:
             for _ in range(STEPS_PER_PASS):
-                reached = step(reached, nearest)
-            reached, steps_taken = materialize(reached), steps_taken + STEPS_PER_PASS
-            farthest = reached.agg(F.max("distance")).first()[0]
-    return origins.unionByName(reached.where(F.col("distance") > 0))
+                reached = graph.step(reached, *updates, sends=F.col("just_reached"))
+            reached = materialize(reached)
+            spreading = reached.where("just_reached").count() > 0
+        return origins.unionByName(graph.named(reached.where(distance > 0), distance))
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -174,4 +185,4 @@ def _small_star(edges: DataFrame) -> DataFrame:
 def _only_stars(edges: DataFrame) -> bool:
     """Whether every node that points to another has no further edge."""
     tangled = F.bool_or("outgoing") & (F.count("*") > 1)
-    return _ends(edges).groupBy("node").agg(tangled.alias("tangled")).where("tangled").isEmpty()
+    return _ends(edges).groupBy("node").agg(tangled.alias("tangled")).where("tangled").count() == 0

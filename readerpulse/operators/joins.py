@@ -7,7 +7,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from readerpulse.functions.columns import ColumnOrName
-from readerpulse.functions.dates import week_end
+from readerpulse.functions.dates import date_array, week_end
+from readerpulse.sources.stored import distinct_dates
 
 FISCAL_MONTH = ("fiscal_year", "fiscal_month")
 FISCAL_WEEK = (*FISCAL_MONTH, "fiscal_week")
@@ -34,9 +35,16 @@ def join_null_safe(
     return left.join(right.withColumnsRenamed(renamed), matches, how).drop(*renamed.values())
 
 
-def join_spine(spine: DataFrame, blocks: Iterable[DataFrame], keys: list[str]) -> DataFrame:
-    """Widen the spine's rows with each block's columns, null where a block lacks the key."""
-    return reduce(lambda joined, block: joined.join(block, keys, "left"), blocks, spine)
+def join_as_of(rows: DataFrame, day: str, daily: DataFrame, daily_day: str) -> DataFrame:
+    """Add the latest row of ``daily``, which has one per date, on or before each row's ``day``.
+
+    The dates of ``daily`` are looked up in a constant array, which the calendar bounds. That
+    turns the search into an equality join, with no sort of all rows in one task.
+    """
+    dates = date_array(distinct_dates(daily, daily_day))
+    latest = F.array_max(F.filter(dates, lambda known: known <= F.col(day)))
+    joined = rows.withColumn(daily_day, latest).join(daily, daily_day, "left")
+    return joined.select(*rows.columns, *daily.columns)
 
 
 def with_fiscal_period(
@@ -52,5 +60,5 @@ def with_fiscal_period(
 
 
 def stack(frames: Iterable[DataFrame]) -> DataFrame:
-    """All rows of all frames, repeats included. Columns are matched by name."""
-    return reduce(lambda stacked, frame: stacked.unionByName(frame), frames)
+    """All rows of all frames, repeats included. Columns go by name, and are null where absent."""
+    return reduce(lambda rows, more: rows.unionByName(more, allowMissingColumns=True), frames)

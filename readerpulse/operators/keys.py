@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from readerpulse.functions.columns import greatest_row
+from readerpulse.functions.columns import greatest_row, least_row
 
 
 class DuplicateKeyError(ValueError):
@@ -14,9 +14,10 @@ class DuplicateKeyError(ValueError):
 
 def require_unique(rows: DataFrame, keys: Sequence[str]) -> None:
     """Raise ``DuplicateKeyError``, with an example, if any key comes twice."""
-    repeated = rows.groupBy(*keys).count().where(F.col("count") > 1).first()
-    if repeated:
-        raise DuplicateKeyError(f"repeated key: {repeated.asDict()}")
+    repeated = rows.groupBy(*keys).count().where(F.col("count") > 1)
+    number, example = repeated.agg(F.count("*"), least_row(*keys)).first()
+    if number:
+        raise DuplicateKeyError(f"{number} repeated keys, such as {example.asDict()}")
 
 
 def greatest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:

@@ -60,6 +60,11 @@ def days_back(keys: Sequence[ColumnOrName], day: str, oldest: int, newest: int =
     return Window.partitionBy(*keys).orderBy(F.unix_date(day)).rangeBetween(-oldest, -newest)
 
 
+def history_weeks(keys: Sequence[ColumnOrName], day: str) -> WindowSpec:
+    """The rows of a weekly series in the 13 calendar weeks that end with this one."""
+    return days_back(keys, day, 7 * (HISTORY_WEEKS - 1))
+
+
 def value_days_earlier(value: str, keys: Sequence[str], day: str, days: int) -> Column:
     """The value exactly ``days`` earlier; null if the series has no row then."""
     return F.max(value).over(days_back(keys, day, days, days))
@@ -82,20 +87,27 @@ def fill_calendar(counts: DataFrame, day: str, active: str, step_days: int = 1)
     return days.join(counts, day, "left").fillna(0)
 
 
-def fill_weeks(counts: DataFrame, keys: Sequence[str], value: str, last_week: date) -> DataFrame:
-    """Give each key a row for every ``week_end`` from its first to ``last_week``, zero if absent.
+def fill_gaps(
+    counts: DataFrame,
+    keys: Sequence[str],
+    day: str,
+    value: str,
+    step_days: int = 1,
+    until: date | None = None,
+) -> DataFrame:
+    """Give each key a zero for every period that it skips after its first.
 
-    ``counts`` must have no week after ``last_week``.
+    A series ends with its last row, or goes on to ``until``, after which it must have no rows.
     """
-    following = F.lead("week_end").over(Window.partitionBy(*keys).orderBy("week_end"))
-    days_to_fill = F.datediff(F.coalesce(F.date_sub(following, 7), F.lit(last_week)), "week_end")
+    following = F.lead(day).over(Window.partitionBy(*keys).orderBy(day))
+    last_to_fill = F.coalesce(F.date_sub(following, step_days), F.lit(until), day)
     offset = F.col("_offset")
     return (
-        counts.withColumn("_days", days_to_fill)
-        .withColumn("_offset", F.explode(F.sequence(F.lit(0), "_days", F.lit(7))))
+        counts.withColumn("_days", F.datediff(last_to_fill, day))
+        .withColumn("_offset", F.explode(F.sequence(F.lit(0), "_days", F.lit(step_days))))
         .select(
             *keys,
-            F.date_add("week_end", offset).alias("week_end"),
+            F.date_add(day, offset).alias(day),
             F.when(offset == 0, F.col(value)).otherwise(0).alias(value),
         )
     )

@@ -4,12 +4,14 @@ from readerpulse.plans.attribution.journeys import channel_removal_effects, mult
 from readerpulse.plans.attribution.landing import (
     campaign_traffic,
     channel_attribution,
+    channel_attribution_unique,
     pageview_first_touch,
 )
 
 __all__ = [
     "campaign_traffic",
     "channel_attribution",
+    "channel_attribution_unique",
     "channel_removal_effects",
     "multi_touch_attribution",
     "pageview_first_touch",

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from readerpulse import defaults
-from readerpulse.functions.columns import all_present, least_row
+from readerpulse.functions.columns import all_present, least_row, total
 from readerpulse.functions.dates import month_start
 from readerpulse.functions.periods import Period
 from readerpulse.functions.rules import landing_channel
@@ -90,6 +90,30 @@ def channel_attribution(
     return landing_traffic(events, pageviews).orderBy("date", "session_channel_4")
 
 
+def channel_attribution_unique(
+    spark: SparkSession,
+    data_dir: str,
+    first_date: date = defaults.DEALS_FIRST_DAY,
+    last_date: date = defaults.DEALS_LAST_DAY,
+) -> DataFrame:
+    """Report the channel attribution with every pageview and every click counted once.
+
+    Clicks stay on their own date, and a pageview whose rows disagree on the channel takes the
+    least, so the rows add up to the true totals of the matched pageviews.
+    """
+    inputs, days = Inputs(spark, data_dir), Period(first_date, last_date)
+    events = site_events(inputs.read(PAGE_EVENTS, days))
+    return (
+        with_landing(_weighted_pairs(events, inputs.read(PAGEVIEWS, days)))
+        .groupBy(*PAGEVIEW_KEY)
+        .agg(F.min("session_channel_4").alias("session_channel_4"))
+        .join(count_clicks(events, *PAGEVIEW_KEY, copies=False), PAGEVIEW_KEY, "left")
+        .groupBy("date", "session_channel_4")
+        .agg(F.count("*").alias("num_pv"), total("num_pclicks").alias("num_pclicks"))
+        .orderBy("date", "session_channel_4")
+    )
+
+
 def pageview_first_touch(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every tracked pageview its session's first pageview, landing URL and refined channel.
 

@@ -7,7 +7,8 @@ WITH touches AS (
 ),
 numbered AS (
     SELECT *, count(*) OVER (PARTITION BY user_id) AS touches,
-        row_number() OVER (PARTITION BY user_id ORDER BY date, session_index, session_channel_2) AS n
+        row_number() OVER (PARTITION BY user_id ORDER BY date, session_index, session_channel_2)
+            AS n
     FROM touches
 )
 SELECT session_channel_2, count(*) FILTER (n = 1) AS first_touch,

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from readerpulse import vocabulary
-from readerpulse.functions.columns import all_present, ratio, total
+from readerpulse.functions.columns import all_present, named, ratio, total
 from readerpulse.functions.dates import week_end, year_and_month
 from readerpulse.functions.year_to_date import ytd_sum
 from readerpulse.operators.joins import FISCAL_WEEK, with_fiscal_period
@@ -127,7 +127,7 @@ def fiscal_weekly_login_split(spark: SparkSession, data_dir: str) -> DataFrame:
             F.bool_or(is_anonymous).alias("anonymous"), F.bool_or(~is_anonymous).alias("logged_in")
         )
         .groupBy("week_end")
-        .agg(*(count.alias(name) for name, count in counts.items()))
+        .agg(*named(counts))
     )
     fiscal = with_fiscal_period(weeks, inputs.read(FISCAL_CALENDAR), "week_end")
     return fiscal.select("week_end", *FISCAL_WEEK, *counts)

@@ -1,5 +1,7 @@
 WITH visits AS (
-    SELECT DISTINCT user_id, date FROM reader_activity WHERE user_id IS NOT NULL AND date IS NOT NULL
+    SELECT DISTINCT user_id, date
+    FROM reader_activity
+    WHERE user_id IS NOT NULL AND date IS NOT NULL
 ),
 days AS (
     SELECT unnest(generate_series(min(date), max(date), INTERVAL 1 DAY))::DATE AS day FROM visits

@@ -1,6 +1,7 @@
 WITH numbered AS (
     SELECT *,
-        week_end - 7 * (row_number() OVER (PARTITION BY user_id ORDER BY week_end))::INTEGER AS island
+        week_end - 7 * (row_number() OVER (PARTITION BY user_id ORDER BY week_end))::INTEGER
+            AS island
     FROM ${active_weeks}
     WHERE week_end < DATE '2022-12-26'
 ),

@@ -11,13 +11,13 @@ from pyspark.sql import functions as F
 
 from readerpulse import vocabulary
 from readerpulse.functions.columns import all_present
-from readerpulse.functions.dates import month_start
+from readerpulse.functions.dates import date_array, month_start
 from readerpulse.functions.periods import LOOKBACK_DAYS
 from readerpulse.functions.sketches import merged_count, sketch_of
 from readerpulse.operators.segments import sketch_segments
 from readerpulse.sources.inputs import Inputs
 from readerpulse.sources.schemas import PAGEVIEWS, READER_ACTIVITY
-from readerpulse.sources.stored import StoredTable, distinct_dates
+from readerpulse.sources.stored import Layout, StoredTable, distinct_dates
 from readerpulse.sources.workspace import materialize
 
 GRAINS = ("week", "month", "year")
@@ -61,7 +61,7 @@ def reach_summary_rollup(
     pageviews = Inputs(spark, data_dir).read(PAGEVIEWS)
     if since is not None:
         pageviews = pageviews.where(F.col("date") >= since)
-    summaries = StoredTable(spark, target, "month_start", summary=True)
+    summaries = StoredTable(spark, target, "month_start", Layout.SUMMARY)
     store_daily_summaries(pageviews, summaries)
     return reach_by_period(summaries.read(SUMMARY_SCHEMA))
 
@@ -123,7 +123,7 @@ def approx_audience_carryover(spark: SparkSession, data_dir: str) -> DataFrame:
         .groupBy(month_start("date").alias("month"))
         .agg(sketch_of("user_id").alias("sketch"))
     )
-    calendar = F.lit(distinct_dates(months, "month")).cast("array<date>")
+    calendar = date_array(distinct_dates(months, "month"))
     compared = (
         months.toDF("earlier_month", "earlier")
         .withColumn("later_month", F.explode(calendar))

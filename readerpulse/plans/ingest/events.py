@@ -1,17 +1,23 @@
 """Loading raw page events into a clean table and a quarantine."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+import numpy as np
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from readerpulse.functions.columns import total
-from readerpulse.functions.dates import month_start
+from readerpulse.functions.columns import salt, total
+from readerpulse.functions.dates import date_array, is_among, month_start
 from readerpulse.functions.rules import first_match
+from readerpulse.functions.sketches import approx_distinct
 from readerpulse.sources.inputs import Inputs
 from readerpulse.sources.schemas import PAGE_EVENTS
-from readerpulse.sources.stored import StoredTable, distinct_dates
+from readerpulse.sources.stored import Layout, StoredTable
 
 ACCEPTED = "accepted"
 REQUIRED_FIELDS = ("pageview_id", "agent_id", "source_app")
+EVENTS_PER_FILE = 500_000
+# A date is flooded when its copies exceed both this share of its events and this many rows.
+FLOOD_SHARE = 0.05
+FLOOD_ROWS = 10_000
 
 
 def event_status() -> Column:
@@ -20,6 +26,36 @@ def event_status() -> Column:
     return first_match(rules, F.lit(ACCEPTED))
 
 
+def daily_volumes(events: DataFrame) -> list[Row]:
+    """Each ``date`` with its number of ``rows`` and an estimate of its distinct event ``ids``."""
+    rows, ids = F.count("*").alias("rows"), approx_distinct("event_id").alias("ids")
+    return events.groupBy("date").agg(rows, ids).collect()
+
+
+def once_in_files(
+    events: DataFrame, volumes: list[Row], events_per_file: int = EVENTS_PER_FILE
+) -> DataFrame:
+    """The events without copies, grouped into the files to write.
+
+    Whole events are costly to shuffle, so one shuffle serves both ends: a date is cut into
+    files by event id, which also brings copies together. Only a flood of copies is dropped by
+    a shuffle of its own beforehand, since those of one event would all meet in one task.
+    """
+    if any(day.rows - day.ids > max(day.ids * FLOOD_SHARE, FLOOD_ROWS) for day in volumes):
+        events = events.distinct()
+    ids = np.array([day.ids for day in volumes], "int64")
+    files = F.map_from_arrays(
+        date_array(day.date for day in volumes), F.lit(1 + ids // events_per_file)
+    )
+    cores = events.sparkSession.sparkContext.defaultParallelism
+    return (
+        events.withColumn("file", salt(files[F.col("date")], "event_id"))
+        .repartition(max(cores, int(ids.sum()) // events_per_file), "date", "file")
+        .distinct()
+        .drop("file")
+    )
+
+
 def page_events_load(
     spark: SparkSession, data_dir: str, target: str | None = None, quarantine: str | None = None
 ) -> DataFrame:
@@ -29,23 +65,20 @@ def page_events_load(
     quarantine is sparse, so it is partitioned by month; it lies beside ``target`` unless
     given. Returns the stored events and interactions per date and status.
     """
-    raw = Inputs(spark, data_dir).read(PAGE_EVENTS).withColumn("date", F.to_date("_pt"))
-    dates = distinct_dates(raw, "date")
-    # Copies are equal in every column, and a hash aggregate drops them before the shuffle.
-    events = raw.distinct().withColumn("status", event_status())
+    derived = {"date": F.to_date("_pt"), "status": event_status()}
+    events = Inputs(spark, data_dir).read(PAGE_EVENTS).withColumns(derived)
     usable = F.col("status") == ACCEPTED
+    volumes = daily_volumes(events)
+    dates = [day.date for day in volumes]
 
-    accepted = events.where(usable).drop("status")
-    clean = StoredTable(spark, target, "date")
+    accepted = once_in_files(events.where(usable).drop("status"), volumes)
+    clean = StoredTable(spark, target, "date", Layout.AS_GIVEN)
     clean.replace_partitions(accepted, dates)
 
-    rejected = events.where(~usable).withColumn("month_start", month_start("date"))
+    rejected = events.where(~usable).distinct().withColumn("month_start", month_start("date"))
     set_aside = StoredTable(spark, quarantine or f"{clean.path}_quarantine", "month_start")
-    set_aside.merge(
-        rejected.schema,
-        {day.replace(day=1) for day in dates},
-        lambda stored: stored.where(~F.col("date").isin(dates)).unionByName(rejected),
-    )
+    months = {day.replace(day=1) for day in dates}
+    set_aside.replace_where(rejected, is_among("date", dates), months)
 
     stored = clean.read(accepted.schema).withColumn("status", F.lit(ACCEPTED))
     return (

@@ -8,13 +8,13 @@ from pyspark.sql import functions as F
 
 from readerpulse import defaults
 from readerpulse.functions.columns import all_present
-from readerpulse.functions.dates import moment, month_start, week_end
+from readerpulse.functions.dates import is_among, moment, month_start, week_end
 from readerpulse.operators.joins import join_null_safe
 from readerpulse.operators.keys import greatest_per_key
 from readerpulse.operators.subscribers import PAGEVIEW_KEY
 from readerpulse.sources.inputs import Inputs
 from readerpulse.sources.schemas import PAGEVIEWS
-from readerpulse.sources.stored import StoredTable, distinct_dates
+from readerpulse.sources.stored import Layout, StoredTable, distinct_dates
 
 LoadWindow = tuple[datetime | None, datetime | None]
 
@@ -101,7 +101,7 @@ def refresh_weekly_users(
         recounted = (
             dated.where(loaded_between(None, loaded_before))
             .where(F.col("date").between(weeks[0] - timedelta(6), weeks[-1]))
-            .where(F.col("week_end").isin(weeks))
+            .where(is_among("week_end", weeks))
             .groupBy(*WEEK_CHANNEL)
             .agg(F.count_distinct("user_id").alias("active_users"))
             .withColumn("refreshed", F.lit(reached is not None))
@@ -130,7 +130,7 @@ def weekly_users_late_refresh(
     The counts of the table's first refresh stay visible as ``first_published``.
     """
     pageviews = Inputs(spark, data_dir).read(PAGEVIEWS)
-    counts = StoredTable(spark, target, "week_end", summary=True)
+    counts = StoredTable(spark, target, "week_end", Layout.SUMMARY)
     for cutoff in cutoffs:
         refresh_weekly_users(pageviews, counts, cutoff)
     return counts.read(WEEKLY_USERS_SCHEMA)

@@ -1,5 +1,6 @@
 """Checks on the source tables, and on what their flaws do to the reports."""
 
+from readerpulse.plans.quality.feeds import daily_source_volumes, label_variants
 from readerpulse.plans.quality.report_effects import (
     attribution_fanout_check,
     fiscal_week_cut_effect,
@@ -18,8 +19,10 @@ from readerpulse.plans.quality.sources import (
 __all__ = [
     "attribution_fanout_check",
     "catalog_coverage",
+    "daily_source_volumes",
     "fiscal_week_cut_effect",
     "heavy_agents",
+    "label_variants",
     "late_entitlement_restatement",
     "net_adds_bridge",
     "pageview_source_coverage",

@@ -10,9 +10,8 @@ from pyspark.sql import functions as F
 from readerpulse.functions.bands import Band, quartiles
 from readerpulse.functions.columns import MONEY, all_present, ratio, total
 from readerpulse.functions.dates import month_start, week_end
-from readerpulse.functions.periods import HISTORY_WEEKS
 from readerpulse.operators.content import page_types, with_content_leaf, with_content_parents
-from readerpulse.operators.series import days_back
+from readerpulse.operators.series import history_weeks
 from readerpulse.sources.inputs import Inputs
 from readerpulse.sources.schemas import PAGE_CATALOG, PAGE_CTR, PAGE_EARNINGS
 from readerpulse.sources.workspace import materialize
@@ -141,8 +140,8 @@ def channel_revenue_allocation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def page_earnings_bands(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Judge every page's weekly earnings against its own 13 calendar weeks, for all weeks."""
-    history = days_back(["ga_id"], "week_end", 7 * (HISTORY_WEEKS - 1))
+    """Compare every page's weekly earnings with its own 13 calendar weeks, for all weeks."""
+    history = history_weeks(["ga_id"], "week_end")
     weeks = (
         Inputs(spark, data_dir)
         .read(PAGE_EARNINGS)

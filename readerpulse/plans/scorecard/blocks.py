@@ -1,24 +1,55 @@
 """The seven blocks behind the scorecard's 13 metrics.
 
-Each turns facts into one row per ``year`` and ``month``, with the monthly values and their
-``ytd_`` counterparts. How a metric accumulates over the year differs from one to the next.
+Each reduces its facts to a few sums per ``year`` and ``month``, and states how the monthly values
+and their ``ytd_`` counterparts follow from those. How a metric accumulates over the year differs
+from one to the next.
 """
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from readerpulse import vocabulary
-from readerpulse.functions.columns import all_present, ratio
+from readerpulse.functions.columns import all_present, named, ratio
 from readerpulse.functions.dates import year_and_month
 from readerpulse.functions.traffic import joined_session_key
 from readerpulse.functions.year_to_date import ytd_mean, ytd_ratio, ytd_sum
-from readerpulse.operators.joins import FISCAL_WEEK, with_fiscal_period
+from readerpulse.operators.joins import FISCAL_WEEK, stack, with_fiscal_period
 
 MONTH = ["year", "month"]
 
 
+@dataclass(frozen=True)
+class Block:
+    """One row of ``sums`` per month, and the ``metrics`` as expressions over them."""
+
+    sums: DataFrame
+    metrics: dict[str, Column]
+
+    def report(self) -> DataFrame:
+        return self.sums.select(*MONTH, *named(self.metrics))
+
+
+def side_by_side(blocks: Sequence[Block], all_months: bool = False) -> DataFrame:
+    """The metrics of several blocks in one row per month, null where a block lacks the month.
+
+    Only the first block's months are kept, unless ``all_months``. Stacking the sums takes the
+    place of joining the blocks' reports, and lets them share one year-to-date window.
+    """
+    flagged = [block.sums.withColumn(f"has_{n}", F.lit(True)) for n, block in enumerate(blocks)]
+    stacked = stack(flagged)
+    sums = [F.max(name).alias(name) for name in stacked.columns if name not in MONTH]
+    metrics = {
+        name: F.when(F.col(f"has_{n}"), metric)
+        for n, block in enumerate(blocks)
+        for name, metric in block.metrics.items()
+    }
+    months = stacked.groupBy(*MONTH).agg(*sums).select(*MONTH, *named(metrics), "has_0")
+    return months.where(F.col("has_0") | all_months).drop("has_0")
+
+
 def _by_month(facts: DataFrame, day: str = "date") -> GroupedData:
     return facts.where(all_present(day)).groupBy(*year_and_month(day))
 
@@ -33,81 +64,89 @@ def _by_fiscal_month(weeks: DataFrame) -> GroupedData:
     return weeks.groupBy(F.col("fiscal_year").alias("year"), F.col("fiscal_month").alias("month"))
 
 
-def click_through(page_ctr: DataFrame, rate: str = "total_ctr") -> DataFrame:
+def click_through(page_ctr: DataFrame) -> Block:
     """Product clicks, and clicks per view as a ratio of sums."""
-    months = _by_month(page_ctr).agg(
-        F.sum("num_pclicks").alias("pclicks"), F.sum("num_pv").alias("views")
-    )
-    return months.select(
-        *MONTH,
-        "pclicks",
-        ratio("pclicks", "views").alias(rate),
-        ytd_sum("pclicks").alias("ytd_pclicks"),
-        ytd_ratio("pclicks", "views").alias(f"ytd_{rate}"),
+    sums = _by_month(page_ctr).agg(
+        F.sum("num_pclicks").alias("clicks"), F.sum("num_pv").alias("views")
     )
+    metrics = {
+        "pclicks": F.col("clicks"),
+        "total_ctr": ratio("clicks", "views"),
+        "ytd_pclicks": ytd_sum("clicks"),
+        "ytd_total_ctr": ytd_ratio("clicks", "views"),
+    }
+    return Block(sums, metrics)
 
 
 def search_click_through(
     page_ctr: DataFrame, channel: str = "Search", content: str = "Review"
-) -> DataFrame:
+) -> Block:
     """Clicks per view of one channel's traffic on one family of pages."""
     chosen = (F.col("session_channel_1") == channel) & (F.col("content_type_1") == content)
-    return click_through(page_ctr.where(chosen), "search_review_ctr").drop("pclicks", "ytd_pclicks")
+    sums = _by_month(page_ctr.where(chosen)).agg(
+        F.sum("num_pclicks").alias("search_clicks"), F.sum("num_pv").alias("search_views")
+    )
+    metrics = {
+        "search_review_ctr": ratio("search_clicks", "search_views"),
+        "ytd_search_review_ctr": ytd_ratio("search_clicks", "search_views"),
+    }
+    return Block(sums, metrics)
 
 
-def mean_weekly_users(pageviews: DataFrame, calendar: DataFrame) -> DataFrame:
+def mean_weekly_users(pageviews: DataFrame, calendar: DataFrame) -> Block:
     """Mean weekly users per fiscal month. The year to date is a mean of weeks, not of months."""
     weeks = _by_fiscal_week(pageviews, calendar).agg(F.count_distinct("user_id").alias("users"))
-    months = _by_fiscal_month(weeks).agg(F.sum("users").alias("users"), F.count("*").alias("weeks"))
-    return months.select(
-        *MONTH, ratio("users", "weeks").alias("wau"), ytd_ratio("users", "weeks").alias("ytd_wau")
+    sums = _by_fiscal_month(weeks).agg(
+        F.sum("users").alias("user_weeks"), F.count("*").alias("viewed_weeks")
     )
+    metrics = {
+        "wau": ratio("user_weeks", "viewed_weeks"),
+        "ytd_wau": ytd_ratio("user_weeks", "viewed_weeks"),
+    }
+    return Block(sums, metrics)
 
 
 def mean_logged_in_users(
     reader_activity: DataFrame, calendar: DataFrame, anonymous: str = vocabulary.ANONYMOUS
-) -> DataFrame:
+) -> Block:
     """Mean weekly logged-in and anonymous users. A user can be both; a null type is neither."""
     known = F.col("user_id").isNotNull()
     user_weeks = _by_fiscal_week(reader_activity, calendar, "user_id").agg(
         F.bool_or(known & (F.col("reader_type") != anonymous)).alias("logged_in"),
         F.bool_or(known & (F.col("reader_type") == anonymous)).alias("anonymous"),
     )
-    weeks = user_weeks.groupBy(*FISCAL_WEEK).agg(
-        F.count_if("logged_in").alias("logged_in"), F.count_if("anonymous").alias("anonymous")
-    )
-    months = _by_fiscal_month(weeks).agg(
-        F.sum("logged_in").alias("logged_in"),
-        F.sum("anonymous").alias("anonymous"),
-        F.count("*").alias("weeks"),
-    )
-    return months.select(
-        *MONTH,
-        ratio("logged_in", "weeks").alias("logged_in_users"),
-        ratio("anonymous", "weeks").alias("anonymous_users"),
-        ytd_ratio("logged_in", "weeks").alias("ytd_logged_in_users"),
+    sums = _by_fiscal_month(user_weeks).agg(
+        F.count_if("logged_in").alias("logged_in_weeks"),
+        F.count_if("anonymous").alias("anonymous_weeks"),
+        F.count_distinct(F.struct("fiscal_week")).alias("active_weeks"),
     )
+    metrics = {
+        "logged_in_users": ratio("logged_in_weeks", "active_weeks"),
+        "anonymous_users": ratio("anonymous_weeks", "active_weeks"),
+        "ytd_logged_in_users": ytd_ratio("logged_in_weeks", "active_weeks"),
+    }
+    return Block(sums, metrics)
 
 
-def affiliate_income(page_earnings: DataFrame) -> DataFrame:
+def affiliate_income(page_earnings: DataFrame) -> Block:
     """Revenue and earnings per click. Money is summed as a decimal, so it is exact to the cent."""
-    months = _by_month(page_earnings).agg(
-        F.sum("affiliate_earnings").alias("earnings"), F.sum("product_clicks").alias("clicks")
-    )
-    return months.select(
-        *MONTH,
-        F.col("earnings").cast("double").alias("aff_revenue"),
-        ratio("earnings", "clicks").alias("epc"),
-        ytd_sum("earnings").cast("double").alias("ytd_aff_revenue"),
-        ytd_ratio("earnings", "clicks").alias("ytd_epc"),
+    sums = _by_month(page_earnings).agg(
+        F.sum("affiliate_earnings").alias("earnings"), F.sum("product_clicks").alias("paid_clicks")
     )
+    metrics = {
+        "aff_revenue": F.col("earnings").cast("double"),
+        "epc": ratio("earnings", "paid_clicks"),
+        "ytd_aff_revenue": ytd_sum("earnings").cast("double"),
+        "ytd_epc": ytd_ratio("earnings", "paid_clicks"),
+    }
+    return Block(sums, metrics)
 
 
 def net_additions(
     snapshots: DataFrame,
     entitlement: str = vocabulary.PRODUCT,
     subscriber_types: Sequence[str] = vocabulary.NET_ADD_SUBSCRIBER_TYPES,
-) -> DataFrame:
+) -> Block:
     """Accounts on a month's last snapshot day minus those on its first.
 
     The change from one month's last day to the next month's first belongs to neither.
@@ -119,11 +158,11 @@ def net_additions(
         .agg(F.sum("subscriber_accounts").alias("level"))
     )
     change = F.max_by("level", "snapshot_date") - F.min_by("level", "snapshot_date")
-    months = _by_month(days, "snapshot_date").agg(change.alias("net_adds"))
-    return months.withColumn("ytd_net_adds", ytd_sum("net_adds"))
+    sums = _by_month(days, "snapshot_date").agg(change.alias("added"))
+    return Block(sums, {"net_adds": F.col("added"), "ytd_net_adds": ytd_sum("added")})
 
 
-def engagement(pageviews: DataFrame, paired_sessions: bool = False) -> DataFrame:
+def engagement(pageviews: DataFrame, paired_sessions: bool = False) -> Block:
     """Readers, pageviews, sessions and their ratios. Year-to-date readers is a monthly mean.
 
     Sessions go by the joined key that the scorecard has always used. ``paired_sessions`` keeps
@@ -131,19 +170,18 @@ def engagement(pageviews: DataFrame, paired_sessions: bool = False) -> DataFrame
     """
     pair = ["user_id", "session_index"]
     session = pair if paired_sessions else [joined_session_key(*pair)]
-    months = _by_month(pageviews).agg(
-        F.count_distinct("user_id").alias("readers"),
-        F.count_distinct("pageview_id").alias("pv"),
-        F.count_distinct(*session).alias("sessions"),
-    )
-    return months.withColumns(
-        {
-            "sessions_per_reader": ratio("sessions", "readers"),
-            "pages_per_session": ratio("pv", "sessions"),
-            "ytd_readers": ytd_mean("readers"),
-            "ytd_pv": ytd_sum("pv"),
-            "ytd_sessions": ytd_sum("sessions"),
-            "ytd_sessions_per_reader": ytd_ratio("sessions", "readers"),
-            "ytd_pages_per_session": ytd_ratio("pv", "sessions"),
-        }
-    )
+    counts = {
+        "readers": F.count_distinct("user_id"),
+        "pv": F.count_distinct("pageview_id"),
+        "sessions": F.count_distinct(*session),
+    }
+    metrics = {name: F.col(name) for name in counts} | {
+        "sessions_per_reader": ratio("sessions", "readers"),
+        "pages_per_session": ratio("pv", "sessions"),
+        "ytd_readers": ytd_mean("readers"),
+        "ytd_pv": ytd_sum("pv"),
+        "ytd_sessions": ytd_sum("sessions"),
+        "ytd_sessions_per_reader": ytd_ratio("sessions", "readers"),
+        "ytd_pages_per_session": ytd_ratio("pv", "sessions"),
+    }
+    return Block(_by_month(pageviews).agg(*named(counts)), metrics)

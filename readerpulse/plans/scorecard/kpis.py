@@ -9,38 +9,39 @@ from readerpulse.sources.inputs import Inputs
 
 def kpi_search_ctr(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the monthly and year-to-date click-through rate of search traffic on reviews."""
-    return blocks.search_click_through(Inputs(spark, data_dir).read(schemas.PAGE_CTR))
+    return blocks.search_click_through(Inputs(spark, data_dir).read(schemas.PAGE_CTR)).report()
 
 
 def kpi_total_ctr(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give monthly and year-to-date product clicks and the overall click-through rate."""
-    return blocks.click_through(Inputs(spark, data_dir).read(schemas.PAGE_CTR))
+    return blocks.click_through(Inputs(spark, data_dir).read(schemas.PAGE_CTR)).report()
 
 
 def kpi_monthly_wau(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give mean weekly active users per fiscal month and for the fiscal year to date."""
     inputs = Inputs(spark, data_dir)
     calendar = inputs.read(schemas.FISCAL_CALENDAR)
-    return blocks.mean_weekly_users(inputs.read(schemas.PAGEVIEWS), calendar)
+    return blocks.mean_weekly_users(inputs.read(schemas.PAGEVIEWS), calendar).report()
 
 
 def kpi_logged_in_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give mean weekly logged-in and anonymous users per fiscal month."""
     inputs = Inputs(spark, data_dir)
     calendar = inputs.read(schemas.FISCAL_CALENDAR)
-    return blocks.mean_logged_in_users(inputs.read(schemas.READER_ACTIVITY), calendar)
+    return blocks.mean_logged_in_users(inputs.read(schemas.READER_ACTIVITY), calendar).report()
 
 
 def kpi_affiliate_epc(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give monthly and year-to-date affiliate revenue and earnings per product click."""
-    return blocks.affiliate_income(Inputs(spark, data_dir).read(schemas.PAGE_EARNINGS))
+    return blocks.affiliate_income(Inputs(spark, data_dir).read(schemas.PAGE_EARNINGS)).report()
 
 
 def kpi_net_adds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give monthly and year-to-date net subscriber additions from the daily snapshots."""
-    return blocks.net_additions(Inputs(spark, data_dir).read(schemas.SUBSCRIBER_SNAPSHOTS))
+    return blocks.net_additions(Inputs(spark, data_dir).read(schemas.SUBSCRIBER_SNAPSHOTS)).report()
 
 
 def kpi_engagement(spark: SparkSession, data_dir: str, paired_sessions: bool = False) -> DataFrame:
     """Give monthly and year-to-date readers, pageviews, sessions and their ratios."""
-    return blocks.engagement(Inputs(spark, data_dir).read(schemas.PAGEVIEWS), paired_sessions)
+    pageviews = Inputs(spark, data_dir).read(schemas.PAGEVIEWS)
+    return blocks.engagement(pageviews, paired_sessions).report()

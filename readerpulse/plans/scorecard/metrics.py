@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from readerpulse.functions.periods import Period
-from readerpulse.operators.joins import join_spine, stack
 from readerpulse.plans.scorecard import blocks
 from readerpulse.plans.scorecard.blocks import MONTH
 from readerpulse.sources import schemas
@@ -29,7 +28,7 @@ METRICS = (
 )
 
 
-def _metric_blocks(inputs: Inputs, period: Period | None) -> list[DataFrame]:
+def _metric_blocks(inputs: Inputs, period: Period | None) -> list[blocks.Block]:
     calendar = inputs.read(schemas.FISCAL_CALENDAR)
     page_ctr = inputs.read(schemas.PAGE_CTR, period)
     pageviews = inputs.read(schemas.PAGEVIEWS, period)
@@ -50,18 +49,16 @@ def monthly_metrics(inputs: Inputs, period: Period | None = None) -> DataFrame:
     Fiscal and calendar months are matched by number. Only facts dated in ``period`` count, so
     a fiscal week that crosses its edge is cut short.
     """
-    spine, *others = _metric_blocks(inputs, period)
-    return join_spine(spine, others, MONTH)
+    return blocks.side_by_side(_metric_blocks(inputs, period))
 
 
 def one_metric_per_row(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
-    """Unpivot whichever metric columns ``rows`` has into ``metric`` and a double ``value``."""
-    present = [name for name in rows.columns if name in METRICS]
-    doubles = rows.withColumns({name: F.col(name).cast("double") for name in present})
-    return doubles.unpivot(list(keys), present, "metric", value)
+    """Unpivot the 13 metric columns into ``metric`` and a double named ``value``."""
+    doubles = rows.withColumns({name: F.col(name).cast("double") for name in METRICS})
+    return doubles.unpivot(list(keys), list(METRICS), "metric", value)
 
 
 def monthly_actuals(inputs: Inputs, period: Period | None = None) -> DataFrame:
-    """One ``actual`` per year, month and metric, for every month that the metric's block has."""
-    unpivoted = (one_metric_per_row(b, MONTH, "actual") for b in _metric_blocks(inputs, period))
-    return stack(unpivoted)
+    """One ``actual`` per metric and per month that any block has; null where its own has none."""
+    months = blocks.side_by_side(_metric_blocks(inputs, period), all_months=True)
+    return one_metric_per_row(months, MONTH, "actual")

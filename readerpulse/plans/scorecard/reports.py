@@ -20,7 +20,7 @@ from readerpulse.plans.scorecard.metrics import (
 )
 from readerpulse.sources.inputs import Inputs
 from readerpulse.sources.schemas import FORECAST
-from readerpulse.sources.stored import StoredTable
+from readerpulse.sources.stored import Layout, StoredTable
 
 
 def _metric_fields() -> list[StructField]:
@@ -60,7 +60,7 @@ def scorecard(metrics: DataFrame, forecast: DataFrame, year: int) -> DataFrame:
 
 def _publish(inputs: Inputs, facts: Period, year: int, target: str | None) -> DataFrame:
     rows = scorecard(monthly_metrics(inputs, facts), inputs.read(FORECAST), year)
-    return StoredTable(inputs.spark, target, "month_year", summary=True).replace(rows)
+    return StoredTable(inputs.spark, target, "month_year", Layout.SUMMARY).replace(rows)
 
 
 def monthly_scorecard(
@@ -100,13 +100,13 @@ def scorecard_month_close(
     Other months stay untouched, and a stopped run loses none. Returns the whole table.
     """
     inputs = Inputs(spark, data_dir)
-    table = StoredTable(spark, target, "month_year", summary=True)
+    table = StoredTable(spark, target, "month_year", Layout.SUMMARY)
     columns = [month_from_parts("year", "month").alias("month_year"), *_as_planned()]
     schema = StructType([StructField("month_year", DateType()), *_metric_fields()])
     for run_date in run_dates:
         month = Period.month_before(run_date)
         closed = monthly_metrics(inputs, month).select(*columns)
-        table.merge(schema, [month.first], lambda _stored, closed=closed: closed)
+        table.replace_where(closed, month.contains("month_year"), [month.first])
     return table.read(schema)
 
 

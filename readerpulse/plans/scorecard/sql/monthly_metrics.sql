@@ -1,5 +1,7 @@
 -- All monthly and year-to-date metrics over the facts dated within the one row of `period`.
-WITH days AS (SELECT unnest(generate_series(first_day, last_day, INTERVAL 1 DAY))::DATE FROM period),
+WITH days AS (
+    SELECT unnest(generate_series(first_day, last_day, INTERVAL 1 DAY))::DATE FROM period
+),
 page_ctr AS (SELECT * FROM main.page_ctr WHERE date IN (FROM days)),
 pageviews AS (SELECT * FROM main.pageviews WHERE date IN (FROM days)),
 reader_activity AS (SELECT * FROM main.reader_activity WHERE date IN (FROM days)),

@@ -6,6 +6,7 @@ from readerpulse.plans.weekly.active_users import (
     weekly_segment_cube,
 )
 from readerpulse.plans.weekly.backfill import weekly_trends_backfill
+from readerpulse.plans.weekly.review import weekly_business_review
 from readerpulse.plans.weekly.subscribers import (
     subscriber_wau_exact,
     subscriber_wau_report,
@@ -20,6 +21,7 @@ __all__ = [
     "subscribers_onsite_share",
     "weekly_active_users_exact",
     "weekly_active_users_report",
+    "weekly_business_review",
     "weekly_segment_cube",
     "weekly_trends_backfill",
     "weekly_trends_refresh",

@@ -2,23 +2,24 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from readerpulse import defaults, vocabulary
 from readerpulse.functions.columns import all_present, ratio
 from readerpulse.functions.dates import week_end
 from readerpulse.functions.periods import Period, follows_complete_week, yesterday
+from readerpulse.operators.joins import join_as_of
 from readerpulse.operators.subscribers import subscriber_views, tier
 from readerpulse.plans.weekly.history import HISTORY_SCHEMA, weekly_history
 from readerpulse.sources.inputs import Inputs
 from readerpulse.sources.schemas import ENTITLEMENTS, PAGEVIEWS, SUBSCRIBER_SNAPSHOTS
-from readerpulse.sources.stored import StoredTable
+from readerpulse.sources.stored import Layout, StoredTable
 
 
 def weekly_table(spark: SparkSession, path: str | None) -> StoredTable:
     """A report table that keeps one partition per published week."""
-    return StoredTable(spark, path, partition_by="week_end", summary=True)
+    return StoredTable(spark, path, "week_end", Layout.SUMMARY)
 
 
 def published_weeks(run_date: date) -> list[date]:
@@ -81,23 +82,15 @@ def subscribers_onsite_share(spark: SparkSession, data_dir: str) -> DataFrame:
     pageviews = inputs.read(PAGEVIEWS).where(all_present("user_id"))
     visitors = (
         subscriber_views(pageviews, inputs.read(ENTITLEMENTS))
-        .groupBy(week_end("date").alias("day"))
+        .groupBy(week_end("date").alias("week_end"))
         .agg(F.count_distinct("user_id").alias("onsite_subscribers"))
     )
-    accounts = F.sum("subscriber_accounts").alias("entitled_accounts")
-    snapshots = (
+    levels = (
         inputs.read(SUBSCRIBER_SNAPSHOTS)
         .where(F.col("financial_entitlement") == vocabulary.PRODUCT)
         .where(all_present("snapshot_date", "subscriber_accounts"))
         .groupBy("snapshot_date")
-        .agg(F.struct("snapshot_date", accounts).alias("snapshot"))
-        .withColumnRenamed("snapshot_date", "day")
-    )
-    # An as-of join over one timeline, which has at most two rows per calendar day.
-    timeline = visitors.unionByName(snapshots, allowMissingColumns=True)
-    return (
-        timeline.withColumn("snapshot", F.max("snapshot").over(Window.orderBy("day")))
-        .where(all_present("onsite_subscribers"))
-        .select(F.col("day").alias("week_end"), "onsite_subscribers", "snapshot.*")
-        .withColumn("onsite_share", ratio("onsite_subscribers", "entitled_accounts"))
+        .agg(F.sum("subscriber_accounts").alias("entitled_accounts"))
     )
+    weeks = join_as_of(visitors, "week_end", levels, "snapshot_date")
+    return weeks.withColumn("onsite_share", ratio("onsite_subscribers", "entitled_accounts"))

@@ -41,7 +41,7 @@ def band_columns(band: Band) -> dict[str, Column]:
 
 
 def trend_bands(history: DataFrame) -> DataFrame:
-    """Judge each week of a segment against its history rows, which include the week itself."""
+    """Compare each week of a segment with its history rows, which include the week itself."""
     segment_week = Window.partitionBy("week_end", *SEGMENT)
     return (
         history.withColumn("quartiles", quartiles("moving_sub_count").over(segment_week))
@@ -67,17 +67,20 @@ def subscriber_trend_bands(
     history: str | None = None,
     target: str | None = None,
     first_year: int = FIRST_BANDED_YEAR,
+    collapse: bool = False,
 ) -> DataFrame:
     """Label each subscriber segment's latest week as normal, beyond its quartiles or an outlier.
 
     ``history`` is the table that ``subscriber_wau_report`` keeps. Without it, the run's week is
-    first stored from the source tables, with exact counts.
+    first stored from the source tables, with exact counts. The table repeats a segment's bands
+    for each week of its history; ``collapse`` returns one row per segment instead.
     """
     history_table, bands = weekly_table(spark, history), weekly_table(spark, target)
     if history is None:
         store_subscriber_history(Inputs(spark, data_dir), run_date, history_table, exact=True)
     store_trend_bands(run_date, history_table, bands, first_year)
-    return bands.read_partitions(BANDS_SCHEMA, published_weeks(run_date))
+    week = bands.read_partitions(BANDS_SCHEMA, published_weeks(run_date))
+    return week.drop("past_90_week_end").distinct() if collapse else week
 
 
 def weekly_trends_refresh(

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from readerpulse import defaults
 from readerpulse.functions.periods import Period
 from readerpulse.operators.events import count_clicks, flat_interactions, site_events
-from readerpulse.operators.joins import join_lookup, join_spine, stack, with_fiscal_period
+from readerpulse.operators.joins import join_lookup, stack, with_fiscal_period
 from readerpulse.operators.subscribers import PAGEVIEW_KEY, subscriber_views, tier
 from readerpulse.plans.scorecard import blocks
 from readerpulse.plans.scorecard.metrics import monthly_metrics
@@ -57,7 +57,7 @@ def commerce_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     inputs = Inputs(spark, data_dir)
     page_ctr, earnings = inputs.read(schemas.PAGE_CTR), inputs.read(schemas.PAGE_EARNINGS)
     others = [blocks.click_through(page_ctr), blocks.affiliate_income(earnings)]
-    return join_spine(blocks.search_click_through(page_ctr), others, blocks.MONTH)
+    return blocks.side_by_side([blocks.search_click_through(page_ctr), *others])
 
 
 def user_sightings(spark: SparkSession, data_dir: str) -> DataFrame:

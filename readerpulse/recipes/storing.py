@@ -9,7 +9,7 @@ from readerpulse import defaults
 from readerpulse.functions.periods import Period, last_complete_week
 from readerpulse.recipes.deriving import earnings_months
 from readerpulse.recipes.totals import lifetime_page_ctr, weekly_channel_users
-from readerpulse.sources.stored import StoredTable
+from readerpulse.sources.stored import Layout, StoredTable
 
 
 def store_page_ctr(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
@@ -33,6 +33,6 @@ def store_channel_weeks(
     """Add or replace the latest 13 whole weeks in a table of channel users, keeping older ones."""
     weeks = Period.ending_on(last_complete_week(run_date)).sundays()
     users = weekly_channel_users(spark, data_dir)
-    table = StoredTable(spark, target, "week_end", summary=True)
+    table = StoredTable(spark, target, "week_end", Layout.SUMMARY)
     table.replace_partitions(users.where(F.col("week_end").isin(weeks)), weeks)
     return table.read(users.schema)

@@ -9,7 +9,7 @@ from readerpulse import defaults
 from readerpulse.functions.bands import Band, quartiles
 from readerpulse.functions.columns import all_present
 from readerpulse.functions.dates import week_end, year_and_month
-from readerpulse.functions.periods import HISTORY_WEEKS, yesterday
+from readerpulse.functions.periods import yesterday
 from readerpulse.functions.year_to_date import ytd_mean, ytd_ratio, ytd_sum
 from readerpulse.operators import series
 from readerpulse.operators.sessions import with_first_touch
@@ -47,7 +47,7 @@ def weekly_channel_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def weekly_channel_quartiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each channel's week the quartiles of its users over 13 calendar weeks."""
-    history = series.days_back(CHANNEL, "week_end", 7 * (HISTORY_WEEKS - 1))
+    history = series.history_weeks(CHANNEL, "week_end")
     band = Band.of(quartiles("users").over(history))
     weeks = weekly_channel_users(spark, data_dir)
     return weeks.withColumns({"floor_users": band.floor, "ceiling_users": band.ceiling})
@@ -107,7 +107,8 @@ def weekly_account_levels(spark: SparkSession, data_dir: str) -> DataFrame:
         .groupBy("financial_entitlement", "snapshot_date")
         .agg(F.sum("subscriber_accounts").alias("level"))
         .groupBy("financial_entitlement", week_end("snapshot_date").alias("week_end"))
-        .agg(opening.alias("opening"), closing.alias("closing"), (closing - opening).alias("change"))
+        .agg(opening.alias("opening"), closing.alias("closing"))
+        .withColumn("change", F.col("closing") - F.col("opening"))
     )
 
 

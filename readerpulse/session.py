@@ -14,6 +14,10 @@ SETTINGS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording a Python call site for each column expression slows the building of plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # A report has more generated stages than the default cache holds, and reruns repeat them.
+    "spark.sql.codegen.cache.maxEntries": "1000",
+    # With one class loader, planning, tasks and streams share the code that they generate.
+    "spark.sql.artifact.isolation.enabled": "false",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }

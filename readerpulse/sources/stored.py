@@ -2,8 +2,9 @@
 
 from collections.abc import Callable, Collection
 from datetime import date
+from enum import Enum, auto
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -16,12 +17,21 @@ _COMPLETE = "_SUCCESS"
 _PUBLISHED = "_PUBLISHED"
 
 
+class Layout(Enum):
+    """How the rows of a partitioned table are spread over the tasks that write them."""
+
+    # Rows that grow with the traffic: rebalanced, so that a heavy date is split over many tasks.
+    FACTS = auto()
+    # A few aggregated rows per date whatever the traffic: one file per partition.
+    SUMMARY = auto()
+    # The caller has arranged the rows.
+    AS_GIVEN = auto()
+
+
 class StoredTable:
     """A Parquet table with one writer at a time, optionally partitioned by a date column.
 
-    Without a ``path`` the table gets a fresh one in the shared folder. Set ``summary`` where a
-    partition holds a few aggregated rows whatever the input size: it is then written as one
-    file. Other tables are rebalanced, so that a heavy date is split over many tasks.
+    Without a ``path`` the table gets a fresh one in the shared folder.
     """
 
     def __init__(
@@ -29,11 +39,11 @@ class StoredTable:
         spark: SparkSession,
         path: str | None,
         partition_by: str | None = None,
-        summary: bool = False,
+        layout: Layout = Layout.FACTS,
     ):
         self._spark = spark
         self._folder = Folder(spark, path or scratch_path(spark, "table"))
-        self._summary = summary
+        self._layout = layout
         self.path = self._folder.path
         self.partition_by = partition_by
 
@@ -111,6 +121,10 @@ class StoredTable:
             stage.mark(_COMPLETE)
             self._publish_stage(stage, schema)
 
+    def replace_where(self, rows: DataFrame, condition: Column, values: Collection[date]) -> None:
+        """Put ``rows`` in the place of those that meet ``condition`` in the named partitions."""
+        self.merge(rows.schema, values, lambda stored: stored.where(~condition).unionByName(rows))
+
     def upsert(self, rows: DataFrame, keys: list[str], values: Collection[date]) -> None:
         """Insert ``rows``, replacing the rows with their non-null keys in the named partitions."""
 
@@ -119,6 +133,16 @@ class StoredTable:
 
         self.merge(rows.schema, values, combine)
 
+    def add(self, counts: DataFrame, keys: list[str], batch: str) -> None:
+        """Add ``counts`` to the stored rows with the same keys, once for the named ``batch``."""
+        keys = [*keys, self.partition_by]
+        sums = [F.sum(name).alias(name) for name in counts.columns if name not in keys]
+
+        def combine(stored: DataFrame) -> DataFrame:
+            return stored.unionByName(counts).groupBy(*keys).agg(*sums)
+
+        self.merge(counts.schema, distinct_dates(counts, self.partition_by), combine, batch)
+
     def recover(self, schema: StructType | str) -> None:
         """Finish any merge that stopped after its journal folder was complete."""
         staged = self._folder / _JOURNAL / "staged"
@@ -150,10 +174,11 @@ class StoredTable:
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
         if self.partition_by is None:
             return rows.write
-        if self._summary:
-            tasks = self._spark.sparkContext.defaultParallelism
-            return rows.repartition(tasks, self.partition_by).write.partitionBy(self.partition_by)
-        return rows.hint("rebalance", self.partition_by).write.partitionBy(self.partition_by)
+        if self._layout is Layout.FACTS:
+            rows = rows.hint("rebalance", self.partition_by)
+        elif self._layout is Layout.SUMMARY:
+            rows = rows.repartition(self._spark.sparkContext.defaultParallelism, self.partition_by)
+        return rows.write.partitionBy(self.partition_by)
 
     def _partition(self, value: date) -> Folder:
         return self._folder / f"{self.partition_by}={value}"

@@ -6,17 +6,21 @@ from pyspark.sql import functions as F
 from readerpulse import vocabulary
 from readerpulse.functions.bands import Band, quartiles
 from readerpulse.functions.columns import all_present, least_row
-from readerpulse.functions.dates import month_start, week_end
-from readerpulse.functions.periods import HISTORY_WEEKS
+from readerpulse.functions.dates import is_among, month_start, week_end
+from readerpulse.functions.rules import covers_product
 from readerpulse.functions.sketches import approx_distinct
 from readerpulse.operators.segments import with_totals
-from readerpulse.operators.series import days_back
-from readerpulse.operators.subscribers import PAGEVIEW_KEY, subscriber_views, tier
+from readerpulse.operators.series import history_weeks
+from readerpulse.operators.subscribers import PAGEVIEW_KEY, tier
 from readerpulse.sources.inputs import Inputs
 from readerpulse.sources.schemas import ENTITLEMENTS, PAGEVIEWS, USER_TYPES
-from readerpulse.sources.stored import StoredTable, distinct_dates
-from readerpulse.streaming.runner import apply_changes, mirror
+from readerpulse.sources.stored import Layout, StoredTable, distinct_dates
+from readerpulse.streaming.runner import apply_changes, first_sightings, mirror
 
+SUBSCRIBERS_SCHEMA = """
+    week_end date, tier string, subscribers bigint, num_pv bigint, month_start date
+"""
+DAILY_USERS_SCHEMA = "date date, session_channel_2 string, active_users bigint, year_start date"
 MOVEMENT_SCHEMA = """
     date date, session_channel_2 string, active_users bigint, past_90_floor double,
     past_90_ceiling double, movement string
@@ -44,6 +48,20 @@ def stream_weekly_active_users(
     return table.read(counts.schema)
 
 
+def _count_matches(sides: DataFrame) -> DataFrame:
+    """Subscribers and pageviews per week and tier, from stacked rows of both streams."""
+    viewers = sides.where("viewed").select(*PAGEVIEW_KEY, "week_end", "month_start", "user_id")
+    tiers = sides.where(~F.col("viewed")).select(*PAGEVIEW_KEY, "tier").distinct()
+    return (
+        viewers.join(tiers, PAGEVIEW_KEY)
+        .groupBy("week_end", "tier", "month_start")
+        .agg(
+            F.count_distinct("user_id").alias("subscribers"),
+            F.count_distinct("pageview_id").alias("num_pv"),
+        )
+    )
+
+
 def stream_subscriber_activity(
     spark: SparkSession,
     data_dir: str,
@@ -52,33 +70,36 @@ def stream_subscriber_activity(
 ) -> DataFrame:
     """Join the pageview and entitlement streams and keep weekly subscribers by tier current.
 
-    Either side may come first, by any delay. The stream passes on only the first sighting of
-    each user and each pageview in a week and tier, so that the exact counts are running sums.
+    Either side may come first, by any delay, so no row can ever be let go. The join's keys are
+    therefore kept in a partitioned table beside the target and not in stream state, and each
+    batch recounts just the weeks that it touches. The counts are of distinct values, so rows
+    that a replay stores twice change nothing.
     """
     inputs = Inputs(spark, data_dir)
-    pageviews = inputs.stream(PAGEVIEWS, files_per_batch).select(*PAGEVIEW_KEY, "user_id")
-    entitlements = inputs.stream(ENTITLEMENTS, files_per_batch)
-    counted = {"subscribers": "user_id", "num_pv": "pageview_id"}
-    first_sightings = (
-        subscriber_views(pageviews.distinct(), entitlements, tier())
+    pageviews = inputs.stream(PAGEVIEWS, files_per_batch)
+    viewers = pageviews.select(*PAGEVIEW_KEY, "user_id", F.lit(True).alias("viewed"))
+    sides = (
+        inputs.stream(ENTITLEMENTS, files_per_batch)
+        .where(covers_product("financial_entitlement_group"))
+        .select("pageview_id", F.col("dt").alias("date"), tier(), F.lit(False).alias("viewed"))
+        .unionByName(viewers, allowMissingColumns=True)
+        .where(all_present(*PAGEVIEW_KEY))
         .withColumn("week_end", week_end("date"))
-        .unpivot(["week_end", "tier"], list(counted.values()), "kind", "id")
-        .where(all_present("id"))
-        .distinct()
-        .withColumns({name: (F.col("kind") == kind).cast("long") for name, kind in counted.items()})
-        .select("week_end", "tier", *counted, F.trunc("week_end", "year").alias("year_start"))
+        .withColumn("month_start", month_start("week_end"))
     )
-    table = StoredTable(spark, target, "year_start", summary=True)
-
-    def add(sightings: DataFrame, batch: str) -> None:
-        def add_up(stored: DataFrame) -> DataFrame:
-            weeks = stored.unionByName(sightings).groupBy("week_end", "tier", "year_start")
-            return weeks.agg(*(F.sum(name).alias(name) for name in counted))
+    table = StoredTable(spark, target, "month_start", Layout.SUMMARY)
+    arrived = StoredTable(spark, f"{table.path}_arrived", "month_start")
 
-        table.merge(sightings.schema, distinct_dates(sightings, "year_start"), add_up, batch)
+    def recount(batch: DataFrame, _: str) -> None:
+        weeks = distinct_dates(batch, "week_end")
+        months = {week.replace(day=1) for week in weeks}
+        arrived.append(batch)
+        touched = is_among("week_end", weeks)
+        counts = _count_matches(arrived.read_partitions(batch.schema, months).where(touched))
+        table.replace_where(counts, touched, months)
 
-    apply_changes(first_sightings, "append", table, add)
-    return table.read(first_sightings.schema).drop("year_start")
+    apply_changes(sides, table, recount)
+    return table.read(SUBSCRIBERS_SCHEMA).drop("month_start")
 
 
 def stream_session_first_touch(
@@ -120,13 +141,13 @@ def stream_session_first_touch(
         months = distinct_dates(changed.select(F.explode("months").alias("month")), "month")
         table.upsert(changed.drop("months"), session, months)
 
-    apply_changes(sessions, "update", table, upsert)
+    apply_changes(sessions, table, upsert)
     return table.read(sessions.drop("months").schema).drop("last_month")
 
 
 def weekday_movement(daily_users: DataFrame) -> DataFrame:
-    """Judge each channel's day against the same weekday of its 13 weeks, itself included."""
-    history = days_back(["session_channel_2", F.dayofweek("date")], "date", 7 * (HISTORY_WEEKS - 1))
+    """Compare each channel's day with the same weekday of its 13 weeks, itself included."""
+    history = history_weeks(["session_channel_2", F.dayofweek("date")], "date")
     band = Band.of("quartiles")
     return daily_users.withColumn("quartiles", quartiles("active_users").over(history)).select(
         *daily_users.columns,
@@ -144,18 +165,19 @@ def stream_channel_movement(
 ) -> DataFrame:
     """Keep live floor, ceiling and outlier labels for each channel's exact daily users.
 
-    A late row can relabel later days, so all labels are derived again from the daily counts.
+    Each user's first view of a day and channel adds one to a table of counts beside the target.
+    A late row can relabel later days, so the labels are derived again from that small table.
     """
     day = ["date", "session_channel_2"]
-    counts = (
-        Inputs(spark, data_dir)
-        .stream(PAGEVIEWS, files_per_batch)
-        .where(all_present(*day, "user_id"))
-        .select(*day, "user_id")
-        .distinct()
-        .groupBy(*day)
-        .agg(F.count("*").alias("active_users"))
-    )
+    pageviews = Inputs(spark, data_dir).stream(PAGEVIEWS, files_per_batch)
+    members = pageviews.where(all_present(*day, "user_id")).select(*day, "user_id")
     table = StoredTable(spark, target)
-    mirror(counts, table, weekday_movement)
+    daily_users = StoredTable(spark, f"{table.path}_counts", "year_start", Layout.SUMMARY)
+
+    def relabel(new_members: DataFrame, batch: str) -> None:
+        more = new_members.groupBy(*day).agg(F.count("*").alias("active_users"))
+        daily_users.add(more.withColumn("year_start", F.trunc("date", "year")), day, batch)
+        table.replace(weekday_movement(daily_users.read(DAILY_USERS_SCHEMA).drop("year_start")))
+
+    apply_changes(first_sightings(members), table, relabel)
     return table.read(MOVEMENT_SCHEMA)

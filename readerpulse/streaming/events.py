@@ -10,9 +10,13 @@ from readerpulse.operators.events import flat_interactions, site_events
 from readerpulse.operators.sessions import merge_visits, visit_fragments
 from readerpulse.sources.inputs import Inputs
 from readerpulse.sources.schemas import PAGE_EVENTS
-from readerpulse.sources.stored import StoredTable, distinct_dates
-from readerpulse.streaming.runner import apply_changes, catch_up
+from readerpulse.sources.stored import Layout, StoredTable
+from readerpulse.streaming.runner import apply_changes, first_sightings
 
+WINDOWS_SCHEMA = """
+    window_start timestamp_ntz, source_app string, event_count bigint, num_pclicks bigint,
+    month_start date
+"""
 VISITS_SCHEMA = """
     agent_id string, visit_start timestamp_ntz, visit_end timestamp_ntz, event_count bigint,
     end_month date
@@ -27,7 +31,8 @@ def stream_product_click_feed(
 ) -> DataFrame:
     """Turn the stream of nested events into a flat table of product clicks, each written once.
 
-    Copies are dropped after the clicks are picked out, so only clicks are kept as state.
+    The stream keeps no state. A copy has the date and id of its original, so a look at that part
+    of the table tells which clicks are new, after a redelivery and after a replay alike.
     """
     events = site_events(Inputs(spark, data_dir).stream(PAGE_EVENTS, files_per_batch))
     about = ["date", "pageview_id", "agent_id", "ga_id"]
@@ -35,15 +40,31 @@ def stream_product_click_feed(
         flat_interactions(events, "event_id", *about)
         .where(is_product_click("element_name"))
         .select("event_id", F.col("position").alias("click_position"), *about, "element_name")
-        .dropDuplicates(["event_id", "click_position"])
         .withColumn("month_start", month_start("date"))
     )
     table = StoredTable(spark, target, "month_start")
-    writer = clicks.writeStream.format("parquet").partitionBy("month_start")
-    catch_up(spark, writer.option("path", table.path), table)
+
+    def append_new(batch: DataFrame, _: str) -> None:
+        span = batch.agg(F.collect_set("month_start"), F.min("event_id"), F.max("event_id"))
+        months, least_id, greatest_id = span.first()
+        stored = table.read_partitions(batch.schema, months)
+        nearby = stored.where(F.col("event_id").between(least_id, greatest_id))
+        table.append(batch.distinct().join(nearby, ["event_id", "click_position"], "left_anti"))
+
+    apply_changes(clicks, table, append_new)
     return table.read(clicks.schema).drop("month_start")
 
 
+def count_windows(events: DataFrame) -> DataFrame:
+    """Events and their ``clicks`` per app, in one-hour windows that start every half hour."""
+    return (
+        events.withColumn("window_start", F.window("event_time", "1 hour", "30 minutes")["start"])
+        .groupBy("window_start", "source_app")
+        .agg(F.count("*").alias("event_count"), F.sum("clicks").alias("num_pclicks"))
+        .withColumn("month_start", month_start("window_start"))
+    )
+
+
 def stream_hourly_product_clicks(
     spark: SparkSession,
     data_dir: str,
@@ -55,23 +76,15 @@ def stream_hourly_product_clicks(
     There is no watermark: a single device clock that runs ahead would move it past good events.
     """
     events = site_events(Inputs(spark, data_dir).stream(PAGE_EVENTS, files_per_batch))
-    windows = (
-        events.where(all_present("event_time"))
-        .select("event_id", "event_time", "source_app", product_clicks().alias("clicks"))
-        .dropDuplicates(["event_id"])
-        .withColumn("window_start", F.window("event_time", "1 hour", "30 minutes")["start"])
-        .groupBy("window_start", "source_app")
-        .agg(F.count("*").alias("event_count"), F.sum("clicks").alias("num_pclicks"))
-        .withColumn("month_start", month_start("window_start"))
-    )
-    table = StoredTable(spark, target, "month_start", summary=True)
+    timed = events.where(all_present("event_time")).withColumn("clicks", product_clicks())
+    table = StoredTable(spark, target, "month_start", Layout.SUMMARY)
 
-    def upsert(changed: DataFrame, _: str) -> None:
-        months = distinct_dates(changed, "month_start")
-        table.upsert(changed, ["window_start", "source_app"], months)
+    def add(new_events: DataFrame, batch: str) -> None:
+        table.add(count_windows(new_events), ["window_start", "source_app"], batch)
 
-    apply_changes(windows, "update", table, upsert)
-    return table.read(windows.schema).drop("month_start")
+    counted = timed.select("event_id", "event_time", "source_app", "clicks")
+    apply_changes(first_sightings(counted), table, add)
+    return table.read(WINDOWS_SCHEMA).drop("month_start")
 
 
 def extend_visits(events: DataFrame, visits: StoredTable, batch: str) -> None:
@@ -110,11 +123,8 @@ def stream_agent_visits(
     A late event extends a stored visit or joins two, however late it is.
     """
     events = site_events(Inputs(spark, data_dir).stream(PAGE_EVENTS, files_per_batch))
-    new_events = (
-        events.where(all_present("agent_id", "event_time"))
-        .select("event_id", "agent_id", "event_time")
-        .dropDuplicates(["event_id"])
-    )
+    timed = events.where(all_present("agent_id", "event_time"))
+    new_events = first_sightings(timed.select("event_id", "agent_id", "event_time"))
     table = StoredTable(spark, target, "end_month")
-    apply_changes(new_events, "append", table, lambda rows, name: extend_visits(rows, table, name))
+    apply_changes(new_events, table, lambda rows, batch: extend_visits(rows, table, batch))
     return table.read(VISITS_SCHEMA).drop("end_month")

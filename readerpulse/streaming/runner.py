@@ -4,8 +4,10 @@ from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from readerpulse.sources.folders import Folder
 from readerpulse.sources.stored import StoredTable
 
 # No row is too late to count, so state is never evicted and may outgrow the executors' memory.
@@ -30,12 +32,15 @@ def _unless_set(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]
             spark.conf.unset(name)
 
 
-def catch_up(spark: SparkSession, writer: DataStreamWriter, table: StoredTable) -> None:
+def _catch_up(spark: SparkSession, writer: DataStreamWriter, table: StoredTable) -> None:
     """Process the files that have arrived since the last run, batch by batch, and stop.
 
     The checkpoint lies beside the table, because neither is of use without the other.
     """
-    writer = writer.option("checkpointLocation", f"{table.path}_checkpoint")
+    checkpoint = Folder(spark, f"{table.path}_checkpoint")
+    if Folder(spark, table.path).names() and not checkpoint.exists():
+        raise FileNotFoundError(f"{table.path} holds rows, but {checkpoint.path} is missing")
+    writer = writer.option("checkpointLocation", checkpoint.path)
     with _unless_set(spark, STATE_ON_DISK):
         query = writer.trigger(availableNow=True).start()
     try:
@@ -44,6 +49,17 @@ def catch_up(spark: SparkSession, writer: DataStreamWriter, table: StoredTable)
         query.stop()
 
 
+def first_sightings(rows: DataFrame) -> DataFrame:
+    """The distinct rows of a stream, each in the batch that first brings it.
+
+    ``dropDuplicates`` would shuffle every copy of a row to one task. An aggregate merges them
+    before the shuffle, and a row is new when all its sightings bear the time of one batch.
+    """
+    stamped = rows.withColumn("_batch_time", F.current_timestamp())
+    is_new = F.min("_batch_time") == F.max("_batch_time")
+    return stamped.groupBy(*rows.columns).agg(is_new.alias("_new")).where("_new").drop("_new")
+
+
 def mirror(
     totals: DataFrame, table: StoredTable, finish: Callable[[DataFrame], DataFrame] | None = None
 ) -> None:
@@ -56,13 +72,13 @@ def mirror(
         table.replace(finish(batch) if finish else batch)
 
     writer = totals.writeStream.outputMode("complete").foreachBatch(write)
-    catch_up(totals.sparkSession, writer, table)
+    _catch_up(totals.sparkSession, writer, table)
 
 
 def apply_changes(
-    changes: DataFrame, mode: str, table: StoredTable, apply: Callable[[DataFrame, str], None]
+    changes: DataFrame, table: StoredTable, apply: Callable[[DataFrame, str], None]
 ) -> None:
-    """Call ``apply`` with each batch of a stream and a name that a replay of it shares."""
+    """Call ``apply`` with each batch's new or changed rows, and a name that its replay shares."""
 
     def write(batch: DataFrame, number: int) -> None:
         batch.persist()
@@ -71,5 +87,5 @@ def apply_changes(
         finally:
             batch.unpersist()
 
-    writer = changes.writeStream.outputMode(mode).foreachBatch(write)
-    catch_up(changes.sparkSession, writer, table)
+    writer = changes.writeStream.outputMode("update").foreachBatch(write)
+    _catch_up(changes.sparkSession, writer, table)

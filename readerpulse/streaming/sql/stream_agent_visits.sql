@@ -6,7 +6,8 @@ WITH marked AS (
     WHERE agent_id IS NOT NULL AND event_time IS NOT NULL
 ),
 numbered AS (
-    SELECT *, count(*) FILTER (after_pause) OVER (PARTITION BY agent_id ORDER BY event_time) AS visit
+    SELECT *,
+        count(*) FILTER (after_pause) OVER (PARTITION BY agent_id ORDER BY event_time) AS visit
     FROM marked
 )
 SELECT agent_id, min(event_time) AS visit_start, max(event_time) AS visit_end,

@@ -60,7 +60,7 @@ def assert_matches_sql(frame: DataFrame, data_dir: str, sql: str) -> None:
     with connect(data_dir) as database:
         result = database.sql(sql)
         types = [str(kind).lower() for kind in result.types]
-        columns = [(name, _SPARK_TYPES.get(kind, kind)) for name, kind in zip(result.columns, types)]
+        columns = list(zip(result.columns, (_SPARK_TYPES.get(kind, kind) for kind in types)))
         assert frame.dtypes == columns, f"{frame.dtypes} != {columns}"
         assert_same_rows(rows_of(frame), result.fetchall())
 

@@ -28,6 +28,8 @@ CATEGORIES = [
     "HD",
     "hd",
 ]
+GROUPS = ["Guide", "News, Guide"] * 3 + ["guide trial"]
+AMOUNTS = ["0", "0.10", "10", "10", "-10", "987654321.99"]
 ELEMENTS = ["outbound_product_link", "outbound\nproduct", "Outbound_Product", "outboundproduct", ""]
 URLS = [
     "",
@@ -101,13 +103,13 @@ class _Maker:
         entries = [None, {"module": None}, {"module": {"name": "bare", "element": None}}]
         entries += [interaction(name, self.pick(["picks", "", None])) for name in [*ELEMENTS, None]]
         own_device = AGENTS[USERS.index(view["user_id"]) // 2 * 2 % len(AGENTS)]
-        is_shared = view["pageview_id"] == "shared"
+        device = self.pick([own_device] * 20 + [self.pick(AGENTS)])
         return {
             "event_id": event_id,
             "_pt": self.moment(self.near(view["date"], 1, 10)),
             "event_time": self.moment(view["date"]),
             "pageview_id": self.pick([view["pageview_id"]] * 30 + [""]),
-            "agent_id": "blocked" if is_shared else self.pick([own_device] * 20 + [self.pick(AGENTS)]),
+            "agent_id": "blocked" if view["pageview_id"] == "shared" else device,
             "source_app": self.pick(APPS),
             "ga_id": self.pick(PAGES),
             "url": {"raw": self.pick([*URLS, None])},
@@ -120,7 +122,7 @@ class _Maker:
             "dt": self.near(view["date"], -1),
             "ingest_time": self.moment(self.near(view["date"], -100, -85, -8, 1, 7, 15, 88, 120)),
             "financial_entitlements_category": self.pick(CATEGORIES),
-            "financial_entitlement_group": self.pick(["Guide", "News, Guide"] * 3 + ["guide trial"]),
+            "financial_entitlement_group": self.pick(GROUPS),
             "subscription_id": self.random.randrange(3),
         }
 
@@ -150,7 +152,7 @@ class _Maker:
         return {
             "ga_id": self.pick(PAGES),
             "date": self.day(),
-            "affiliate_earnings": Decimal(self.pick(["0", "0.10", "10", "10", "-10", "987654321.99"])),
+            "affiliate_earnings": Decimal(self.pick(AMOUNTS)),
             "product_clicks": self.pick([0, 0, 1, 7]),
         }
 
@@ -196,6 +198,7 @@ def odd_tables(seed: int) -> dict[str, list[dict]]:
     pages = [{"ga_id": make.pick(PAGES), "page_type": make.pick(PAGE_TYPES)} for _ in range(70)]
     # Two weeks are listed twice: one under two months, one under two week numbers.
     relisted = {date(2022, 11, 28): {"fiscal_month": 11}, date(2022, 11, 23): {"fiscal_week": 46}}
+    calendar = [day | relisted.get(day["calendar_date"], {}) for day in fiscal_calendar()]
     return {
         "pageviews": make.spoiled(views, "loaded_at"),
         "page_events": make.spoiled(events, "event_id", "_pt"),
@@ -208,6 +211,6 @@ def odd_tables(seed: int) -> dict[str, list[dict]]:
         "page_ctr": make.spoiled([make.clicks() for _ in range(500)]),
         "page_earnings": make.spoiled([make.earnings() for _ in range(500)]),
         "subscriber_snapshots": make.spoiled([make.snapshot() for _ in range(300)]),
-        "fiscal_calendar": [day | relisted.get(day["calendar_date"], {}) for day in fiscal_calendar()],
+        "fiscal_calendar": calendar,
         "forecast": make.spoiled([make.plan() for _ in range(25)]),
     }

@@ -51,6 +51,11 @@ def test_id_seen_on_two_dates_gets_its_clicks_on_both(spark, tables):
     everything = rows_of(attribution.channel_attribution(spark, source))
     assert_same_rows(everything, [*referred, (FRIDAY.date(), "Direct", 1, None)])
     assert rows_of(attribution.channel_attribution(spark, source, channel="Referral")) == referred
+    assert rows_of(attribution.channel_attribution_unique(spark, source)) == [
+        (THURSDAY.date(), "Referral", 1, 1),
+        (FRIDAY.date(), "Direct", 1, 0),
+        (FRIDAY.date(), "Referral", 1, 2),
+    ]
 
 
 def chance_of_converting(journeys: list[tuple], removed: str | None = None) -> float:
@@ -81,10 +86,10 @@ def test_removal_effects_match_a_chain_solved_once_per_channel(spark, request, s
 
 def test_removal_effect_is_total_for_the_only_channel_and_null_without_converters(spark, tables):
     views = [view("a", date(2022, 1, 1), "1"), view("b", date(2022, 1, 1), "2")]
-    converting = tables(pageviews=views, reader_activity=[visit("1", date(2022, 2, 1), "subscriber")])
-    assert rows_of(attribution.channel_removal_effects(spark, converting)) == [("Direct", 0.5, 0, 1)]
-    effects = attribution.channel_removal_effects(spark, tables(pageviews=views))
-    assert rows_of(effects) == [("Direct", 0, 0, None)]
+    subscribed = [visit("1", date(2022, 2, 1), "subscriber")]
+    for activity, expected in [(subscribed, ("Direct", 0.5, 0, 1)), ([], ("Direct", 0, 0, None))]:
+        source = tables(pageviews=views, reader_activity=activity)
+        assert rows_of(attribution.channel_removal_effects(spark, source)) == [expected]
 
 
 def test_chain_too_large_to_invert_gives_the_same_visits(spark):

@@ -15,7 +15,8 @@ def test_options_follow_the_jobs_signature():
     report = parsed("subscriber_wau_report --run-date 2023-01-02 --target out --exact")
     assert (report.run_date, report.target, report.exact) == (date(2023, 1, 2), "out", True)
     assert parsed("weekly_trends_refresh --run-dates 2023-01-02").run_dates == [date(2023, 1, 2)]
-    assert parsed("pageviews_upsert --loads 2022-12-01..open").loads == [(datetime(2022, 12, 1), None)]
+    upsert = parsed("pageviews_upsert --loads 2022-12-01..open")
+    assert upsert.loads == [(datetime(2022, 12, 1), None)]
 
 
 def test_bad_value_is_a_usage_error(capsys):

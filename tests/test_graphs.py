@@ -34,16 +34,16 @@ def test_importance_matches_the_solved_chain(spark, request, source):
 def test_ranks_with_a_sharded_hub_dead_ends_and_a_trap(spark):
     edges = [("hub", f"leaf{n}", n + 1) for n in range(20)]
     edges += [("lone", "hub", 1), ("leaf0", "x", 1), ("x", "y", 1), ("y", "x", 1)]
-    ranks = page_rank(spark.createDataFrame(edges, EDGES), edges_per_shard=3)
+    ranks = page_rank(spark.createDataFrame(edges, EDGES), shard_size=3)
     assert dict(ranks.collect()) == pytest.approx(solved_ranks(edges), rel=1e-7)
 
 
-@pytest.mark.parametrize("edges_per_shard", [2, 1000])
-def test_distances_follow_long_chains_and_shortcuts(spark, edges_per_shard):
+@pytest.mark.parametrize("shard_size", [2, 1000])
+def test_distances_follow_long_chains_and_shortcuts(spark, shard_size):
     edges = [(str(n), str(n + 1), 1) for n in range(20)] + [("0", str(n), 1) for n in range(2, 5)]
     edges += [("20", "0", 1), ("unreached", "0", 1)]
     origins = spark.createDataFrame([("0",), ("0",), ("apart",)], "node string")
-    found = distances(spark.createDataFrame(edges, EDGES), origins, edges_per_shard)
+    found = distances(spark.createDataFrame(edges, EDGES), origins, shard_size)
     expected = {str(n): max(n - 3, 1) for n in range(1, 21)} | {"0": 0, "apart": 0}
     assert rows_of(found) == sorted(expected.items())
 

@@ -10,8 +10,8 @@ from tests.support.tables import view, visit
 
 
 def test_taxonomy_applies_overrides_and_is_sorted_by_its_upper_levels(spark, tables):
-    pages = [("CL1", "Review"), ("PO2", "Post"), ("9RE3", "Single"), ("44", None), ("RE5", "Single")]
-    source = tables(page_catalog=[{"ga_id": page, "page_type": kind} for page, kind in pages])
+    pages = {"CL1": "Review", "PO2": "Post", "9RE3": "Single", "44": None, "RE5": "Single"}
+    source = tables(page_catalog=[{"ga_id": page, "page_type": pages[page]} for page in pages])
     assert list(map(tuple, helper_tables.content_taxonomy(spark, source).collect())) == [
         ("PO", "Blog", "Blog", "Blog"),
         (None, None, "Other", "Other"),

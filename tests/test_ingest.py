@@ -2,9 +2,14 @@ import shutil
 from datetime import date, datetime
 from pathlib import Path
 
+import pytest
+from pyspark.sql import functions as F
+
 from readerpulse.plans import ingest
+from readerpulse.plans.ingest.events import daily_volumes, once_in_files
 from readerpulse.sources import stored
 from readerpulse.sources.stored import StoredTable
+from readerpulse.sources.workspace import materialize
 from tests.support.compare import assert_matches_definition, rows_of
 from tests.support.faults import data_files, stopped_at
 from tests.support.tables import event, view
@@ -35,6 +40,15 @@ def test_load_replaces_its_own_dates_in_both_tables(spark, tables, tmp_path):
     ]
 
 
+@pytest.mark.parametrize("copies", [10, 50_000])
+def test_heavy_date_is_cut_into_files_without_copies(spark, copies):
+    columns = {"event_id": F.least("id", F.lit(1999)), "date": F.lit(MONDAY.date())}
+    events = materialize(spark.range(2000 + copies).withColumns(columns).drop("id"))
+    filed = once_in_files(events, daily_volumes(events), events_per_file=100)
+    sizes = [size for _, size in filed.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 2000 and max(sizes) < 600
+
+
 def test_upsert_ignores_how_loads_are_cut_and_ordered(spark, odd_dir, tmp_path):
     loads = [(CUTOFF, None), (None, datetime(2022, 12, 20)), (None, None)]
     quarantine = str(tmp_path / "rejects")

@@ -14,10 +14,6 @@ from readerpulse.sources.schemas import FORECAST
 from tests.support.compare import assert_matches_definition, assert_same_rows, defined_rows, rows_of
 from tests.support.tables import event, status, view, visit
 
-READER_MODELS = [
-    (models.subscriber_lapse_risk, defaults.LAPSE_CUTOFF, -1),
-    (models.subscription_propensity, defaults.PROPENSITY_CUTOFF, 1),
-]
 SUNDAYS = [date(2021, 1, 3) + timedelta(weeks=week) for week in range(104)]
 
 
@@ -53,17 +49,23 @@ def test_model_scores_exactly_the_defined_rows(spark, request, source, job, defi
     assert scored.where(f"({valid}) IS NOT TRUE").isEmpty()
 
 
-@pytest.mark.parametrize("job, _cutoff, direction", READER_MODELS)
-def test_reader_model_beats_ranking_by_active_days(spark, large_sample_dir, job, _cutoff, direction):
+@pytest.mark.parametrize(
+    "job, direction", [(models.subscriber_lapse_risk, -1), (models.subscription_propensity, 1)]
+)
+def test_reader_model_beats_ranking_by_active_days(spark, large_sample_dir, job, direction):
     scored = job(spark, large_sample_dir).toDF("user", "days", "outcome", "chance").toPandas()
     by_days = area_under_curve(scored.outcome, direction * scored.days)
     assert area_under_curve(scored.outcome, scored.chance) >= by_days + 0.02
 
 
-@pytest.mark.parametrize("job, cutoff, _direction", READER_MODELS)
-def test_reader_model_ignores_later_and_repeated_rows(
-    spark, sample_dir, tables, job, cutoff, _direction
-):
+@pytest.mark.parametrize(
+    "job, cutoff",
+    [
+        (models.subscriber_lapse_risk, defaults.LAPSE_CUTOFF),
+        (models.subscription_propensity, defaults.PROPENSITY_CUTOFF),
+    ],
+)
+def test_reader_model_ignores_later_and_repeated_rows(spark, sample_dir, tables, job, cutoff):
     known = tables(reader_activity=2 * rows_until(sample_dir, "reader_activity", cutoff))
     with_future, without = (
         {row[0]: row[-1] for row in job(spark, source).collect()} for source in (sample_dir, known)
@@ -95,7 +97,8 @@ def test_click_model_ignores_the_clicks_that_it_predicts(spark, tables):
 @pytest.mark.parametrize("source", ["sample_dir", "large_sample_dir"])
 def test_weekly_forecast_beats_repeating_the_last_week(spark, request, source):
     weeks = models.wau_forecast(spark, request.getfixturevalue(source)).toPandas()
-    weeks["last_week"] = weeks.sort_values("week_end").groupby("session_channel_2").active_users.shift()
+    channels = weeks.sort_values("week_end").groupby("session_channel_2")
+    weeks["last_week"] = channels.active_users.shift()
     errors = weeks.dropna()[["predicted_users", "last_week"]].sub(weeks.active_users, axis=0).abs()
     assert errors.predicted_users.sum() <= 0.95 * errors.last_week.sum()
 
@@ -103,10 +106,10 @@ def test_weekly_forecast_beats_repeating_the_last_week(spark, request, source):
 def test_weekly_forecast_ignores_its_own_and_later_weeks(spark, sample_dir, tables):
     known = tables(pageviews=rows_until(sample_dir, "pageviews", date(2022, 11, 20)))
     with_future, without = (
-        rows_of(models.wau_forecast(spark, source).where("week_end <= '2022-11-27'").drop("active_users"))
+        models.wau_forecast(spark, source).where("week_end <= '2022-11-27'").drop("active_users")
         for source in (sample_dir, known)
     )
-    assert_same_rows(with_future, without)
+    assert_same_rows(rows_of(with_future), rows_of(without))
 
 
 @pytest.mark.parametrize("source", ["large_sample_dir", "odd_dir"])
@@ -138,7 +141,8 @@ def test_monthly_projection_continues_trend_and_season(spark):
 
     months = [(year, month) for year in (2021, 2022) for month in range(1, 13)]
     rows = [("pv", year, month, truth(year, month)) for year, month in months]
-    rows += [(name, 2022, month, 50.0 - 10 * month) for name in ("net_adds", "wau") for month in (1, 2)]
+    for falling in ("net_adds", "wau"):
+        rows += [(falling, 2022, 1, 40.0), (falling, 2022, 2, 30.0)]
     actuals = spark.createDataFrame(rows, "metric string, year long, month long, actual double")
     expected = [("pv", month, truth(2023, month)) for month in range(1, 13)]
     expected += [("net_adds", month, -70.0 - 10 * month) for month in range(1, 13)]
@@ -148,7 +152,7 @@ def test_monthly_projection_continues_trend_and_season(spark):
 
 def test_learned_forecast_fits_the_forecast_table_and_held_out_months(spark, large_sample_dir):
     learned = models.scorecard_metric_forecast(spark, large_sample_dir, date(2022, 7, 1), year=2022)
-    assert learned.dtypes == [(field.name, field.dataType.simpleString()) for field in FORECAST.schema]
+    assert learned.schema.simpleString() == FORECAST.schema.simpleString()
     columns = ["month", "readers", "pv", "sessions"]
     planned = learned.where("month > 6").toPandas()[columns].set_index("month")
     actual = kpi_engagement(spark, large_sample_dir).where("year = 2022").toPandas()
@@ -170,7 +174,11 @@ def test_lasting_steps_are_told_from_growth_seasons_and_spikes(spark):
         "fall": growing * np.where(week >= 70, 0.6, 1),
     }
     noisy = np.random.default_rng(0).poisson
-    rows = [(name, *row) for name, mean in shapes.items() for row in zip(SUNDAYS, noisy(mean).tolist())]
+    rows = [
+        (name, day, int(users))
+        for name, mean in shapes.items()
+        for day, users in zip(SUNDAYS, noisy(mean))
+    ]
     counts = spark.createDataFrame(rows, "name string, week_end date, users long")
     shifts = with_level_shifts(counts, ["name"], "users").dropna()
     assert rows_of(shifts, "name", "week_end", "relative_shift") == [

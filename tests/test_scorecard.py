@@ -37,7 +37,8 @@ def test_year_to_date_wau_is_a_mean_of_weeks(spark, tables):
     weeks = {date(2022, 1, 5): 10, date(2022, 1, 12): 20, date(2022, 2, 9): 60}
     views = [row for day, users in weeks.items() for row in viewers(day, users)]
     source = tables(pageviews=views, fiscal_calendar=fiscal_calendar())
-    assert rows_of(scorecard.kpi_monthly_wau(spark, source)) == [(2022, 1, 15, 15), (2022, 2, 60, 30)]
+    months = scorecard.kpi_monthly_wau(spark, source)
+    assert rows_of(months) == [(2022, 1, 15, 15), (2022, 2, 60, 30)]
 
 
 def test_user_can_be_logged_in_and_anonymous_but_null_is_neither(spark, tables):
@@ -64,7 +65,8 @@ def test_net_adds_leave_out_the_change_between_months(spark, tables):
 
 def test_joined_session_keys_collide_unless_paired(spark, tables):
     sessions = [("1", 23), ("12", 3), ("1", None)]
-    source = tables(pageviews=[view("v", date(2022, 1, 5), u, session_index=n) for u, n in sessions])
+    views = [view("v", date(2022, 1, 5), user, session_index=index) for user, index in sessions]
+    source = tables(pageviews=views)
     assert scorecard.kpi_engagement(spark, source).first().sessions == 1
     assert scorecard.kpi_engagement(spark, source, paired_sessions=True).first().sessions == 2
 

@@ -130,7 +130,7 @@ def test_scratch_lies_in_the_sessions_shared_folder(spark):
     assert scratch_path(spark, "x").startswith(spark.conf.get("spark.checkpoint.dir"))
 
 
-@pytest.mark.parametrize("master", ["yarn", "k8s://https://cluster.example", "local-cluster[2,1,1]"])
+@pytest.mark.parametrize("master", ["yarn", "spark://host.example", "local-cluster[2,1,1]"])
 def test_cluster_without_a_shared_folder_is_refused(master):
     context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

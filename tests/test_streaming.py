@@ -1,3 +1,4 @@
+import shutil
 from datetime import date, datetime, timedelta
 from pathlib import Path
 
@@ -74,7 +75,8 @@ def test_late_event_joins_two_visits_across_a_month_end_despite_a_stop(spark, fe
 
 
 def test_earlier_pageview_replaces_the_landing_a_year_late(spark, feed):
-    for pageview_id, day in [("b", date(2022, 1, 5)), ("c", date(2022, 3, 5)), ("a", date(2021, 1, 5))]:
+    arrivals = {"b": date(2022, 1, 5), "c": date(2022, 3, 5), "a": date(2021, 1, 5)}
+    for pageview_id, day in arrivals.items():
         feed.deliver(pageviews=[view(pageview_id, day, "1", f"via {pageview_id}")])
         sessions = streaming.stream_session_first_touch(spark, feed.source, feed.target)
     assert rows_of(sessions) == [("1", 1, date(2021, 1, 5), "a", "via a", date(2022, 3, 5))]
@@ -89,6 +91,14 @@ def test_either_side_of_the_subscriber_join_may_come_first(spark, feed):
     assert rows_of(counts) == [(date(2022, 1, 9), "Guide Only", 1, 2)]
 
 
+def test_table_without_its_checkpoint_is_not_counted_into_again(spark, feed, tmp_path):
+    feed.deliver(page_events=[event(1, datetime(2022, 1, 5))])
+    streaming.stream_hourly_product_clicks(spark, feed.source, feed.target)
+    copied = str(shutil.copytree(feed.target, tmp_path / "copy"))
+    with pytest.raises(FileNotFoundError, match="copy_checkpoint is missing"):
+        streaming.stream_hourly_product_clicks(spark, feed.source, copied)
+
+
 def test_run_without_new_files_writes_nothing_and_leaves_the_session_as_it_was(spark, feed):
     feed.deliver(page_events=[event(1, datetime(2022, 1, 5), clicks=1)])
     session_settings = spark.conf.getAll

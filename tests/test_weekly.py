@@ -1,4 +1,5 @@
 from datetime import date, timedelta
+from operator import itemgetter
 
 import pytest
 
@@ -59,9 +60,9 @@ def test_statuses_without_a_pageview_form_a_null_week_unless_dated_by_themselves
     assert overall(own_dates=True) == [(sunday(0), 3, None)]
 
 
-@pytest.mark.parametrize("days_after_monday", range(1, 7))
-def test_other_days_than_monday_report_and_write_nothing(spark, odd_dir, tmp_path, days_after_monday):
-    run_date, target = RUN + timedelta(days_after_monday), tmp_path / "history"
+@pytest.mark.parametrize("days_later", range(1, 7))
+def test_other_days_than_monday_report_and_write_nothing(spark, odd_dir, tmp_path, days_later):
+    run_date, target = RUN + timedelta(days_later), tmp_path / "history"
     assert weekly.weekly_active_users_report(spark, odd_dir, run_date).isEmpty()
     assert weekly.subscriber_wau_report(spark, odd_dir, run_date, str(target)).isEmpty()
     assert not target.exists()
@@ -78,7 +79,7 @@ def test_other_days_than_monday_report_and_write_nothing(spark, odd_dir, tmp_pat
 def test_estimated_reports_are_close_and_consistent(spark, request, source, estimated, exact):
     def by_key(job):
         rows = job(spark, request.getfixturevalue(source)).collect()
-        return {(row.user_type, row.session_channel_2, row.row_end, row.row_num): row for row in rows}
+        return {itemgetter(*SEGMENT, "row_end", "row_num")(row): row for row in rows}
 
     found, truth = by_key(estimated), by_key(exact)
     assert found.keys() == truth.keys() and found
@@ -111,6 +112,14 @@ def test_bands_come_from_the_stored_history(spark, odd_dir, empty_dir, tmp_path)
     assert_matches_definition(bands, odd_dir, "subscriber_trend_bands")
 
 
+def test_full_segment_has_thirteen_rows_of_bands_unless_collapsed(spark, tables):
+    views = [row for weeks_ago in range(15) for row in week_of_views(weeks_ago, users=7)]
+    source = tables(pageviews=views, entitlements=[entitlement(row) for row in views])
+    for collapse, copies in [(False, 13), (True, 1)]:
+        bands = weekly.subscriber_trend_bands(spark, source, collapse=collapse).where(OVERALL)
+        assert rows_of(bands, "iqr", "past_90_movement") == [(0, "Outlier +")] * copies
+
+
 def test_weeks_before_the_first_banded_year_get_no_bands(spark, odd_dir):
     run_date = date(2021, 12, 27)
     assert weekly.subscriber_trend_bands(spark, odd_dir, run_date).isEmpty()
