@@ -58,7 +58,7 @@ def product_click_model(
 
 
 def earnings_per_click_fit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fit daily page earnings against product clicks per page type: the value of one more click.
+    """Estimate what an extra product click earns on each type of page.
 
     The least squares line comes from sums that are taken per page before the catalog join.
     They are whole numbers of clicks and cents, so no precision is lost in subtracting them.

@@ -102,7 +102,7 @@ def _predict(
 def subscriber_lapse_risk(
     spark: SparkSession, data_dir: str, cutoff: date = defaults.LAPSE_CUTOFF
 ) -> DataFrame:
-    """Predict which recently active subscribers will stay away for the next four weeks."""
+    """Score current subscribers by their risk of four weeks without a visit."""
     predicted = _predict(
         Inputs(spark, data_dir).read(READER_ACTIVITY),
         cutoff,
@@ -116,7 +116,7 @@ def subscriber_lapse_risk(
 def subscription_propensity(
     spark: SparkSession, data_dir: str, cutoff: date = defaults.PROPENSITY_CUTOFF
 ) -> DataFrame:
-    """Predict which readers who never subscribed will do so within the next 13 weeks."""
+    """Score readers who have never paid by their chance of subscribing in the coming quarter."""
     predicted = _predict(
         Inputs(spark, data_dir).read(READER_ACTIVITY),
         cutoff,

@@ -81,7 +81,7 @@ def _fill_empty_segment(mixes: DataFrame, centres: Centres) -> Centres:
 
 
 def reader_segments(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Cluster readers into five segments by the mix of channels that they arrive through."""
+    """Group readers into five segments with similar ways of reaching the site."""
     readers = materialize(channel_mixes(Inputs(spark, data_dir).read(PAGEVIEWS)))
     mixes = materialize(readers.groupBy(*SHARES).agg(F.count("*").alias("readers")))
     return readers.withColumn("segment", fit_segments(mixes))

@@ -65,7 +65,7 @@ def wau_forecast(
     first_week: date = defaults.FIRST_WEEK,
     last_week: date = defaults.LAST_WEEK,
 ) -> DataFrame:
-    """Forecast each channel's weekly active users one week ahead, for a range of Sundays.
+    """Predict each channel's audience for every week of a range from the weeks before it.
 
     It covers the channels seen before the first week, beside what then happened.
     """

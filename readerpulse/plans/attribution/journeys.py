@@ -23,7 +23,7 @@ def _touches(pageviews: DataFrame) -> DataFrame:
 def multi_touch_attribution(
     spark: SparkSession, data_dir: str, lookback_days: int = LOOKBACK_DAYS
 ) -> DataFrame:
-    """Credit new subscribers to the channels before it, by first touch, last touch and equally.
+    """Split the credit for new subscriptions among channels, under three common rules.
 
     Touches count from ``lookback_days`` before the day of subscribing until the day before.
     """
@@ -144,7 +144,7 @@ def removal_effects(steps: DataFrame) -> DataFrame:
 
 
 def channel_removal_effects(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Value each channel by how far the chance of subscribing falls without it.
+    """Ask what share of subscriptions would be lost if a channel were switched off.
 
     Reader journeys are modelled as a first-order Markov chain over channels.
     """

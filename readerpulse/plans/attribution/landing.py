@@ -79,7 +79,7 @@ def channel_attribution(
     last_date: date = defaults.DEALS_LAST_DAY,
     channel: str | None = None,
 ) -> DataFrame:
-    """Report daily pageviews and product clicks by channel, refined by the landing URL.
+    """Break a few days' views and clicks down by channel, with campaigns picked out.
 
     With ``channel``, only the pageviews of that ``session_channel_2`` are broken down.
     """
@@ -115,7 +115,7 @@ def channel_attribution_unique(
 
 
 def pageview_first_touch(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give every tracked pageview its session's first pageview, landing URL and refined channel.
+    """Trace each tracked pageview back to the page and campaign that opened its session.
 
     There is one row per pair of an event and a pageview row, repeats included.
     """

@@ -17,7 +17,7 @@ ROLLING_WINDOWS = {"daily_users": 1, "users_7d": 7, "users_28d": 28}
 
 
 def rolling_active_users(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give exact daily, trailing 7-day and trailing 28-day active users for every day.
+    """Count, for every day, who came that day, in the past week and in the past four weeks.
 
     On any day a user is represented by their latest visit, which holds until their next one.
     Visits are counted by date and by how long they hold, and only those counts are spread
@@ -50,7 +50,7 @@ def rolling_active_users(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ytd_unique_readers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give true year-to-date distinct readers by channel.
+    """Count the different people that each channel has reached since January.
 
     Each reader counts in the first month of the year in which a channel sees them, and those
     counts add up, which the monthly readers of the scorecard don't.
@@ -73,7 +73,7 @@ def ytd_unique_readers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def channel_audience_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show how many weekly users each two channels share.
+    """Measure how much two channels reach the same people in a week.
 
     Users are first counted by their set of channels. Only those few distinct sets are taken
     apart into the channel pairs that the report lists.
@@ -109,7 +109,7 @@ def channel_audience_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def fiscal_weekly_login_split(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Split each fiscal week's users into anonymous, logged-in, both and untyped."""
+    """Break each fiscal week's audience down by login state, overlaps and unknowns included."""
     inputs = Inputs(spark, data_dir)
     is_anonymous = F.col("reader_type") == vocabulary.ANONYMOUS
     counts = {

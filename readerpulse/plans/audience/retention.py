@@ -25,7 +25,7 @@ def active_weeks(pageviews: DataFrame) -> DataFrame:
 
 
 def weekly_growth_accounting(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Explain each week's change in active users by new, retained, returning and lapsed users."""
+    """Account for the weekly audience: who is new, who stayed, who came back and who left."""
     in_order = Window.partitionBy("user_id").orderBy("week_end")
     neighbours = {
         "days_since": F.datediff("week_end", F.lag("week_end").over(in_order)),
@@ -51,7 +51,7 @@ def weekly_growth_accounting(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def weekly_cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Follow each week's new readers, by the channel that first brought them, through time."""
+    """Track what share of each week's newcomers, per first channel, is back weeks later."""
     first_view = least_row("date", "session_index", "session_channel_2", nulls_last=True)
     members = (
         Inputs(spark, data_dir)
@@ -76,7 +76,7 @@ def weekly_cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
 def weekly_activity_streaks(
     spark: SparkSession, data_dir: str, run_date: date = defaults.RUN_DATE
 ) -> DataFrame:
-    """Measure each reader's habit: active weeks, the longest run of them, and the current run."""
+    """Describe how regularly each reader returns, by their unbroken runs of weeks."""
     pageviews = Inputs(spark, data_dir).read(PAGEVIEWS).where(F.col("date") < run_date)
     position = F.row_number().over(Window.partitionBy("user_id").orderBy("week_end"))
     streaks = (
@@ -96,7 +96,7 @@ def weekly_activity_streaks(
 
 
 def subscription_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Follow readers first seen as anonymous through registration to subscription.
+    """Count how many anonymous arrivals of each month go on to register and then to pay.
 
     Steps must come in that order, though they may share a day.
     """

@@ -22,7 +22,7 @@ COUNT_ERROR = 3.5 / 2**16
 
 
 def approx_arrival_delay(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate percentiles of how late events arrive, to tell how long reports should wait.
+    """Estimate the median and the tail of the time from device to collector.
 
     The delay is negative where a device's clock runs ahead.
     """

@@ -54,7 +54,7 @@ def reach_by_period(summaries: DataFrame) -> DataFrame:
 def reach_summary_rollup(
     spark: SparkSession, data_dir: str, since: date | None = None, target: str | None = None
 ) -> DataFrame:
-    """Store daily audience sketches per channel, and answer weekly to yearly reach from them.
+    """Keep one sketch per day and channel, and merge them into reach for longer periods.
 
     A regular run passes ``since`` to read only recent days; the answer covers all stored days.
     """
@@ -101,7 +101,7 @@ def trailing_counts(daily: DataFrame, key: str, days: int) -> DataFrame:
 
 
 def approx_trailing_reach(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate for every day the distinct readers of the trailing 91 days, by reader type."""
+    """Estimate the size of the rolling 91-day audience of each reader type, day by day."""
     activity = Inputs(spark, data_dir).read(READER_ACTIVITY).where(all_present("user_id", "date"))
     labelled = activity.withColumnRenamed("reader_type", "user_type")
     totals = {"user_type": vocabulary.ALL_USER_TYPES}

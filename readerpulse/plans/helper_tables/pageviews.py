@@ -26,14 +26,14 @@ def entitlement_tiers(spark: SparkSession, data_dir: str, target: str | None = N
 def pageview_product_clicks(
     spark: SparkSession, data_dir: str, target: str | None = None
 ) -> DataFrame:
-    """Build the table of product clicks per pageview and date, as the tracker delivered them."""
+    """Store how many product clicks the tracker delivered for each pageview and date."""
     events = site_events(Inputs(spark, data_dir).read(PAGE_EVENTS))
     clicks = count_clicks(events, "date", "pageview_id", copies=True)
     return StoredTable(spark, target).replace(clicks)
 
 
 def pageview_facts(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
-    """Combine the four pageview-level sources into one row per pageview and date.
+    """Store one clean row per pageview and date, with what all four sources know about it.
 
     Every source is reduced to one row per key before it is joined, so repeats neither multiply
     nor pile up in a task. The table is partitioned by month.
@@ -72,7 +72,7 @@ def pageview_facts(spark: SparkSession, data_dir: str, target: str | None = None
 
 
 def session_summary(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
-    """Build the table of sessions with their dates, depth, entry channel and product clicks."""
+    """Store one row per session: when it ran, how it began, and its views and clicks."""
     inputs = Inputs(spark, data_dir)
     order = ["date", "agent_day_session_pageview_index", "pageview_id", "session_channel_2"]
     views = (

@@ -42,6 +42,6 @@ def reader_type_periods(reader_activity: DataFrame) -> DataFrame:
 
 
 def reader_type_history(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
-    """Build the table of each reader's anonymous, registered and subscriber periods."""
+    """Store from when to when each reader was anonymous, registered or a subscriber."""
     periods = reader_type_periods(Inputs(spark, data_dir).read(READER_ACTIVITY))
     return StoredTable(spark, target).replace(periods)

@@ -66,7 +66,7 @@ def pageviews_upsert(
     target: str | None = None,
     quarantine: str | None = None,
 ) -> DataFrame:
-    """Merge pageview loads into a current table with one row per pageview and date.
+    """Keep the latest version of every pageview, as nightly loads repeat and restate them.
 
     Each of ``loads`` is a range of load times. Loads may overlap, repeat or come out of order:
     an older row never replaces a newer one. Rows without a key go to the quarantine, which
@@ -124,7 +124,7 @@ def weekly_users_late_refresh(
     cutoffs: Sequence[datetime | None] = defaults.LATE_REFRESH_CUTOFFS,
     target: str | None = None,
 ) -> DataFrame:
-    """Bring stored weekly user counts up to date, rewriting only the weeks with late rows.
+    """Correct published weekly counts for stragglers, without recounting settled weeks.
 
     Each of ``cutoffs`` is one refresh that takes the rows loaded before it, or all for None.
     The counts of the table's first refresh stay visible as ``first_published``.

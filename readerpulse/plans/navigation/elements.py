@@ -11,7 +11,7 @@ from readerpulse.sources.schemas import PAGE_EVENTS
 
 
 def interaction_element_usage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Report monthly use of every page module and element, and which count as product clicks.
+    """Count what readers interact with each month, by module and element.
 
     It reveals product links whose names, for instance by their case, escape the click pattern.
     """

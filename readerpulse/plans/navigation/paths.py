@@ -32,7 +32,7 @@ def _moves(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def page_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count where readers go next from each page."""
+    """Tally the moves between pages, and each one's share of the moves from its page."""
     transitions = materialize(
         _moves(spark, data_dir)
         .groupBy(F.col("source").alias("from_ga_id"), F.col("target").alias("to_ga_id"))

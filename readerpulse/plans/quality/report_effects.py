@@ -14,7 +14,7 @@ from readerpulse.sources.inputs import Inputs
 
 
 def attribution_fanout_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show per day how far repeated rows inflate the rows and clicks behind channel attribution.
+    """Quantify, day by day, the double counting that repeats cause in channel attribution.
 
     The pairs of events and pageview rows are counted by multiplying, and never produced.
     """
@@ -46,7 +46,7 @@ def attribution_fanout_check(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def session_key_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure the sessions that the scorecard loses each month to its joined session key."""
+    """Count the sessions that the scorecard mistakes for one another each month."""
     joined_key = joined_session_key("user_id", "session_index").alias("joined_key")
     # The pairs behind one joined key differ only in where the user id ends.
     keys = (
@@ -65,7 +65,7 @@ def session_key_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def late_entitlement_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compare each week's subscriber count as first published with what late rows made of it."""
+    """Measure how many subscribers each Monday's report missed because records came late."""
     inputs = Inputs(spark, data_dir)
     views = subscriber_views(
         inputs.read(schemas.PAGEVIEWS).where(all_present("user_id")),
@@ -88,7 +88,7 @@ def late_entitlement_restatement(spark: SparkSession, data_dir: str) -> DataFram
 
 
 def fiscal_week_cut_effect(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show how far reading one calendar month at a time shifts its mean of weekly users.
+    """Set a month's mean weekly users from whole weeks against that from its own days only.
 
     The monthly scorecard cuts the fiscal weeks at a month's edges short, yet weighs them fully.
     """
@@ -117,7 +117,7 @@ def fiscal_week_cut_effect(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def net_adds_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Reconcile monthly net adds with the closing subscriber levels.
+    """Walk each subscriber series from one month's closing level to the next.
 
     Net adds leave out the change from one month's last snapshot to the next month's first,
     which grows when snapshot days are missing.

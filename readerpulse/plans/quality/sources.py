@@ -37,7 +37,7 @@ def _key_profile(rows: DataFrame, table: schemas.SourceTable) -> DataFrame:
 
 
 def source_tables_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Check all inputs: schemas, missing keys, repeated rows and keys with conflicting rows.
+    """Profile every source table for null keys, copies and contradictions.
 
     A missing or mistyped column raises ``SchemaError``; the other findings are counted.
     """
@@ -70,7 +70,7 @@ def _side_by_side(sources: dict[str, DataFrame], *columns: str) -> DataFrame:
 
 
 def wau_source_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Check week by week that the two sources of active users differ by less than 0.1%."""
+    """Test whether pageviews and reader activity agree on each week's users, to 0.1%."""
     inputs = Inputs(spark, data_dir)
     sources = {
         "viewed": inputs.read(schemas.PAGEVIEWS),
@@ -99,7 +99,7 @@ def wau_source_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def pageview_source_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count per week the pageviews that one source lacks or dates differently.
+    """Tally each week's pageview ids by which of the three sources know them.
 
     These are the rows that the reports' joins drop or put in a null week.
     """
@@ -126,7 +126,7 @@ def pageview_source_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def catalog_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show the monthly traffic on pages that the catalog lacks, leaves untyped or types twice."""
+    """Sort each month's views by how well the catalog describes the page that they hit."""
     inputs = Inputs(spark, data_dir)
     pages = inputs.read(schemas.PAGE_CATALOG).groupBy("ga_id")
     pages = pages.agg(F.count_distinct("page_type").alias("types"))
@@ -150,7 +150,7 @@ def catalog_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def heavy_agents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the agents whose pageviews lie beyond their week's upper outlier fence.
+    """Flag the devices that view implausibly many pages for their week.
 
     These are mostly crawlers and ids that many devices share. The quartiles are exact, and come
     from each week's histogram of pageview counts, never from a sort of its agents.

@@ -17,7 +17,7 @@ BASELINE_WEEKS = 4
 
 
 def ctr_change_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Split each month's change in click-through rate into mix and rate effects by segment.
+    """Tell whether click-through moved because the traffic changed or because its behaviour did.
 
     The mix effect values a segment's change in traffic share at its earlier rate; the rate
     effect weighs its change in rate by its later share. Together they give the whole change.
@@ -70,7 +70,7 @@ def deals_event_lift(
     first_date: date = defaults.DEALS_FIRST_DAY,
     last_date: date = defaults.DEALS_LAST_DAY,
 ) -> DataFrame:
-    """Compare each channel's deals days with the same weekdays before them and a year earlier."""
+    """Measure the extra traffic of a deals event over ordinary weeks and over last year's."""
     deals = Period(first_date, last_date)
     recent = Period(first_date - timedelta(weeks=BASELINE_WEEKS), last_date)
     year = timedelta(DAYS_IN_52_WEEKS)

@@ -34,7 +34,7 @@ def monthly_page_earnings(page_earnings: DataFrame) -> DataFrame:
 
 
 def content_type_earnings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Roll monthly revenue and earnings per click up the three levels of the content taxonomy.
+    """Show which kinds of content earn the money, with subtotals at every level.
 
     ``depth`` says how many levels a row keeps; depth 0 is the month's total.
     """
@@ -76,7 +76,7 @@ def _places_of(chosen: DataFrame, pages: DataFrame) -> DataFrame:
 
 
 def top_earning_pages(spark: SparkSession, data_dir: str, places: int = 20) -> DataFrame:
-    """Rank each month's top-earning pages, with their revenue share and previous place.
+    """List the best earners of each month, and where they stood a month earlier.
 
     Each task keeps its own best pages before the shuffle, and whatever is broadcast has at
     most ``places`` rows per month.
@@ -109,7 +109,7 @@ def top_earning_pages(spark: SparkSession, data_dir: str, places: int = 20) -> D
 
 
 def channel_revenue_allocation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Share each page's monthly earnings among channels in proportion to their product clicks.
+    """Work out what each channel earns, splitting a page's income by the clicks it sent.
 
     Earnings without a page or without clicks stay visible as ``Unallocated``, so that a month
     adds up to its total.

@@ -8,40 +8,40 @@ from readerpulse.sources.inputs import Inputs
 
 
 def kpi_search_ctr(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give the monthly and year-to-date click-through rate of search traffic on reviews."""
+    """Measure how often a review reached through search leads on to a merchant."""
     return blocks.search_click_through(Inputs(spark, data_dir).read(schemas.PAGE_CTR)).report()
 
 
 def kpi_total_ctr(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give monthly and year-to-date product clicks and the overall click-through rate."""
+    """Measure how often any pageview leads on to a merchant, month by month."""
     return blocks.click_through(Inputs(spark, data_dir).read(schemas.PAGE_CTR)).report()
 
 
 def kpi_monthly_wau(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give mean weekly active users per fiscal month and for the fiscal year to date."""
+    """Average the weekly audience over each fiscal month and over the year so far."""
     inputs = Inputs(spark, data_dir)
     calendar = inputs.read(schemas.FISCAL_CALENDAR)
     return blocks.mean_weekly_users(inputs.read(schemas.PAGEVIEWS), calendar).report()
 
 
 def kpi_logged_in_users(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give mean weekly logged-in and anonymous users per fiscal month."""
+    """Average, over each fiscal month's weeks, the users who did and didn't log in."""
     inputs = Inputs(spark, data_dir)
     calendar = inputs.read(schemas.FISCAL_CALENDAR)
     return blocks.mean_logged_in_users(inputs.read(schemas.READER_ACTIVITY), calendar).report()
 
 
 def kpi_affiliate_epc(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give monthly and year-to-date affiliate revenue and earnings per product click."""
+    """Total what merchants paid each month, and what that makes one product click worth."""
     return blocks.affiliate_income(Inputs(spark, data_dir).read(schemas.PAGE_EARNINGS)).report()
 
 
 def kpi_net_adds(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give monthly and year-to-date net subscriber additions from the daily snapshots."""
+    """Measure how the product's subscriber base grew within each month."""
     return blocks.net_additions(Inputs(spark, data_dir).read(schemas.SUBSCRIBER_SNAPSHOTS)).report()
 
 
 def kpi_engagement(spark: SparkSession, data_dir: str, paired_sessions: bool = False) -> DataFrame:
-    """Give monthly and year-to-date readers, pageviews, sessions and their ratios."""
+    """Size each month's audience, and how often and how deeply it reads."""
     pageviews = Inputs(spark, data_dir).read(schemas.PAGEVIEWS)
     return blocks.engagement(pageviews, paired_sessions).report()

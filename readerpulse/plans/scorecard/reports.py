@@ -69,7 +69,7 @@ def monthly_scorecard(
     run_date: date = defaults.RUN_DATE,
     target: str | None = None,
 ) -> DataFrame:
-    """Publish last month's 13 metrics as actuals and year to date, beside the forecast.
+    """Store the table for the monthly review: 13 metrics of the month just ended, and the plan.
 
     Only that month's facts are read, so the year to date covers little more than the month,
     and a January run shows December as ``prior year`` alone. The whole table is replaced.
@@ -111,7 +111,7 @@ def scorecard_month_close(
 
 
 def forecast_variance(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compare each month's actual metrics with every forecast scenario.
+    """Show how far each metric landed from each plan, month by month.
 
     A month that a scenario plans more than once is compared with the mean of its figures.
     """

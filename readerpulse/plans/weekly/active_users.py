@@ -36,7 +36,7 @@ def weekly_active_users_report(
     exact: bool = False,
     own_dates: bool = False,
 ) -> DataFrame:
-    """Report 13 weeks of active users by type and channel, with weekly change and history.
+    """Track the past quarter's audience week by week, for each reader type and channel.
 
     Only a Monday run gives rows, so that no week is partial. Status rows whose pageview is
     missing form a null week at the start of the all-channel series, where they stay visible;
@@ -56,7 +56,7 @@ def weekly_active_users_exact(
 
 
 def weekly_segment_cube(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count exact users for all weeks at four grains, beside the week and the year before.
+    """Count the audience of every week and segment exactly, with two points of comparison.
 
     Unlike in the weekly report, a null type or channel is a segment of its own here, and two
     flags tell the totals from it.

@@ -67,7 +67,7 @@ def weekly_trends_backfill(
     target: str | None = None,
     first_year: int = FIRST_BANDED_YEAR,
 ) -> DataFrame:
-    """Rebuild a range of weeks of trend bands, equal to what each Monday's run published.
+    """Fill in the trend bands of past weeks as they would have looked at the time.
 
     The table has one row per week and segment. Only weeks in the range are replaced, so a
     stopped backfill is simply run again. Returns the stored weeks of the range.

@@ -56,7 +56,7 @@ def subscriber_wau_report(
     target: str | None = None,
     exact: bool = False,
 ) -> DataFrame:
-    """Publish the latest week's active subscribers by tier and channel, with their history.
+    """Record how many subscribers of each tier came through each channel in the past week.
 
     The week becomes one partition of the history table at ``target``. Other weeks stay as they
     are, and a run on any day but Monday writes and returns nothing.
@@ -74,7 +74,7 @@ def subscriber_wau_exact(
 
 
 def subscribers_onsite_share(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give the weekly share of entitled accounts that visited the site.
+    """Measure how much of the paying base shows up: weekly visitors over accounts.
 
     Each week is measured against the latest account snapshot on or before its Sunday.
     """

@@ -69,7 +69,7 @@ def subscriber_trend_bands(
     first_year: int = FIRST_BANDED_YEAR,
     collapse: bool = False,
 ) -> DataFrame:
-    """Label each subscriber segment's latest week as normal, beyond its quartiles or an outlier.
+    """Tell whether last week's subscriber counts are unusual, given their stored history.
 
     ``history`` is the table that ``subscriber_wau_report`` keeps. Without it, the run's week is
     first stored from the source tables, with exact counts. The table repeats a segment's bands

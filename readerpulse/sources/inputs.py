@@ -7,6 +7,8 @@ from readerpulse.sources.folders import Folder
 from readerpulse.sources.schemas import SourceTable
 
 MAX_BYTES_PER_BATCH = 256 * 2**30
+# By default a stream ignores a new file whose timestamp is a week behind the newest.
+MAX_FILE_AGE = "36500d"
 
 
 class Inputs:
@@ -42,7 +44,7 @@ class Inputs:
         if Folder(self.spark, path).is_file():
             # The file source takes a folder or a glob, so name the lone file by a glob.
             path = f"{path[:-1]}[{path[-1]}]"
-        reader = self.spark.readStream.schema(table.schema)
+        reader = self.spark.readStream.schema(table.schema).option("maxFileAge", MAX_FILE_AGE)
         if files_per_batch:
             return reader.option("maxFilesPerTrigger", files_per_batch).parquet(path)
         return reader.option("maxBytesPerTrigger", MAX_BYTES_PER_BATCH).parquet(path)

@@ -3,6 +3,7 @@
 from collections.abc import Callable, Collection
 from datetime import date
 from enum import Enum, auto
+from secrets import randbelow
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
@@ -16,6 +17,8 @@ _JOURNAL = "_journal"
 _COMPLETE = "_SUCCESS"
 _PUBLISHED = "_PUBLISHED"
 
+_ATTEMPT_NUMBER = "mapreduce.job.application.attempt.id"
+
 
 class Layout(Enum):
     """How the rows of a partitioned table are spread over the tasks that write them."""
@@ -72,7 +75,10 @@ class StoredTable:
         return [date.fromisoformat(value) for value in values if value[0].isdigit()]
 
     def append(self, rows: DataFrame) -> None:
-        self._writer(rows).mode("append").parquet(self.path)
+        # A job commits whatever lies in the folder of its attempt number. With a number of its
+        # own, it leaves out the files of an earlier job that was killed.
+        writer = self._writer(rows).option(_ATTEMPT_NUMBER, 1 + randbelow(2**30))
+        writer.mode("append").parquet(self.path)
 
     def replace(self, rows: DataFrame) -> DataFrame:
         """Create or wholly replace the table, and return what it then holds."""

@@ -33,7 +33,7 @@ def stream_weekly_active_users(
     target: str | None = None,
     files_per_batch: int | None = None,
 ) -> DataFrame:
-    """Keep approximate weekly active users by type current, with one sketch as each one's state."""
+    """Maintain an estimate of each week's users per type, with a sketch as its only state."""
     counts = (
         Inputs(spark, data_dir)
         .stream(USER_TYPES, files_per_batch)
@@ -68,7 +68,7 @@ def stream_subscriber_activity(
     target: str | None = None,
     files_per_batch: int | None = None,
 ) -> DataFrame:
-    """Join the pageview and entitlement streams and keep weekly subscribers by tier current.
+    """Maintain weekly subscriber counts per tier from two streams that arrive apart.
 
     Either side may come first, by any delay, so no row can ever be let go. The join's keys are
     therefore kept in a partitioned table beside the target and not in stream state, and each
@@ -108,7 +108,7 @@ def stream_session_first_touch(
     target: str | None = None,
     files_per_batch: int | None = None,
 ) -> DataFrame:
-    """Keep each session's landing pageview and channel current as earlier pageviews arrive late.
+    """Maintain how each session began, revising it if its true start turns up later.
 
     A session is stored under the month of its last day. Its state remembers all its months, one
     of which holds the row to replace.
@@ -163,7 +163,7 @@ def stream_channel_movement(
     target: str | None = None,
     files_per_batch: int | None = None,
 ) -> DataFrame:
-    """Keep live floor, ceiling and outlier labels for each channel's exact daily users.
+    """Flag a channel's unusual days as its pageviews come in.
 
     Each user's first view of a day and channel adds one to a table of counts beside the target.
     A late row can relabel later days, so the labels are derived again from that small table.

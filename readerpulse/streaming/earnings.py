@@ -22,7 +22,7 @@ def stream_fiscal_earnings(
     target: str | None = None,
     files_per_batch: int | None = None,
 ) -> DataFrame:
-    """Keep revenue and earnings per click by fiscal month current as late reports arrive.
+    """Maintain running income per fiscal month while merchants report and refund.
 
     The state is kept by week and meets the calendar only on output. Weeks that the calendar
     doesn't list yet show under a null month, and move to their own once it is extended.

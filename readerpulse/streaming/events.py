@@ -29,7 +29,7 @@ def stream_product_click_feed(
     target: str | None = None,
     files_per_batch: int | None = None,
 ) -> DataFrame:
-    """Turn the stream of nested events into a flat table of product clicks, each written once.
+    """Append every product click to a flat table as its event arrives, and only once.
 
     The stream keeps no state. A copy has the date and id of its original, so a look at that part
     of the table tells which clicks are new, after a redelivery and after a replay alike.
@@ -71,7 +71,7 @@ def stream_hourly_product_clicks(
     target: str | None = None,
     files_per_batch: int | None = None,
 ) -> DataFrame:
-    """Keep events and product clicks per app current, in one-hour windows every half hour.
+    """Maintain each app's events and product clicks for the hour from every half hour.
 
     There is no watermark: a single device clock that runs ahead would move it past good events.
     """
@@ -118,7 +118,7 @@ def stream_agent_visits(
     target: str | None = None,
     files_per_batch: int | None = None,
 ) -> DataFrame:
-    """Group the event stream into visits per agent, parted by over 30 minutes without an event.
+    """Maintain each device's visits, which end after more than 30 minutes of silence.
 
     A late event extends a stored visit or joins two, however late it is.
     """

@@ -92,6 +92,13 @@ def test_partition_that_gets_no_rows_is_emptied(spark, table, frame):
     assert rows_of(spark.read.parquet(table.path)) == [("a", 1, MONDAY)]
 
 
+def test_append_leaves_out_the_files_of_a_killed_write(table, frame):
+    leftover = Path(table.path, "_temporary", "0", "task_202201030000_0001_m_000000")
+    frame(("lost", 9, MONDAY)).write.partitionBy("day").parquet(str(leftover))
+    table.append(frame(("c", 3, MONDAY)))
+    assert rows_of(table.read(SCHEMA), "name") == [("a",), ("b",), ("c",)]
+
+
 def test_upsert_can_move_a_row_between_partitions(table, frame):
     table.upsert(frame(("a", 5, TUESDAY)), ["name"], [MONDAY, TUESDAY])
     assert rows_of(table.read(SCHEMA)) == [("a", 5, TUESDAY), ("b", 2, TUESDAY)]

@@ -1,3 +1,4 @@
+import os
 import shutil
 from datetime import date, datetime, timedelta
 from pathlib import Path
@@ -91,6 +92,15 @@ def test_either_side_of_the_subscriber_join_may_come_first(spark, feed):
     assert rows_of(counts) == [(date(2022, 1, 9), "Guide Only", 1, 2)]
 
 
+def test_file_with_an_old_timestamp_is_not_too_late(spark, feed):
+    feed.deliver(page_events=[event(1, datetime(2022, 1, 5), clicks=1)])
+    streaming.stream_product_click_feed(spark, feed.source, feed.target)
+    feed.deliver(page_events=[event(2, datetime(2022, 1, 5), clicks=1)])
+    os.utime(Path(feed.source, "page_events.parquet", "2.parquet"), (1, 1))
+    clicks = streaming.stream_product_click_feed(spark, feed.source, feed.target)
+    assert rows_of(clicks, "event_id") == [(1,), (2,)]
+
+
 def test_table_without_its_checkpoint_is_not_counted_into_again(spark, feed, tmp_path):
     feed.deliver(page_events=[event(1, datetime(2022, 1, 5))])
     streaming.stream_hourly_product_clicks(spark, feed.source, feed.target)
