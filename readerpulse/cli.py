@@ -1,6 +1,7 @@
 """The command line: ``python -m readerpulse JOB --data-dir FOLDER [options]``.
 
-A job's options are the keyword arguments of its function, and its help is its docstring.
+A job's options are the keyword arguments of its function, and its help is its docstring. Dates
+must always be given here, so that a scheduled run can't publish a default period by accident.
 """
 
 import argparse
@@ -18,7 +19,7 @@ OPEN_END = "open"
 
 
 def _reader_for(kind: type) -> Callable[[str], object]:
-    """A function that reads one value of that type. Ranges are written ``first..last``."""
+    """A function that reads one value of that type: None as ``open``, a pair as ``a..b``."""
     if get_origin(kind) is UnionType:
         [read] = [_reader_for(option) for option in get_args(kind) if option is not NoneType]
 
@@ -41,14 +42,22 @@ def _options_of(job: Job) -> list[inspect.Parameter]:
     return options
 
 
+def _holds_date(value: object) -> bool:
+    return any(map(_holds_date, value)) if isinstance(value, tuple) else isinstance(value, date)
+
+
 def _add_option(parser: argparse.ArgumentParser, option: inspect.Parameter) -> None:
     if option.annotation is bool:
         reading = {"action": argparse.BooleanOptionalAction}
     elif get_origin(option.annotation) is Sequence:
         reading = {"type": _reader_for(get_args(option.annotation)[0]), "nargs": "+"}
     else:
-        reading = {"type": _reader_for(option.annotation), "help": "default: %(default)s"}
-    parser.add_argument(f"--{option.name.replace('_', '-')}", default=option.default, **reading)
+        reading = {"type": _reader_for(option.annotation)}
+    if _holds_date(option.default):
+        presence = {"required": True, "help": "in ISO format"}
+    else:
+        presence = {"default": option.default, "help": "default: %(default)s"}
+    parser.add_argument(f"--{option.name.replace('_', '-')}", **reading, **presence)
 
 
 def build_parser() -> argparse.ArgumentParser:
@@ -58,8 +67,10 @@ def build_parser() -> argparse.ArgumentParser:
         about = inspect.getdoc(job)
         summary = about.splitlines()[0].replace("%", "%%")
         command = commands.add_parser(name, help=summary, description=about)
-        command.add_argument("--data-dir", required=True, help="folder of the source tables")
-        command.add_argument("--save-to", help="store the result here instead of showing it")
+        command.add_argument("--data-dir", required=True, help="a folder, or catalog:DATABASE")
+        output = command.add_mutually_exclusive_group()
+        output.add_argument("--save-to", metavar="FOLDER", help="store the result as Parquet")
+        output.add_argument("--save-as", metavar="TABLE", help="store it as a catalog table")
         for option in _options_of(job):
             _add_option(command, option)
     return parser
@@ -73,5 +84,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     result = job(spark, arguments.data_dir, **options)
     if arguments.save_to:
         StoredTable(spark, arguments.save_to).replace(result)
+    elif arguments.save_as:
+        result.write.mode("overwrite").saveAsTable(arguments.save_as)
     else:
         result.show(truncate=False)

@@ -1,7 +1,7 @@
 """The dates that jobs use when the caller gives none.
 
-No job reads the clock, so every run can be reproduced. Scheduled runs pass their own dates;
-these describe the year-end reporting of 2022.
+No job takes its dates from the clock, so every run can be reproduced. Scheduled runs pass their
+own dates; these describe the year-end reporting of 2022.
 """
 
 from datetime import date, datetime

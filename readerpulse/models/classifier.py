@@ -10,6 +10,8 @@ from readerpulse.functions.columns import total
 
 # No outcome is ever given as certain.
 LEAST_CHANCE = 1e-6
+# Further passes over the examples move the chances too little to matter.
+MAX_PASSES = 30
 
 
 def with_learned_chance(
@@ -32,7 +34,7 @@ def with_learned_chance(
     if positive in (0, seen):
         return rows.withColumn(name, F.lit((positive + 1) / (seen + 2)))
     learner = LogisticRegression(
-        weightCol="weight", regParam=penalty / seen, standardization=standardize
+        weightCol="weight", regParam=penalty / seen, standardization=standardize, maxIter=MAX_PASSES
     )
     labelled = examples.withColumn("label", F.col("label").cast("double"))
     model = learner.fit(encoder.transform(labelled))

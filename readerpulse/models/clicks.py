@@ -35,22 +35,24 @@ def product_click_model(
     inputs = Inputs(spark, data_dir)
     events = site_events(inputs.read(PAGE_EVENTS))
     pages = page_types(inputs.read(PAGE_CATALOG))
+    tag = url_parameter("url.raw", "utm_source").alias("utm_source")
+    seen = ["ga_id", "source_app", tag, (product_clicks() > 0).alias("clicked")]
 
-    def described(chosen: Column) -> DataFrame:
-        tag = url_parameter("url.raw", "utm_source").alias("utm_source")
-        clicked = (product_clicks() > 0).alias("clicked")
-        once = each_event_once(events.where(chosen), "ga_id", "source_app", tag, clicked)
-        return join_lookup(once, pages, "ga_id").withColumn("cms_id", id_prefix("ga_id"))
+    def with_page(rows: DataFrame) -> DataFrame:
+        return join_lookup(rows, pages, "ga_id").withColumn("cms_id", id_prefix("ga_id"))
 
     examples = materialize(
-        described(F.col("date") <= cutoff)
+        each_event_once(events.where(F.col("date") <= cutoff), *seen)
+        .groupBy("ga_id", "source_app", "utm_source", "clicked")
+        .agg(F.count("*").alias("events"))
+        .transform(with_page)
         .groupBy(*CLICK_FEATURES, F.col("clicked").alias("label"))
-        .agg(F.count("*").alias("weight"))
+        .agg(F.sum("events").alias("weight"))
     )
     encoder = FeatureHasher(
         inputCols=CLICK_FEATURES, outputCol="features", numFeatures=HASHED_FEATURES
     )
-    later = described(F.col("date") > cutoff)
+    later = with_page(each_event_once(events.where(F.col("date") > cutoff), *seen))
     scored = with_learned_chance(
         later, "click_chance", examples, encoder, PENALTY, standardize=False
     )

@@ -21,8 +21,8 @@ LASTING_WEEKS = 8
 GROWTH_SPAN_WEEKS = 4
 MIN_SCORE = 4.0
 MIN_LOG_STEP = 0.1
-# For normal noise, the median absolute difference of two values in standard deviations.
-MEDIAN_DIFFERENCE = 0.954
+# With normal noise, three in four weekly changes are below this many standard deviations.
+UPPER_QUARTILE_CHANGE = 1.627
 
 
 def with_level_shifts(counts: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
@@ -57,7 +57,8 @@ def with_level_shifts(counts: DataFrame, keys: Sequence[str], value: str) -> Dat
     unseasonal = F.abs(step) - F.greatest(*echoes, F.lit(0.0))
 
     counting_noise = 1 / F.sqrt(F.least(F.avg(value).over(before), F.avg(value).over(after)) + 1)
-    noise = F.greatest(median("jitter", WEEKS_PER_YEAR // 2) / MEDIAN_DIFFERENCE, counting_noise)
+    usual_jitter = F.percentile("jitter", 0.75).over(around(WEEKS_PER_YEAR // 2))
+    noise = F.greatest(usual_jitter / UPPER_QUARTILE_CHANGE, counting_noise)
     step_noise = noise * sqrt(pi / LASTING_WEEKS)
 
     strength = F.struct(F.abs(step).alias("size"), "week_end")

@@ -15,6 +15,7 @@ from readerpulse.sources.workspace import materialize
 
 # The most nodes whose values are broadcast, and the most edges of one node in one task.
 SHARD_SIZE = 500_000
+LEAST_LINKS_PER_TASK = 20_000
 STEPS_PER_PASS = 6
 
 
@@ -66,7 +67,8 @@ class _Graph:
         )
         own = receivers.select(F.col("to").alias("id"), F.lit(0).alias("shard"), "to", "out_edges")
         links = stack([outward, own])
-        tasks = 1 + (node_count + edge_count) // shard_size
+        size, cores = node_count + edge_count, edges.sparkSession.sparkContext.defaultParallelism
+        tasks = max(size // shard_size, min(cores, size // LEAST_LINKS_PER_TASK), 1)
         layout = ["to"] if self._small else ["id", "shard"]
         self._links = links.repartition(tasks, *layout).persist()
 

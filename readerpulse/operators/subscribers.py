@@ -1,6 +1,6 @@
 """From subscription records to the pageviews and first subscription days of subscribers."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -25,12 +25,16 @@ def tier(name: str = "tier", tiers: Mapping[str, str] = vocabulary.ENTITLEMENT_T
     return entitlement_tier("financial_entitlements_category", tiers).alias(name)
 
 
-def subscriber_views(pageviews: DataFrame, entitlements: DataFrame, *kept: Column) -> DataFrame:
-    """The pageviews made under an entitlement, once per distinct ``kept`` entitlement value.
+def subscriber_views(
+    pageviews: DataFrame, entitlements: DataFrame, *kept: Column, by: Sequence[str] = ()
+) -> DataFrame:
+    """The pageviews made under an entitlement, with their user and their ``by`` columns.
 
-    Entitlements lose their repeats first, so copies on the two sides never multiply.
+    Each comes once per distinct ``kept`` entitlement value. Both sides lose their repeats
+    before the join, so copies neither multiply nor pile up in one task.
     """
-    return pageviews.join(entitled_views(entitlements, *kept), PAGEVIEW_KEY)
+    views = pageviews.select(*PAGEVIEW_KEY, "user_id", *by).distinct()
+    return views.join(entitled_views(entitlements, *kept), PAGEVIEW_KEY)
 
 
 def conversions(reader_activity: DataFrame) -> DataFrame:

@@ -19,14 +19,14 @@ def typed_views(user_types: DataFrame, pageviews: DataFrame, own_dates: bool) ->
     """Give each reader-status row the channels of its pageview, null if it has none.
 
     The week is that of the pageview, and so null for an unmatched row, unless ``own_dates``
-    takes it from the status row. Pageviews are cut down to their distinct weeks and channels
-    first, so an id that repeats heavily on both sides doesn't multiply.
+    takes it from the status row. Both sides lose their repeats first, and pageviews are cut
+    down to weeks and channels, so an id that is common on both sides doesn't multiply.
     """
     statuses = ["pageview_id", "user_id", F.col("user_type_2").alias("user_type")]
     channels = ["pageview_id", "session_channel_2"]
     (statuses if own_dates else channels).append(week_end("date").alias("week_end"))
     lookup = pageviews.select(*channels).distinct()
-    return user_types.select(*statuses).join(lookup, "pageview_id", "left")
+    return user_types.select(*statuses).distinct().join(lookup, "pageview_id", "left")
 
 
 def weekly_active_users_report(

@@ -44,9 +44,8 @@ def counts_as_published(pageviews: DataFrame, entitlements: DataFrame) -> DataFr
     """
     runs = F.bit_or("runs").alias("runs")
     member = ["view_week", *SEGMENT, "user_id"]
-    views = subscriber_views(
-        pageviews, entitlements, tier("user_type"), _seen_by_runs().alias("runs")
-    )
+    kept = [tier("user_type"), _seen_by_runs().alias("runs")]
+    views = subscriber_views(pageviews, entitlements, *kept, by=["session_channel_2"])
     finest = views.withColumn("view_week", week_end("date")).groupBy(*member).agg(runs)
     members = with_totals(finest, SEGMENT_TOTALS).groupBy(*member).agg(runs)
     return (

@@ -33,9 +33,8 @@ def subscriber_history(inputs: Inputs, run_date: date, exact: bool) -> DataFrame
     A run sees the pageviews dated, and the entitlements ingested, in its own 13 weeks.
     """
     lookback = Period.before(run_date)
-    views = subscriber_views(
-        inputs.read(PAGEVIEWS, lookback), inputs.read(ENTITLEMENTS, lookback), tier("user_type")
-    )
+    pageviews, entitlements = inputs.read(PAGEVIEWS, lookback), inputs.read(ENTITLEMENTS, lookback)
+    views = subscriber_views(pageviews, entitlements, tier("user_type"), by=["session_channel_2"])
     history = weekly_history(views.withColumn("week_end", week_end("date")), exact)
     return history.where(F.col("week_end").isin(published_weeks(run_date)))
 

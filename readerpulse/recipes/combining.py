@@ -19,17 +19,17 @@ from readerpulse.sources.inputs import Inputs
 
 
 def statuses_with_channels(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give each reader status the week and channel of its pageview, null if that is missing."""
+    """Give each distinct reader status its pageview's week and channel, null if it has none."""
     inputs = Inputs(spark, data_dir)
     statuses, pageviews = inputs.read(schemas.USER_TYPES), inputs.read(schemas.PAGEVIEWS)
     return typed_views(statuses, pageviews, own_dates=False)
 
 
 def entitled_pageviews(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the pageview rows made under a subscription, once for each tier held."""
+    """List the distinct pageviews made under a subscription, once for each tier held."""
     inputs = Inputs(spark, data_dir)
-    pageviews = inputs.read(schemas.PAGEVIEWS).select(*PAGEVIEW_KEY, "user_id")
-    return subscriber_views(pageviews, inputs.read(schemas.ENTITLEMENTS), tier())
+    pageviews, entitlements = inputs.read(schemas.PAGEVIEWS), inputs.read(schemas.ENTITLEMENTS)
+    return subscriber_views(pageviews, entitlements, tier())
 
 
 def fiscal_page_earnings(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,6 +6,7 @@ from readerpulse.functions.periods import Period
 from readerpulse.sources.folders import Folder
 from readerpulse.sources.schemas import SourceTable
 
+CATALOG_PREFIX = "catalog:"
 MAX_BYTES_PER_BATCH = 256 * 2**30
 # By default a stream ignores a new file whose timestamp is a week behind the newest.
 MAX_FILE_AGE = "36500d"
@@ -14,6 +15,9 @@ MAX_FILE_AGE = "36500d"
 class Inputs:
     """The source tables under one folder, each a Parquet file or folder ``NAME.parquet``.
 
+    In the place of a folder, ``catalog:DATABASE`` takes the tables of those names from the
+    session's catalog, in whatever format they have there.
+
     A table's files are listed and its schema checked once, on first use, so everything read
     through one instance sees the same files.
     """
@@ -21,13 +25,15 @@ class Inputs:
     def __init__(self, spark: SparkSession, data_dir: str):
         self.spark = spark
         self._data_dir = str(data_dir).rstrip("/")
+        in_catalog = self._data_dir.startswith(CATALOG_PREFIX)
+        self._database = self._data_dir.removeprefix(CATALOG_PREFIX) if in_catalog else None
         self._opened: dict[str, DataFrame] = {}
 
     def check(self, *tables: SourceTable) -> None:
         """Raise ``SchemaError`` unless each table has its declared columns and types."""
         for table in tables:
             if table.name not in self._opened:
-                rows = self.spark.read.parquet(self._path(table))
+                rows = self._open(table)
                 table.check(rows.schema)
                 self._opened[table.name] = rows.select(*table.schema.names)
 
@@ -40,14 +46,23 @@ class Inputs:
     def stream(self, table: SourceTable, files_per_batch: int | None = None) -> DataFrame:
         """The table's files as a stream, in batches bounded by size or by file count."""
         self.check(table)
+        reader = self.spark.readStream.option("maxFileAge", MAX_FILE_AGE)
+        if files_per_batch:
+            reader = reader.option("maxFilesPerTrigger", files_per_batch)
+        else:
+            reader = reader.option("maxBytesPerTrigger", MAX_BYTES_PER_BATCH)
+        if self._database:
+            return reader.table(f"{self._database}.{table.name}").select(*table.schema.names)
         path = self._path(table)
         if Folder(self.spark, path).is_file():
             # The file source takes a folder or a glob, so name the lone file by a glob.
             path = f"{path[:-1]}[{path[-1]}]"
-        reader = self.spark.readStream.schema(table.schema).option("maxFileAge", MAX_FILE_AGE)
-        if files_per_batch:
-            return reader.option("maxFilesPerTrigger", files_per_batch).parquet(path)
-        return reader.option("maxBytesPerTrigger", MAX_BYTES_PER_BATCH).parquet(path)
+        return reader.schema(table.schema).parquet(path)
+
+    def _open(self, table: SourceTable) -> DataFrame:
+        if self._database:
+            return self.spark.table(f"{self._database}.{table.name}")
+        return self.spark.read.parquet(self._path(table))
 
     def _path(self, table: SourceTable) -> str:
         return f"{self._data_dir}/{table.name}.parquet"

@@ -53,7 +53,8 @@ def _count_matches(sides: DataFrame) -> DataFrame:
     viewers = sides.where("viewed").select(*PAGEVIEW_KEY, "week_end", "month_start", "user_id")
     tiers = sides.where(~F.col("viewed")).select(*PAGEVIEW_KEY, "tier").distinct()
     return (
-        viewers.join(tiers, PAGEVIEW_KEY)
+        viewers.distinct()
+        .join(tiers, PAGEVIEW_KEY)
         .groupBy("week_end", "tier", "month_start")
         .agg(
             F.count_distinct("user_id").alias("subscribers"),

@@ -5,13 +5,22 @@ from pathlib import Path
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from readerpulse.sources.schemas import SOURCE_TABLES
 
 TABLES = {table.name: table for table in SOURCE_TABLES}
 
 
+def frame_of(spark: SparkSession, rows: list[tuple], ddl: str) -> DataFrame:
+    """A DataFrame of the rows. Going through Arrow spares starting Python workers."""
+    schema = to_arrow_schema(StructType.fromDDL(ddl))
+    records = [dict(zip(schema.names, row)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, schema))
+
+
 def write_rows(path: Path, table: str, rows: list[dict]) -> None:
     schema = to_arrow_schema(TABLES[table].schema)
     assert {name for row in rows for name in row} <= set(schema.names)

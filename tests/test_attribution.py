@@ -7,7 +7,7 @@ import pytest
 from readerpulse.operators.markov import expected_visits
 from readerpulse.plans import attribution
 from tests.support.compare import assert_same_rows, defined_rows, rows_of
-from tests.support.tables import event, view, visit
+from tests.support.tables import event, frame_of, view, visit
 
 THURSDAY, FRIDAY = datetime(2022, 11, 24, 12), datetime(2022, 11, 25, 12)
 BRIEF = "https://guide.example/?utm_campaign=daily-brief"
@@ -93,8 +93,9 @@ def test_removal_effect_is_total_for_the_only_channel_and_null_without_converter
 
 
 def test_chain_too_large_to_invert_gives_the_same_visits(spark):
-    states = spark.createDataFrame([("a",), ("b",)], "state string")
-    transitions = spark.createDataFrame(
+    states = frame_of(spark, [("a",), ("b",)], "state string")
+    transitions = frame_of(
+        spark,
         [("a", "a", 0.25), ("a", "b", 0.5), ("b", "a", 0.5)],
         "source string, target string, chance double",
     )

@@ -2,9 +2,9 @@ from datetime import date, datetime
 
 import pytest
 
-from readerpulse import cli
+from readerpulse import cli, streaming
 from readerpulse.catalog import JOBS
-from tests.support.compare import rows_of
+from tests.support.compare import assert_matches_definition, rows_of
 
 
 def parsed(line: str):
@@ -19,18 +19,25 @@ def test_options_follow_the_jobs_signature():
     assert upsert.loads == [(datetime(2022, 12, 1), None)]
 
 
-def test_bad_value_is_a_usage_error(capsys):
+@pytest.mark.parametrize("options", ["", "--run-date yesterday"])
+def test_missing_or_bad_date_is_a_usage_error(capsys, options):
     with pytest.raises(SystemExit):
-        parsed("monthly_scorecard --run-date yesterday")
+        parsed(f"monthly_scorecard {options}")
     assert "--run-date" in capsys.readouterr().err
 
 
-def test_every_job_has_help(capsys):
+def test_every_job_is_listed_and_explained(capsys):
     parser = cli.build_parser()
-    for command in [[], *([name] for name in JOBS)]:
+
+    def help_text(*command: str) -> str:
         with pytest.raises(SystemExit, match="0"):
             parser.parse_args([*command, "--help"])
-    assert "Publish last month's 13 metrics" in capsys.readouterr().out
+        return "".join(capsys.readouterr().out.split())
+
+    overview = help_text()
+    for name, job in JOBS.items():
+        assert name in overview
+        assert "".join(job.__doc__.split()) in help_text(name)
 
 
 def test_result_can_be_saved(spark, tables, tmp_path, monkeypatch):
@@ -38,3 +45,14 @@ def test_result_can_be_saved(spark, tables, tmp_path, monkeypatch):
     source = tables(page_catalog=[{"ga_id": "CL1"}])
     cli.main(["page_prefixes", "--data-dir", source, "--save-to", str(tmp_path / "out")])
     assert rows_of(spark.read.parquet(str(tmp_path / "out"))) == [("CL1", "CL")]
+
+
+def test_catalog_tables_serve_as_input_and_output(spark, odd_dir, monkeypatch):
+    monkeypatch.setattr(cli, "build_session", lambda: spark)
+    spark.sql("CREATE DATABASE site")
+    for name in ("page_earnings", "fiscal_calendar"):
+        spark.read.parquet(f"{odd_dir}/{name}.parquet").write.saveAsTable(f"site.{name}", "orc")
+    cli.main(["kpi_affiliate_epc", "--data-dir", "catalog:site", "--save-as", "site.income"])
+    assert_matches_definition(spark.table("site.income"), odd_dir, "kpi_affiliate_epc")
+    streamed = streaming.stream_fiscal_earnings(spark, "catalog:site")
+    assert_matches_definition(streamed, odd_dir, "stream_fiscal_earnings")

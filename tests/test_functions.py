@@ -8,6 +8,7 @@ from readerpulse.functions.bands import Band, quartiles
 from readerpulse.functions.columns import least_row, ratio
 from readerpulse.functions.periods import Period, follows_complete_week, last_complete_week
 from readerpulse.functions.sketches import approx_distinct
+from tests.support.tables import frame_of
 
 
 @pytest.fixture
@@ -71,7 +72,7 @@ def test_ratio_is_null_on_zero(value):
     ],
 )
 def test_week_is_judged_against_a_band_that_includes_it(spark, current, band, label):
-    weeks = spark.createDataFrame([(users,) for users in [*range(10, 22), current]], "users long")
+    weeks = frame_of(spark, [(users,) for users in [*range(10, 22), current]], "users long")
     found = Band.of(quartiles("users"))
     edges = [found.lower_fence, found.floor, found.ceiling, found.upper_fence]
     assert list(weeks.agg(*edges, found.movement(F.lit(current))).first()) == [*band, label]
@@ -116,13 +117,13 @@ def test_no_rules_leave_the_fallback(value):
 
 
 def test_least_row_keeps_one_rows_values_together(spark):
-    rows = spark.createDataFrame([(None, "c"), (1, "b"), (2, "a")], "rank long, name string")
+    rows = frame_of(spark, [(None, "c"), (1, "b"), (2, "a")], "rank long, name string")
     first, last = (least_row("rank", "name", nulls_last=flag)["name"] for flag in (False, True))
     assert tuple(rows.agg(first, last).first()) == ("c", "b")
 
 
 def test_estimate_counts_the_empty_id_but_not_null(spark):
-    ids = spark.createDataFrame([("",), (None,), ("1",), ("1",)], "id string")
+    ids = frame_of(spark, [("",), (None,), ("1",), ("1",)], "id string")
     assert ids.agg(approx_distinct("id")).first()[0] == 2
 
 

@@ -7,6 +7,7 @@ from readerpulse.operators.graphs import connected_components, distances, page_r
 from readerpulse.plans.audience import identity_stitching
 from readerpulse.plans.navigation import page_importance
 from tests.support.compare import defined_rows, rows_of
+from tests.support.tables import frame_of
 
 EDGES = "source string, target string, weight long"
 
@@ -34,7 +35,7 @@ def test_importance_matches_the_solved_chain(spark, request, source):
 def test_ranks_with_a_sharded_hub_dead_ends_and_a_trap(spark):
     edges = [("hub", f"leaf{n}", n + 1) for n in range(20)]
     edges += [("lone", "hub", 1), ("leaf0", "x", 1), ("x", "y", 1), ("y", "x", 1)]
-    ranks = page_rank(spark.createDataFrame(edges, EDGES), shard_size=3)
+    ranks = page_rank(frame_of(spark, edges, EDGES), shard_size=3)
     assert dict(ranks.collect()) == pytest.approx(solved_ranks(edges), rel=1e-7)
 
 
@@ -42,8 +43,8 @@ def test_ranks_with_a_sharded_hub_dead_ends_and_a_trap(spark):
 def test_distances_follow_long_chains_and_shortcuts(spark, shard_size):
     edges = [(str(n), str(n + 1), 1) for n in range(20)] + [("0", str(n), 1) for n in range(2, 5)]
     edges += [("20", "0", 1), ("unreached", "0", 1)]
-    origins = spark.createDataFrame([("0",), ("0",), ("apart",)], "node string")
-    found = distances(spark.createDataFrame(edges, EDGES), origins, shard_size)
+    origins = frame_of(spark, [("0",), ("0",), ("apart",)], "node string")
+    found = distances(frame_of(spark, edges, EDGES), origins, shard_size)
     expected = {str(n): max(n - 3, 1) for n in range(1, 21)} | {"0": 0, "apart": 0}
     assert rows_of(found) == sorted(expected.items())
 
@@ -54,7 +55,7 @@ def test_components_of_shuffled_chains_and_a_star(spark):
     groups = [nodes[:400], sorted(nodes[400:600]), nodes[600:]]
     edges = [(a, b, 1) for chain in groups[:2] for a, b in zip(chain, chain[1:])]
     edges += [(max(groups[2]), node, 1) for node in groups[2]] + [("loop", "loop", 1)]
-    found = connected_components(spark.createDataFrame(edges, EDGES))
+    found = connected_components(frame_of(spark, edges, EDGES))
     assert rows_of(found) == sorted((node, min(group)) for group in groups for node in group)
 
 

@@ -6,7 +6,7 @@ import pytest
 from readerpulse.operators.keys import DuplicateKeyError, require_unique
 from readerpulse.plans import helper_tables
 from tests.support.compare import rows_of
-from tests.support.tables import view, visit
+from tests.support.tables import frame_of, view, visit
 
 
 def test_taxonomy_applies_overrides_and_is_sorted_by_its_upper_levels(spark, tables):
@@ -38,7 +38,7 @@ def test_facts_are_replaced_whole_and_partitioned_by_month(spark, tables, tmp_pa
 
 
 def test_repeated_key_is_reported(spark):
-    rows = spark.createDataFrame([("a", 1), ("a", 2)], "name string, amount long")
+    rows = frame_of(spark, [("a", 1), ("a", 2)], "name string, amount long")
     require_unique(rows, ["name", "amount"])
     with pytest.raises(DuplicateKeyError, match="'name': 'a'"):
         require_unique(rows, ["name"])

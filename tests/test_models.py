@@ -12,7 +12,7 @@ from readerpulse.models.segments import SHARES
 from readerpulse.plans.scorecard import kpi_engagement
 from readerpulse.sources.schemas import FORECAST
 from tests.support.compare import assert_matches_definition, assert_same_rows, defined_rows, rows_of
-from tests.support.tables import event, status, view, visit
+from tests.support.tables import event, frame_of, status, view, visit
 
 SUNDAYS = [date(2021, 1, 3) + timedelta(weeks=week) for week in range(104)]
 
@@ -143,7 +143,7 @@ def test_monthly_projection_continues_trend_and_season(spark):
     rows = [("pv", year, month, truth(year, month)) for year, month in months]
     for falling in ("net_adds", "wau"):
         rows += [(falling, 2022, 1, 40.0), (falling, 2022, 2, 30.0)]
-    actuals = spark.createDataFrame(rows, "metric string, year long, month long, actual double")
+    actuals = frame_of(spark, rows, "metric string, year long, month long, actual double")
     expected = [("pv", month, truth(2023, month)) for month in range(1, 13)]
     expected += [("net_adds", month, -70.0 - 10 * month) for month in range(1, 13)]
     expected += [("wau", month, 0.0) for month in range(1, 13)]
@@ -179,7 +179,7 @@ def test_lasting_steps_are_told_from_growth_seasons_and_spikes(spark):
         for name, mean in shapes.items()
         for day, users in zip(SUNDAYS, noisy(mean))
     ]
-    counts = spark.createDataFrame(rows, "name string, week_end date, users long")
+    counts = frame_of(spark, rows, "name string, week_end date, users long")
     shifts = with_level_shifts(counts, ["name"], "users").dropna()
     assert rows_of(shifts, "name", "week_end", "relative_shift") == [
         ("fall", SUNDAYS[70], pytest.approx(-0.4, abs=0.05)),

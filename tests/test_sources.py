@@ -14,7 +14,7 @@ from readerpulse.sources.stored import StoredTable
 from readerpulse.sources.workspace import scratch_path, shared_folder
 from tests.support.compare import rows_of
 from tests.support.faults import data_files, stopped_at
-from tests.support.tables import view
+from tests.support.tables import frame_of, view
 
 SCHEMA = "name string, amount bigint, day date"
 MONDAY, TUESDAY = date(2022, 1, 3), date(2022, 1, 4)
@@ -22,7 +22,7 @@ MONDAY, TUESDAY = date(2022, 1, 3), date(2022, 1, 4)
 
 @pytest.fixture
 def frame(spark):
-    return lambda *rows: spark.createDataFrame(list(rows), SCHEMA)
+    return lambda *rows: frame_of(spark, list(rows), SCHEMA)
 
 
 @pytest.fixture
