@@ -42,19 +42,27 @@ def _options_of(job: Job) -> list[inspect.Parameter]:
     return options
 
 
+def _written(value: object) -> str:
+    if isinstance(value, tuple):
+        return "..".join(map(_written, value))
+    return OPEN_END if value is None else value.isoformat()
+
+
 def _holds_date(value: object) -> bool:
     return any(map(_holds_date, value)) if isinstance(value, tuple) else isinstance(value, date)
 
 
 def _add_option(parser: argparse.ArgumentParser, option: inspect.Parameter) -> None:
+    is_list = get_origin(option.annotation) is Sequence
     if option.annotation is bool:
         reading = {"action": argparse.BooleanOptionalAction}
-    elif get_origin(option.annotation) is Sequence:
+    elif is_list:
         reading = {"type": _reader_for(get_args(option.annotation)[0]), "nargs": "+"}
     else:
         reading = {"type": _reader_for(option.annotation)}
     if _holds_date(option.default):
-        presence = {"required": True, "help": "in ISO format"}
+        examples = option.default[:2] if is_list else [option.default]
+        presence = {"required": True, "help": f"such as {' '.join(map(_written, examples))}"}
     else:
         presence = {"default": option.default, "help": "default: %(default)s"}
     parser.add_argument(f"--{option.name.replace('_', '-')}", **reading, **presence)

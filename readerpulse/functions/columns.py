@@ -1,5 +1,6 @@
 """Null handling, ordering and arithmetic shared by all jobs."""
 
+import re
 from collections.abc import Mapping
 from functools import reduce
 from operator import and_
@@ -25,6 +26,16 @@ def all_present(*columns: ColumnOrName) -> Column:
     return reduce(and_, (as_column(column).isNotNull() for column in columns))
 
 
+def matches(text: ColumnOrName, pattern: str) -> Column:
+    """SQL ``LIKE``, for a pattern without escapes.
+
+    Spark runs a pattern with ``_`` as a regular expression, which is slow on long URLs. Looking
+    for the pattern's longest fixed piece first spares it nearly all rows.
+    """
+    longest_piece = max(re.split("[%_]", pattern), key=len)
+    return as_column(text).contains(longest_piece) & as_column(text).like(pattern)
+
+
 def ratio(numerator: ColumnOrName, denominator: ColumnOrName) -> Column:
     """The quotient as a double; null if either side is null or the denominator is zero."""
     return F.try_divide(as_column(numerator).cast("double"), as_column(denominator).cast("double"))

@@ -35,6 +35,9 @@ class Period:
         last = yesterday(run_date.replace(day=1))
         return cls(last.replace(day=1), last)
 
+    def widened(self, days: int) -> "Period":
+        return Period(self.first - timedelta(days), self.last + timedelta(days))
+
     def contains(self, day: ColumnOrName) -> Column:
         """A range test on a date or timestamp, in a form that Spark pushes into the scan."""
         return F.to_date(day).between(self.first, self.last)

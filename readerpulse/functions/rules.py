@@ -6,7 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from readerpulse import vocabulary
-from readerpulse.functions.columns import ColumnOrName, as_column
+from readerpulse.functions.columns import ColumnOrName, as_column, matches
 
 
 def first_match(rules: Iterable[tuple[Column, str]], otherwise: Column | None = None) -> Column:
@@ -36,7 +36,7 @@ def landing_channel(
     campaigns: Mapping[str, str] = vocabulary.CAMPAIGN_CHANNELS,
 ) -> Column:
     """The campaign channel that a landing URL belongs to, else ``otherwise``."""
-    rules = ((as_column(url).like(pattern), label) for pattern, label in campaigns.items())
+    rules = ((matches(url, pattern), label) for pattern, label in campaigns.items())
     return first_match(rules, otherwise)
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from readerpulse import vocabulary
-from readerpulse.functions.columns import ColumnOrName, as_column
+from readerpulse.functions.columns import ColumnOrName, as_column, matches
 
 # A longer pause between two events of one agent ends a visit.
 VISIT_GAP = timedelta(minutes=30)
@@ -23,7 +23,7 @@ def element_names() -> Column:
 
 
 def is_product_click(element_name: ColumnOrName) -> Column:
-    return as_column(element_name).like(vocabulary.PRODUCT_CLICK_PATTERN)
+    return matches(element_name, vocabulary.PRODUCT_CLICK_PATTERN)
 
 
 def product_clicks() -> Column:

@@ -83,7 +83,7 @@ def earnings_per_click_fit(spark: SparkSession, data_dir: str) -> DataFrame:
         return F.col("observations") * F.col(a + b) - F.col(a) * F.col(b)
 
     cents_per_click = ratio(spread("x", "y"), spread("x", "x"))
-    base_cents = ratio(F.col("y") - cents_per_click * F.col("x"), "observations")
+    base_cents = ratio(F.col("y") * F.col("xx") - F.col("x") * F.col("xy"), spread("x", "x"))
     return sums.select(
         "page_type",
         "observations",

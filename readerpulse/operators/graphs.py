@@ -70,7 +70,7 @@ class _Graph:
         size, cores = node_count + edge_count, edges.sparkSession.sparkContext.defaultParallelism
         tasks = max(size // shard_size, min(cores, size // LEAST_LINKS_PER_TASK), 1)
         layout = ["to"] if self._small else ["id", "shard"]
-        self._links = links.repartition(tasks, *layout).persist()
+        self._links = materialize(links).repartition(tasks, *layout).persist()
 
     def step(
         self, values: DataFrame, *aggregates: Column, sends: Column | None = None

@@ -4,10 +4,10 @@ A placeholder agent or user can hold a large part of all traffic, so a plain win
 session or the agent would leave that part to a single task.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Mapping, Sequence
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from readerpulse.functions.columns import least_row, salt
@@ -23,24 +23,22 @@ def with_first_touch(
     rows: DataFrame,
     session: Sequence[str],
     order: Sequence[str],
-    derive: Callable[[Column], dict[str, Column]],
-    spread_by: str,
+    carried: Mapping[str, str],
+    spread_by: str = "pageview_id",
 ) -> DataFrame:
-    """Add to every row the columns that ``derive`` makes from its session's first row.
+    """Add values of each session's first row to all its rows.
 
-    The first row is the least by ``order`` with nulls first, and ``derive`` gets its ``order``
-    values as a struct. Null session keys equal each other. Rows are salted by ``spread_by``,
-    and a session's result is copied to just the salts that its rows use: once or twice for an
-    ordinary session, and to thousands of tasks for a huge one.
+    The first row is the least by ``order`` with nulls first, and ``carried`` maps some of those
+    columns to their new names. Null session keys equal each other. Rows are salted by
+    ``spread_by``, and a session's result is copied to just the salts that its rows use: a few
+    for an ordinary session, and thousands for a huge one.
     """
     salted = rows.withColumn("_salt", salt(SESSION_SALTS, spread_by))
     firsts = salted.groupBy(*session).agg(
         least_row(*order).alias("_first"), F.collect_set("_salt").alias("_salts")
     )
-    derived = derive(F.col("_first"))
-    copies = firsts.withColumns(derived).select(
-        *session, *derived, F.explode("_salts").alias("_salt")
-    )
+    values = [F.col("_first")[column].alias(name) for column, name in carried.items()]
+    copies = firsts.select(*session, *values, F.explode("_salts").alias("_salt"))
     return join_null_safe(salted, copies, [*session, "_salt"]).drop("_salt")
 
 

@@ -2,7 +2,7 @@
 
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from readerpulse import defaults
@@ -16,59 +16,49 @@ from readerpulse.operators.sessions import with_first_touch
 from readerpulse.operators.subscribers import PAGEVIEW_KEY
 from readerpulse.sources.inputs import Inputs
 from readerpulse.sources.schemas import PAGE_EVENTS, PAGEVIEWS
+from readerpulse.sources.workspace import materialize
 
 AGENT_SESSION = ["agent_id", "session_index"]
 PAGE_INDEX = "agent_day_session_pageview_index"
 # The page index restarts at midnight and can tie, so further columns settle the order.
-LANDING_ORDER = [PAGE_INDEX, "date", "pageview_id", "raw_url"]
+LANDING_ORDER = [PAGE_INDEX, "date", "pageview_id"]
 
 
-def with_landing(pairs: DataFrame) -> DataFrame:
-    """Add the session's first pageview and URL, and the refined ``session_channel_4``."""
+def _tracked_views(events: DataFrame) -> DataFrame:
+    """One row per pageview, date and agent: its ``events``, ``clicks`` and ``campaign``.
 
-    def describe(first: Column) -> dict[str, Column]:
-        return {
-            "first_session_pv": first["pageview_id"],
-            "first_session_url": first["raw_url"],
-            "campaign": landing_channel(first["raw_url"]),
-        }
-
-    landed = with_first_touch(pairs, AGENT_SESSION, LANDING_ORDER, describe, "pageview_id")
-    channel = F.coalesce("campaign", "session_channel_3")
-    return landed.withColumn("session_channel_4", channel).drop("campaign")
-
-
-def _weighted_pairs(events: DataFrame, pageviews: DataFrame) -> DataFrame:
-    """Pair events with pageviews, with a ``weight`` in the place of repeated pairs."""
-    tracked = (
+    The campaign is that of the least URL. This is all that attribution needs of the events, so
+    it is computed once and the URLs go no further.
+    """
+    return materialize(
         events.withColumn("raw_url", F.col("url.raw"))
         .groupBy(*PAGEVIEW_KEY, "agent_id")
-        .agg(least_row("raw_url")["raw_url"].alias("raw_url"), F.count("*").alias("events"))
-    )
-    viewed = pageviews.groupBy(*PAGEVIEW_KEY, "session_index", "session_channel_3").agg(
-        least_row(PAGE_INDEX)[PAGE_INDEX].alias(PAGE_INDEX), F.count("*").alias("views")
+        .agg(
+            F.count("*").alias("events"),
+            F.sum(product_clicks()).alias("clicks"),
+            landing_channel(least_row("raw_url")["raw_url"]).alias("campaign"),
+        )
     )
-    return tracked.join(viewed, PAGEVIEW_KEY).withColumn("weight", F.col("events") * F.col("views"))
 
 
-def landing_traffic(events: DataFrame, pageviews: DataFrame) -> DataFrame:
-    """Pageviews and product clicks per date and refined channel.
+def _landed_pairs(tracked: DataFrame, pageviews: DataFrame) -> DataFrame:
+    """Pair events with pageview rows, and give each pair its refined ``session_channel_4``.
 
-    A pageview id's clicks count once for every pair of an event and a pageview row that has
-    the id, so repeats inflate them; ``attribution_fanout_check`` shows by how much.
+    Equal pairs are one row with a ``weight``, so that copies on both sides are never multiplied.
     """
-    per_pageview = (
-        with_landing(_weighted_pairs(events, pageviews))
-        .groupBy(*PAGEVIEW_KEY, "session_channel_4")
-        .agg(F.sum("weight").alias("weight"))
+    viewed = pageviews.groupBy(*PAGEVIEW_KEY, "session_index", "session_channel_3").agg(
+        least_row(PAGE_INDEX)[PAGE_INDEX].alias(PAGE_INDEX), F.count("*").alias("views")
     )
-    return (
-        per_pageview.join(count_clicks(events, "pageview_id", copies=True), "pageview_id", "left")
-        .groupBy("date", "session_channel_4")
-        .agg(
-            F.count("*").alias("num_pv"),
-            F.sum(F.col("weight") * F.col("num_pclicks")).alias("num_pclicks"),
-        )
+    landed = with_first_touch(
+        tracked.join(viewed, PAGEVIEW_KEY),
+        AGENT_SESSION,
+        [*LANDING_ORDER, "campaign"],
+        carried={"campaign": "landing_campaign"},
+    )
+    return landed.select(
+        *PAGEVIEW_KEY,
+        F.coalesce("landing_campaign", "session_channel_3").alias("session_channel_4"),
+        (F.col("events") * F.col("views")).alias("weight"),
     )
 
 
@@ -81,13 +71,29 @@ def channel_attribution(
 ) -> DataFrame:
     """Break a few days' views and clicks down by channel, with campaigns picked out.
 
-    With ``channel``, only the pageviews of that ``session_channel_2`` are broken down.
+    A pageview id's clicks count once for every pair of an event and a pageview row that has
+    the id, so repeats inflate them; ``attribution_fanout_check`` shows by how much. With
+    ``channel``, only the pageviews of that ``session_channel_2`` are broken down.
     """
     inputs, days = Inputs(spark, data_dir), Period(first_date, last_date)
-    events, pageviews = site_events(inputs.read(PAGE_EVENTS, days)), inputs.read(PAGEVIEWS, days)
+    pageviews = inputs.read(PAGEVIEWS, days)
     if channel is not None:
         pageviews = pageviews.where(F.col("session_channel_2") == channel)
-    return landing_traffic(events, pageviews).orderBy("date", "session_channel_4")
+    tracked = _tracked_views(site_events(inputs.read(PAGE_EVENTS, days)))
+    clicked = tracked.where(F.col("clicks") > 0)
+    clicks = clicked.groupBy("pageview_id").agg(F.sum("clicks").alias("clicks"))
+    return (
+        _landed_pairs(tracked, pageviews)
+        .groupBy(*PAGEVIEW_KEY, "session_channel_4")
+        .agg(F.sum("weight").alias("weight"))
+        .join(clicks, "pageview_id", "left")
+        .groupBy("date", "session_channel_4")
+        .agg(
+            F.count("*").alias("num_pv"),
+            F.sum(F.col("weight") * F.col("clicks")).alias("num_pclicks"),
+        )
+        .orderBy("date", "session_channel_4")
+    )
 
 
 def channel_attribution_unique(
@@ -104,7 +110,7 @@ def channel_attribution_unique(
     inputs, days = Inputs(spark, data_dir), Period(first_date, last_date)
     events = site_events(inputs.read(PAGE_EVENTS, days))
     return (
-        with_landing(_weighted_pairs(events, inputs.read(PAGEVIEWS, days)))
+        _landed_pairs(_tracked_views(events), inputs.read(PAGEVIEWS, days))
         .groupBy(*PAGEVIEW_KEY)
         .agg(F.min("session_channel_4").alias("session_channel_4"))
         .join(count_clicks(events, *PAGEVIEW_KEY, copies=False), PAGEVIEW_KEY, "left")
@@ -121,14 +127,16 @@ def pageview_first_touch(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     inputs = Inputs(spark, data_dir)
     events = site_events(inputs.read(PAGE_EVENTS)).withColumn("raw_url", F.col("url.raw"))
-    return with_landing(events.join(inputs.read(PAGEVIEWS), PAGEVIEW_KEY)).select(
+    pairs = events.join(inputs.read(PAGEVIEWS), PAGEVIEW_KEY)
+    carried = {"pageview_id": "first_session_pv", "raw_url": "first_session_url"}
+    refined = landing_channel("first_session_url", F.col("session_channel_3"))
+    return with_first_touch(pairs, AGENT_SESSION, [*LANDING_ORDER, "raw_url"], carried).select(
         "date",
         "pageview_id",
         *AGENT_SESSION,
         PAGE_INDEX,
-        "first_session_pv",
-        "first_session_url",
-        "session_channel_4",
+        *carried.values(),
+        refined.alias("session_channel_4"),
     )
 
 

@@ -35,17 +35,21 @@ def weekly_active_users_report(
     run_date: date = defaults.RUN_DATE,
     exact: bool = False,
     own_dates: bool = False,
+    match_days: int | None = None,
 ) -> DataFrame:
     """Track the past quarter's audience week by week, for each reader type and channel.
 
     Only a Monday run gives rows, so that no week is partial. Status rows whose pageview is
     missing form a null week at the start of the all-channel series, where they stay visible;
     ``own_dates`` counts them in their own week instead.
+
+    A status matches a pageview of any date, so all pageviews are read. Where the two tables are
+    known to date a view at most ``match_days`` apart, saying so spares reading the older years.
     """
-    inputs = Inputs(spark, data_dir)
-    statuses = inputs.read(USER_TYPES, Period.before(run_date))
-    statuses = statuses.where(F.lit(follows_complete_week(run_date)))
-    return weekly_history(typed_views(statuses, inputs.read(PAGEVIEWS), own_dates), exact)
+    inputs, lookback = Inputs(spark, data_dir), Period.before(run_date)
+    statuses = inputs.read(USER_TYPES, lookback).where(F.lit(follows_complete_week(run_date)))
+    pageviews = inputs.read(PAGEVIEWS, None if match_days is None else lookback.widened(match_days))
+    return weekly_history(typed_views(statuses, pageviews, own_dates), exact)
 
 
 def weekly_active_users_exact(

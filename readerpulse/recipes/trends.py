@@ -2,7 +2,7 @@
 
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from readerpulse import defaults
@@ -114,12 +114,9 @@ def weekly_account_levels(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def pageview_session_entries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each pageview row the first pageview and channel of its user's session."""
-
-    def entry(first: Column) -> dict[str, Column]:
-        return {"entry_pageview": first["pageview_id"], "entry_channel": first["session_channel_3"]}
-
     session = ["user_id", "session_index"]
     order = ["date", "agent_day_session_pageview_index", "pageview_id", "session_channel_3"]
     pageviews = Inputs(spark, data_dir).read(schemas.PAGEVIEWS)
-    entered = with_first_touch(pageviews, session, order, entry, "pageview_id")
-    return entered.select("pageview_id", *session, "entry_pageview", "entry_channel")
+    carried = {"pageview_id": "entry_pageview", "session_channel_3": "entry_channel"}
+    entered = with_first_touch(pageviews, session, order, carried)
+    return entered.select("pageview_id", *session, *carried.values())

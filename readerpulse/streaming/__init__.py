@@ -1,9 +1,10 @@
 """Tables kept current by Structured Streaming.
 
 Each job reads its source folder as a stream of files, takes in whatever has arrived since its
-last run, updates the table at ``target`` and returns that table. Its checkpoint lies beside the
-table, so a run resumes where the one before stopped, losing and doubling nothing. No row is
-dropped for being late, and the result doesn't depend on the order of arrival.
+last run, updates the table at ``target`` and returns that table. With ``poll_seconds`` it stays
+up instead, looking for new files until it is stopped. Its checkpoint lies beside the table, so
+a run resumes where the one before stopped, and counts every row once. No row is dropped for
+being late, and the order of arrival makes no difference.
 """
 
 from readerpulse.streaming.audience import (

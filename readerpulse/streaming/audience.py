@@ -32,6 +32,7 @@ def stream_weekly_active_users(
     data_dir: str,
     target: str | None = None,
     files_per_batch: int | None = None,
+    poll_seconds: int | None = None,
 ) -> DataFrame:
     """Maintain an estimate of each week's users per type, with a sketch as its only state."""
     counts = (
@@ -44,7 +45,7 @@ def stream_weekly_active_users(
         .agg(approx_distinct("user_id").alias("active_users"))
     )
     table = StoredTable(spark, target)
-    mirror(counts, table)
+    mirror(counts, table, poll_seconds)
     return table.read(counts.schema)
 
 
@@ -68,6 +69,7 @@ def stream_subscriber_activity(
     data_dir: str,
     target: str | None = None,
     files_per_batch: int | None = None,
+    poll_seconds: int | None = None,
 ) -> DataFrame:
     """Maintain weekly subscriber counts per tier from two streams that arrive apart.
 
@@ -99,7 +101,7 @@ def stream_subscriber_activity(
         counts = _count_matches(arrived.read_partitions(batch.schema, months).where(touched))
         table.replace_where(counts, touched, months)
 
-    apply_changes(sides, table, recount)
+    apply_changes(sides, table, recount, poll_seconds)
     return table.read(SUBSCRIBERS_SCHEMA).drop("month_start")
 
 
@@ -108,6 +110,7 @@ def stream_session_first_touch(
     data_dir: str,
     target: str | None = None,
     files_per_batch: int | None = None,
+    poll_seconds: int | None = None,
 ) -> DataFrame:
     """Maintain how each session began, revising it if its true start turns up later.
 
@@ -142,7 +145,7 @@ def stream_session_first_touch(
         months = distinct_dates(changed.select(F.explode("months").alias("month")), "month")
         table.upsert(changed.drop("months"), session, months)
 
-    apply_changes(sessions, table, upsert)
+    apply_changes(sessions, table, upsert, poll_seconds)
     return table.read(sessions.drop("months").schema).drop("last_month")
 
 
@@ -163,6 +166,7 @@ def stream_channel_movement(
     data_dir: str,
     target: str | None = None,
     files_per_batch: int | None = None,
+    poll_seconds: int | None = None,
 ) -> DataFrame:
     """Flag a channel's unusual days as its pageviews come in.
 
@@ -180,5 +184,5 @@ def stream_channel_movement(
         daily_users.add(more.withColumn("year_start", F.trunc("date", "year")), day, batch)
         table.replace(weekday_movement(daily_users.read(DAILY_USERS_SCHEMA).drop("year_start")))
 
-    apply_changes(first_sightings(members), table, relabel)
+    apply_changes(first_sightings(members), table, relabel, poll_seconds)
     return table.read(MOVEMENT_SCHEMA)

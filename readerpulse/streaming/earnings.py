@@ -21,6 +21,7 @@ def stream_fiscal_earnings(
     data_dir: str,
     target: str | None = None,
     files_per_batch: int | None = None,
+    poll_seconds: int | None = None,
 ) -> DataFrame:
     """Maintain running income per fiscal month while merchants report and refund.
 
@@ -47,5 +48,5 @@ def stream_fiscal_earnings(
         )
 
     table = StoredTable(spark, target)
-    mirror(weeks, table, by_fiscal_month)
+    mirror(weeks, table, poll_seconds, by_fiscal_month)
     return table.read(FISCAL_EARNINGS_SCHEMA)

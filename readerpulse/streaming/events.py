@@ -1,5 +1,7 @@
 """Live tables from the stream of page events."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -28,6 +30,7 @@ def stream_product_click_feed(
     data_dir: str,
     target: str | None = None,
     files_per_batch: int | None = None,
+    poll_seconds: int | None = None,
 ) -> DataFrame:
     """Append every product click to a flat table as its event arrives, and only once.
 
@@ -51,7 +54,7 @@ def stream_product_click_feed(
         nearby = stored.where(F.col("event_id").between(least_id, greatest_id))
         table.append(batch.distinct().join(nearby, ["event_id", "click_position"], "left_anti"))
 
-    apply_changes(clicks, table, append_new)
+    apply_changes(clicks, table, append_new, poll_seconds)
     return table.read(clicks.schema).drop("month_start")
 
 
@@ -70,6 +73,7 @@ def stream_hourly_product_clicks(
     data_dir: str,
     target: str | None = None,
     files_per_batch: int | None = None,
+    poll_seconds: int | None = None,
 ) -> DataFrame:
     """Maintain each app's events and product clicks for the hour from every half hour.
 
@@ -83,11 +87,11 @@ def stream_hourly_product_clicks(
         table.add(count_windows(new_events), ["window_start", "source_app"], batch)
 
     counted = timed.select("event_id", "event_time", "source_app", "clicks")
-    apply_changes(first_sightings(counted), table, add)
+    apply_changes(first_sightings(counted), table, add, poll_seconds)
     return table.read(WINDOWS_SCHEMA).drop("month_start")
 
 
-def extend_visits(events: DataFrame, visits: StoredTable, batch: str) -> None:
+def extend_visits(visits: StoredTable, events: DataFrame, batch: str) -> None:
     """Merge new events into the stored visits, which are partitioned by the month they end in.
 
     A visit that ended more than the gap before the earliest new event cannot change, so older
@@ -117,6 +121,7 @@ def stream_agent_visits(
     data_dir: str,
     target: str | None = None,
     files_per_batch: int | None = None,
+    poll_seconds: int | None = None,
 ) -> DataFrame:
     """Maintain each device's visits, which end after more than 30 minutes of silence.
 
@@ -126,5 +131,5 @@ def stream_agent_visits(
     timed = events.where(all_present("agent_id", "event_time"))
     new_events = first_sightings(timed.select("event_id", "agent_id", "event_time"))
     table = StoredTable(spark, target, "end_month")
-    apply_changes(new_events, table, lambda rows, batch: extend_visits(rows, table, batch))
+    apply_changes(new_events, table, partial(extend_visits, table), poll_seconds)
     return table.read(VISITS_SCHEMA).drop("end_month")

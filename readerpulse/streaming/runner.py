@@ -32,17 +32,21 @@ def _unless_set(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]
             spark.conf.unset(name)
 
 
-def _catch_up(spark: SparkSession, writer: DataStreamWriter, table: StoredTable) -> None:
-    """Process the files that have arrived since the last run, batch by batch, and stop.
+def _run(
+    spark: SparkSession, writer: DataStreamWriter, table: StoredTable, poll_seconds: int | None
+) -> None:
+    """Process the files that have arrived and stop, or keep polling for more until stopped.
 
     The checkpoint lies beside the table, because neither is of use without the other.
     """
     checkpoint = Folder(spark, f"{table.path}_checkpoint")
     if Folder(spark, table.path).names() and not checkpoint.exists():
         raise FileNotFoundError(f"{table.path} holds rows, but {checkpoint.path} is missing")
-    writer = writer.option("checkpointLocation", checkpoint.path)
-    with _unless_set(spark, STATE_ON_DISK):
-        query = writer.trigger(availableNow=True).start()
+    if poll_seconds is None:
+        writer = writer.trigger(availableNow=True)
+    else:
+        writer = writer.trigger(processingTime=f"{poll_seconds} seconds")
+    query = writer.option("checkpointLocation", checkpoint.path).start()
     try:
         query.awaitTermination()
     finally:
@@ -61,7 +65,10 @@ def first_sightings(rows: DataFrame) -> DataFrame:
 
 
 def mirror(
-    totals: DataFrame, table: StoredTable, finish: Callable[[DataFrame], DataFrame] | None = None
+    totals: DataFrame,
+    table: StoredTable,
+    poll_seconds: int | None,
+    finish: Callable[[DataFrame], DataFrame] | None = None,
 ) -> None:
     """Replace the table after each batch by a streaming aggregate, or by ``finish`` of it.
 
@@ -72,11 +79,14 @@ def mirror(
         table.replace(finish(batch) if finish else batch)
 
     writer = totals.writeStream.outputMode("complete").foreachBatch(write)
-    _catch_up(totals.sparkSession, writer, table)
+    _run(totals.sparkSession, writer, table, poll_seconds)
 
 
 def apply_changes(
-    changes: DataFrame, table: StoredTable, apply: Callable[[DataFrame, str], None]
+    changes: DataFrame,
+    table: StoredTable,
+    apply: Callable[[DataFrame, str], None],
+    poll_seconds: int | None,
 ) -> None:
     """Call ``apply`` with each batch's new or changed rows, and a name that its replay shares."""
 
@@ -88,4 +98,5 @@ def apply_changes(
             batch.unpersist()
 
     writer = changes.writeStream.outputMode("update").foreachBatch(write)
-    _catch_up(changes.sparkSession, writer, table)
+    with _unless_set(changes.sparkSession, STATE_ON_DISK):
+        _run(changes.sparkSession, writer, table, poll_seconds)

@@ -14,6 +14,8 @@ def spark(tmp_path_factory):
     settings = {
         "spark.driver.memory": "4g",
         "spark.sql.shuffle.partitions": "8",
+        # One shuffle file per task, which suits tables of a few rows.
+        "spark.shuffle.sort.bypassMergeThreshold": "1",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         # Far from UTC and with daylight saving, to expose any dependence on the zone.

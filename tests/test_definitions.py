@@ -1,5 +1,6 @@
 """Every job that has a SQL definition returns exactly what the definition states."""
 
+import os
 from concurrent.futures import ThreadPoolExecutor
 
 import pytest
@@ -22,7 +23,7 @@ def comparisons(request, spark):
     selected = [item for item in request.session.items if "comparisons" in item.fixturenames]
     cases = [(item.callspec.params["name"], item.callspec.params["source"]) for item in selected]
     folders = {source: request.getfixturevalue(source) for source in SOURCES}
-    pool = ThreadPoolExecutor(4)
+    pool = ThreadPoolExecutor(os.cpu_count())
     yield {(name, source): pool.submit(compare, name, folders[source]) for name, source in cases}
     pool.shutdown(cancel_futures=True)
 

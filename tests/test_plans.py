@@ -50,6 +50,18 @@ def test_weekly_report_reads_each_input_once_within_its_dates(spark, sample_dir,
     assert "LessThan(ingest_time,2022-12-26T00:00)" in plan
 
 
+def test_inputs_bucketed_by_pageview_are_joined_in_place(spark, odd_dir, plan_of, settings):
+    spark.sql("CREATE DATABASE bucketed")
+    for name in ("pageviews", "user_types", "entitlements"):
+        rows = spark.read.parquet(f"{odd_dir}/{name}.parquet")
+        rows.write.bucketBy(8, "pageview_id").saveAsTable(f"bucketed.{name}")
+    settings(WITHOUT_SHORTCUTS | {"spark.sql.requireAllClusterKeysForCoPartition": "false"})
+    shuffle = "Exchange hashpartitioning(pageview_id"
+    for job in (weekly.weekly_active_users_report, weekly.subscriber_wau_exact):
+        assert shuffle in plan_of(job(spark, odd_dir))
+        assert shuffle not in plan_of(job(spark, "catalog:bucketed"))
+
+
 def test_click_counts_read_one_leaf_of_the_interactions(spark, sample_dir, plan_of):
     plan = plan_of(quality.attribution_fanout_check(spark, sample_dir))
     [schema] = re.findall(r"ReadSchema: (struct<event_id.*)", plan)
@@ -80,7 +92,7 @@ def test_plan_has_no_python_cross_join_or_single_task_step(spark, sample_dir, pl
 
 
 def test_huge_session_is_spread_over_tasks(skewed):
-    touched = with_first_touch(skewed, ["key"], ["id"], lambda row: {"first": row["id"]}, "id")
+    touched = with_first_touch(skewed, ["key"], ["id"], {"id": "first"}, spread_by="id")
     assert largest_task_share(touched, "first") < 0.15
 
 

@@ -1,5 +1,7 @@
 import os
 import shutil
+import time
+from concurrent.futures import ThreadPoolExecutor
 from datetime import date, datetime, timedelta
 from pathlib import Path
 
@@ -28,7 +30,9 @@ class Feed:
     def deliver(self, **tables: list[dict]) -> None:
         self._files += 1
         for name, rows in tables.items():
-            write_rows(Path(self.source, f"{name}.parquet", f"{self._files}.parquet"), name, rows)
+            hidden = Path(self.source, f"{name}.parquet", ".unfinished")
+            write_rows(hidden, name, rows)
+            hidden.rename(hidden.with_name(f"{self._files}.parquet"))
 
     def forget_last_commit(self) -> None:
         """Make it look as if the stream stopped after writing its last batch."""
@@ -92,6 +96,25 @@ def test_either_side_of_the_subscriber_join_may_come_first(spark, feed):
     assert rows_of(counts) == [(date(2022, 1, 9), "Guide Only", 1, 2)]
 
 
+def test_polling_stream_takes_in_new_files_until_stopped(spark, feed):
+    feed.deliver(page_events=[event(1, datetime(2022, 1, 5), clicks=1)])
+    with ThreadPoolExecutor(1) as pool:
+        job = streaming.stream_product_click_feed
+        running = pool.submit(job, spark, feed.source, feed.target, poll_seconds=1)
+        while not (spark.streams.active or running.done()):
+            time.sleep(0.1)
+        [query] = spark.streams.active
+        try:
+            query.processAllAvailable()
+            feed.deliver(page_events=[event(2, datetime(2022, 1, 5), clicks=1)])
+            # A poll that began before the delivery may answer the first wait.
+            for _ in range(2):
+                query.processAllAvailable()
+        finally:
+            query.stop()
+    assert rows_of(running.result(), "event_id") == [(1,), (2,)]
+
+
 def test_file_with_an_old_timestamp_is_not_too_late(spark, feed):
     feed.deliver(page_events=[event(1, datetime(2022, 1, 5), clicks=1)])
     streaming.stream_product_click_feed(spark, feed.source, feed.target)

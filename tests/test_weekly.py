@@ -60,6 +60,14 @@ def test_statuses_without_a_pageview_form_a_null_week_unless_dated_by_themselves
     assert overall(own_dates=True) == [(sunday(0), 3, None)]
 
 
+def test_status_matches_a_pageview_of_any_date_unless_limited(spark, tables):
+    [old] = week_of_views(20, users=1)
+    source = tables(pageviews=[old], user_types=[status(old) | {"date": sunday(0)}])
+    for match_days, week in [(None, sunday(20)), (60, sunday(20)), (1, None)]:
+        report = weekly.weekly_active_users_report(spark, source, match_days=match_days)
+        assert rows_of(report.where(OVERALL), "week_end") == [(week,)]
+
+
 @pytest.mark.parametrize("days_later", range(1, 7))
 def test_other_days_than_monday_report_and_write_nothing(spark, odd_dir, tmp_path, days_later):
     run_date, target = RUN + timedelta(days_later), tmp_path / "history"
