@@ -1,16 +1,16 @@
 """Loading raw page events into a clean table and a quarantine."""
 
-import numpy as np
-from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from readerpulse.functions.columns import salt, total
-from readerpulse.functions.dates import date_array, is_among, month_start
+from readerpulse.functions.dates import is_among, month_start
 from readerpulse.functions.rules import first_match
 from readerpulse.functions.sketches import approx_distinct
 from readerpulse.sources.inputs import Inputs
 from readerpulse.sources.schemas import PAGE_EVENTS
-from readerpulse.sources.stored import Layout, StoredTable
+from readerpulse.sources.stored import Layout, StoredTable, distinct_dates
+from readerpulse.sources.workspace import materialize
 
 ACCEPTED = "accepted"
 REQUIRED_FIELDS = ("pageview_id", "agent_id", "source_app")
@@ -26,14 +26,15 @@ def event_status() -> Column:
     return first_match(rules, F.lit(ACCEPTED))
 
 
-def daily_volumes(events: DataFrame) -> list[Row]:
-    """Each ``date`` with its number of ``rows`` and an estimate of its distinct event ``ids``."""
-    rows, ids = F.count("*").alias("rows"), approx_distinct("event_id").alias("ids")
-    return events.groupBy("date").agg(rows, ids).collect()
+def daily_volumes(events: DataFrame) -> DataFrame:
+    """One row per ``date``, with estimates of its distinct event ``ids`` and of its ``copies``."""
+    ids = approx_distinct("event_id")
+    days = events.groupBy("date").agg(ids.alias("ids"), (F.count("*") - ids).alias("copies"))
+    return materialize(days)
 
 
 def once_in_files(
-    events: DataFrame, volumes: list[Row], events_per_file: int = EVENTS_PER_FILE
+    events: DataFrame, volumes: DataFrame, events_per_file: int = EVENTS_PER_FILE
 ) -> DataFrame:
     """The events without copies, grouped into the files to write.
 
@@ -41,19 +42,14 @@ def once_in_files(
     files by event id, which also brings copies together. Only a flood of copies is dropped by
     a shuffle of its own beforehand, since those of one event would all meet in one task.
     """
-    if any(day.rows - day.ids > max(day.ids * FLOOD_SHARE, FLOOD_ROWS) for day in volumes):
+    is_flooded = F.col("copies") > F.greatest(FLOOD_SHARE * F.col("ids"), F.lit(FLOOD_ROWS))
+    flooded, ids = volumes.agg(F.bool_or(is_flooded), total("ids")).first()
+    if flooded:
         events = events.distinct()
-    ids = np.array([day.ids for day in volumes], "int64")
-    files = F.map_from_arrays(
-        date_array(day.date for day in volumes), F.lit(1 + ids // events_per_file)
-    )
-    cores = events.sparkSession.sparkContext.defaultParallelism
-    return (
-        events.withColumn("file", salt(files[F.col("date")], "event_id"))
-        .repartition(max(cores, int(ids.sum()) // events_per_file), "date", "file")
-        .distinct()
-        .drop("file")
-    )
+    tasks = max(events.sparkSession.sparkContext.defaultParallelism, ids // events_per_file)
+    file = salt(F.ceil(F.col("ids") / events_per_file), "event_id").alias("file")
+    filed = events.join(F.broadcast(volumes), "date").select(*events.columns, file)
+    return filed.repartition(tasks, "date", "file").distinct().drop("file")
 
 
 def page_events_load(
@@ -69,7 +65,7 @@ def page_events_load(
     events = Inputs(spark, data_dir).read(PAGE_EVENTS).withColumns(derived)
     usable = F.col("status") == ACCEPTED
     volumes = daily_volumes(events)
-    dates = [day.date for day in volumes]
+    dates = distinct_dates(volumes, "date")
 
     accepted = once_in_files(events.where(usable).drop("status"), volumes)
     clean = StoredTable(spark, target, "date", Layout.AS_GIVEN)

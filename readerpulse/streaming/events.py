@@ -1,9 +1,16 @@
-"""Live tables from the stream of page events."""
+"""Live tables from the stream of page events.
 
+An event can be redelivered after any delay, and there are too many to keep their ids as stream
+state for ever. But a copy has the date and id of its original, so a look at that part of a
+stored table tells whether an event is new.
+"""
+
+from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from readerpulse.functions.columns import all_present
 from readerpulse.functions.dates import month_start
@@ -13,8 +20,10 @@ from readerpulse.operators.sessions import merge_visits, visit_fragments
 from readerpulse.sources.inputs import Inputs
 from readerpulse.sources.schemas import PAGE_EVENTS
 from readerpulse.sources.stored import Layout, StoredTable
-from readerpulse.streaming.runner import apply_changes, first_sightings
+from readerpulse.sources.workspace import cached
+from readerpulse.streaming.runner import apply_changes
 
+SEEN_SCHEMA = "event_id bigint, date date, batch string, month_start date"
 WINDOWS_SCHEMA = """
     window_start timestamp_ntz, source_app string, event_count bigint, num_pclicks bigint,
     month_start date
@@ -25,6 +34,39 @@ VISITS_SCHEMA = """
 """
 
 
+def _stored_near(batch: DataFrame, table: StoredTable, schema: StructType | str) -> DataFrame:
+    """The rows of a table, partitioned by month, within the batch's dates and event ids."""
+    limits = [bound(column) for column in ("date", "event_id") for bound in (F.min, F.max)]
+    span = batch.agg(F.collect_set(month_start("date")), *limits)
+    months, first_date, last_date, least_id, greatest_id = span.first()
+    return table.read_partitions(schema, months).where(
+        F.col("date").between(first_date, last_date)
+        & F.col("event_id").between(least_id, greatest_id)
+    )
+
+
+def _apply_new_events(
+    events: DataFrame,
+    table: StoredTable,
+    apply: Callable[[DataFrame, str], None],
+    poll_seconds: int | None,
+) -> None:
+    """Call ``apply`` with each batch's events that no other batch has brought.
+
+    Their ids are noted beside the table with the batch's name, so a replay finds them new again.
+    """
+    seen = StoredTable(events.sparkSession, f"{table.path}_seen", "month_start")
+
+    def apply_new(batch: DataFrame, name: str) -> None:
+        earlier = _stored_near(batch, seen, SEEN_SCHEMA).where(F.col("batch") != name)
+        with cached(batch.distinct().join(earlier, "event_id", "left_anti")) as new:
+            apply(new, name)
+            noted = {"batch": F.lit(name), "month_start": month_start("date")}
+            seen.append(new.select("event_id", "date").withColumns(noted))
+
+    apply_changes(events, table, apply_new, poll_seconds)
+
+
 def stream_product_click_feed(
     spark: SparkSession,
     data_dir: str,
@@ -34,8 +76,7 @@ def stream_product_click_feed(
 ) -> DataFrame:
     """Append every product click to a flat table as its event arrives, and only once.
 
-    The stream keeps no state. A copy has the date and id of its original, so a look at that part
-    of the table tells which clicks are new, after a redelivery and after a replay alike.
+    The table itself tells which clicks are new, after a redelivery and after a replay alike.
     """
     events = site_events(Inputs(spark, data_dir).stream(PAGE_EVENTS, files_per_batch))
     about = ["date", "pageview_id", "agent_id", "ga_id"]
@@ -48,10 +89,7 @@ def stream_product_click_feed(
     table = StoredTable(spark, target, "month_start")
 
     def append_new(batch: DataFrame, _: str) -> None:
-        span = batch.agg(F.collect_set("month_start"), F.min("event_id"), F.max("event_id"))
-        months, least_id, greatest_id = span.first()
-        stored = table.read_partitions(batch.schema, months)
-        nearby = stored.where(F.col("event_id").between(least_id, greatest_id))
+        nearby = _stored_near(batch, table, batch.schema)
         table.append(batch.distinct().join(nearby, ["event_id", "click_position"], "left_anti"))
 
     apply_changes(clicks, table, append_new, poll_seconds)
@@ -86,8 +124,8 @@ def stream_hourly_product_clicks(
     def add(new_events: DataFrame, batch: str) -> None:
         table.add(count_windows(new_events), ["window_start", "source_app"], batch)
 
-    counted = timed.select("event_id", "event_time", "source_app", "clicks")
-    apply_changes(first_sightings(counted), table, add, poll_seconds)
+    counted = timed.select("event_id", "date", "event_time", "source_app", "clicks")
+    _apply_new_events(counted, table, add, poll_seconds)
     return table.read(WINDOWS_SCHEMA).drop("month_start")
 
 
@@ -129,7 +167,7 @@ def stream_agent_visits(
     """
     events = site_events(Inputs(spark, data_dir).stream(PAGE_EVENTS, files_per_batch))
     timed = events.where(all_present("agent_id", "event_time"))
-    new_events = first_sightings(timed.select("event_id", "agent_id", "event_time"))
+    needed = timed.select("event_id", "date", "agent_id", "event_time")
     table = StoredTable(spark, target, "end_month")
-    apply_changes(new_events, table, partial(extend_visits, table), poll_seconds)
+    _apply_new_events(needed, table, partial(extend_visits, table), poll_seconds)
     return table.read(VISITS_SCHEMA).drop("end_month")

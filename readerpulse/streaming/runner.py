@@ -9,6 +9,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from readerpulse.sources.folders import Folder
 from readerpulse.sources.stored import StoredTable
+from readerpulse.sources.workspace import cached
 
 # No row is too late to count, so state is never evicted and may outgrow the executors' memory.
 STATE_ON_DISK = {
@@ -16,6 +17,7 @@ STATE_ON_DISK = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 
@@ -91,11 +93,8 @@ def apply_changes(
     """Call ``apply`` with each batch's new or changed rows, and a name that its replay shares."""
 
     def write(batch: DataFrame, number: int) -> None:
-        batch.persist()
-        try:
+        with cached(batch):
             apply(batch, f"batch-{number}")
-        finally:
-            batch.unpersist()
 
     writer = changes.writeStream.outputMode("update").foreachBatch(write)
     with _unless_set(changes.sparkSession, STATE_ON_DISK):
