@@ -6,10 +6,12 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from readerpulse.functions.columns import ColumnOrName
+from readerpulse.functions.columns import ColumnOrName, salt
 from readerpulse.functions.dates import date_array, week_end
 from readerpulse.sources.stored import distinct_dates
 
+JOIN_SALTS = 1024
+
 FISCAL_MONTH = ("fiscal_year", "fiscal_month")
 FISCAL_WEEK = (*FISCAL_MONTH, "fiscal_week")
 
@@ -26,6 +28,17 @@ def join_lookup(
     return facts.join(lookup.hint("rebalance"), keys, how)
 
 
+def join_salted(facts: DataFrame, lookup: DataFrame, key: str, spread_by: str) -> DataFrame:
+    """Left-join facts to a lookup that can have many rows for a key.
+
+    Adaptive execution sizes a join by its inputs, so it misses a key that only multiplies.
+    Here facts are salted by ``spread_by``, and a key's lookup rows go to the salts that it uses.
+    """
+    salted = facts.withColumn("_salt", salt(JOIN_SALTS, spread_by))
+    copies = salted.select(key, "_salt").distinct().join(lookup, key)
+    return salted.join(copies, [key, "_salt"], "left").drop("_salt")
+
+
 def join_null_safe(
     left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from readerpulse.functions.sketches import sketch_of
@@ -22,17 +22,22 @@ def with_totals(rows: DataFrame, totals: Mapping[str, str]) -> DataFrame:
 
 
 def sketch_segments(
-    rows: DataFrame, keys: Sequence[str], totals: Mapping[str, str], ids: str = "user_id"
+    rows: DataFrame, keys: Sequence[str], totals: Mapping[str, str], sketch: Column
 ) -> DataFrame:
-    """One ``sketch`` of the ids per key and segment, totals included.
+    """The aggregate ``sketch`` per key and segment, totals included.
 
     Only the finest segments are sketched from the rows; totals merge those sketches.
     """
-    finest = rows.groupBy(*keys, *totals).agg(sketch_of(ids).alias("sketch"))
+    finest = rows.groupBy(*keys, *totals).agg(sketch.alias("sketch"))
     segments = with_totals(finest, totals).groupBy(*keys, *totals)
     return segments.agg(F.hll_union_agg("sketch").alias("sketch"))
 
 
+def estimate_users(sketches: DataFrame) -> DataFrame:
+    """Turn each ``sketch`` into its number of ``users``."""
+    return sketches.withColumn("users", F.hll_sketch_estimate("sketch")).drop("sketch")
+
+
 def count_segments(
     rows: DataFrame,
     keys: Sequence[str],
@@ -46,7 +51,6 @@ def count_segments(
     pass over the rows. The estimate shuffles sketches only; the exact count shuffles ids.
     """
     if not exact:
-        sketches = sketch_segments(rows, keys, totals, ids)
-        return sketches.select(*keys, *totals, F.hll_sketch_estimate("sketch").alias("users"))
+        return estimate_users(sketch_segments(rows, keys, totals, sketch_of(ids)))
     members = with_totals(rows.select(*keys, *totals, ids).distinct(), totals)
     return members.groupBy(*keys, *totals).agg(F.count_distinct(ids).alias("users"))

@@ -28,7 +28,8 @@ def store_daily_summaries(pageviews: DataFrame, summaries: StoredTable) -> None:
     """Fold pageviews into one sketch per date and channel. Rows seen before add nothing."""
     known = pageviews.where(all_present("user_id", "date"))
     labelled = known.withColumnRenamed("session_channel_2", "channel")
-    days = sketch_segments(labelled, ["date"], {"channel": vocabulary.ALL_CHANNELS})
+    totals = {"channel": vocabulary.ALL_CHANNELS}
+    days = sketch_segments(labelled, ["date"], totals, sketch_of("user_id"))
     days = materialize(days.withColumn("month_start", month_start("date")))
 
     def fold_in(stored: DataFrame) -> DataFrame:
@@ -105,7 +106,7 @@ def approx_trailing_reach(spark: SparkSession, data_dir: str) -> DataFrame:
     activity = Inputs(spark, data_dir).read(READER_ACTIVITY).where(all_present("user_id", "date"))
     labelled = activity.withColumnRenamed("reader_type", "user_type")
     totals = {"user_type": vocabulary.ALL_USER_TYPES}
-    daily = materialize(sketch_segments(labelled, ["date"], totals))
+    daily = materialize(sketch_segments(labelled, ["date"], totals, sketch_of("user_id")))
     last_day = daily.agg(F.max("date")).first()[0]
     reach = trailing_counts(daily, "user_type", LOOKBACK_DAYS)
     return reach.where(F.col("date") <= last_day).withColumnRenamed("users", "readers_91d")

@@ -9,24 +9,57 @@ from readerpulse import defaults
 from readerpulse.functions.columns import all_present
 from readerpulse.functions.dates import DAYS_IN_52_WEEKS, week_end
 from readerpulse.functions.periods import Period, follows_complete_week
+from readerpulse.functions.sketches import sketch_of
+from readerpulse.operators.joins import join_salted
+from readerpulse.operators.segments import count_segments, estimate_users, sketch_segments
 from readerpulse.operators.series import value_days_earlier
 from readerpulse.plans.weekly.history import SEGMENT, SEGMENT_TOTALS, weekly_history
 from readerpulse.sources.inputs import Inputs
 from readerpulse.sources.schemas import PAGEVIEWS, USER_TYPES
 
 
+def _sides(
+    user_types: DataFrame, pageviews: DataFrame, own_dates: bool
+) -> tuple[DataFrame, DataFrame]:
+    """The statuses, and the distinct channels of each pageview id; one of them has the week."""
+    statuses = ["pageview_id", "user_id", F.col("user_type_2").alias("user_type")]
+    channels = ["pageview_id", "session_channel_2"]
+    (statuses if own_dates else channels).append(week_end("date").alias("week_end"))
+    return user_types.select(*statuses), pageviews.select(*channels).distinct()
+
+
 def typed_views(user_types: DataFrame, pageviews: DataFrame, own_dates: bool) -> DataFrame:
-    """Give each reader-status row the channels of its pageview, null if it has none.
+    """Give each distinct reader status the channels of its pageview, null if it has none.
 
     The week is that of the pageview, and so null for an unmatched row, unless ``own_dates``
-    takes it from the status row. Both sides lose their repeats first, and pageviews are cut
-    down to weeks and channels, so an id that is common on both sides doesn't multiply.
+    takes it from the status. A placeholder id occurs in every week, so in the first case each
+    of its statuses has hundreds of matches.
     """
-    statuses = ["pageview_id", "user_id", F.col("user_type_2").alias("user_type")]
-    channels = ["pageview_id", "session_channel_2"]
-    (statuses if own_dates else channels).append(week_end("date").alias("week_end"))
-    lookup = pageviews.select(*channels).distinct()
-    return user_types.select(*statuses).distinct().join(lookup, "pageview_id", "left")
+    statuses, channels = _sides(user_types, pageviews, own_dates)
+    if own_dates:
+        return statuses.distinct().join(channels, "pageview_id", "left")
+    return join_salted(statuses.distinct(), channels, "pageview_id", spread_by="user_id")
+
+
+def _weekly_users(
+    user_types: DataFrame, pageviews: DataFrame, own_dates: bool, exact: bool
+) -> DataFrame:
+    """The ``users`` of the typed views per week and segment.
+
+    For the estimate, a pageview id's users are sketched before the join, so that even a
+    placeholder id enters it with one row per type.
+    """
+    if exact:
+        views = typed_views(user_types, pageviews, own_dates)
+        return count_segments(views, ["week_end"], SEGMENT_TOTALS, exact)
+    statuses, channels = _sides(user_types, pageviews, own_dates)
+    views = (
+        statuses.groupBy(*statuses.drop("user_id").columns)
+        .agg(sketch_of("user_id").alias("sketch"))
+        .join(channels, "pageview_id", "left")
+    )
+    merged = F.hll_union_agg("sketch")
+    return estimate_users(sketch_segments(views, ["week_end"], SEGMENT_TOTALS, merged))
 
 
 def weekly_active_users_report(
@@ -49,7 +82,7 @@ def weekly_active_users_report(
     inputs, lookback = Inputs(spark, data_dir), Period.before(run_date)
     statuses = inputs.read(USER_TYPES, lookback).where(F.lit(follows_complete_week(run_date)))
     pageviews = inputs.read(PAGEVIEWS, None if match_days is None else lookback.widened(match_days))
-    return weekly_history(typed_views(statuses, pageviews, own_dates), exact)
+    return weekly_history(_weekly_users(statuses, pageviews, own_dates, exact))
 
 
 def weekly_active_users_exact(

@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from readerpulse import vocabulary
-from readerpulse.operators.segments import count_segments
 from readerpulse.operators.series import with_period_change, with_row_bounds, with_trailing_history
 
 SEGMENT_TOTALS = {
@@ -20,13 +19,12 @@ HISTORY_SCHEMA = """
 """
 
 
-def weekly_history(views: DataFrame, exact: bool) -> DataFrame:
-    """Count users per week and segment, and pair each week with itself and up to 12 before it.
+def weekly_history(counts: DataFrame) -> DataFrame:
+    """Pair each week of a segment with itself and up to 12 before it.
 
-    ``views`` has ``week_end``, ``user_id`` and the segment columns. History goes by the weeks in
-    which a segment is present, so "last week" of a sparse segment may lie further back.
+    ``counts`` has the ``users`` per ``week_end`` and segment. History goes by the weeks in which
+    a segment is present, so "last week" of a sparse segment may lie further back.
     """
-    counts = count_segments(views, ["week_end"], SEGMENT_TOTALS, exact)
     carried = [
         F.col("week_end").alias("past_90_week_end"),
         F.col("row_end").alias("row_num"),

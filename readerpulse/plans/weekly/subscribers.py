@@ -10,8 +10,9 @@ from readerpulse.functions.columns import all_present, ratio
 from readerpulse.functions.dates import week_end
 from readerpulse.functions.periods import Period, follows_complete_week, yesterday
 from readerpulse.operators.joins import join_as_of
+from readerpulse.operators.segments import count_segments
 from readerpulse.operators.subscribers import subscriber_views, tier
-from readerpulse.plans.weekly.history import HISTORY_SCHEMA, weekly_history
+from readerpulse.plans.weekly.history import HISTORY_SCHEMA, SEGMENT_TOTALS, weekly_history
 from readerpulse.sources.inputs import Inputs
 from readerpulse.sources.schemas import ENTITLEMENTS, PAGEVIEWS, SUBSCRIBER_SNAPSHOTS
 from readerpulse.sources.stored import Layout, StoredTable
@@ -35,7 +36,8 @@ def subscriber_history(inputs: Inputs, run_date: date, exact: bool) -> DataFrame
     lookback = Period.before(run_date)
     pageviews, entitlements = inputs.read(PAGEVIEWS, lookback), inputs.read(ENTITLEMENTS, lookback)
     views = subscriber_views(pageviews, entitlements, tier("user_type"), by=["session_channel_2"])
-    history = weekly_history(views.withColumn("week_end", week_end("date")), exact)
+    weekly = views.withColumn("week_end", week_end("date"))
+    history = weekly_history(count_segments(weekly, ["week_end"], SEGMENT_TOTALS, exact))
     return history.where(F.col("week_end").isin(published_weeks(run_date)))
 
 

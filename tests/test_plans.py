@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from readerpulse.operators.joins import join_lookup
+from readerpulse.operators.joins import join_lookup, join_salted
 from readerpulse.operators.sessions import with_first_touch, with_previous_event
 from readerpulse.plans import attribution, estimates, quality, revenue, scorecard, weekly
 
@@ -114,3 +114,10 @@ def test_hot_key_of_a_lookup_join_is_split(skewed, settings):
     lookup = skewed.groupBy("key").count()
     assert largest_task_share(skewed.join(lookup, "key"), "id") > 0.5
     assert largest_task_share(join_lookup(skewed, lookup, "key", "inner"), "id") < 0.2
+
+
+def test_key_that_multiplies_is_spread_over_tasks(spark, skewed):
+    lookup = spark.range(10).select((F.col("id") % 2).alias("key"), F.col("id").alias("match"))
+    joined = join_salted(skewed, lookup, "key", spread_by="id")
+    assert largest_task_share(joined, "match") < 0.2
+    assert joined.count() == skewed.join(lookup, "key", "left").count()
