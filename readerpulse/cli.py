@@ -6,7 +6,7 @@ must always be given here, so that a scheduled run can't publish a default perio
 
 import argparse
 import inspect
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from datetime import date, datetime
 from types import NoneType, UnionType
 from typing import get_args, get_origin
@@ -68,10 +68,10 @@ def _add_option(parser: argparse.ArgumentParser, option: inspect.Parameter) -> N
     parser.add_argument(f"--{option.name.replace('_', '-')}", **reading, **presence)
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(jobs: Mapping[str, Job] = JOBS) -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="readerpulse", description="Run one reporting job.")
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
-    for name, job in JOBS.items():
+    for name, job in jobs.items():
         about = inspect.getdoc(job)
         summary = about.splitlines()[0].replace("%", "%%")
         command = commands.add_parser(name, help=summary, description=about)
@@ -84,9 +84,9 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(argv: Sequence[str] | None = None) -> None:
-    arguments = build_parser().parse_args(argv)
-    job = JOBS[arguments.job]
+def main(argv: Sequence[str] | None = None, jobs: Mapping[str, Job] = JOBS) -> None:
+    arguments = build_parser(jobs).parse_args(argv)
+    job = jobs[arguments.job]
     options = {option.name: getattr(arguments, option.name) for option in _options_of(job)}
     spark = build_session()
     result = job(spark, arguments.data_dir, **options)

@@ -58,7 +58,7 @@ class StoredTable:
         schema = _as_struct(schema)
         if not self.exists():
             return self._no_rows(schema)
-        return self._spark.read.schema(schema).parquet(self.path).select(*schema.names)
+        return self._spark.read.schema(schema).parquet(self.path).select(*map(_quoted, schema.names))
 
     def read_partitions(self, schema: StructType | str, values: Collection[date]) -> DataFrame:
         """The rows of the named partitions, without listing the files of any other."""
@@ -205,3 +205,7 @@ def _overwrite(writer: DataFrameWriter, path: str, partition_mode: str) -> None:
 
 def _as_struct(schema: StructType | str) -> StructType:
     return StructType.fromDDL(schema) if isinstance(schema, str) else schema
+
+
+def _quoted(name: str) -> str:
+    return f"`{name}`"
