@@ -167,22 +167,16 @@ def fit_toxicity(
     examples = materialize(labelled.groupBy("text").agg(F.avg("label").alias("label")))
     shards = 1 + examples.agg(total(F.octet_length("text"))).first()[0] // shard_bytes
 
-    def featurise(chunk: Chunk) -> Columns:
-        features = word_features(chunk["text"]).distinct().to_bytes()
-        return chunk["shard"], chunk["draw"], chunk["label"], features
-
     def learn(chunk: Chunk, offsets: np.ndarray) -> Columns:
-        features, marks = Ragged.of_bytes(chunk["features"], np.int64), chunk["label"].to_numpy()
         fits = [
-            fit_shard(features.between(start, end), marks[start:end], learner)
-            for start, end in pairwise(offsets)
+            fit_shard(word_features(shard["text"]).distinct(), shard["label"].to_numpy(), learner)
+            for shard in (chunk[start:end] for start, end in pairwise(offsets))
         ]
         return [np.concatenate(column) for column in zip(*fits)]
 
     dealt = examples.withColumns({"shard": salt(shards, "text"), "draw": F.xxhash64("text")})
-    rows = map_chunks(dealt, featurise, "shard int, draw long, label double, features binary")
     heaviest = (
-        map_groups(rows, ["shard"], "draw", learn, "hash long, weight double")
+        map_groups(dealt, ["shard"], "draw", learn, "hash long, weight double")
         .groupBy("hash")
         .agg((F.sum("weight") / shards).alias("weight"))
         .orderBy(F.abs("weight").desc(), "hash")
