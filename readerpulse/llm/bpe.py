@@ -20,12 +20,19 @@ from readerpulse.llm.ragged import Ragged
 from readerpulse.llm.tasks import Chunk, Columns, PerWorker, map_chunks
 
 ID = np.dtype("<u4")
-CHUNK_BYTES = 2**22
+CHUNK_BYTES = 5 * 2**20
 
 # A vocabulary spells a printable Latin-1 byte as itself, and the others from U+0100 on.
 _PRINTABLE = [code for code in range(256) if chr(code).isprintable() and chr(code) != " "]
 _UNPRINTABLE = [code for code in range(256) if code not in _PRINTABLE]
-_BYTE_OF_LETTER = {code: code for code in _PRINTABLE} | dict(enumerate(_UNPRINTABLE, 256))
+BYTE_OF_LETTER = {code: code for code in _PRINTABLE} | dict(enumerate(_UNPRINTABLE, 256))
+
+
+def merge_rules(model: dict) -> np.ndarray:
+    ids = model["vocab"]
+    pairs = (rule.split(" ") if isinstance(rule, str) else rule for rule in model["merges"])
+    rules = [(ids[left], ids[right], ids[left + right]) for left, right in pairs]
+    return np.array(rules, np.int32).reshape(-1, 3)
 
 
 def read_vocabulary(path: str) -> dict:
@@ -40,11 +47,9 @@ def read_vocabulary(path: str) -> dict:
     if kind != ("BPE", "ByteLevel", True) or any(extras):
         raise ValueError(f"{path} is not a plain byte-level BPE tokenizer")
     ids = model["vocab"]
-    pairs = (rule.split(" ") if isinstance(rule, str) else rule for rule in model["merges"])
-    rules = [(ids[left], ids[right], ids[left + right]) for left, right in pairs]
     return {
-        "tokens": {ids[token]: token.translate(_BYTE_OF_LETTER).encode("latin-1") for token in ids},
-        "rules": np.array(rules, np.int32).reshape(-1, 3),
+        "tokens": {ids[token]: token.translate(BYTE_OF_LETTER).encode("latin-1") for token in ids},
+        "rules": merge_rules(model),
         "added": {token["content"]: token["id"] for token in added},
     }
 
@@ -57,10 +62,10 @@ class ByteCodec:
 
     def __init__(self, tokens: dict[int, bytes], rules: np.ndarray, added: dict[str, int]):
         byte_ids = {token[0]: number for number, token in tokens.items() if len(token) == 1}
-        self._letter_ids = np.zeros(max(_BYTE_OF_LETTER) + 1 + len(added), np.int32)
-        self._letter_ids[list(_BYTE_OF_LETTER)] = [*map(byte_ids.get, _BYTE_OF_LETTER.values())]
+        self._letter_ids = np.zeros(max(BYTE_OF_LETTER) + 1 + len(added), np.int32)
+        self._letter_ids[list(BYTE_OF_LETTER)] = [*map(byte_ids.get, BYTE_OF_LETTER.values())]
         # An added token passes through the merges as a word of one letter of its own.
-        letters = dict(zip(added, range(max(_BYTE_OF_LETTER) + 1, len(self._letter_ids))))
+        letters = dict(zip(added, range(max(BYTE_OF_LETTER) + 1, len(self._letter_ids))))
         self._letter_ids[list(letters.values())] = list(added.values())
         self._added_letters = {token: chr(letter) for token, letter in letters.items()}
         longest_first = sorted(added, key=len, reverse=True)

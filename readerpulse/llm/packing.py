@@ -5,7 +5,7 @@ The documents are laid end to end along the curve and cut wherever a sequence is
 the very last sequence needs padding. Texts are tokenized once and their ids shuffled once.
 """
 
-from itertools import accumulate, chain
+from itertools import accumulate
 from pathlib import Path
 
 import numpy as np
@@ -16,7 +16,7 @@ from tokenizers import Tokenizer
 from readerpulse.llm.bpe import CHUNK_BYTES, ID
 from readerpulse.llm.documents import texts_of
 from readerpulse.llm.hilbert import hilbert_keys
-from readerpulse.llm.pieces import PieceEncoder
+from readerpulse.llm.library_encoder import LibraryEncoder
 from readerpulse.llm.ragged import Ragged
 from readerpulse.llm.ranges import even_bounds, long_array, range_number
 from readerpulse.llm.tasks import Chunk, Columns, PerWorker, map_chunks
@@ -42,7 +42,7 @@ def pack(docs: DataFrame, tokenizer_path: str, end_id: int, capacity: int = 4096
         raise ValueError("a sequence must hold at least one token")
     described = Path(tokenizer_path).read_text(encoding="utf-8")
     id_count = 1 + max(end_id, *Tokenizer.from_str(described).get_vocab().values())
-    encoder = PerWorker(docs.sparkSession, _piece_encoder, described)
+    encoder = PerWorker(docs.sparkSession, LibraryEncoder, described)
     encoded = _encoded(docs, encoder, end_id, id_count)
     laid_out = _laid_out(StoredTable(docs.sparkSession, None).replace(encoded))
     return _cut(laid_out, np.min_scalar_type(id_count - 1), capacity)
@@ -63,21 +63,6 @@ def sequences(pieces: DataFrame) -> DataFrame:
     )
 
 
-def _piece_encoder(described: str) -> PieceEncoder:
-    """For any tokenizer whose tokens don't span words."""
-    tokenizer = Tokenizer.from_str(described)
-    tokenizer.no_truncation()
-    tokenizer.no_padding()
-
-    def encode_pieces(pieces: list[str]) -> Ragged:
-        rows = [tokenizer.encode(piece, add_special_tokens=False).ids for piece in pieces]
-        ids = np.fromiter(chain.from_iterable(rows), np.int32)
-        return Ragged.of_sizes(ids, list(map(len, rows)))
-
-    added = [token.content for token in tokenizer.get_added_tokens_decoder().values()]
-    return PieceEncoder(encode_pieces, added)
-
-
 def _encoded(docs: DataFrame, encoder: PerWorker, end_id: int, id_count: int) -> DataFrame:
     """Each document's ``place`` on the curve, and its ids in as few bytes as they need."""
     hashed = (mix(np.arange(id_count, dtype=np.uint64)) % HASHED_SIZE).astype(np.uint16)

@@ -2,6 +2,7 @@ import random
 from collections import Counter, defaultdict
 from hashlib import sha256
 from itertools import pairwise
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -11,6 +12,7 @@ from tokenizers import Tokenizer
 from readerpulse.llm import jobs
 from readerpulse.llm.bpe import ByteCodec, BytePairTokenizer, read_vocabulary
 from readerpulse.llm.documents import read_table
+from readerpulse.llm.library_encoder import LibraryEncoder
 from readerpulse.llm.packing import pack, sequences
 from readerpulse.llm.pieces import PieceEncoder, tokenizer_file
 from readerpulse.llm.ragged import Ragged
@@ -43,6 +45,14 @@ def test_codec_equals_the_library_on_awkward_texts():
         assert codec.decode(ids) == texts
 
 
+@pytest.mark.parametrize("name", [jobs.BYTE_TOKENIZER, jobs.PACKING_TOKENIZER])
+def test_shortcuts_give_the_ids_of_the_library(name):
+    letters = "".join(map(chr, [*range(0x41, 0x180), *range(0x400, 0x460)]))
+    texts = [*awkward_texts(2000), prose(random.Random(1), 20_000, letters)]
+    encoder = LibraryEncoder(Path(tokenizer_file(name)).read_text(encoding="utf-8"))
+    assert [row.tolist() for row in encoder.encode(pa.array(texts))] == library_ids(name, texts)
+
+
 def test_a_full_memory_forgets_pieces_and_stays_right():
     asked = Counter()
 
