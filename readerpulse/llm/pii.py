@@ -8,38 +8,38 @@ work within a document's own row, so no text is ever shuffled.
 """
 
 from dataclasses import dataclass
-from itertools import groupby
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from readerpulse.llm.documents import doc_id, text_or_empty
-from readerpulse.llm.pii_labelers import KINDS, LABELERS, TRAITS, Kind, traits, votes
-from readerpulse.llm.spans import find_all, let, reach_before, replace_spans
+from readerpulse.llm.pii_labelers import KINDS, LABELERS, TRAITS, traits, votes
+from readerpulse.llm.spans import let, located, reach_before, replace_spans, split_at
 from readerpulse.llm.weak_labels import aggregate_votes, fit_logistic
 
 
 def candidates(text: Column) -> Column:
     """All proposed spans, with the number of their ``kind`` and their votes and traits."""
+    certain = [number for number, kind in enumerate(KINDS) if kind.certain]
 
-    def proposed(kind: Kind) -> Column:
+    def searches(has_digit: Column) -> Column:
+        wanted = (text.contains(kind.needs) if kind.needs else has_digit for kind in KINDS)
+        return F.array(*map(F.when, wanted, (split_at(text, kind.pattern) for kind in KINDS)))
+
+    def proposed(parts: Column, number: Column) -> Column:
         def describe(match: Column) -> Column:
             return F.struct(
                 match["start"].alias("start"),
-                F.lit(KINDS.index(kind)).alias("kind"),
+                number.alias("kind"),
                 match["end"].alias("end"),
-                F.lit(kind.certain).alias("certain"),
-                F.concat(votes(kind, match), traits(match)).alias("evidence"),
+                number.isin(certain).alias("certain"),
+                F.concat(votes(number, match), traits(match)).alias("evidence"),
             )
 
-        return F.coalesce(F.transform(find_all(text, kind.pattern), describe), F.array())
+        return F.when(parts.isNotNull(), F.transform(located(parts), describe)).otherwise(F.array())
 
-    groups = [
-        F.when(text.rlike(needs), F.concat(*map(proposed, kinds))).otherwise(F.array())
-        for needs, kinds in groupby(KINDS, lambda kind: kind.needs)
-    ]
-    return F.concat(*groups)
+    return F.flatten(F.transform(let(~text.rlike(r"^[^0-9]*\z"), searches), proposed))
 
 
 @dataclass(frozen=True)

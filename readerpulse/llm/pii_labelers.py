@@ -71,16 +71,17 @@ def _valid_iban(value: Column) -> Column:
 
 @dataclass(frozen=True)
 class Kind:
-    """How candidates of one kind are proposed and judged. All strings but the name are patterns.
+    """How candidates of one kind are proposed and judged, mostly by patterns.
 
-    Texts without ``needs`` are not searched. A match of a ``certain`` kind is personal data
-    exactly if it is ``valid``; for the others, the classifier decides.
+    A text is searched only if it has the character that the kind ``needs``, or else a digit. A
+    match of a ``certain`` kind is personal data exactly if it is ``valid``; for the others, the
+    classifier decides.
     """
 
     name: str
     pattern: str
-    needs: str
     cues: str
+    needs: str | None = None
     certain: bool = False
     valid: Callable[[Column], Column] | None = None
     typical: str | None = None
@@ -88,7 +89,6 @@ class Kind:
     impersonal: str | None = None
 
 
-_DIGIT = "[0-9]"
 _PHONE_CUES = "call|cell|fax|mobile|phone|tel|telefon|telephone"
 
 KINDS = (
@@ -105,7 +105,6 @@ KINDS = (
     Kind(
         "ip",
         r"[0-9](?<![0-9].)[0-9]*+(?:\.[0-9]++){3}",
-        needs=_DIGIT,
         cues="address|client|host|ip|login",
         certain=True,
         valid=_valid_octets,
@@ -114,7 +113,6 @@ KINDS = (
     Kind(
         "card",
         r"[0-9](?:[ -]?[0-9]){13,}+",
-        needs=_DIGIT,
         cues="amex|card|credit|mastercard|visa",
         certain=True,
         valid=_valid_card,
@@ -124,7 +122,6 @@ KINDS = (
     Kind(
         "phone",
         r"\+[0-9][ ().0-9-]+[0-9]",
-        needs=_DIGIT,
         cues=_PHONE_CUES,
         certain=True,
         valid=_valid_phone,
@@ -133,7 +130,6 @@ KINDS = (
     Kind(
         "local_phone",
         r"[(0-9](?<![0-9].)[0-9]{2,3}(?:\) ?|[ .-])[0-9]{3}[ .-][0-9]{4}(?![0-9])",
-        needs=_DIGIT,
         cues=_PHONE_CUES,
         typical=r"^(?:\([0-9]{3}\) |[0-9]{3}-)[0-9]{3}-",
         impersonal=rf"^\(?{_any_of(FREE_CALL_CODES)}",
@@ -141,14 +137,12 @@ KINDS = (
     Kind(
         "national_id",
         r"[0-9](?<![0-9].)[0-9]{2}-[0-9]{2}-[0-9]{4}(?![0-9])",
-        needs=_DIGIT,
         cues="social security|ssn|taxpayer",
         valid=_valid_national_id,
     ),
     Kind(
         "iban",
         r"[A-Z](?<!\w.)[A-Z][0-9]{2}(?: ?[A-Z0-9]{4}){3,7}(?: ?[0-9]{1,3})?(?!\w)",
-        needs=_DIGIT,
         cues="account|bank|iban|transfer",
         valid=_valid_iban,
         impersonal=f"^(?!{_any_of(IBAN_COUNTRIES)})",
@@ -156,14 +150,12 @@ KINDS = (
     Kind(
         "secret",
         r"(?<![\w-])(?=[A-Za-z_-]*+[0-9])[\w-]{20,}+",
-        needs=_DIGIT,
         cues="api_?key|bearer|key|password|secret|token",
         personal=f"^{_any_of(KEY_PREFIXES)}",
     ),
     Kind(
         "address",
         rf"[0-9](?<!\w.)[0-9]{{0,4}} (?:\p{{Lu}}\p{{Ll}}++ ){{1,3}}{_any_of(STREET_TYPES)}(?!\pL)",
-        needs=_DIGIT,
         cues="address|deliver|lives?|resides?|ship",
         typical=r"^[0-9]+ \pL+ \pL+$",
     ),
@@ -181,22 +173,26 @@ LABELERS = ("format", "checksum", "gazetteer", "cue", "counter_cue")
 TRAITS = ("quoted", "assigned", "opens_sentence", "long")
 
 
-def votes(kind: Kind, match: Column) -> Column:
-    """The vote of each of ``LABELERS`` on a match: 1 for, -1 against, or 0 to abstain."""
+def votes(number: Column, match: Column) -> Column:
+    """The vote of each of ``LABELERS`` on a match of the kind of that number: 1, -1 or 0."""
     value, before, after = match["value"], match["before"], match["after"]
+    is_kind = [number == known for known in range(len(KINDS))]
 
-    def holds(pattern: str | None) -> Column:
-        return value.rlike(pattern).cast("int") if pattern else F.lit(0)
+    def by_kind(rule: str, vote: Callable) -> Column:
+        rules = zip(is_kind, (getattr(kind, rule) for kind in KINDS))
+        cast = F.coalesce(*(F.when(applies, vote(own)) for applies, own in rules if own))
+        return F.coalesce(cast.cast("int"), F.lit(0))
+
+    def follows(words: str) -> Column:
+        return before.rlike(rf"(?i)(?<!\pL)(?:{words})(?:\W+(?:at|is|me|no|number|on|to))*\W*\z")
 
-    cue = before.rlike(rf"(?i)(?<!\pL)(?:{kind.cues})(?:\W+(?:at|is|me|no|number|on|to))*\W*\z")
-    counter_cue = before.rlike(rf"(?i)(?<!\pL){_any_of(COUNTER_CUES)}(?:\W+(?:no|number))?\W*\z")
     embedded = before.rlike(r"(?:/|\w-)\z") | after.rlike(r"^(?:/|-\w)")
     return F.array(
-        holds(kind.typical),
-        2 * kind.valid(value).cast("int") - 1 if kind.valid else F.lit(0),
-        holds(kind.personal) - holds(kind.impersonal),
-        cue.cast("int"),
-        -(counter_cue | embedded).cast("int"),
+        by_kind("typical", value.rlike),
+        by_kind("valid", lambda valid: F.when(valid(value), 1).otherwise(-1)),
+        by_kind("personal", value.rlike) - by_kind("impersonal", value.rlike),
+        by_kind("cues", follows),
+        -(follows(_any_of(COUNTER_CUES)) | embedded).cast("int"),
     )
 
 

@@ -34,31 +34,33 @@ def running(values: Column, combine: Callable[[Column, Column], Column]) -> Colu
     return let(values, scan)
 
 
-def find_all(text: Column, pattern: str) -> Column:
-    """The leftmost matches that don't overlap, or null if there is none.
+def split_at(text: Column, pattern: str) -> Column:
+    """The leftmost matches, ``values``, and the ``gaps`` around them; null if there is none."""
 
-    Each has its ``value``, ``start`` and ``end``, and some of the text ``before`` and ``after``
-    it, up to the neighbouring matches.
-    """
+    def with_gaps(values: Column) -> Column:
+        parts = F.struct(values.alias("values"), F.split(text, pattern).alias("gaps"))
+        return F.when(F.size(values) > 0, parts)
 
-    def locate(values: Column, gaps: Column) -> Column:
-        strides = F.transform(values, lambda value, at: F.length(gaps[at]) + F.length(value))
-        return F.transform(
-            running(strides, add),
-            lambda end, at: F.struct(
-                values[at].alias("value"),
-                (end - F.length(values[at])).alias("start"),
-                end.alias("end"),
-                F.right(gaps[at], F.lit(CONTEXT)).alias("before"),
-                F.left(gaps[at + 1], F.lit(CONTEXT)).alias("after"),
-            ),
-        )
+    return let(F.regexp_extract_all(text, F.lit(pattern), 0), with_gaps)
 
-    def locate_any(values: Column) -> Column:
-        located = let(F.split(text, pattern), lambda gaps: locate(values, gaps))
-        return F.when(F.size(values) > 0, located)
 
-    return let(F.regexp_extract_all(text, F.lit(pattern), 0), locate_any)
+def located(parts: Column) -> Column:
+    """For each match of a bound ``split_at``: its ``value``, ``start`` and ``end``.
+
+    Each also has some of the text ``before`` and ``after`` it, up to the neighbouring matches.
+    """
+    values, gaps = parts["values"], parts["gaps"]
+    strides = F.transform(values, lambda value, at: F.length(gaps[at]) + F.length(value))
+    return F.transform(
+        running(strides, add),
+        lambda end, at: F.struct(
+            values[at].alias("value"),
+            (end - F.length(values[at])).alias("start"),
+            end.alias("end"),
+            F.right(gaps[at], F.lit(CONTEXT)).alias("before"),
+            F.left(gaps[at + 1], F.lit(CONTEXT)).alias("after"),
+        ),
+    )
 
 
 def reach_before(spans: Column) -> Column:
