@@ -3,6 +3,8 @@
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+KEY_TYPE = "struct<doc_id: bigint, text_hash: bigint>"
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str = "documents") -> DataFrame:
     return spark.read.parquet(f"{str(data_dir).rstrip('/')}/{name}.parquet")
@@ -23,7 +25,8 @@ def texts_of(docs: DataFrame, *more: Column | str) -> DataFrame:
 
 def row_key() -> Column:
     """What names a row even where ids repeat or are null: its id and a hash of its text."""
-    return F.struct(doc_id(), F.xxhash64(text_or_empty()).alias("text_hash")).alias("key")
+    # With one type everywhere, a join on the key needs no cast and can reuse a partitioning.
+    return F.struct(doc_id(), F.xxhash64(text_or_empty())).cast(KEY_TYPE).alias("key")
 
 
 def rows_with_keys(docs: DataFrame, keyed: DataFrame) -> DataFrame:

@@ -21,7 +21,7 @@ from xxhash import xxh3_128_digest
 
 from readerpulse.functions.columns import salt
 from readerpulse.llm.count_tree import COUNT, CountTree, common_space, count_vectors, similar
-from readerpulse.llm.documents import row_key, rows_with_keys, texts_of
+from readerpulse.llm.documents import KEY_TYPE, row_key, rows_with_keys, texts_of
 from readerpulse.llm.ragged import Ragged
 from readerpulse.llm.shingles import commonness, overlaps, rarest_tokens, shingle_sets
 from readerpulse.llm.tasks import Chunk, Columns, map_chunks, map_groups
@@ -33,7 +33,7 @@ BLOCK_SIZE = 512
 # A long text takes the room of several in a block: one for each so many shingles.
 SHINGLES_PER_PLACE = 1024
 
-_KEY = "key struct<doc_id: bigint, text_hash: bigint>"
+_KEY = f"key {KEY_TYPE}"
 _TILE = ("cell", "low", "high")
 
 

@@ -6,6 +6,7 @@ from itertools import permutations
 import pytest
 
 from readerpulse.llm import jobs
+from readerpulse.llm.documents import KEY_TYPE, rows_with_keys
 from readerpulse.llm.exact_dedup import DigestIndex, drop_exact_duplicates
 from readerpulse.llm.jaccard_join import drop_near_duplicates, similarity_classes
 from tests.llm.corpus import LOWER, ODD_ROWS, documents, edited, prose
@@ -99,3 +100,10 @@ def test_anti_join_merges_buckets_and_shuffles_only_the_batch(spark, tmp_path):
     plan = unseen._jdf.queryExecution().executedPlan().toString()
     assert re.search("SortMergeJoin.*LeftAnti", plan) and "Bucketed: true" in plan
     assert plan.count("Exchange") == 1
+
+
+def test_texts_are_shuffled_once_to_meet_their_keys(spark, settings):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    keys = spark.createDataFrame([((1, 2),)], f"key {KEY_TYPE}")
+    rows = rows_with_keys(documents(spark, [(1, "text")]), keys)
+    assert rows._jdf.queryExecution().executedPlan().toString().count("Exchange") == 2
