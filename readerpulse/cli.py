@@ -6,6 +6,7 @@ must always be given here, so that a scheduled run can't publish a default perio
 
 import argparse
 import inspect
+import json
 from collections.abc import Callable, Mapping, Sequence
 from datetime import date, datetime
 from types import NoneType, UnionType
@@ -13,13 +14,15 @@ from typing import get_args, get_origin
 
 from readerpulse.catalog import JOBS, Job
 from readerpulse.session import build_session
-from readerpulse.sources.stored import StoredTable
+from readerpulse.sources.stored import StoredTable, save_in_catalog
 
 OPEN_END = "open"
 
 
 def _reader_for(kind: type) -> Callable[[str], object]:
     """A function that reads one value of that type: None as ``open``, a pair as ``a..b``."""
+    if get_origin(kind) is Mapping:
+        return json.loads
     if get_origin(kind) is UnionType:
         [read] = [_reader_for(option) for option in get_args(kind) if option is not NoneType]
 
@@ -79,6 +82,11 @@ def build_parser(jobs: Mapping[str, Job] = JOBS) -> argparse.ArgumentParser:
         output = command.add_mutually_exclusive_group()
         output.add_argument("--save-to", metavar="FOLDER", help="store the result as Parquet")
         output.add_argument("--save-as", metavar="TABLE", help="store it as a catalog table")
+        command.add_argument(
+            "--partition-by",
+            metavar="COLUMN",
+            help="with --save-as, replace only the partitions that the result has",
+        )
         for option in _options_of(job):
             _add_option(command, option)
     return parser
@@ -93,6 +101,6 @@ def main(argv: Sequence[str] | None = None, jobs: Mapping[str, Job] = JOBS) -> N
     if arguments.save_to:
         StoredTable(spark, arguments.save_to).replace(result)
     elif arguments.save_as:
-        result.write.mode("overwrite").saveAsTable(arguments.save_as)
+        save_in_catalog(result, arguments.save_as, arguments.partition_by)
     else:
         result.show(truncate=False)

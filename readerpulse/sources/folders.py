@@ -19,6 +19,13 @@ class Folder:
     def __truediv__(self, name: str) -> "Folder":
         return Folder(self._spark, f"{self.path}/{name}")
 
+    def parent(self) -> "Folder":
+        return Folder(self._spark, self._files.makeQualified(self._location).getParent().toString())
+
+    def move_to(self, target: "Folder") -> None:
+        if not self._files.rename(self._location, target._location):
+            raise OSError(f"{self.path} could not be moved to {target.path}")
+
     def exists(self) -> bool:
         return self._files.exists(self._location)
 

@@ -1,6 +1,7 @@
 """Checked batch and streaming reads of the source tables."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from readerpulse.functions.periods import Period
 from readerpulse.sources.folders import Folder
@@ -35,13 +36,22 @@ class Inputs:
             if table.name not in self._opened:
                 rows = self._open(table)
                 table.check(rows.schema)
-                self._opened[table.name] = rows.select(*table.schema.names)
+                self._opened[table.name] = rows
 
     def read(self, table: SourceTable, period: Period | None = None) -> DataFrame:
-        """The table's rows, or those dated in ``period``. The date range reaches the scan."""
+        """The table's rows, or those dated in ``period``.
+
+        The range reaches the scan, and prunes partitions by day or by ``week_end``.
+        """
         self.check(table)
         rows = self._opened[table.name]
-        return rows if period is None else rows.where(period.contains(table.dated_by))
+        if period is not None:
+            rows = rows.where(period.contains(table.dated_by))
+            if table.day_partition in rows.columns:
+                rows = rows.where(period.contains(table.day_partition))
+            if "week_end" in rows.columns:
+                rows = rows.where(F.col("week_end").between(period.first, period.widened(6).last))
+        return rows.select(*table.schema.names)
 
     def stream(self, table: SourceTable, files_per_batch: int | None = None) -> DataFrame:
         """The table's files as a stream, in batches bounded by size or by file count."""

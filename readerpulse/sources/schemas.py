@@ -15,13 +15,15 @@ class SchemaError(ValueError):
 class SourceTable:
     """One input: its columns, the key it should have, and the column that dates its rows.
 
-    The key is an expectation and not a guarantee: any row or key may repeat.
+    The key is an expectation and not a guarantee: any row or key may repeat. Where a timestamp
+    dates the rows, a table may also be partitioned by its date, under the name ``day_partition``.
     """
 
     name: str
     ddl: str
     key: tuple[str, ...]
     dated_by: str | None = None
+    day_partition: str | None = None
 
     @cached_property
     def schema(self) -> StructType:
@@ -58,6 +60,7 @@ PAGE_EVENTS = SourceTable(
     interactions array<struct<module: struct<name: string, element: struct<name: string>>>>""",
     key=("pageview_id",),
     dated_by="_pt",
+    day_partition="date",
 )
 PAGEVIEWS = SourceTable(
     "pageviews",
@@ -80,6 +83,7 @@ ENTITLEMENTS = SourceTable(
     subscription_id bigint""",
     key=("pageview_id", "subscription_id"),
     dated_by="ingest_time",
+    day_partition="ingest_date",
 )
 READER_ACTIVITY = SourceTable(
     "reader_activity",

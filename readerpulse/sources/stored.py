@@ -18,6 +18,7 @@ _COMPLETE = "_SUCCESS"
 _PUBLISHED = "_PUBLISHED"
 
 _ATTEMPT_NUMBER = "mapreduce.job.application.attempt.id"
+_OVERWRITE_MODE = "spark.sql.sources.partitionOverwriteMode"
 
 
 class Layout(Enum):
@@ -63,7 +64,7 @@ class StoredTable:
     def read_partitions(self, schema: StructType | str, values: Collection[date]) -> DataFrame:
         """The rows of the named partitions, without listing the files of any other."""
         schema = _as_struct(schema)
-        paths = [folder.path for folder in map(self._partition, values) if folder.exists()]
+        paths = [f"{self.path}/{self.partition_by}={value}" for value in self._occupied(values)]
         if not paths:
             return self._no_rows(schema)
         reader = self._spark.read.schema(schema).option("basePath", self.path)
@@ -81,12 +82,26 @@ class StoredTable:
         writer.mode("append").parquet(self.path)
 
     def replace(self, rows: DataFrame) -> DataFrame:
-        """Create or wholly replace the table, and return what it then holds."""
+        """Create or wholly replace the table, and return what it then holds.
+
+        An existing table stays until the new rows are completely written beside it. Only then is
+        it emptied, and the new files are moved in.
+        """
         own = ("_", ".", "part-", f"{self.partition_by}=")
         foreign = [name for name in self._folder.names() if not name.startswith(own)]
         if foreign:
             raise ValueError(f"{self.path} is not an output table: it holds {foreign[0]}")
-        _overwrite(self._writer(rows), self.path, "static")
+        if not self.exists():
+            self._writer(rows).parquet(self.path)
+            return self.read(rows.schema)
+        with self._folder.parent().staging_area("_replacement-") as stage:
+            self._writer(rows).parquet(stage.path)
+            nothing = self._no_rows(rows.schema).write
+            if self.partition_by:
+                nothing = nothing.partitionBy(self.partition_by)
+            _overwrite(nothing, self.path, "static")
+            for name in set(stage.names()) - {_COMPLETE}:
+                (stage / name).move_to(self._folder / name)
         return self.read(rows.schema)
 
     def replace_partitions(self, rows: DataFrame, values: Collection[date]) -> None:
@@ -116,7 +131,7 @@ class StoredTable:
         if not values or (batch and (journal / "applied" / batch).exists()):
             return
         merged = combine(self.read_partitions(schema, values)).select(*schema.names)
-        occupied = [value for value in values if self._partition(value).exists()]
+        occupied = self._occupied(values)
         if not occupied and not batch:
             self.replace_partitions(merged, values)
             return
@@ -168,7 +183,7 @@ class StoredTable:
     def _publish(
         self, writer: DataFrameWriter, schema: StructType, values: Collection[date]
     ) -> None:
-        stored = set(self.partitions()).intersection(values)
+        stored = self._occupied(values)
         files_before = {folder: folder.names() for folder in map(self._partition, stored)}
         _overwrite(writer, self.path, "dynamic")
         # A dynamic overwrite skips partitions without new rows, so their old files remain.
@@ -186,6 +201,9 @@ class StoredTable:
             rows = rows.repartition(self._spark.sparkContext.defaultParallelism, self.partition_by)
         return rows.write.partitionBy(self.partition_by)
 
+    def _occupied(self, values: Collection[date]) -> list[date]:
+        return sorted(set(self.partitions()).intersection(values))
+
     def _partition(self, value: date) -> Folder:
         return self._folder / f"{self.partition_by}={value}"
 
@@ -194,6 +212,21 @@ class StoredTable:
         return self._spark.range(1).select(*nulls).limit(0)
 
 
+def save_in_catalog(rows: DataFrame, table: str, partition_by: str | None = None) -> None:
+    """Replace a catalog table, or with ``partition_by`` only the partitions that ``rows`` has."""
+    spark = rows.sparkSession
+    if not partition_by or not spark.catalog.tableExists(table):
+        rows.write.saveAsTable(table, mode="overwrite", partitionBy=partition_by)
+        return
+    # An insert takes this mode from the session only, and not from the writer.
+    before = spark.conf.get(_OVERWRITE_MODE)
+    spark.conf.set(_OVERWRITE_MODE, "dynamic")
+    try:
+        rows.select(*spark.table(table).columns).write.insertInto(table, overwrite=True)
+    finally:
+        spark.conf.set(_OVERWRITE_MODE, before)
+
+
 def distinct_dates(rows: DataFrame, column: str) -> list[date]:
     """The non-null dates in ``column``, ascending. The calendar bounds their number."""
     return sorted(row[0] for row in rows.select(column).dropna().distinct().collect())

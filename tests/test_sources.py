@@ -10,7 +10,7 @@ from readerpulse.functions.periods import Period
 from readerpulse.sources import stored
 from readerpulse.sources.inputs import Inputs
 from readerpulse.sources.schemas import PAGE_EVENTS, PAGEVIEWS, SchemaError
-from readerpulse.sources.stored import StoredTable
+from readerpulse.sources.stored import StoredTable, save_in_catalog
 from readerpulse.sources.workspace import scratch_path, shared_folder
 from tests.support.compare import rows_of
 from tests.support.faults import data_files, stopped_at
@@ -142,3 +142,16 @@ def test_cluster_without_a_shared_folder_is_refused(master):
     context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         shared_folder(SimpleNamespace(conf={}, sparkContext=context))
+
+
+def test_replacement_that_fails_leaves_the_old_table(table):
+    broken = table.read(SCHEMA).withColumn("amount", F.raise_error("bad row").cast("long"))
+    with pytest.raises(Exception, match="bad row"):
+        table.replace(broken)
+    assert rows_of(table.replace(add_one(table.read(SCHEMA))), "amount") == [(2,), (3,)]
+
+
+def test_catalog_table_keeps_the_partitions_of_earlier_runs(spark, frame):
+    for row in [("a", 1, MONDAY), ("b", 2, TUESDAY), ("c", 3, TUESDAY)]:
+        save_in_catalog(frame(row), "runs", "day")
+    assert rows_of(spark.table("runs")) == [("a", 1, MONDAY), ("c", 3, TUESDAY)]
