@@ -35,6 +35,11 @@ class Period:
         last = yesterday(run_date.replace(day=1))
         return cls(last.replace(day=1), last)
 
+    @classmethod
+    def fiscal_years(cls, first: int, last: int) -> "Period":
+        """The calendar years, and enough around them to hold their first and last weeks whole."""
+        return cls(date(first, 1, 1), date(last, 12, 31)).widened(6)
+
     def widened(self, days: int) -> "Period":
         return Period(self.first - timedelta(days), self.last + timedelta(days))
 

@@ -10,8 +10,10 @@ from readerpulse.functions.columns import total
 
 # No outcome is ever given as certain.
 LEAST_CHANCE = 1e-6
-# Further passes over the examples move the chances too little to matter.
-MAX_PASSES = 30
+# The fit ends when a pass improves the loss by less than this share.
+TOLERANCE = 1e-6
+# Only a guard against a fit that never settles, which is an error.
+MAX_PASSES = 10_000
 
 
 def with_learned_chance(
@@ -34,10 +36,16 @@ def with_learned_chance(
     if positive in (0, seen):
         return rows.withColumn(name, F.lit((positive + 1) / (seen + 2)))
     learner = LogisticRegression(
-        weightCol="weight", regParam=penalty / seen, standardization=standardize, maxIter=MAX_PASSES
+        weightCol="weight",
+        regParam=penalty / seen,
+        standardization=standardize,
+        tol=TOLERANCE,
+        maxIter=MAX_PASSES,
     )
     labelled = examples.withColumn("label", F.col("label").cast("double"))
     model = learner.fit(encoder.transform(labelled))
+    if model.summary.totalIterations >= MAX_PASSES:
+        raise ArithmeticError(f"the model of {name} did not converge in {MAX_PASSES} passes")
     chance = vector_to_array("probability")[1]
     bounded = F.least(F.greatest(chance, F.lit(LEAST_CHANCE)), F.lit(1 - LEAST_CHANCE))
     return model.transform(encoder.transform(rows)).select(*rows.columns, bounded.alias(name))

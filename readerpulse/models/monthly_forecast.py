@@ -15,6 +15,7 @@ from readerpulse.sources.schemas import FORECAST
 LEARNED_SCENARIO = "learned forecast"
 # Metrics that can be negative; seasons add to them, and scale all others.
 SIGNED_METRICS = ("net_adds",)
+RATE_METRICS = ("search_review_ctr", "epc", "sessions_per_reader", "pages_per_session", "total_ctr")
 # A trend is a straight line in one of these powers of the metric, from steady to fast growth.
 TREND_POWERS = (1.0, 0.5, 0.25)
 # A season is trusted by half when it is this many times the trend's usual misfit.
@@ -39,7 +40,8 @@ def _with_trends(history: DataFrame) -> DataFrame:
 
     The slope is the median change on the year, which neither seasons nor a broken month can
     tilt. With under a year of history it is the median change on the month, and since a curve
-    can't then be told from a season, only the straight line is tried.
+    can't then be told from a season, only the straight line is tried. A rate doesn't grow with
+    the audience, so it is then taken to be level.
     """
     candidate = Window.partitionBy("metric", "power")
     level, time = F.col("level"), F.col("time")
@@ -49,13 +51,14 @@ def _with_trends(history: DataFrame) -> DataFrame:
         return (level - then) / months
 
     changes = {"on_year": monthly_change(12), "on_month": monthly_change(1)}
+    short_slope = F.when(~F.col("metric").isin(*RATE_METRICS), F.col("on_month"))
     return (
         history.withColumn("power", F.explode(F.lit(list(TREND_POWERS))))
         .withColumn("level", F.sign("actual") * F.abs("actual") ** F.col("power"))
         .withColumns(changes)
         .withColumns({name: F.median(name).over(candidate) for name in changes})
         .where((F.col("power") == 1) | (F.isnotnull("on_year") & ~_is_signed()))
-        .withColumn("slope", F.coalesce(*changes, F.lit(0.0)))
+        .withColumn("slope", F.coalesce("on_year", short_slope, F.lit(0.0)))
         .withColumn("origin", F.median(level - F.col("slope") * time).over(candidate))
     )
 
@@ -101,7 +104,8 @@ def scorecard_metric_forecast(
 
     ``year`` is the one after the run date unless given. The rows have the layout of the
     hand-kept forecast table, so they can be appended to it. The two engagement ratios are
-    worked out from the forecast counts, which keeps each row consistent.
+    worked out from the forecast counts, which keeps each row consistent. With a year of history
+    or less, the counts' slopes would drift apart, so they follow from readers and the ratios.
     """
     year = year or run_date.year + 1
     closed = Period(history_start, Period.month_before(run_date).last)
@@ -112,11 +116,15 @@ def scorecard_metric_forecast(
         is_count = FORECAST.schema[name].dataType.typeName() == "long"
         return (F.round(value).cast("long") if is_count else value).alias(name)
 
-    derived = {
-        "year": F.lit(year).cast("long"),
-        "metric_type": F.lit(LEARNED_SCENARIO),
-        "sessions_per_reader": ratio("sessions", "readers"),
-        "pages_per_session": ratio("pv", "sessions"),
-    }
+    if (closed.last - closed.first).days > 365:
+        derived = {
+            "sessions_per_reader": ratio("sessions", "readers"),
+            "pages_per_session": ratio("pv", "sessions"),
+        }
+    else:
+        sessions = F.col("readers") * F.col("sessions_per_reader")
+        counts = {"sessions": sessions, "pv": sessions * F.col("pages_per_session")}
+        derived = {name: F.round(count).cast("long") for name, count in counts.items()}
+    labels = {"year": F.lit(year).cast("long"), "metric_type": F.lit(LEARNED_SCENARIO)}
     months = values.groupBy("month").agg(*map(planned, METRICS))
-    return months.withColumns(derived).select(*FORECAST.schema.names)
+    return months.withColumns(derived | labels).select(*FORECAST.schema.names)

@@ -80,11 +80,11 @@ def _features() -> dict[str, Column]:
 
 
 def _predict(
-    activity: DataFrame, cutoff: date, horizon: int, eligible: Column, outcome: Column
+    activity: DataFrame, cutoff: date, horizon: int, count: int, eligible: Column, outcome: Column
 ) -> DataFrame:
     """The eligible readers at the cutoff: id, active days, outcome and its learned chance."""
     last_known = cutoff - timedelta(horizon)
-    earlier = [last_known - n * SNAPSHOT_SPACING for n in range(TRAINING_SNAPSHOTS)]
+    earlier = [last_known - n * SNAPSHOT_SPACING for n in range(count)]
     features = _features()
     snapshots = materialize(
         reader_snapshots(activity, [cutoff, *earlier], horizon)
@@ -100,13 +100,20 @@ def _predict(
 
 
 def subscriber_lapse_risk(
-    spark: SparkSession, data_dir: str, cutoff: date = defaults.LAPSE_CUTOFF
+    spark: SparkSession,
+    data_dir: str,
+    cutoff: date = defaults.LAPSE_CUTOFF,
+    snapshots: int = TRAINING_SNAPSHOTS,
 ) -> DataFrame:
-    """Score current subscribers by their risk of four weeks without a visit."""
+    """Score current subscribers by their risk of four weeks without a visit.
+
+    The model learns from all readers on the latest ``snapshots`` days, four weeks apart.
+    """
     predicted = _predict(
         Inputs(spark, data_dir).read(READER_ACTIVITY),
         cutoff,
         LAPSE_DAYS,
+        snapshots,
         eligible=F.col("recent_subscriber_days") > 0,
         outcome=F.col("later_days") == 0,
     )
@@ -114,13 +121,20 @@ def subscriber_lapse_risk(
 
 
 def subscription_propensity(
-    spark: SparkSession, data_dir: str, cutoff: date = defaults.PROPENSITY_CUTOFF
+    spark: SparkSession,
+    data_dir: str,
+    cutoff: date = defaults.PROPENSITY_CUTOFF,
+    snapshots: int = TRAINING_SNAPSHOTS,
 ) -> DataFrame:
-    """Score readers who have never paid by their chance of subscribing in the coming quarter."""
+    """Score readers who have never paid by their chance of subscribing in the coming quarter.
+
+    The model learns from all readers on the latest ``snapshots`` days, four weeks apart.
+    """
     predicted = _predict(
         Inputs(spark, data_dir).read(READER_ACTIVITY),
         cutoff,
         SUBSCRIBE_DAYS,
+        snapshots,
         eligible=F.col("subscriber_days") == 0,
         outcome=F.col("later_subscriber_days") > 0,
     )

@@ -3,13 +3,14 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from readerpulse import vocabulary
 from readerpulse.functions.columns import ColumnOrName
 from readerpulse.functions.traffic import on_site, product_clicks
 
 
-def site_events(events: DataFrame) -> DataFrame:
+def site_events(events: DataFrame, app_pattern: str = vocabulary.SITE_APP_PATTERN) -> DataFrame:
     """The events of the site's own apps, copies included, with their ``date`` of receipt."""
-    return events.where(on_site()).withColumn("date", F.to_date("_pt"))
+    return events.where(on_site(app_pattern)).withColumn("date", F.to_date("_pt"))
 
 
 def each_event_once(events: DataFrame, *columns: ColumnOrName) -> DataFrame:

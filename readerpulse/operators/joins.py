@@ -3,14 +3,18 @@
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from readerpulse.functions.columns import ColumnOrName, salt
 from readerpulse.functions.dates import date_array, week_end
 from readerpulse.sources.stored import distinct_dates
 
-JOIN_SALTS = 1024
+HEAVY_ROWS = 1000
+ROWS_PER_SALT = 10
+MAX_SALTS = 4096
+MAX_HEAVY_KEYS = 10_000
+FILTER_WORDS = 2**22
 
 FISCAL_MONTH = ("fiscal_year", "fiscal_month")
 FISCAL_WEEK = (*FISCAL_MONTH, "fiscal_week")
@@ -28,17 +32,55 @@ def join_lookup(
     return facts.join(lookup.hint("rebalance"), keys, how)
 
 
+def salt_heavy_keys(
+    facts: DataFrame, lookup: DataFrame, sizes: DataFrame, keys: Sequence[str], spread_by: str
+) -> tuple[DataFrame, DataFrame]:
+    """Both sides of a join with a ``_salt`` to join on as well.
+
+    ``sizes`` has the ``count`` of facts per key. A heavy key's facts get salts in proportion,
+    by ``spread_by``, and its lookup rows are copied to each. Other keys have one salt. Only a
+    fixed number of the heaviest keys is broadcast; no other can hold a notable share of rows.
+    """
+    heavy = (
+        sizes.where(F.col("count") > HEAVY_ROWS)
+        .orderBy(F.desc("count"), *keys)
+        .limit(MAX_HEAVY_KEYS)
+        .select(*keys, F.least(F.ceil(F.col("count") / ROWS_PER_SALT), F.lit(MAX_SALTS)))
+        .toDF(*keys, "_salts")
+    )
+    salts = F.coalesce("_salts", F.lit(1)).cast("int")
+
+    def with_salt(side: DataFrame, value: Column) -> DataFrame:
+        sized = join_null_safe(side, F.broadcast(heavy), keys, "left")
+        return sized.withColumn("_salt", value).drop("_salts")
+
+    every_salt = F.explode(F.sequence(F.lit(0), salts - 1))
+    return with_salt(facts, salt(salts, spread_by)), with_salt(lookup, every_salt)
+
+
 def join_salted(facts: DataFrame, lookup: DataFrame, key: str, spread_by: str) -> DataFrame:
     """Left-join facts to a lookup that can have many rows for a key.
 
     Adaptive execution sizes a join by its inputs, so it misses a key that only multiplies.
-    Here facts are salted by ``spread_by``, and a key's lookup rows go to the salts that it uses.
     """
-    salted = facts.withColumn("_salt", salt(JOIN_SALTS, spread_by))
-    copies = salted.select(key, "_salt").distinct().join(lookup, key)
+    salted, copies = salt_heavy_keys(facts, lookup, facts.groupBy(key).count(), [key], spread_by)
     return salted.join(copies, [key, "_salt"], "left").drop("_salt")
 
 
+def possible_matches(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+    """All ``rows`` whose key is in ``wanted``, and few others, found without shuffling them.
+
+    A Bloom filter of at most ``FILTER_WORDS`` 64-bit words is broadcast. It never loses a match,
+    but lets more other rows through as the wanted keys exceed some ten per word.
+    """
+    one = F.lit(1).cast("long")
+    bits = (F.call_function("shiftleft", one, salt(64, key, F.lit(seed))) for seed in range(3))
+    word, mask = salt(FILTER_WORDS, key), reduce(lambda some, more: some.bitwiseOR(more), bits)
+    words = wanted.groupBy(word.alias("_word")).agg(F.bit_or(mask).alias("_bits"))
+    present = (F.col("_word") == word) & (F.col("_bits").bitwiseAND(mask) == mask)
+    return rows.join(F.broadcast(words), present, "left_semi")
+
+
 def join_null_safe(
     left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:

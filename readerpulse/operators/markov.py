@@ -1,62 +1,31 @@
 """Expected visits in an absorbing Markov chain."""
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from readerpulse.functions.columns import total
 from readerpulse.sources.workspace import materialize
 
-MAX_DENSE_STATES = 500
-NEGLIGIBLE_CHANCE = 1e-15
+NEGLIGIBLE_CHANCE = 1e-14
 
 
-def expected_visits(
-    states: DataFrame, transitions: DataFrame, max_dense_states: int = MAX_DENSE_STATES
-) -> DataFrame:
-    """How many ``visits`` a walk from ``source`` pays to ``target``, its start included.
+def expected_visits(states: DataFrame, transitions: DataFrame) -> DataFrame:
+    """How many ``visits`` a walk from ``source`` pays to each ``target`` that it can reach.
 
     ``states`` lists each transient ``state``, and ``transitions`` gives the ``chance`` of a step
-    from ``source`` to ``target`` among them. Every walk must end at some point. A chain with
-    few states is solved directly; a larger one stays distributed.
+    from ``source`` to ``target`` among them. Every walk must end at some point. Each pass
+    doubles the length of the walks, keeping their visits so far and their chance of being
+    ``ongoing`` at the target, until that chance is negligible.
     """
-    names = [row.state for row in states.take(max_dense_states + 1)]
-    if len(names) <= max_dense_states:
-        return _invert(sorted(names), transitions)
-    return _double_paths(states, transitions)
-
-
-def _invert(names: list[str], transitions: DataFrame) -> DataFrame:
-    index = {name: position for position, name in enumerate(names)}
-    system = np.identity(len(names))
-    for source, target, chance in transitions.select("source", "target", "chance").collect():
-        system[index[source], index[target]] -= chance
-    visits = pa.table(
-        {
-            "source": pa.array([source for source in names for _ in names], pa.string()),
-            "target": pa.array(names * len(names), pa.string()),
-            "visits": np.linalg.inv(system).ravel(),
-        }
-    )
-    return transitions.sparkSession.createDataFrame(visits)
-
-
-def _double_paths(states: DataFrame, transitions: DataFrame) -> DataFrame:
-    """Sum the powers of the step matrix, doubling the length of the walks in each pass."""
-    visits = states.select(
-        F.col("state").alias("source"), F.col("state").alias("target"), F.lit(1.0).alias("visits")
-    )
-    leap = transitions.select("source", "target", F.col("chance").alias("visits"))
-    while (leap.agg(F.sum("visits")).first()[0] or 0.0) > NEGLIGIBLE_CHANCE:
-        visits = materialize(_add_up(visits.unionByName(_products(visits, leap))))
-        leap = materialize(_add_up(_products(leap, leap)))
-    return visits
-
-
-def _products(first: DataFrame, second: DataFrame) -> DataFrame:
-    joined = first.toDF("source", "via", "to_via").join(second.toDF("via", "target", "on"), "via")
-    return joined.select("source", "target", (F.col("to_via") * F.col("on")).alias("visits"))
-
-
-def _add_up(terms: DataFrame) -> DataFrame:
-    return terms.groupBy("source", "target").agg(F.sum("visits").alias("visits"))
+    columns = ("source", "target", "visits", "ongoing")
+    starts = states.select("state", "state", F.lit(1.0), F.lit(0.0)).toDF(*columns)
+    walks = starts.union(transitions.select("source", "target", F.lit(0.0), "chance"))
+    while walks.agg(total("ongoing")).first()[0] > NEGLIGIBLE_CHANCE:
+        onward = walks.where(F.col("ongoing") > 0).drop("visits").toDF("target", "end", "leap")
+        longer = walks.join(onward, "target").select(
+            "source", "end", *(F.col(name) * F.col("leap") for name in columns[2:])
+        )
+        terms = walks.withColumn("ongoing", F.lit(0.0)).union(longer)
+        summed = terms.groupBy(*columns[:2]).sum(*columns[2:])
+        walks = materialize(summed.toDF(*columns))
+    return walks.where(F.col("visits") > 0).drop("ongoing")

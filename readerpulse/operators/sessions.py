@@ -10,13 +10,11 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from readerpulse.functions.columns import least_row, salt
+from readerpulse.functions.columns import greatest_row, least_row
 from readerpulse.functions.dates import clock_slot
 from readerpulse.functions.traffic import VISIT_GAP
-from readerpulse.operators.joins import join_null_safe
-
-SESSION_SALTS = 4096
-GAPS_PER_SLICE = 8
+from readerpulse.operators.joins import join_null_safe, salt_heavy_keys, stack
+from readerpulse.sources.workspace import materialize
 
 
 def with_first_touch(
@@ -29,16 +27,12 @@ def with_first_touch(
     """Add values of each session's first row to all its rows.
 
     The first row is the least by ``order`` with nulls first, and ``carried`` maps some of those
-    columns to their new names. Null session keys equal each other. Rows are salted by
-    ``spread_by``, and a session's result is copied to just the salts that its rows use: a few
-    for an ordinary session, and thousands for a huge one.
+    columns to their new names. Null session keys equal each other. An ordinary session is joined
+    with one row, and a huge one is spread over tasks by ``spread_by``.
     """
-    salted = rows.withColumn("_salt", salt(SESSION_SALTS, spread_by))
-    firsts = salted.groupBy(*session).agg(
-        least_row(*order).alias("_first"), F.collect_set("_salt").alias("_salts")
-    )
-    values = [F.col("_first")[column].alias(name) for column, name in carried.items()]
-    copies = firsts.select(*session, *values, F.explode("_salts").alias("_salt"))
+    values = [least_row(*order)[column].alias(name) for column, name in carried.items()]
+    firsts = materialize(rows.groupBy(*session).agg(*values, F.count("*").alias("count")))
+    salted, copies = salt_heavy_keys(rows, firsts.drop("count"), firsts, session, spread_by)
     return join_null_safe(salted, copies, [*session, "_salt"]).drop("_salt")
 
 
@@ -47,18 +41,31 @@ def with_previous_event(
 ) -> DataFrame:
     """Add ``previous``: the value of the key's preceding event, if at most ``gap`` earlier.
 
-    A key's events are sorted in slices of a few gaps. Those near the end of a slice are also
-    sent to the next, where they serve only as predecessors.
+    The events are cut into even ranges of key, time and ``tie_break``, however they crowd. The
+    last event of a range is lent to the next, where it serves only as a predecessor.
     """
-    at = F.col(time)
-    own, reached = (clock_slot(moment, GAPS_PER_SLICE * gap) for moment in (at, at + gap))
-    in_order = Window.partitionBy(key, "_slice").orderBy(time, tie_break)
-    close = F.lag(at).over(in_order) + gap >= at
+    order = (key, time, tie_break)
+    ranged = materialize(
+        events.repartitionByRange(*order).withColumn("_range", F.spark_partition_id())
+    )
+    lent = (
+        ranged.groupBy("_range")
+        .agg(greatest_row(*dict.fromkeys([*order, value])).alias("last"))
+        .withColumn("_lent", F.lit(True))
+        .withColumn("_range", F.lead("_range").over(Window.orderBy("_range")))
+        .where(F.isnotnull("_range"))
+        .select("last.*", "_range", "_lent")
+    )
+    in_order = Window.partitionBy("_range").orderBy(*order)
+    same_key = F.lag(key).over(in_order).eqNullSafe(F.col(key))
+    close = same_key & (F.lag(time).over(in_order) + gap >= F.col(time))
+    tasks = int(events.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return (
-        events.withColumn("_slice", F.explode(F.sequence(own, reached)))
+        stack([ranged, lent])
+        .repartitionById(tasks, "_range")
         .withColumn("previous", F.when(close, F.lag(value).over(in_order)))
-        .where(F.col("_slice") == own)
-        .drop("_slice")
+        .where(F.isnull("_lent"))
+        .drop("_range", "_lent")
     )
 
 

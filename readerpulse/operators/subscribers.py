@@ -26,7 +26,11 @@ def tier(name: str = "tier", tiers: Mapping[str, str] = vocabulary.ENTITLEMENT_T
 
 
 def subscriber_views(
-    pageviews: DataFrame, entitlements: DataFrame, *kept: Column, by: Sequence[str] = ()
+    pageviews: DataFrame,
+    entitlements: DataFrame,
+    *kept: Column,
+    by: Sequence[str] = (),
+    product: str = vocabulary.PRODUCT,
 ) -> DataFrame:
     """The pageviews made under an entitlement, with their user and their ``by`` columns.
 
@@ -34,7 +38,7 @@ def subscriber_views(
     before the join, so copies neither multiply nor pile up in one task.
     """
     views = pageviews.select(*PAGEVIEW_KEY, "user_id", *by).distinct()
-    return views.join(entitled_views(entitlements, *kept), PAGEVIEW_KEY)
+    return views.join(entitled_views(entitlements, *kept, product=product), PAGEVIEW_KEY)
 
 
 def conversions(reader_activity: DataFrame) -> DataFrame:

@@ -13,6 +13,7 @@ from readerpulse.sources.workspace import materialize
 
 CHANNEL = "session_channel_2"
 TOUCH = ["date", "session_index", CHANNEL]
+SESSIONS_PER_STRETCH = 4096
 
 
 def _touches(pageviews: DataFrame) -> DataFrame:
@@ -66,27 +67,29 @@ def journey_steps(pageviews: DataFrame, reader_activity: DataFrame) -> DataFrame
     """Count the ``steps`` of all reader journeys from a ``source`` to a ``target`` channel.
 
     A null source is the start of a journey. A null target is its end, where ``converts`` says
-    whether the reader subscribed. Touches are ordered within each day first and the days are
-    then chained, so no task sorts more than one day of one user.
+    whether the reader subscribed. Touches are ordered within each stretch of a day's sessions
+    first and the stretches are then chained, so no task sorts all touches of a busy user.
     """
-    day = ["user_id", "date"]
-    in_day = Window.partitionBy(*day).orderBy("session_index", CHANNEL)
-    neighbours = {"before": F.lag(CHANNEL).over(in_day), "after": F.lead(CHANNEL).over(in_day)}
-    day_steps = (
+    stretch = ["user_id", "date", "stretch"]
+    within = Window.partitionBy(*stretch).orderBy("session_index", CHANNEL)
+    neighbours = {"before": F.lag(CHANNEL).over(within), "after": F.lead(CHANNEL).over(within)}
+    stretch_steps = (
         _touches(pageviews)
+        .withColumn("stretch", F.floor(F.col("session_index") / SESSIONS_PER_STRETCH))
         .withColumns(neighbours)
-        .groupBy(*day, "before", CHANNEL, F.isnull("after").alias("ends_day"))
+        .groupBy(*stretch, "before", CHANNEL, F.isnull("after").alias("ends_stretch"))
         .agg(F.count("*").alias("steps"))
         .join(conversions(reader_activity), "user_id", "left")
         .where(F.isnull("converted_on") | (F.col("date") < F.col("converted_on")))
     )
     user = Window.partitionBy("user_id")
-    earlier_days = user.orderBy(F.unix_date("date")).rangeBetween(Window.unboundedPreceding, -1)
-    carried_over = F.last(F.when(F.col("ends_day"), F.col(CHANNEL)), True).over(earlier_days)
-    steps = day_steps.withColumns(
+    place = F.dense_rank().over(user.orderBy("date", "stretch"))
+    earlier = user.orderBy("place").rangeBetween(Window.unboundedPreceding, -1)
+    carried_over = F.last(F.when(F.col("ends_stretch"), F.col(CHANNEL)), True).over(earlier)
+    steps = stretch_steps.withColumn("place", place).withColumns(
         {
             "before": F.coalesce("before", carried_over),
-            "ends_journey": F.col("ends_day") & (F.col("date") == F.max("date").over(user)),
+            "ends_journey": F.col("ends_stretch") & (F.col("place") == F.max("place").over(user)),
         }
     )
 

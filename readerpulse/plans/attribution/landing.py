@@ -1,11 +1,12 @@
 """Channels refined by the URL on which a session landed."""
 
+from collections.abc import Mapping
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from readerpulse import defaults
+from readerpulse import defaults, vocabulary
 from readerpulse.functions.columns import all_present, least_row, total
 from readerpulse.functions.dates import month_start
 from readerpulse.functions.periods import Period
@@ -22,9 +23,12 @@ AGENT_SESSION = ["agent_id", "session_index"]
 PAGE_INDEX = "agent_day_session_pageview_index"
 # The page index restarts at midnight and can tie, so further columns settle the order.
 LANDING_ORDER = [PAGE_INDEX, "date", "pageview_id"]
+PAIRS_PER_BLOCK = 10_000
 
 
-def _tracked_views(events: DataFrame) -> DataFrame:
+def _tracked_views(
+    events: DataFrame, campaigns: Mapping[str, str] = vocabulary.CAMPAIGN_CHANNELS
+) -> DataFrame:
     """One row per pageview, date and agent: its ``events``, ``clicks`` and ``campaign``.
 
     The campaign is that of the least URL. This is all that attribution needs of the events, so
@@ -36,7 +40,7 @@ def _tracked_views(events: DataFrame) -> DataFrame:
         .agg(
             F.count("*").alias("events"),
             F.sum(product_clicks()).alias("clicks"),
-            landing_channel(least_row("raw_url")["raw_url"]).alias("campaign"),
+            landing_channel(least_row("raw_url")["raw_url"], None, campaigns).alias("campaign"),
         )
     )
 
@@ -68,18 +72,21 @@ def channel_attribution(
     first_date: date = defaults.DEALS_FIRST_DAY,
     last_date: date = defaults.DEALS_LAST_DAY,
     channel: str | None = None,
+    app_pattern: str = vocabulary.SITE_APP_PATTERN,
+    campaigns: Mapping[str, str] = vocabulary.CAMPAIGN_CHANNELS,
 ) -> DataFrame:
     """Break a few days' views and clicks down by channel, with campaigns picked out.
 
     A pageview id's clicks count once for every pair of an event and a pageview row that has
     the id, so repeats inflate them; ``attribution_fanout_check`` shows by how much. With
     ``channel``, only the pageviews of that ``session_channel_2`` are broken down.
+    ``app_pattern`` picks the apps, and ``campaigns`` maps URL patterns to their channels.
     """
     inputs, days = Inputs(spark, data_dir), Period(first_date, last_date)
     pageviews = inputs.read(PAGEVIEWS, days)
     if channel is not None:
         pageviews = pageviews.where(F.col("session_channel_2") == channel)
-    tracked = _tracked_views(site_events(inputs.read(PAGE_EVENTS, days)))
+    tracked = _tracked_views(site_events(inputs.read(PAGE_EVENTS, days), app_pattern), campaigns)
     clicked = tracked.where(F.col("clicks") > 0)
     clicks = clicked.groupBy("pageview_id").agg(F.sum("clicks").alias("clicks"))
     return (
@@ -123,14 +130,31 @@ def channel_attribution_unique(
 def pageview_first_touch(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trace each tracked pageview back to the page and campaign that opened its session.
 
-    There is one row per pair of an event and a pageview row, repeats included.
+    There is one row per pair of an event and a pageview row, repeats included. Equal pairs
+    travel as blocks, which are spread over tasks and only then written out row by row.
     """
     inputs = Inputs(spark, data_dir)
-    events = site_events(inputs.read(PAGE_EVENTS)).withColumn("raw_url", F.col("url.raw"))
-    pairs = events.join(inputs.read(PAGEVIEWS), PAGEVIEW_KEY)
+    tracked = (
+        site_events(inputs.read(PAGE_EVENTS))
+        .groupBy(*PAGEVIEW_KEY, "agent_id", F.col("url.raw").alias("raw_url"))
+        .agg(F.count("*").alias("events"))
+    )
+    viewed = (
+        inputs.read(PAGEVIEWS)
+        .groupBy(*PAGEVIEW_KEY, "session_index", PAGE_INDEX, "session_channel_3")
+        .agg(F.count("*").alias("views"))
+    )
+    countdown = F.sequence(F.col("events") * F.col("views"), F.lit(1), F.lit(-PAIRS_PER_BLOCK))
+    blocks = materialize(
+        tracked.join(viewed, PAGEVIEW_KEY)
+        .withColumn("pairs_left", F.explode(countdown))
+        .withColumn("block", F.xxhash64("pageview_id", "pairs_left"))
+    )
     carried = {"pageview_id": "first_session_pv", "raw_url": "first_session_url"}
+    landed = with_first_touch(blocks, AGENT_SESSION, [*LANDING_ORDER, "raw_url"], carried, "block")
+    each_pair = F.explode(F.sequence(F.lit(1), F.least("pairs_left", F.lit(PAIRS_PER_BLOCK))))
     refined = landing_channel("first_session_url", F.col("session_channel_3"))
-    return with_first_touch(pairs, AGENT_SESSION, [*LANDING_ORDER, "raw_url"], carried).select(
+    return landed.withColumn("pair", each_pair).select(
         "date",
         "pageview_id",
         *AGENT_SESSION,

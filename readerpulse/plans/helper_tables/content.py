@@ -1,8 +1,11 @@
 """Lookups from pages to content types."""
 
+from collections.abc import Mapping, Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from readerpulse import vocabulary
 from readerpulse.functions.columns import all_present
 from readerpulse.operators.content import with_content_leaf, with_content_parents
 from readerpulse.sources.inputs import Inputs
@@ -10,13 +13,22 @@ from readerpulse.sources.schemas import PAGE_CATALOG
 from readerpulse.sources.stored import StoredTable
 
 
-def content_taxonomy(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+def content_taxonomy(
+    spark: SparkSession,
+    data_dir: str,
+    target: str | None = None,
+    overrides: Mapping[str, str] = vocabulary.LEAF_OVERRIDES,
+    groups: Mapping[str, Sequence[str]] = vocabulary.CONTENT_GROUPS,
+    families: Mapping[str, Sequence[str]] = vocabulary.CONTENT_FAMILIES,
+) -> DataFrame:
     """Build the three-level content type table, one row per id prefix and leaf type.
 
     A prefix can have several leaves, so facts should join ``page_content_types`` instead.
+    ``overrides`` maps id prefixes to leaves; ``groups`` and ``families`` list their children.
     """
-    pages = with_content_leaf(Inputs(spark, data_dir).read(PAGE_CATALOG))
-    taxonomy = with_content_parents(pages.select("cms_id", "content_type_3").distinct())
+    pages = with_content_leaf(Inputs(spark, data_dir).read(PAGE_CATALOG), overrides)
+    leaves = pages.select("cms_id", "content_type_3").distinct()
+    taxonomy = with_content_parents(leaves, groups, families)
     return StoredTable(spark, target).replace(taxonomy).orderBy("content_type_1", "content_type_2")
 
 

@@ -1,10 +1,13 @@
 """Loading raw page events into a clean table and a quarantine."""
 
+from datetime import date
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from readerpulse.functions.columns import salt, total
 from readerpulse.functions.dates import is_among, month_start
+from readerpulse.functions.periods import Period
 from readerpulse.functions.rules import first_match
 from readerpulse.functions.sketches import approx_distinct
 from readerpulse.sources.inputs import Inputs
@@ -15,9 +18,6 @@ from readerpulse.sources.workspace import materialize
 ACCEPTED = "accepted"
 REQUIRED_FIELDS = ("pageview_id", "agent_id", "source_app")
 EVENTS_PER_FILE = 500_000
-# A date is flooded when its copies exceed both this share of its events and this many rows.
-FLOOD_SHARE = 0.05
-FLOOD_ROWS = 10_000
 
 
 def event_status() -> Column:
@@ -27,10 +27,8 @@ def event_status() -> Column:
 
 
 def daily_volumes(events: DataFrame) -> DataFrame:
-    """One row per ``date``, with estimates of its distinct event ``ids`` and of its ``copies``."""
-    ids = approx_distinct("event_id")
-    days = events.groupBy("date").agg(ids.alias("ids"), (F.count("*") - ids).alias("copies"))
-    return materialize(days)
+    """One row per ``date``, with an estimate of its distinct event ``ids``."""
+    return materialize(events.groupBy("date").agg(approx_distinct("event_id").alias("ids")))
 
 
 def once_in_files(
@@ -38,31 +36,32 @@ def once_in_files(
 ) -> DataFrame:
     """The events without copies, grouped into the files to write.
 
-    Whole events are costly to shuffle, so one shuffle serves both ends: a date is cut into
-    files by event id, which also brings copies together. Only a flood of copies is dropped by
-    a shuffle of its own beforehand, since those of one event would all meet in one task.
+    Copies are merged before they are shuffled, so no number of them piles up in one task. A
+    date is then cut into files by event id.
     """
-    is_flooded = F.col("copies") > F.greatest(FLOOD_SHARE * F.col("ids"), F.lit(FLOOD_ROWS))
-    flooded, ids = volumes.agg(F.bool_or(is_flooded), total("ids")).first()
-    if flooded:
-        events = events.distinct()
+    ids = volumes.agg(total("ids")).first()[0]
     tasks = max(events.sparkSession.sparkContext.defaultParallelism, ids // events_per_file)
     file = salt(F.ceil(F.col("ids") / events_per_file), "event_id").alias("file")
-    filed = events.join(F.broadcast(volumes), "date").select(*events.columns, file)
-    return filed.repartition(tasks, "date", "file").distinct().drop("file")
+    filed = events.distinct().join(F.broadcast(volumes), "date").select(*events.columns, file)
+    return filed.repartition(tasks, "date", "file").drop("file")
 
 
 def page_events_load(
-    spark: SparkSession, data_dir: str, target: str | None = None, quarantine: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    target: str | None = None,
+    quarantine: str | None = None,
+    days: tuple[date, date] | None = None,
 ) -> DataFrame:
     """Store each usable page event once, by date of receipt, and quarantine the others.
 
     A load replaces the dates that it holds in both tables and leaves other dates alone. The
     quarantine is sparse, so it is partitioned by month; it lies beside ``target`` unless
-    given. Returns the stored events and interactions per date and status.
+    given. ``days`` limits the load to a first and last date of receipt. Returns the stored
+    events and interactions per date and status.
     """
     derived = {"date": F.to_date("_pt"), "status": event_status()}
-    events = Inputs(spark, data_dir).read(PAGE_EVENTS).withColumns(derived)
+    events = Inputs(spark, data_dir).read(PAGE_EVENTS, days and Period(*days)).withColumns(derived)
     usable = F.col("status") == ACCEPTED
     volumes = daily_volumes(events)
     dates = distinct_dates(volumes, "date")

@@ -1,14 +1,15 @@
 """Keeping stored tables current as nightly pageview loads bring late and restated rows."""
 
+import json
 from collections.abc import Sequence
-from datetime import datetime, timedelta
+from datetime import date, datetime, timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from readerpulse import defaults
-from readerpulse.functions.columns import all_present
-from readerpulse.functions.dates import is_among, moment, month_start, week_end
+from readerpulse.functions.columns import all_present, greatest_row
+from readerpulse.functions.dates import is_among, moment, week_end
 from readerpulse.operators.joins import join_null_safe
 from readerpulse.operators.keys import greatest_per_key
 from readerpulse.operators.subscribers import PAGEVIEW_KEY
@@ -27,7 +28,8 @@ PRECEDENCE = (
     "session_index",
     "agent_day_session_pageview_index",
 )
-CURRENT_SCHEMA = f"{PAGEVIEWS.ddl}, month_start date"
+CURRENT_SCHEMA = f"{PAGEVIEWS.ddl}, week_end date"
+INSTANT = timedelta(microseconds=1)
 
 WEEK_CHANNEL = ["week_end", "session_channel_2"]
 WEEKLY_USERS_SCHEMA = """
@@ -44,18 +46,18 @@ def loaded_between(start: datetime | None, before: datetime | None) -> Column:
 
 
 def merge_pageviews(batch: DataFrame, current: StoredTable, quarantine: StoredTable) -> None:
-    """Merge one load into the current table, rewriting only the months that it touches."""
+    """Merge one load into the current table, rewriting only the weeks that it touches."""
     has_key = all_present(*PAGEVIEW_KEY)
     keyed = batch.where(has_key)
 
-    def by_month(rows: DataFrame) -> DataFrame:
-        return rows.withColumn("month_start", month_start("date"))
+    def by_week(rows: DataFrame) -> DataFrame:
+        return rows.withColumn("week_end", week_end("date"))
 
     def keep_winners(stored: DataFrame) -> DataFrame:
-        rivals = stored.drop("month_start").unionByName(keyed)
-        return by_month(greatest_per_key(rivals, PAGEVIEW_KEY, PRECEDENCE))
+        rivals = stored.drop("week_end").unionByName(keyed)
+        return by_week(greatest_per_key(rivals, PAGEVIEW_KEY, PRECEDENCE))
 
-    current.merge(CURRENT_SCHEMA, distinct_dates(by_month(keyed), "month_start"), keep_winners)
+    current.merge(CURRENT_SCHEMA, distinct_dates(by_week(keyed), "week_end"), keep_winners)
     quarantine.append(batch.where(~has_key).distinct().subtract(quarantine.read(batch.schema)))
 
 
@@ -73,11 +75,11 @@ def pageviews_upsert(
     lies beside ``target`` unless given. Returns the whole current table.
     """
     pageviews = Inputs(spark, data_dir).read(PAGEVIEWS)
-    current = StoredTable(spark, target, "month_start")
+    current = StoredTable(spark, target, "week_end")
     set_aside = StoredTable(spark, quarantine or f"{current.path}_quarantine")
     for start, before in loads:
         merge_pageviews(pageviews.where(loaded_between(start, before)), current, set_aside)
-    return current.read(CURRENT_SCHEMA).drop("month_start")
+    return current.read(CURRENT_SCHEMA).drop("week_end")
 
 
 def refresh_weekly_users(
@@ -86,17 +88,25 @@ def refresh_weekly_users(
     """Recount the weeks touched by rows loaded since the last refresh and before the cutoff.
 
     The load time reached is recorded after the counts, so a stopped refresh is done again.
+    Without a cutoff the latest load may still be landing, so its rows per week are recorded
+    too, and the next refresh also recounts the weeks in which they have grown.
     """
     spark = pageviews.sparkSession
     progress = StoredTable(spark, f"{counts.path}/_progress/loads")
-    marks = progress.read("loaded_before timestamp_ntz")
-    reached = marks.agg(F.max("loaded_before")).first()[0]
+    marks = progress.read("loaded_before timestamp_ntz, open_rows bigint, open_load string")
+    reached, _, open_load = marks.agg(greatest_row(*marks.columns)).first()[0] or (None,) * 3
 
     dated = pageviews.where(all_present("date")).withColumn("week_end", week_end("date"))
     arrived = dated.where(loaded_between(reached, loaded_before))
     latest_load = dict(arrived.groupBy("week_end").agg(F.max("loaded_at")).collect())
+    if open_load and (loaded_before is None or loaded_before >= reached):
+        then, now = json.loads(open_load), _rows_per_week(dated, reached - INSTANT)
+        grown = [date.fromisoformat(week) for week in now if now[week] != then.get(week)]
+        latest_load = dict.fromkeys(grown, reached - INSTANT) | latest_load
+    landed = {}
     if latest_load:
-        loaded_before = loaded_before or max(latest_load.values()) + timedelta(microseconds=1)
+        loaded_before = loaded_before or max(latest_load.values()) + INSTANT
+        landed = _rows_per_week(dated, loaded_before - INSTANT)
         weeks = sorted(latest_load)
         recounted = (
             dated.where(loaded_between(None, loaded_before))
@@ -114,8 +124,18 @@ def refresh_weekly_users(
             return join_null_safe(recounted, published, WEEK_CHANNEL, "left")
 
         counts.merge(WEEKLY_USERS_SCHEMA, weeks, with_first_count)
-    if loaded_before is not None and (reached is None or loaded_before > reached):
-        progress.append(spark.range(1).select(moment(loaded_before).alias("loaded_before")))
+    if latest_load or (loaded_before is not None and (reached is None or loaded_before > reached)):
+        mark = spark.range(1).select(
+            moment(loaded_before),
+            F.lit(sum(landed.values())).cast("long"),
+            F.lit(json.dumps(landed) if landed else None).cast("string"),
+        )
+        progress.append(mark.toDF(*marks.columns))
+
+
+def _rows_per_week(dated: DataFrame, load: datetime) -> dict[str, int]:
+    counts = dated.where(F.col("loaded_at") == moment(load)).groupBy("week_end").count()
+    return {str(week): rows for week, rows in counts.collect()}
 
 
 def weekly_users_late_refresh(

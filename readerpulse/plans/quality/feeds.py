@@ -1,5 +1,7 @@
 """Faults in a feed that silently take rows out of the reports."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -8,6 +10,7 @@ from readerpulse.operators.joins import stack
 from readerpulse.operators.series import days_back, fill_gaps
 from readerpulse.sources import schemas
 from readerpulse.sources.inputs import Inputs
+from readerpulse.sources.workspace import materialize
 
 # The columns whose values the reports compare with fixed labels or group by.
 LABEL_COLUMNS = {
@@ -55,11 +58,15 @@ def label_variants(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def daily_source_volumes(spark: SparkSession, data_dir: str) -> DataFrame:
+def daily_source_volumes(
+    spark: SparkSession, data_dir: str, as_of: date | None = None
+) -> DataFrame:
     """Count each dated source's rows per day, and flag the days that fall far short.
 
     A day is measured against the median of the same weekday in the eight weeks before. A short
     day in one source points to a lost load, and in all of them to an outage of the site.
+    Every source is followed through ``as_of``, by default the latest date in any of them, so a
+    feed that has stopped shows as days without rows.
     """
     inputs = Inputs(spark, data_dir)
     days = stack(
@@ -72,10 +79,11 @@ def daily_source_volumes(spark: SparkSession, data_dir: str) -> DataFrame:
     baseline = days_back(["table_name", F.dayofweek("date")], "date", 7 * BASELINE_WEEKS, 7)
     rows, usual = F.col("row_count"), F.col("usual_rows")
     least_expected = F.least(SHORT_SHARE * usual, usual - NOISE_DEVIATIONS * F.sqrt(usual))
+    counts = materialize(days.groupBy("table_name", "date").agg(F.count("*").alias("row_count")))
+    as_of = as_of or counts.agg(F.max("date")).first()[0]
     return (
-        days.groupBy("table_name", "date")
-        .agg(F.count("*").alias("row_count"))
-        .transform(fill_gaps, ["table_name"], "date", "row_count")
+        counts.where(F.col("date") <= F.lit(as_of))
+        .transform(fill_gaps, ["table_name"], "date", "row_count", until=as_of)
         .withColumn("usual_rows", F.percentile(rows, 0.5).over(baseline))
         .withColumn("is_short", (rows < least_expected).eqNullSafe(True))
     )

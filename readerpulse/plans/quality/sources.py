@@ -20,8 +20,9 @@ AGREEMENT_DIVISOR = 1000
 def _key_profile(rows: DataFrame, table: schemas.SourceTable) -> DataFrame:
     """One row per key, with its number of ``rows`` and of different ``versions`` among them."""
     if table is schemas.PAGE_EVENTS:
-        # The collector's id stands for the whole row, so URLs and interactions need not be read.
-        rows = rows.select("event_id", *table.key)
+        # Long URLs and interaction lists are compared in full, but shuffled as one digest.
+        nested = F.to_json(F.struct("url", "interactions"), {"ignoreNullFields": "false"})
+        rows = rows.withColumn("nested", F.unhex(F.sha2(nested, 256))).drop("url", "interactions")
     return (
         rows.groupBy(*rows.columns)
         .agg(F.count("*").alias("copies"))

@@ -9,7 +9,8 @@ WITH dated (table_name, date) AS (
     UNION ALL SELECT 'subscriber_snapshots', snapshot_date FROM subscriber_snapshots
 ),
 calendar AS (
-    SELECT table_name, unnest(generate_series(min(date), max(date), INTERVAL 1 DAY))::DATE AS day
+    SELECT table_name,
+        unnest(generate_series(min(date), (SELECT max(date) FROM dated), INTERVAL 1 DAY))::DATE AS day
     FROM dated
     GROUP BY table_name
 ),

@@ -9,9 +9,8 @@ from readerpulse import defaults
 from readerpulse.functions.columns import all_present
 from readerpulse.functions.dates import DAYS_IN_52_WEEKS, week_end
 from readerpulse.functions.periods import Period, follows_complete_week
-from readerpulse.functions.sketches import sketch_of
-from readerpulse.operators.joins import join_salted
-from readerpulse.operators.segments import count_segments, estimate_users, sketch_segments
+from readerpulse.operators.joins import join_salted, possible_matches
+from readerpulse.operators.segments import count_segments
 from readerpulse.operators.series import value_days_earlier
 from readerpulse.plans.weekly.history import SEGMENT, SEGMENT_TOTALS, weekly_history
 from readerpulse.sources.inputs import Inputs
@@ -41,27 +40,6 @@ def typed_views(user_types: DataFrame, pageviews: DataFrame, own_dates: bool) ->
     return join_salted(statuses.distinct(), channels, "pageview_id", spread_by="user_id")
 
 
-def _weekly_users(
-    user_types: DataFrame, pageviews: DataFrame, own_dates: bool, exact: bool
-) -> DataFrame:
-    """The ``users`` of the typed views per week and segment.
-
-    For the estimate, a pageview id's users are sketched before the join, so that even a
-    placeholder id enters it with one row per type.
-    """
-    if exact:
-        views = typed_views(user_types, pageviews, own_dates)
-        return count_segments(views, ["week_end"], SEGMENT_TOTALS, exact)
-    statuses, channels = _sides(user_types, pageviews, own_dates)
-    views = (
-        statuses.groupBy(*statuses.drop("user_id").columns)
-        .agg(sketch_of("user_id").alias("sketch"))
-        .join(channels, "pageview_id", "left")
-    )
-    merged = F.hll_union_agg("sketch")
-    return estimate_users(sketch_segments(views, ["week_end"], SEGMENT_TOTALS, merged))
-
-
 def weekly_active_users_report(
     spark: SparkSession,
     data_dir: str,
@@ -76,13 +54,15 @@ def weekly_active_users_report(
     missing form a null week at the start of the all-channel series, where they stay visible;
     ``own_dates`` counts them in their own week instead.
 
-    A status matches a pageview of any date, so all pageviews are read. Where the two tables are
-    known to date a view at most ``match_days`` apart, saying so spares reading the older years.
+    A status matches a pageview of any date, so all pageviews are read, and those that no status
+    can match are filtered out before the shuffle. Where the two tables are known to date a view
+    at most ``match_days`` apart, saying so spares reading the older years.
     """
     inputs, lookback = Inputs(spark, data_dir), Period.before(run_date)
     statuses = inputs.read(USER_TYPES, lookback).where(F.lit(follows_complete_week(run_date)))
     pageviews = inputs.read(PAGEVIEWS, None if match_days is None else lookback.widened(match_days))
-    return weekly_history(_weekly_users(statuses, pageviews, own_dates, exact))
+    views = typed_views(statuses, possible_matches(pageviews, statuses, "pageview_id"), own_dates)
+    return weekly_history(count_segments(views, ["week_end"], SEGMENT_TOTALS, exact))
 
 
 def weekly_active_users_exact(

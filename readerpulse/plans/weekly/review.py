@@ -1,6 +1,6 @@
 """The business's main figures week by week."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from readerpulse import vocabulary
@@ -15,13 +15,18 @@ from readerpulse.sources.inputs import Inputs
 
 
 def _per_week(facts: DataFrame, **metrics: Column) -> DataFrame:
-    """One row per week and metric that has a ``value``."""
+    """One row per week and metric that has a ``value``, and whether the week ``is_partial``."""
     doubles = {name: metric.cast("double") for name, metric in metrics.items()}
+    series = Window.partitionBy("metric")
+    partial = (F.min("first_day").over(series) > F.date_sub("week_end", 6)) | (
+        F.max("last_day").over(series) < F.col("week_end")
+    )
     return (
         facts.where(all_present("date"))
         .groupBy(week_end("date").alias("week_end"))
-        .agg(*named(doubles))
-        .unpivot("week_end", list(metrics), "metric", "value")
+        .agg(F.min("date").alias("first_day"), F.max("date").alias("last_day"), *named(doubles))
+        .unpivot(["week_end", "first_day", "last_day"], list(metrics), "metric", "value")
+        .select("week_end", "metric", "value", partial.alias("is_partial"))
         .where(all_present("value"))
     )
 
@@ -30,18 +35,25 @@ def weekly_business_review(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the scorecard's traffic and revenue metrics per week, each placed in its history.
 
     Every value stands beside the week before, the same week a year earlier, and the floor and
-    ceiling of its 13 weeks, so that a review need not wait for the month to close.
+    ceiling of its 13 weeks, so that a review need not wait for the month to close. A week
+    in which its source begins or ends is partial: it gets no label and is part of no band.
     """
     inputs = Inputs(spark, data_dir)
     logged_in = F.when(F.col("reader_type") != vocabulary.ANONYMOUS, F.col("user_id"))
     clicks, earnings = F.sum("num_pclicks"), F.sum("affiliate_earnings")
+    readers, views = F.count_distinct("user_id"), F.count_distinct("pageview_id")
+    sessions = F.count_distinct(joined_session_key("user_id", "session_index"))
+    searched = (F.col("session_channel_1") == "Search") & (F.col("content_type_1") == "Review")
+    search_sums = (F.sum(F.when(searched, F.col(name))) for name in ("num_pclicks", "num_pv"))
     values = stack(
         [
             _per_week(
                 inputs.read(schemas.PAGEVIEWS),
-                readers=F.count_distinct("user_id"),
-                pv=F.count_distinct("pageview_id"),
-                sessions=F.count_distinct(joined_session_key("user_id", "session_index")),
+                readers=readers,
+                pv=views,
+                sessions=sessions,
+                sessions_per_reader=ratio(sessions, readers),
+                pages_per_session=ratio(views, sessions),
             ),
             _per_week(
                 inputs.read(schemas.READER_ACTIVITY), logged_in_users=F.count_distinct(logged_in)
@@ -50,6 +62,7 @@ def weekly_business_review(spark: SparkSession, data_dir: str) -> DataFrame:
                 inputs.read(schemas.PAGE_CTR),
                 pclicks=clicks,
                 total_ctr=ratio(clicks, F.sum("num_pv")),
+                search_review_ctr=ratio(*search_sums),
             ),
             _per_week(
                 inputs.read(schemas.PAGE_EARNINGS),
@@ -58,13 +71,14 @@ def weekly_business_review(spark: SparkSession, data_dir: str) -> DataFrame:
             ),
         ]
     )
-    band = Band.of(quartiles("value").over(history_weeks(["metric"], "week_end")))
+    whole, history = ~F.col("is_partial"), history_weeks(["metric"], "week_end")
+    band = Band.of(quartiles(F.when(whole, F.col("value"))).over(history))
     return values.withColumns(
         {
             "prior_week": value_days_earlier("value", ["metric"], "week_end", 7),
             "prior_year": value_days_earlier("value", ["metric"], "week_end", DAYS_IN_52_WEEKS),
             "past_90_floor": band.floor,
             "past_90_ceiling": band.ceiling,
-            "movement": band.movement("value"),
+            "movement": F.when(whole, band.movement("value")),
         }
     )

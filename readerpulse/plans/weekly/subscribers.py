@@ -1,5 +1,6 @@
 """Weekly active subscribers by entitlement tier and channel."""
 
+from collections.abc import Mapping
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -28,26 +29,34 @@ def published_weeks(run_date: date) -> list[date]:
     return [yesterday(run_date)] if follows_complete_week(run_date) else []
 
 
-def subscriber_history(inputs: Inputs, run_date: date, exact: bool) -> DataFrame:
+def subscriber_history(
+    inputs: Inputs,
+    run_date: date,
+    exact: bool,
+    product: str = vocabulary.PRODUCT,
+    tiers: Mapping[str, str] = vocabulary.ENTITLEMENT_TIERS,
+) -> DataFrame:
     """The latest week of each subscriber segment, once per week of its history.
 
     A run sees the pageviews dated, and the entitlements ingested, in its own 13 weeks.
     """
     lookback = Period.before(run_date)
     pageviews, entitlements = inputs.read(PAGEVIEWS, lookback), inputs.read(ENTITLEMENTS, lookback)
-    views = subscriber_views(pageviews, entitlements, tier("user_type"), by=["session_channel_2"])
+    views = subscriber_views(
+        pageviews, entitlements, tier("user_type", tiers), by=["session_channel_2"], product=product
+    )
     weekly = views.withColumn("week_end", week_end("date"))
     history = weekly_history(count_segments(weekly, ["week_end"], SEGMENT_TOTALS, exact))
     return history.where(F.col("week_end").isin(published_weeks(run_date)))
 
 
 def store_subscriber_history(
-    inputs: Inputs, run_date: date, history: StoredTable, exact: bool
+    inputs: Inputs, run_date: date, history: StoredTable, exact: bool, **rules
 ) -> None:
     """Add or replace the run's week in the history table. Off Mondays, only check the inputs."""
     inputs.check(ENTITLEMENTS, PAGEVIEWS)
     if weeks := published_weeks(run_date):
-        history.replace_partitions(subscriber_history(inputs, run_date, exact), weeks)
+        history.replace_partitions(subscriber_history(inputs, run_date, exact, **rules), weeks)
 
 
 def subscriber_wau_report(
@@ -56,14 +65,17 @@ def subscriber_wau_report(
     run_date: date = defaults.RUN_DATE,
     target: str | None = None,
     exact: bool = False,
+    product: str = vocabulary.PRODUCT,
+    tiers: Mapping[str, str] = vocabulary.ENTITLEMENT_TIERS,
 ) -> DataFrame:
     """Record how many subscribers of each tier came through each channel in the past week.
 
     The week becomes one partition of the history table at ``target``. Other weeks stay as they
-    are, and a run on any day but Monday writes and returns nothing.
+    are, and a run on any day but Monday writes and returns nothing. Subscribers are those
+    entitled to ``product``, and ``tiers`` maps their entitlement categories to tiers.
     """
-    history = weekly_table(spark, target)
-    store_subscriber_history(Inputs(spark, data_dir), run_date, history, exact)
+    inputs, history = Inputs(spark, data_dir), weekly_table(spark, target)
+    store_subscriber_history(inputs, run_date, history, exact, product=product, tiers=tiers)
     return history.read_partitions(HISTORY_SCHEMA, published_weeks(run_date))
 
 

@@ -1,7 +1,5 @@
 """Putting tables together: joins, unnesting and stacking."""
 
-from datetime import date
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -73,8 +71,8 @@ def prior_year_metrics(
     spark: SparkSession, data_dir: str, year: int = defaults.RUN_DATE.year
 ) -> DataFrame:
     """Give the metrics of the year before ``year``, moved forward to line up with its months."""
-    year_before = Period(date(year - 1, 1, 1), date(year - 1, 12, 31))
-    return scenario_rows(monthly_metrics(Inputs(spark, data_dir), year_before), year)
+    metrics = monthly_metrics(Inputs(spark, data_dir), Period.fiscal_years(year - 1, year - 1))
+    return scenario_rows(metrics.where(F.col("year") == year - 1), year)
 
 
 def full_year_scorecard(
@@ -82,4 +80,5 @@ def full_year_scorecard(
 ) -> DataFrame:
     """Stack all scenarios of a finished year, December included, which no monthly run shows."""
     inputs = Inputs(spark, data_dir)
-    return scorecard(monthly_metrics(inputs), inputs.read(schemas.FORECAST), year)
+    metrics = monthly_metrics(inputs, Period.fiscal_years(year - 1, year))
+    return scorecard(metrics, inputs.read(schemas.FORECAST), year)

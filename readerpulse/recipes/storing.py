@@ -3,12 +3,13 @@
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from readerpulse import defaults
 from readerpulse.functions.periods import Period, last_complete_week
 from readerpulse.recipes.deriving import earnings_months
-from readerpulse.recipes.totals import lifetime_page_ctr, weekly_channel_users
+from readerpulse.recipes.totals import count_channel_weeks, lifetime_page_ctr
+from readerpulse.sources.inputs import Inputs
+from readerpulse.sources.schemas import PAGEVIEWS
 from readerpulse.sources.stored import Layout, StoredTable
 
 
@@ -31,8 +32,8 @@ def store_channel_weeks(
     target: str | None = None,
 ) -> DataFrame:
     """Add or replace the latest 13 whole weeks in a table of channel users, keeping older ones."""
-    weeks = Period.ending_on(last_complete_week(run_date)).sundays()
-    users = weekly_channel_users(spark, data_dir)
+    weeks = Period.ending_on(last_complete_week(run_date))
+    users = count_channel_weeks(Inputs(spark, data_dir).read(PAGEVIEWS, weeks))
     table = StoredTable(spark, target, "week_end", Layout.SUMMARY)
-    table.replace_partitions(users.where(F.col("week_end").isin(weeks)), weeks)
+    table.replace_partitions(users, weeks.sundays())
     return table.read(users.schema)

@@ -31,8 +31,12 @@ def lifetime_page_ctr(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def weekly_channel_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count each channel's distinct users per week, exactly."""
-    pageviews = Inputs(spark, data_dir).read(schemas.PAGEVIEWS).where(all_present("date"))
-    weeks = pageviews.groupBy("session_channel_2", week_end("date").alias("week_end"))
+    return count_channel_weeks(Inputs(spark, data_dir).read(schemas.PAGEVIEWS))
+
+
+def count_channel_weeks(pageviews: DataFrame) -> DataFrame:
+    dated = pageviews.where(all_present("date"))
+    weeks = dated.groupBy("session_channel_2", week_end("date").alias("week_end"))
     return weeks.agg(F.count_distinct("user_id").alias("users"))
 
 

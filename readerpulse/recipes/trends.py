@@ -1,6 +1,6 @@
 """Comparing periods: changes, trailing history, bands and the year to date."""
 
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -9,13 +9,18 @@ from readerpulse import defaults
 from readerpulse.functions.bands import Band, quartiles
 from readerpulse.functions.columns import all_present
 from readerpulse.functions.dates import week_end, year_and_month
-from readerpulse.functions.periods import yesterday
+from readerpulse.functions.periods import Period, yesterday
 from readerpulse.functions.year_to_date import ytd_mean, ytd_ratio, ytd_sum
 from readerpulse.operators import series
 from readerpulse.operators.sessions import with_first_touch
-from readerpulse.recipes.totals import monthly_channel_clicks, weekly_channel_users
+from readerpulse.recipes.totals import (
+    count_channel_weeks,
+    monthly_channel_clicks,
+    weekly_channel_users,
+)
 from readerpulse.sources import schemas
 from readerpulse.sources.inputs import Inputs
+from readerpulse.sources.stored import distinct_dates
 
 CHANNEL = ["session_channel_2"]
 
@@ -29,8 +34,17 @@ def weekly_channel_change(spark: SparkSession, data_dir: str) -> DataFrame:
 def latest_channel_change(
     spark: SparkSession, data_dir: str, run_date: date = defaults.RUN_DATE
 ) -> DataFrame:
-    """Give each channel's change in the week that ended the day before the run."""
-    return weekly_channel_change(spark, data_dir).where(F.col("week_end") == yesterday(run_date))
+    """Give each channel's change in the week that ended the day before the run.
+
+    Channels and dates alone tell which week precedes it, so users are counted only in those.
+    """
+    pageviews, latest = Inputs(spark, data_dir).read(schemas.PAGEVIEWS), yesterday(run_date)
+    earlier = pageviews.where(F.col("date") <= latest - timedelta(7)).groupBy(*CHANNEL)
+    weeks = [*distinct_dates(earlier.agg(week_end(F.max("date")).alias("week")), "week"), latest]
+    needed = pageviews.where(Period(weeks[0] - timedelta(6), latest).contains("date"))
+    counts = count_channel_weeks(needed.where(week_end("date").isin(weeks)))
+    changes = series.with_period_change(counts, CHANNEL, "week_end", "users")
+    return changes.where(F.col("week_end") == latest)
 
 
 def numbered_channel_weeks(spark: SparkSession, data_dir: str) -> DataFrame:

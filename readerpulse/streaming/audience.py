@@ -9,14 +9,17 @@ from readerpulse.functions.columns import all_present, least_row
 from readerpulse.functions.dates import is_among, month_start, week_end
 from readerpulse.functions.rules import covers_product
 from readerpulse.functions.sketches import approx_distinct
+from readerpulse.operators.joins import join_null_safe
 from readerpulse.operators.segments import with_totals
 from readerpulse.operators.series import history_weeks
 from readerpulse.operators.subscribers import PAGEVIEW_KEY, tier
 from readerpulse.sources.inputs import Inputs
 from readerpulse.sources.schemas import ENTITLEMENTS, PAGEVIEWS, USER_TYPES
 from readerpulse.sources.stored import Layout, StoredTable, distinct_dates
+from readerpulse.sources.workspace import cached
 from readerpulse.streaming.runner import apply_changes, first_sightings, mirror
 
+TIER_WEEK = ["week_end", "tier", "month_start"]
 SUBSCRIBERS_SCHEMA = """
     week_end date, tier string, subscribers bigint, num_pv bigint, month_start date
 """
@@ -49,18 +52,16 @@ def stream_weekly_active_users(
     return table.read(counts.schema)
 
 
-def _count_matches(sides: DataFrame) -> DataFrame:
-    """Subscribers and pageviews per week and tier, from stacked rows of both streams."""
+def _members(sides: DataFrame) -> DataFrame:
+    """The distinct users and pageviews per week and tier, from stacked rows of both streams."""
     viewers = sides.where("viewed").select(*PAGEVIEW_KEY, "week_end", "month_start", "user_id")
     tiers = sides.where(~F.col("viewed")).select(*PAGEVIEW_KEY, "tier").distinct()
     return (
         viewers.distinct()
         .join(tiers, PAGEVIEW_KEY)
-        .groupBy("week_end", "tier", "month_start")
-        .agg(
-            F.count_distinct("user_id").alias("subscribers"),
-            F.count_distinct("pageview_id").alias("num_pv"),
-        )
+        .unpivot(TIER_WEEK, ["user_id", "pageview_id"], "kind", "member")
+        .where(all_present("member"))
+        .distinct()
     )
 
 
@@ -74,9 +75,9 @@ def stream_subscriber_activity(
     """Maintain weekly subscriber counts per tier from two streams that arrive apart.
 
     Either side may come first, by any delay, so no row can ever be let go. The join's keys are
-    therefore kept in a partitioned table beside the target and not in stream state, and each
-    batch recounts just the weeks that it touches. The counts are of distinct values, so rows
-    that a replay stores twice change nothing.
+    therefore kept in a partitioned table beside the target and not in stream state. A batch
+    joins only its own pageview ids, and adds the users and pageviews that no other batch has
+    counted, so a replay changes nothing.
     """
     inputs = Inputs(spark, data_dir)
     pageviews = inputs.stream(PAGEVIEWS, files_per_batch)
@@ -92,16 +93,24 @@ def stream_subscriber_activity(
     )
     table = StoredTable(spark, target, "month_start", Layout.SUMMARY)
     arrived = StoredTable(spark, f"{table.path}_arrived", "month_start")
+    counted = StoredTable(spark, f"{table.path}_counted", "month_start")
 
-    def recount(batch: DataFrame, _: str) -> None:
-        weeks = distinct_dates(batch, "week_end")
-        months = {week.replace(day=1) for week in weeks}
+    def count_new(batch: DataFrame, name: str) -> None:
+        days, months = (distinct_dates(batch, column) for column in ("date", "month_start"))
         arrived.append(batch)
-        touched = is_among("week_end", weeks)
-        counts = _count_matches(arrived.read_partitions(batch.schema, months).where(touched))
-        table.replace_where(counts, touched, months)
-
-    apply_changes(sides, table, recount, poll_seconds)
+        nearby = arrived.read_partitions(batch.schema, months).where(is_among("date", days))
+        members = _members(nearby.join(batch.select(*PAGEVIEW_KEY), PAGEVIEW_KEY, "left_semi"))
+        noted = members.withColumn("batch", F.lit(name))
+        earlier = counted.read_partitions(noted.schema, months).where(F.col("batch") != name)
+        with cached(join_null_safe(noted, earlier, members.columns, "left_anti")) as new:
+            more = new.groupBy(*TIER_WEEK).agg(
+                F.count_if(F.col("kind") == "user_id").alias("subscribers"),
+                F.count_if(F.col("kind") == "pageview_id").alias("num_pv"),
+            )
+            table.add(more, ["week_end", "tier"], name)
+            counted.append(new)
+
+    apply_changes(sides, table, count_new, poll_seconds)
     return table.read(SUBSCRIBERS_SCHEMA).drop("month_start")
 
 
@@ -114,8 +123,8 @@ def stream_session_first_touch(
 ) -> DataFrame:
     """Maintain how each session began, revising it if its true start turns up later.
 
-    A session is stored under the month of its last day. Its state remembers all its months, one
-    of which holds the row to replace.
+    A session is stored under the week of its last day. Its state remembers all its weeks, one of
+    which holds the row to replace, so a batch rewrites only the weeks of its own sessions.
     """
     session = ["user_id", "session_index"]
     order = ["date", "agent_day_session_pageview_index", "pageview_id", "session_channel_3"]
@@ -127,7 +136,7 @@ def stream_session_first_touch(
         .agg(
             least_row(*order, nulls_last=True).alias("first"),
             F.max("date").alias("last_date"),
-            F.collect_set(month_start("date")).alias("months"),
+            F.collect_set(week_end("date")).alias("weeks"),
         )
         .select(
             *session,
@@ -135,18 +144,18 @@ def stream_session_first_touch(
             F.col("first.pageview_id").alias("first_session_pv"),
             F.col("first.session_channel_3").alias("landing_channel"),
             "last_date",
-            month_start("last_date").alias("last_month"),
-            "months",
+            week_end("last_date").alias("last_week"),
+            "weeks",
         )
     )
-    table = StoredTable(spark, target, "last_month")
+    table = StoredTable(spark, target, "last_week")
 
     def upsert(changed: DataFrame, _: str) -> None:
-        months = distinct_dates(changed.select(F.explode("months").alias("month")), "month")
-        table.upsert(changed.drop("months"), session, months)
+        weeks = distinct_dates(changed.select(F.explode("weeks").alias("week")), "week")
+        table.upsert(changed.drop("weeks"), session, weeks)
 
     apply_changes(sessions, table, upsert, poll_seconds)
-    return table.read(sessions.drop("months").schema).drop("last_month")
+    return table.read(sessions.drop("weeks").schema).drop("last_week")
 
 
 def weekday_movement(daily_users: DataFrame) -> DataFrame:

@@ -13,13 +13,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from readerpulse.functions.columns import all_present
-from readerpulse.functions.dates import month_start
+from readerpulse.functions.dates import month_start, week_end
 from readerpulse.functions.traffic import VISIT_GAP, is_product_click, product_clicks
 from readerpulse.operators.events import flat_interactions, site_events
 from readerpulse.operators.sessions import merge_visits, visit_fragments
 from readerpulse.sources.inputs import Inputs
 from readerpulse.sources.schemas import PAGE_EVENTS
-from readerpulse.sources.stored import Layout, StoredTable
+from readerpulse.sources.stored import Layout, StoredTable, distinct_dates
 from readerpulse.sources.workspace import cached
 from readerpulse.streaming.runner import apply_changes
 
@@ -30,7 +30,7 @@ WINDOWS_SCHEMA = """
 """
 VISITS_SCHEMA = """
     agent_id string, visit_start timestamp_ntz, visit_end timestamp_ntz, event_count bigint,
-    end_month date
+    end_week date
 """
 
 
@@ -130,28 +130,32 @@ def stream_hourly_product_clicks(
 
 
 def extend_visits(visits: StoredTable, events: DataFrame, batch: str) -> None:
-    """Merge new events into the stored visits, which are partitioned by the month they end in.
+    """Merge new events into the stored visits, which are partitioned by the week they end in.
 
-    A visit that ended more than the gap before the earliest new event cannot change, so older
-    months are not read. In the others, only the agents with new events are merged again.
+    A merged visit ends with a new event or with a stored visit near one, so only the weeks of
+    those are rewritten. Weeks before the earliest new event's reach are not even read.
     """
-    earliest = events.agg(F.min("event_time")).first()[0]
-    if earliest is None:
+    fragments = visit_fragments(events, "agent_id", "event_time")
+    weeks = distinct_dates(events.select(week_end("event_time").alias("week")), "week")
+    if not weeks:
         return
-    first_month = (earliest - VISIT_GAP).date().replace(day=1)
     visits.recover(VISITS_SCHEMA)
-    months = {first_month, *(month for month in visits.partitions() if month > first_month)}
-    fragments = visit_fragments(events, "agent_id", "event_time")
-    agents = events.select("agent_id").distinct()
+    readable = [week for week in visits.partitions() if (weeks[0] - week).days <= 7]
+    reach = events.groupBy("agent_id").agg(
+        (F.min("event_time") - VISIT_GAP).alias("since"),
+        (F.max("event_time") + VISIT_GAP).alias("until"),
+    )
+    near = (
+        visits.read_partitions(VISITS_SCHEMA, readable)
+        .join(reach, "agent_id")
+        .where((F.col("visit_end") >= F.col("since")) & (F.col("visit_start") <= F.col("until")))
+    )
 
     def combine(stored: DataFrame) -> DataFrame:
-        stored = stored.drop("end_month")
-        affected = stored.join(agents, "agent_id", "left_semi").unionByName(fragments)
-        unaffected = stored.join(agents, "agent_id", "left_anti")
-        merged = merge_visits(affected, "agent_id").unionByName(unaffected)
-        return merged.withColumn("end_month", month_start("visit_end"))
+        merged = merge_visits(stored.drop("end_week").unionByName(fragments), "agent_id")
+        return merged.withColumn("end_week", week_end("visit_end"))
 
-    visits.merge(VISITS_SCHEMA, months, combine, batch)
+    visits.merge(VISITS_SCHEMA, {*weeks, *distinct_dates(near, "end_week")}, combine, batch)
 
 
 def stream_agent_visits(
@@ -168,6 +172,6 @@ def stream_agent_visits(
     events = site_events(Inputs(spark, data_dir).stream(PAGE_EVENTS, files_per_batch))
     timed = events.where(all_present("agent_id", "event_time"))
     needed = timed.select("event_id", "date", "agent_id", "event_time")
-    table = StoredTable(spark, target, "end_month")
+    table = StoredTable(spark, target, "end_week")
     _apply_new_events(needed, table, partial(extend_visits, table), poll_seconds)
-    return table.read(VISITS_SCHEMA).drop("end_month")
+    return table.read(VISITS_SCHEMA).drop("end_week")

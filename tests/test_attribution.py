@@ -92,7 +92,7 @@ def test_removal_effect_is_total_for_the_only_channel_and_null_without_converter
         assert rows_of(attribution.channel_removal_effects(spark, source)) == [expected]
 
 
-def test_chain_too_large_to_invert_gives_the_same_visits(spark):
+def test_expected_visits_are_those_of_the_inverted_chain(spark):
     states = frame_of(spark, [("a",), ("b",)], "state string")
     transitions = frame_of(
         spark,
@@ -100,5 +100,4 @@ def test_chain_too_large_to_invert_gives_the_same_visits(spark):
         "source string, target string, chance double",
     )
     expected = [("a", "a", 2.0), ("a", "b", 1.0), ("b", "a", 1.0), ("b", "b", 1.5)]
-    for limit in (1, 2):
-        assert_same_rows(rows_of(expected_visits(states, transitions, limit)), expected)
+    assert_same_rows(rows_of(expected_visits(states, transitions)), expected)

@@ -66,10 +66,10 @@ def test_upsert_stopped_in_its_swap_loses_no_stored_row(spark, tables, tmp_path)
     second = tables(pageviews=[view("restated", day, "2", "Email", loaded_at=TUESDAY)])
     ingest.pageviews_upsert(spark, first, everything, target)
 
-    def lose_month(*_):
-        shutil.rmtree(Path(target, "month_start=2022-01-01"))
+    def lose_week(*_):
+        shutil.rmtree(Path(target, "week_end=2022-01-09"))
 
-    with stopped_at(stored, "_overwrite", first=lose_month):
+    with stopped_at(stored, "_overwrite", first=lose_week):
         ingest.pageviews_upsert(spark, second, everything, target)
     current = ingest.pageviews_upsert(spark, second, everything, target)
     channels = rows_of(current, "pageview_id", "session_channel_2")
@@ -105,3 +105,21 @@ def test_week_that_is_wholly_late_was_never_published(spark, tables):
     source = tables(pageviews=[view("a", date(2022, 11, 6), "1", None, loaded_at=CUTOFF)])
     counts = ingest.weekly_users_late_refresh(spark, source)
     assert rows_of(counts) == [(date(2022, 11, 6), None, 1, None, True)]
+
+
+def test_load_that_lands_in_two_parts_is_fully_counted(spark, tables, tmp_path):
+    quiet, growing, target = date(2022, 11, 6), date(2022, 11, 13), str(tmp_path / "counts")
+    views = [view("a", quiet, "1"), view("b", growing, "1"), view("c", growing, "2")]
+    for landed in (views[:2], views):
+        counts = ingest.weekly_users_late_refresh(spark, tables(pageviews=landed), [None], target)
+    assert rows_of(counts) == [(quiet, "Direct", 1, 1, False), (growing, "Direct", 2, 1, True)]
+
+
+def test_late_pageview_rewrites_only_its_own_week(spark, tables, tmp_path):
+    target, monday, later = str(tmp_path / "current"), MONDAY.date(), date(2022, 1, 16)
+    first = tables(pageviews=[view("a", monday, "1"), view("b", later, "1")])
+    ingest.pageviews_upsert(spark, first, [(None, None)], target)
+    files = data_files(target, f"week_end={later}")
+    late = tables(pageviews=[view("c", monday, "2")])
+    assert ingest.pageviews_upsert(spark, late, [(None, None)], target).count() == 3
+    assert files and data_files(target, f"week_end={later}") == files

@@ -7,9 +7,11 @@ import pytest
 
 from readerpulse import defaults, models
 from readerpulse.models.level_shifts import with_level_shifts
-from readerpulse.models.monthly_forecast import project_months
+from readerpulse.models.monthly_forecast import RATE_METRICS, project_months
 from readerpulse.models.segments import SHARES
 from readerpulse.plans.scorecard import kpi_engagement
+from readerpulse.plans.scorecard.metrics import METRICS, monthly_metrics
+from readerpulse.sources.inputs import Inputs
 from readerpulse.sources.schemas import FORECAST
 from tests.support.compare import assert_matches_definition, assert_same_rows, defined_rows, rows_of
 from tests.support.tables import event, frame_of, status, view, visit
@@ -204,3 +206,19 @@ def test_channel_that_dries_up_gets_a_second_period(spark, tables):
         ("Social", SUNDAYS[1], SUNDAYS[29], 60),
         ("Social", SUNDAYS[30], SUNDAYS[59], 0),
     ]
+
+
+def test_every_metric_is_forecast_well_from_long_and_short_histories(spark, large_sample_dir):
+    def by_month(rows):
+        return rows.where("year = 2022").toPandas().set_index("month")[list(METRICS)].astype(float)
+
+    actual = by_month(monthly_metrics(Inputs(spark, large_sample_dir)))
+    from_july, from_january = (
+        by_month(models.scorecard_metric_forecast(spark, large_sample_dir, run_date, year=2022))
+        for run_date in (date(2022, 7, 1), date(2022, 1, 1))
+    )
+    later = actual[actual.index > 6]
+    relative_error = abs(from_july - later).mean() / abs(actual.loc[6] - later).mean()
+    assert (relative_error < 1).all(), relative_error
+    rate_error = abs(from_january / actual - 1)[list(RATE_METRICS)].mean()
+    assert (rate_error < 0.1).all(), rate_error

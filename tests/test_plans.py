@@ -1,14 +1,19 @@
 """The properties of the physical plans on which the jobs rely at scale."""
 
 import re
+from datetime import date, datetime
 
 import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from readerpulse.operators.joins import join_lookup, join_salted
+from readerpulse.functions.periods import Period
+from readerpulse.operators.joins import join_lookup, join_salted, possible_matches, salt_heavy_keys
 from readerpulse.operators.sessions import with_first_touch, with_previous_event
-from readerpulse.plans import attribution, estimates, quality, revenue, scorecard, weekly
+from readerpulse.plans import attribution, estimates, ingest, quality, revenue, scorecard, weekly
+from readerpulse.sources.inputs import Inputs
+from readerpulse.sources.schemas import PAGE_EVENTS, PAGEVIEWS
+from tests.support.tables import event, view
 
 WITHOUT_SHORTCUTS = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
@@ -121,3 +126,34 @@ def test_key_that_multiplies_is_spread_over_tasks(spark, skewed):
     joined = join_salted(skewed, lookup, "key", spread_by="id")
     assert largest_task_share(joined, "match") < 0.2
     assert joined.count() == skewed.join(lookup, "key", "left").count()
+
+
+def test_agent_with_half_of_all_events_at_one_instant_is_spread_over_tasks(skewed):
+    stuck = skewed.withColumn("at", F.lit("2022-01-01").cast("timestamp_ntz"))
+    ordered = with_previous_event(stuck, "key", "at", "id", "id")
+    assert largest_task_share(ordered, "previous") < 0.2
+    assert ordered.where("key = 0 AND previous = id - 2").count() == 29_999
+
+
+def test_only_the_heavy_key_has_its_lookup_row_copied(skewed):
+    sizes = skewed.groupBy("key").count()
+    _, copies = salt_heavy_keys(skewed, sizes.select("key"), sizes, ["key"], "id")
+    assert dict(copies.groupBy("key").count().where("count > 1").collect()) == {0: 3000}
+
+
+def test_filter_before_a_join_keeps_all_matches_and_little_else(spark):
+    kept = possible_matches(spark.range(100_000), spark.range(1000), "id")
+    assert kept.where("id < 1000").count() == 1000 and kept.count() < 1100
+
+
+def test_loaded_tables_are_read_by_partition(spark, tables, tmp_path, plan_of):
+    source = tables(
+        page_events=[event(day, datetime(2022, 1, day)) for day in (3, 4)],
+        pageviews=[view("a", date(2022, 1, day), "1") for day in (3, 4)],
+    )
+    ingest.page_events_load(spark, source, f"{tmp_path}/page_events.parquet")
+    ingest.pageviews_upsert(spark, source, [(None, None)], f"{tmp_path}/pageviews.parquet")
+    for table in (PAGE_EVENTS, PAGEVIEWS):
+        rows = Inputs(spark, tmp_path).read(table, Period(date(2022, 1, 4), date(2022, 1, 4)))
+        assert re.search(r"PartitionFilters: \[[^]]*>= 2022-01-04", plan_of(rows))
+        assert rows.count() == 1

@@ -62,12 +62,12 @@ def test_result_survives_disorder_restarts_and_a_replayed_batch(spark, feed, nam
     assert_matches_definition(result, feed.source, DEFINITIONS[name])
 
 
-def test_late_event_joins_two_visits_across_a_month_end_despite_a_stop(spark, feed):
-    start, gap = datetime(2022, 1, 31, 23, 20), timedelta(minutes=30)
+def test_late_event_joins_two_visits_across_a_week_end_despite_a_stop(spark, feed):
+    start, gap = datetime(2022, 1, 30, 23, 20), timedelta(minutes=30)
     old = event(0, datetime(2021, 6, 1))
     feed.deliver(page_events=[old, event(1, start), event(2, start + 2 * gap)])
     assert streaming.stream_agent_visits(spark, feed.source, feed.target).count() == 3
-    old_files = data_files(feed.target, "end_month=2021-06-01")
+    old_files = data_files(feed.target, "end_week=2021-06-06")
 
     feed.deliver(page_events=[event(3, start + gap), event(1, start)])
     with stopped_at(stored, "_overwrite", call=2):
@@ -76,7 +76,7 @@ def test_late_event_joins_two_visits_across_a_month_end_despite_a_stop(spark, fe
         ("agent", old["event_time"], old["event_time"], 1),
         ("agent", start, start + 2 * gap, 3),
     ]
-    assert old_files and data_files(feed.target, "end_month=2021-06-01") == old_files
+    assert old_files and data_files(feed.target, "end_week=2021-06-06") == old_files
 
 
 def test_earlier_pageview_replaces_the_landing_a_year_late(spark, feed):
@@ -140,3 +140,12 @@ def test_run_without_new_files_writes_nothing_and_leaves_the_session_as_it_was(s
     assert streaming.stream_hourly_product_clicks(spark, feed.source, feed.target).count() == 2
     assert data_files(feed.target) == files
     assert spark.conf.getAll == session_settings and not spark.streams.active
+
+
+def test_event_with_an_unset_clock_rewrites_no_stored_visit(spark, feed):
+    feed.deliver(page_events=[event(month, datetime(2022, month, 5)) for month in (1, 2)])
+    streaming.stream_agent_visits(spark, feed.source, feed.target)
+    files = data_files(feed.target)
+    feed.deliver(page_events=[event(9, datetime(2022, 3, 5), event_time=datetime(1970, 1, 1))])
+    assert streaming.stream_agent_visits(spark, feed.source, feed.target).count() == 3
+    assert files < data_files(feed.target)
