@@ -15,7 +15,8 @@ from readerpulse.sources.schemas import FORECAST
 LEARNED_SCENARIO = "learned forecast"
 # Metrics that can be negative; seasons add to them, and scale all others.
 SIGNED_METRICS = ("net_adds",)
-RATE_METRICS = ("search_review_ctr", "epc", "sessions_per_reader", "pages_per_session", "total_ctr")
+# Rates per view, click or session. Sessions per reader are not one: they grow with loyalty.
+RATE_METRICS = ("search_review_ctr", "epc", "pages_per_session", "total_ctr")
 # A trend is a straight line in one of these powers of the metric, from steady to fast growth.
 TREND_POWERS = (1.0, 0.5, 0.25)
 # A season is trusted by half when it is this many times the trend's usual misfit.
@@ -105,7 +106,7 @@ def scorecard_metric_forecast(
     ``year`` is the one after the run date unless given. The rows have the layout of the
     hand-kept forecast table, so they can be appended to it. The two engagement ratios are
     worked out from the forecast counts, which keeps each row consistent. With a year of history
-    or less, the counts' slopes would drift apart, so they follow from readers and the ratios.
+    or less, the slopes of pageviews and sessions drift apart, so pageviews follow from sessions.
     """
     year = year or run_date.year + 1
     closed = Period(history_start, Period.month_before(run_date).last)
@@ -116,15 +117,11 @@ def scorecard_metric_forecast(
         is_count = FORECAST.schema[name].dataType.typeName() == "long"
         return (F.round(value).cast("long") if is_count else value).alias(name)
 
+    derived = {"sessions_per_reader": ratio("sessions", "readers")}
     if (closed.last - closed.first).days > 365:
-        derived = {
-            "sessions_per_reader": ratio("sessions", "readers"),
-            "pages_per_session": ratio("pv", "sessions"),
-        }
+        derived["pages_per_session"] = ratio("pv", "sessions")
     else:
-        sessions = F.col("readers") * F.col("sessions_per_reader")
-        counts = {"sessions": sessions, "pv": sessions * F.col("pages_per_session")}
-        derived = {name: F.round(count).cast("long") for name, count in counts.items()}
+        derived["pv"] = F.round(F.col("sessions") * F.col("pages_per_session")).cast("long")
     labels = {"year": F.lit(year).cast("long"), "metric_type": F.lit(LEARNED_SCENARIO)}
     months = values.groupBy("month").agg(*map(planned, METRICS))
     return months.withColumns(derived | labels).select(*FORECAST.schema.names)

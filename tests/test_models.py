@@ -220,5 +220,5 @@ def test_every_metric_is_forecast_well_from_long_and_short_histories(spark, larg
     later = actual[actual.index > 6]
     relative_error = abs(from_july - later).mean() / abs(actual.loc[6] - later).mean()
     assert (relative_error < 1).all(), relative_error
-    rate_error = abs(from_january / actual - 1)[list(RATE_METRICS)].mean()
+    rate_error = abs(from_january / actual - 1)[[*RATE_METRICS, "sessions_per_reader"]].mean()
     assert (rate_error < 0.1).all(), rate_error
