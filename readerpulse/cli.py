@@ -60,7 +60,7 @@ def _add_option(parser: argparse.ArgumentParser, option: inspect.Parameter) -> N
     if option.annotation is bool:
         reading = {"action": argparse.BooleanOptionalAction}
     elif is_list:
-        reading = {"type": _reader_for(get_args(option.annotation)[0]), "nargs": "+"}
+        reading = {"type": _reader_for(get_args(option.annotation)[0]), "nargs": "*"}
     else:
         reading = {"type": _reader_for(option.annotation)}
     if _holds_date(option.default):

@@ -26,6 +26,30 @@ WEEKLY_RUN_DATES = (
     date(2022, 12, 19),
 )
 MONTH_CLOSE_RUN_DATES = (date(2022, 11, 7), date(2022, 12, 5), date(2023, 1, 2), date(2022, 12, 5))
+RELEASE_RUN_DATES = (
+    date(2021, 4, 5),
+    date(2021, 5, 3),
+    date(2021, 6, 7),
+    date(2021, 7, 5),
+    date(2021, 8, 2),
+    date(2021, 9, 6),
+)
+USAGE_RUN_DATES = (
+    date(2022, 12, 19),
+    date(2022, 12, 26),
+    date(2023, 1, 2),
+    date(2023, 1, 3),
+    date(2022, 12, 19),
+)
+
+# Ranges from a first to a last date; None leaves that side open.
+USAGE_BACKFILL_WEEKS = (None, date(2022, 12, 11))
+CONTENT_REFRESH_RANGES = (
+    (None, date(2022, 11, 23)),
+    (DEALS_FIRST_DAY, DEALS_LAST_DAY),
+    (date(2022, 11, 29), None),
+    (DEALS_FIRST_DAY, DEALS_LAST_DAY),
+)
 
 # Pageview loads, each from a load time until before another; None leaves that side open.
 PAGEVIEW_LOADS = (

@@ -1,6 +1,7 @@
 """Reporting periods, worked out from a run date."""
 
 from calendar import MONDAY, SUNDAY
+from collections.abc import Iterable
 from dataclasses import dataclass
 from datetime import date, timedelta
 
@@ -15,10 +16,10 @@ LOOKBACK_DAYS = 7 * HISTORY_WEEKS
 
 @dataclass(frozen=True)
 class Period:
-    """The days from ``first`` to ``last``, both included."""
+    """The days from ``first`` to ``last``, both included. None leaves that side open."""
 
-    first: date
-    last: date
+    first: date | None
+    last: date | None
 
     @classmethod
     def ending_on(cls, last: date, days: int = LOOKBACK_DAYS) -> "Period":
@@ -41,13 +42,28 @@ class Period:
         return cls(date(first, 1, 1), date(last, 12, 31)).widened(6)
 
     def widened(self, days: int) -> "Period":
-        return Period(self.first - timedelta(days), self.last + timedelta(days))
+        margin = timedelta(days)
+        return Period(self.first and self.first - margin, self.last and self.last + margin)
+
+    def week_ends(self) -> "Period":
+        """The range whose Sundays end the weeks that these days touch."""
+        return Period(self.first, self.widened(6).last)
+
+    def month_starts(self) -> "Period":
+        """The range whose first days of a month start the months that these days touch."""
+        return Period(self.first and self.first.replace(day=1), self.last)
+
+    def select(self, days: Iterable[date]) -> list[date]:
+        return [day for day in days if (self.first or day) <= day <= (self.last or day)]
 
     def contains(self, day: ColumnOrName) -> Column:
         """A range test on a date or timestamp, in a form that Spark pushes into the scan."""
-        return F.to_date(day).between(self.first, self.last)
+        day = F.to_date(day)
+        started = day.isNotNull() if self.first is None else day >= self.first
+        return started if self.last is None else started & (day <= self.last)
 
     def sundays(self) -> list[date]:
+        """The Sundays of a period that has both its ends."""
         first = (SUNDAY - self.first.weekday()) % 7
         offsets = range(first, (self.last - self.first).days + 1, 7)
         return [self.first + timedelta(offset) for offset in offsets]

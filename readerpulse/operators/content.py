@@ -28,6 +28,17 @@ def with_content_parents(
     return rows.withColumn("content_type_2", group).withColumn("content_type_1", family)
 
 
+def page_leaves(
+    catalog: DataFrame, overrides: Mapping[str, str] = vocabulary.LEAF_OVERRIDES
+) -> DataFrame:
+    """One ``content_type_3`` per page, the least of its ``leaf_count`` listed ones."""
+    listed = with_content_leaf(catalog.where(F.col("ga_id").isNotNull()), overrides)
+    return listed.groupBy("ga_id", "cms_id").agg(
+        F.count_distinct("content_type_3").alias("leaf_count"),
+        F.min("content_type_3").alias("content_type_3"),
+    )
+
+
 def page_types(catalog: DataFrame) -> DataFrame:
     """One ``page_type`` per page, the least listed, so that joining it multiplies nothing."""
     listed = catalog.where(F.col("ga_id").isNotNull())

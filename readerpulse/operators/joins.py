@@ -58,13 +58,16 @@ def salt_heavy_keys(
     return with_salt(facts, salt(salts, spread_by)), with_salt(lookup, every_salt)
 
 
-def join_salted(facts: DataFrame, lookup: DataFrame, key: str, spread_by: str) -> DataFrame:
+def join_salted(
+    facts: DataFrame, lookup: DataFrame, keys: str | list[str], spread_by: str
+) -> DataFrame:
     """Left-join facts to a lookup that can have many rows for a key.
 
     Adaptive execution sizes a join by its inputs, so it misses a key that only multiplies.
     """
-    salted, copies = salt_heavy_keys(facts, lookup, facts.groupBy(key).count(), [key], spread_by)
-    return salted.join(copies, [key, "_salt"], "left").drop("_salt")
+    keys = [keys] if isinstance(keys, str) else keys
+    salted, copies = salt_heavy_keys(facts, lookup, facts.groupBy(*keys).count(), keys, spread_by)
+    return salted.join(copies, [*keys, "_salt"], "left").drop("_salt")
 
 
 def possible_matches(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:

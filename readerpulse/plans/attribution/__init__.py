@@ -1,5 +1,6 @@
 """Which channels and campaigns bring traffic, product clicks and subscribers."""
 
+from readerpulse.plans.attribution.entries import landing_page_performance, landing_rule_impact
 from readerpulse.plans.attribution.journeys import channel_removal_effects, multi_touch_attribution
 from readerpulse.plans.attribution.landing import (
     campaign_traffic,
@@ -13,6 +14,8 @@ __all__ = [
     "channel_attribution",
     "channel_attribution_unique",
     "channel_removal_effects",
+    "landing_page_performance",
+    "landing_rule_impact",
     "multi_touch_attribution",
     "pageview_first_touch",
 ]

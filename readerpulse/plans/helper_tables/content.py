@@ -3,11 +3,9 @@
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from readerpulse import vocabulary
-from readerpulse.functions.columns import all_present
-from readerpulse.operators.content import with_content_leaf, with_content_parents
+from readerpulse.operators.content import page_leaves, with_content_leaf, with_content_parents
 from readerpulse.sources.inputs import Inputs
 from readerpulse.sources.schemas import PAGE_CATALOG
 from readerpulse.sources.stored import StoredTable
@@ -37,13 +35,5 @@ def page_content_types(spark: SparkSession, data_dir: str, target: str | None =
 
     A page listed under several leaves gets the least, and ``leaf_count`` shows the ambiguity.
     """
-    pages = with_content_leaf(Inputs(spark, data_dir).read(PAGE_CATALOG))
-    leaves = (
-        pages.where(all_present("ga_id"))
-        .groupBy("ga_id", "cms_id")
-        .agg(
-            F.count_distinct("content_type_3").alias("leaf_count"),
-            F.min("content_type_3").alias("content_type_3"),
-        )
-    )
+    leaves = page_leaves(Inputs(spark, data_dir).read(PAGE_CATALOG))
     return StoredTable(spark, target).replace(with_content_parents(leaves))

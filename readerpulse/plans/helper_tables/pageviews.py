@@ -71,9 +71,8 @@ def pageview_facts(spark: SparkSession, data_dir: str, target: str | None = None
     return stored.drop("month_start")
 
 
-def session_summary(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
-    """Store one row per session: when it ran, how it began, and its views and clicks."""
-    inputs = Inputs(spark, data_dir)
+def summarised_sessions(inputs: Inputs) -> DataFrame:
+    """One row per session, with its dates, views, clicks, entry channel and ``entry_pageview``."""
     order = ["date", "agent_day_session_pageview_index", "pageview_id", "session_channel_2"]
     views = (
         inputs.read(PAGEVIEWS)
@@ -83,7 +82,7 @@ def session_summary(spark: SparkSession, data_dir: str, target: str | None = Non
     )
     clicks = count_clicks(site_events(inputs.read(PAGE_EVENTS)), "pageview_id", copies=False)
     entry = F.min("entry")
-    sessions = (
+    return (
         join_lookup(views, clicks, "pageview_id")
         .groupBy(*SESSION)
         .agg(
@@ -92,6 +91,12 @@ def session_summary(spark: SparkSession, data_dir: str, target: str | None = Non
             F.count("*").alias("num_pv"),
             entry["session_channel_2"].alias("entry_channel"),
             total("num_pclicks").alias("num_pclicks"),
+            entry["pageview_id"].alias("entry_pageview"),
         )
     )
-    return StoredTable(spark, target).replace(sessions)
+
+
+def session_summary(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Store one row per session: when it ran, how it began, and its views and clicks."""
+    sessions = summarised_sessions(Inputs(spark, data_dir))
+    return StoredTable(spark, target).replace(sessions.drop("entry_pageview"))

@@ -18,6 +18,8 @@ from readerpulse.sources.workspace import materialize
 ACCEPTED = "accepted"
 REQUIRED_FIELDS = ("pageview_id", "agent_id", "source_app")
 EVENTS_PER_FILE = 500_000
+CLEAN_SCHEMA = f"{PAGE_EVENTS.ddl}, date date"
+QUARANTINE_SCHEMA = f"{CLEAN_SCHEMA}, status string, month_start date"
 
 
 def event_status() -> Column:
@@ -46,6 +48,27 @@ def once_in_files(
     return filed.repartition(tasks, "date", "file").drop("file")
 
 
+def event_tables(
+    spark: SparkSession, target: str | None, quarantine: str | None = None
+) -> tuple[StoredTable, StoredTable]:
+    """The table of clean events and its quarantine, which lies beside it unless given."""
+    clean = StoredTable(spark, target, "date", Layout.AS_GIVEN)
+    return clean, StoredTable(spark, quarantine or f"{clean.path}_quarantine", "month_start")
+
+
+def load_events(raw: DataFrame, clean: StoredTable, quarantine: StoredTable) -> None:
+    """Replace, in both tables, the dates on which the ``raw`` events were received."""
+    events = raw.withColumns({"date": F.to_date("_pt"), "status": event_status()})
+    usable = F.col("status") == ACCEPTED
+    volumes = daily_volumes(events)
+    dates = distinct_dates(volumes, "date")
+    clean.replace_partitions(once_in_files(events.where(usable).drop("status"), volumes), dates)
+
+    rejected = events.where(~usable).distinct().withColumn("month_start", month_start("date"))
+    months = {day.replace(day=1) for day in dates}
+    quarantine.replace_where(rejected, is_among("date", dates), months)
+
+
 def page_events_load(
     spark: SparkSession,
     data_dir: str,
@@ -60,24 +83,11 @@ def page_events_load(
     given. ``days`` limits the load to a first and last date of receipt. Returns the stored
     events and interactions per date and status.
     """
-    derived = {"date": F.to_date("_pt"), "status": event_status()}
-    events = Inputs(spark, data_dir).read(PAGE_EVENTS, days and Period(*days)).withColumns(derived)
-    usable = F.col("status") == ACCEPTED
-    volumes = daily_volumes(events)
-    dates = distinct_dates(volumes, "date")
-
-    accepted = once_in_files(events.where(usable).drop("status"), volumes)
-    clean = StoredTable(spark, target, "date", Layout.AS_GIVEN)
-    clean.replace_partitions(accepted, dates)
-
-    rejected = events.where(~usable).distinct().withColumn("month_start", month_start("date"))
-    set_aside = StoredTable(spark, quarantine or f"{clean.path}_quarantine", "month_start")
-    months = {day.replace(day=1) for day in dates}
-    set_aside.replace_where(rejected, is_among("date", dates), months)
-
-    stored = clean.read(accepted.schema).withColumn("status", F.lit(ACCEPTED))
+    clean, set_aside = event_tables(spark, target, quarantine)
+    load_events(Inputs(spark, data_dir).read(PAGE_EVENTS, days and Period(*days)), clean, set_aside)
+    stored = clean.read(CLEAN_SCHEMA).withColumn("status", F.lit(ACCEPTED))
     return (
-        stored.unionByName(set_aside.read(rejected.schema).drop("month_start"))
+        stored.unionByName(set_aside.read(QUARANTINE_SCHEMA).drop("month_start"))
         .groupBy("date", "status")
         .agg(
             F.count("*").alias("event_count"),

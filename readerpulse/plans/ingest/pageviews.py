@@ -45,6 +45,14 @@ def loaded_between(start: datetime | None, before: datetime | None) -> Column:
     return started if before is None else started & (loaded_at < moment(before))
 
 
+def pageview_tables(
+    spark: SparkSession, target: str | None, quarantine: str | None = None
+) -> tuple[StoredTable, StoredTable]:
+    """The table of current pageviews and its quarantine, which lies beside it unless given."""
+    current = StoredTable(spark, target, "week_end")
+    return current, StoredTable(spark, quarantine or f"{current.path}_quarantine")
+
+
 def merge_pageviews(batch: DataFrame, current: StoredTable, quarantine: StoredTable) -> None:
     """Merge one load into the current table, rewriting only the weeks that it touches."""
     has_key = all_present(*PAGEVIEW_KEY)
@@ -75,8 +83,7 @@ def pageviews_upsert(
     lies beside ``target`` unless given. Returns the whole current table.
     """
     pageviews = Inputs(spark, data_dir).read(PAGEVIEWS)
-    current = StoredTable(spark, target, "week_end")
-    set_aside = StoredTable(spark, quarantine or f"{current.path}_quarantine")
+    current, set_aside = pageview_tables(spark, target, quarantine)
     for start, before in loads:
         merge_pageviews(pageviews.where(loaded_between(start, before)), current, set_aside)
     return current.read(CURRENT_SCHEMA).drop("week_end")

@@ -142,6 +142,20 @@ def affiliate_income(page_earnings: DataFrame) -> Block:
     return Block(sums, metrics)
 
 
+def account_levels(
+    snapshots: DataFrame,
+    entitlement: str = vocabulary.PRODUCT,
+    subscriber_types: Sequence[str] = vocabulary.NET_ADD_SUBSCRIBER_TYPES,
+) -> DataFrame:
+    """The product's accounts in all markets, as one ``level`` per ``snapshot_date``."""
+    return (
+        snapshots.where(F.col("financial_entitlement") == entitlement)
+        .where(F.col("subscriber_type").isin(*subscriber_types) & all_present("snapshot_date"))
+        .groupBy("snapshot_date")
+        .agg(F.sum("subscriber_accounts").alias("level"))
+    )
+
+
 def net_additions(
     snapshots: DataFrame,
     entitlement: str = vocabulary.PRODUCT,
@@ -151,12 +165,7 @@ def net_additions(
 
     The change from one month's last day to the next month's first belongs to neither.
     """
-    days = (
-        snapshots.where(F.col("financial_entitlement") == entitlement)
-        .where(F.col("subscriber_type").isin(*subscriber_types))
-        .groupBy("snapshot_date")
-        .agg(F.sum("subscriber_accounts").alias("level"))
-    )
+    days = account_levels(snapshots, entitlement, subscriber_types)
     change = F.max_by("level", "snapshot_date") - F.min_by("level", "snapshot_date")
     sums = _by_month(days, "snapshot_date").agg(change.alias("added"))
     return Block(sums, {"net_adds": F.col("added"), "ytd_net_adds": ytd_sum("added")})

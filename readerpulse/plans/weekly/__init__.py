@@ -13,12 +13,14 @@ from readerpulse.plans.weekly.subscribers import (
     subscribers_onsite_share,
 )
 from readerpulse.plans.weekly.trend_bands import subscriber_trend_bands, weekly_trends_refresh
+from readerpulse.plans.weekly.usage import subscription_weekly_usage
 
 __all__ = [
     "subscriber_trend_bands",
     "subscriber_wau_exact",
     "subscriber_wau_report",
     "subscribers_onsite_share",
+    "subscription_weekly_usage",
     "weekly_active_users_exact",
     "weekly_active_users_report",
     "weekly_business_review",

@@ -1,7 +1,6 @@
 """Checked batch and streaming reads of the source tables."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from readerpulse.functions.periods import Period
 from readerpulse.sources.folders import Folder
@@ -50,7 +49,7 @@ class Inputs:
             if table.day_partition in rows.columns:
                 rows = rows.where(period.contains(table.day_partition))
             if "week_end" in rows.columns:
-                rows = rows.where(F.col("week_end").between(period.first, period.widened(6).last))
+                rows = rows.where(period.week_ends().contains("week_end"))
         return rows.select(*table.schema.names)
 
     def stream(self, table: SourceTable, files_per_batch: int | None = None) -> DataFrame:

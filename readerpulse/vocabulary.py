@@ -35,6 +35,14 @@ CAMPAIGN_CHANNELS = {
     "%edit_promo_%": "Promo Emails",
 }
 
+# A revision of those rules that is under discussion: a new order and two more campaigns.
+PROPOSED_CAMPAIGN_CHANNELS = {
+    "%edit_promo_%": "Promo Emails",
+    "%daily-brief%": "Daily Brief",
+    "%gift-finder%": "Gift Finder",
+    "%weekend%picks%": "Weekend Picks",
+}
+
 # Page id prefix -> leaf content type, overriding the page type in the catalog.
 LEAF_OVERRIDES = {"CL": "Collective", "PO": "Blog"}
 
