@@ -19,13 +19,56 @@ from readerpulse.sources.schemas import PAGEVIEWS, USER_TYPES
 LASTING_WEEKS = 8
 # Growth is measured over spans so short that a step falls into few of them.
 GROWTH_SPAN_WEEKS = 4
+# Against the rest of the site there is no growth to mistake, so longer spans are compared.
+COMPARED_WEEKS = 13
+# In standard errors: what makes a shift, and what is enough to back up or explain away another.
 MIN_SCORE = 4.0
+MIN_SUPPORT = 2.0
 MIN_LOG_STEP = 0.1
 # With normal noise, three in four weekly changes are below this many standard deviations.
 UPPER_QUARTILE_CHANGE = 1.627
 
 
-def with_level_shifts(counts: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
+def _with_steps(
+    series: DataFrame, in_order: WindowSpec, log: Column, users: Column, weeks: int, growing: bool
+) -> DataFrame:
+    """Add each week's ``step`` in ``log``, its ``unseasonal`` size, and that size's ``score``.
+
+    Up to ``weeks`` on either side are compared. The noise is never taken to be less than that of
+    counting so many ``users``.
+    """
+    year = in_order.rowsBetween(-WEEKS_PER_YEAR // 2, WEEKS_PER_YEAR // 2)
+    sides = before, after = in_order.rowsBetween(-weeks, -1), in_order.rowsBetween(0, weeks - 1)
+    lengths = [F.count("smooth").over(side) for side in sides]
+    earlier, later = (F.when(length >= LASTING_WEEKS, length) for length in lengths)
+
+    raw_step = F.avg("smooth").over(after) - F.avg("smooth").over(before)
+    recent_change = F.col("smooth") - F.lag("smooth", GROWTH_SPAN_WEEKS).over(in_order)
+    weekly_growth = F.percentile("change", 0.5).over(year) / GROWTH_SPAN_WEEKS if growing else 0
+
+    counting_noise = 1 / F.sqrt(F.least(*(F.avg(users).over(side) for side in sides)) + 1)
+    usual_jitter = F.percentile("jitter", 0.75).over(year)
+    noise = F.greatest(usual_jitter / UPPER_QUARTILE_CHANGE, counting_noise)
+
+    step = F.col("step")
+    clear_step = F.when(F.abs(step) >= MIN_SUPPORT * F.col("step_noise"), step)
+    echoes = [F.sign(step) * at(clear_step, WEEKS_PER_YEAR).over(in_order) for at in (F.lag, F.lead)]
+    return (
+        series.withColumn("log", log)
+        .withColumn("smooth", F.percentile("log", 0.5).over(in_order.rowsBetween(-2, 2)))
+        .withColumn("jitter", F.abs(F.col("log") - F.lag("log").over(in_order)))
+        .withColumn("change", recent_change)
+        .withColumn("step", raw_step - weekly_growth * (earlier + later) / 2)
+        .withColumn("step_noise", noise * F.sqrt(pi / 2 * (1 / earlier + 1 / later)))
+        .withColumn("unseasonal", F.abs(step) - F.greatest(*echoes, F.lit(0.0)))
+        .withColumn("score", F.col("unseasonal") / F.col("step_noise"))
+        .select(*series.columns, "step", "unseasonal", "score")
+    )
+
+
+def with_level_shifts(
+    counts: DataFrame, keys: Sequence[str], value: str, whole: str | None = None
+) -> DataFrame:
     """Add ``relative_shift`` and its ``shift_score`` to the weeks that start a new level.
 
     ``counts`` holds gap-free weekly series. Working on logarithms:
@@ -33,52 +76,35 @@ def with_level_shifts(counts: DataFrame, keys: Sequence[str], value: str) -> Dat
     - a running median of five weeks removes deals days and other outliers, but keeps steps;
     - a week's step is the mean from it on minus the mean before it;
     - the median change of the surrounding year is growth, and is taken off;
-    - a step that also occurs a year before or after is seasonal, and is taken off;
+    - a clear step that also occurs a year before or after is seasonal, and is taken off;
     - what remains must stand out from the series' noise, and from the neighbouring weeks.
+
+    Given the ``whole`` of which a series is a part, it is also set against the rest. The growth
+    and seasons that they share cancel, so longer spans can be compared and smaller steps seen.
+    That score counts only where the series itself moves the same way, and not just the rest.
     """
     in_order = Window.partitionBy(*keys).orderBy("week_end")
-
-    def around(weeks: int) -> WindowSpec:
-        return in_order.rowsBetween(-weeks, weeks)
-
-    def median(column: Column | str, weeks: int) -> Column:
-        return F.percentile(column, 0.5).over(around(weeks))
-
-    before = in_order.rowsBetween(-LASTING_WEEKS, -1)
-    after = in_order.rowsBetween(0, LASTING_WEEKS - 1)
-    covered = F.count("*").over(before) + F.count("*").over(after) == 2 * LASTING_WEEKS
-    raw_step = F.when(covered, F.avg("smooth").over(after) - F.avg("smooth").over(before))
-
-    recent_change = F.col("smooth") - F.lag("smooth", GROWTH_SPAN_WEEKS).over(in_order)
-    growth = median("change", WEEKS_PER_YEAR // 2) * LASTING_WEEKS / GROWTH_SPAN_WEEKS
-
-    step = F.col("step")
-    echoes = [F.sign(step) * at(step, WEEKS_PER_YEAR).over(in_order) for at in (F.lag, F.lead)]
-    unseasonal = F.abs(step) - F.greatest(*echoes, F.lit(0.0))
-
-    counting_noise = 1 / F.sqrt(F.least(F.avg(value).over(before), F.avg(value).over(after)) + 1)
-    usual_jitter = F.percentile("jitter", 0.75).over(around(WEEKS_PER_YEAR // 2))
-    noise = F.greatest(usual_jitter / UPPER_QUARTILE_CHANGE, counting_noise)
-    step_noise = noise * sqrt(pi / LASTING_WEEKS)
-
+    users = F.col(value)
+    rest = F.nullifzero(F.col(whole or value) - users)
+    lead, fewest = F.log1p(users) - F.log1p(rest), F.least(users, rest)
+    compared = _with_steps(counts, in_order, lead, fewest, COMPARED_WEEKS, growing=False)
+    compared = compared.select(*counts.columns, F.struct("step", "score").alias("against_rest"))
+
+    step, own_score = F.col("step"), F.col("score")
+    supported = (step * F.col("against_rest.step") > 0) & (own_score >= MIN_SUPPORT)
+    score = F.greatest(own_score, F.when(supported, F.col("against_rest.score")))
     strength = F.struct(F.abs(step).alias("size"), "week_end")
+    nearby = in_order.rowsBetween(1 - LASTING_WEEKS, LASTING_WEEKS - 1)
     is_shift = (
-        (F.col("score") >= MIN_SCORE)
-        & (unseasonal >= MIN_LOG_STEP)
-        & (strength == F.max(strength).over(around(LASTING_WEEKS - 1)))
+        (score >= MIN_SCORE)
+        & (F.col("unseasonal") >= MIN_LOG_STEP)
+        & (strength == F.max(strength).over(nearby))
     )
-    return (
-        counts.withColumn("log", F.log1p(value))
-        .withColumn("smooth", median("log", 2))
-        .withColumn("jitter", F.abs(F.col("log") - F.lag("log").over(in_order)))
-        .withColumn("change", recent_change)
-        .withColumn("step", raw_step - growth)
-        .withColumn("score", unseasonal / step_noise)
-        .select(
-            *counts.columns,
-            F.when(is_shift, F.expm1(step)).alias("relative_shift"),
-            F.when(is_shift, F.col("score")).alias("shift_score"),
-        )
+    own = _with_steps(compared, in_order, F.log1p(users), users, LASTING_WEEKS, growing=True)
+    return own.select(
+        *counts.columns,
+        F.when(is_shift, F.expm1(step)).alias("relative_shift"),
+        F.when(is_shift, score).alias("shift_score"),
     )
 
 
@@ -100,7 +126,8 @@ def wau_level_shifts(spark: SparkSession, data_dir: str) -> DataFrame:
     shifts_so_far = F.count("shift_score").over(Window.partitionBy(*SEGMENT).orderBy("week_end"))
     return (
         fill_gaps(counts, SEGMENT, "week_end", "users", step_days=7, until=last_week)
-        .transform(with_level_shifts, SEGMENT, "users")
+        .withColumn("site_users", F.max("users").over(Window.partitionBy("week_end")))
+        .transform(with_level_shifts, SEGMENT, "users", whole="site_users")
         .withColumn("period", shifts_so_far)
         .groupBy(*SEGMENT, "period")
         .agg(
