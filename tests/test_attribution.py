@@ -101,3 +101,36 @@ def test_expected_visits_are_those_of_the_inverted_chain(spark):
     )
     expected = [("a", "a", 2.0), ("a", "b", 1.0), ("b", "a", 1.0), ("b", "b", 1.5)]
     assert_same_rows(rows_of(expected_visits(states, transitions)), expected)
+
+
+def test_new_rule_moves_the_whole_session_with_each_click_once(spark, tables):
+    second = view("view-2", THURSDAY.date(), "1", agent_day_session_pageview_index=2)
+    clicking = event(2, THURSDAY, BRIEF, clicks=2)
+    source = tables(
+        page_events=[event(1, THURSDAY, "/sale"), clicking, clicking, event(3, FRIDAY, agent_id="b")],
+        pageviews=[
+            view("view-1", THURSDAY.date(), "1"),
+            second,
+            second,
+            view("view-3", FRIDAY.date(), "2", channel=None),
+        ],
+    )
+    assert rows_of(attribution.landing_rule_impact(spark, source, {}, {"%s_le": "Sale"})) == [
+        (date(2022, 11, 1), None, None, False, 1, 0),
+        (date(2022, 11, 1), "Direct", "Sale", True, 2, 2),
+    ]
+
+
+def test_no_later_page_stands_in_for_an_untracked_landing(spark, tables):
+    source = tables(
+        page_events=[event(2, FRIDAY, clicks=3), event(3, FRIDAY)],
+        pageviews=[
+            view("untracked", THURSDAY.date(), "1"),
+            view("view-2", FRIDAY.date(), "1"),
+            view("view-3", FRIDAY.date(), "2"),
+        ],
+    )
+    assert rows_of(attribution.landing_page_performance(spark, source)) == [
+        (date(2022, 11, 1), None, 1, 0, 1, 2, 3, 0.0, 3.0),
+        (date(2022, 11, 1), "RE1", 1, 1, 0, 1, 0, 1.0, 0.0),
+    ]

@@ -115,3 +115,19 @@ def test_month_close_survives_a_stop_and_leaves_other_months_alone(spark, odd_di
     closed = scorecard.scorecard_month_close(spark, odd_dir, [date(2022, 11, 7)], target)
     assert_matches_definition(closed, odd_dir, "scorecard_month_close")
     assert december and data_files(target, "month_year=2022-12-01") == december
+
+
+def test_pacing_counts_a_reader_once_a_month_and_fills_quiet_days(spark, tables):
+    days = [date(2023, 2, 28), date(2024, 2, 26), date(2024, 2, 28), date(2024, 3, 2)]
+    budgets = [{"year": 2024, "month": 2, "metric_type": "budget", "readers": n} for n in (4, 8)]
+    views = [row for day, users in zip(days, (5, 2, 3, 1)) for row in viewers(day, users)]
+    source = tables(pageviews=views + viewers(date(2024, 3, 3), 1), forecast=budgets)
+    paced = scorecard.month_to_date_pacing(spark, source)
+    assert rows_of(paced.where("metric = 'readers' AND date >= '2024-02-27'").drop("metric")) == [
+        (date(2024, 2, 27), 2, None, 6, 2 / 6),
+        (date(2024, 2, 28), 3, 5, 6, 0.5),
+        (date(2024, 2, 29), 3, 5, 6, 0.5),
+        (date(2024, 3, 1), None, None, None, None),
+        (date(2024, 3, 2), 1, None, None, None),
+        (date(2024, 3, 3), 1, None, None, None),
+    ]
