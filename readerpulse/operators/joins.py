@@ -76,12 +76,21 @@ def possible_matches(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
     A Bloom filter of at most ``FILTER_WORDS`` 64-bit words is broadcast. It never loses a match,
     but lets more other rows through as the wanted keys exceed some ten per word.
     """
+    return _screened(rows, wanted, key, "left_semi")
+
+
+def certain_misses(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+    """Exactly the ``rows`` that ``possible_matches`` leaves out, also without shuffling them."""
+    return _screened(rows, wanted, key, "left_anti")
+
+
+def _screened(rows: DataFrame, wanted: DataFrame, key: str, how: str) -> DataFrame:
     one = F.lit(1).cast("long")
     bits = (F.call_function("shiftleft", one, salt(64, key, F.lit(seed))) for seed in range(3))
     word, mask = salt(FILTER_WORDS, key), reduce(lambda some, more: some.bitwiseOR(more), bits)
     words = wanted.groupBy(word.alias("_word")).agg(F.bit_or(mask).alias("_bits"))
     present = (F.col("_word") == word) & (F.col("_bits").bitwiseAND(mask) == mask)
-    return rows.join(F.broadcast(words), present, "left_semi")
+    return rows.join(F.broadcast(words), present, how)
 
 
 def join_null_safe(
