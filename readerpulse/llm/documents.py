@@ -3,6 +3,9 @@
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from readerpulse.operators.joins import certain_misses, possible_matches
+from readerpulse.sources.workspace import materialize
+
 KEY_TYPE = "struct<doc_id: bigint, text_hash: bigint>"
 
 
@@ -35,10 +38,39 @@ def rows_with_keys(docs: DataFrame, keyed: DataFrame) -> DataFrame:
     Of rows that share a key, one is chosen by its content. Repeats are merged before the
     shuffle, and the texts cross the network once.
     """
+    return _one_per_key(docs).join(keyed, "key")
+
+
+def rows_maybe_in(docs: DataFrame, keyed: DataFrame) -> DataFrame:
+    """All rows of ``docs`` whose ``key`` is in ``keyed``, and few others. No text is shuffled."""
+    return possible_matches(_keyed(docs), keyed, "key").select("row.*")
+
+
+def kept_rows(docs: DataFrame, verdicts: DataFrame) -> DataFrame:
+    """One row of ``docs`` for each ``key`` that is ``kept``, given a verdict on every row.
+
+    Most documents are neither dropped nor repeated, and go straight from the scan to the result.
+    Only the others, and the few that a Bloom filter mistakes for them, are shuffled.
+    """
+    unsettled = materialize(
+        verdicts.groupBy("key")
+        .agg(F.bool_or("kept").alias("kept"), F.count("*").alias("rows"))
+        .where(~F.col("kept") | (F.col("rows") > 1))
+    )
+    dropped = unsettled.where(~F.col("kept"))
+    survivors = _one_per_key(rows_maybe_in(docs, unsettled)).join(dropped, "key", "left_anti")
+    return certain_misses(_keyed(docs), unsettled, "key").unionByName(survivors).select("row.*")
+
+
+def _keyed(docs: DataFrame, *more: Column) -> DataFrame:
+    return docs.select(row_key(), F.struct("*").alias("row"), *more)
+
+
+def _one_per_key(docs: DataFrame) -> DataFrame:
     first = F.row_number().over(Window.partitionBy("key").orderBy("content")) == 1
     others = F.struct(F.isnull("text"), *(docs[f"`{name}`"] for name in docs.drop("text").columns))
-    rows = docs.select(row_key(), F.to_json(others).alias("content"), F.struct("*").alias("row"))
-    return rows.withColumn("first", first).where("first").select("key", "row").join(keyed, "key")
+    rows = _keyed(docs, F.to_json(others).alias("content"))
+    return rows.withColumn("first", first).where("first").select("key", "row")
 
 
 def held_out(folds: int, fold: int) -> Column:

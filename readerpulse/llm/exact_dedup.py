@@ -6,7 +6,7 @@ from hashlib import sha256
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from readerpulse.llm.documents import row_key, rows_with_keys, text_or_empty
+from readerpulse.llm.documents import kept_rows, row_key, text_or_empty
 from readerpulse.operators.joins import join_lookup
 from readerpulse.sources.folders import Folder
 from readerpulse.sources.workspace import materialize, scratch_path
@@ -86,5 +86,4 @@ class DigestIndex:
 
 def drop_exact_duplicates(docs: DataFrame, index: DigestIndex | None = None) -> DataFrame:
     """One row of ``docs`` for each text that no other row has brought to the ``index``."""
-    verdicts = (index or DigestIndex(docs.sparkSession)).admit(docs)
-    return rows_with_keys(docs, verdicts.where("kept").select("key").distinct()).select("row.*")
+    return kept_rows(docs, (index or DigestIndex(docs.sparkSession)).admit(docs))

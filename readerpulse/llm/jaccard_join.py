@@ -21,7 +21,7 @@ from xxhash import xxh3_128_digest
 
 from readerpulse.functions.columns import salt
 from readerpulse.llm.count_tree import COUNT, CountTree, common_space, count_vectors, similar
-from readerpulse.llm.documents import KEY_TYPE, row_key, rows_with_keys, texts_of
+from readerpulse.llm.documents import KEY_TYPE, kept_rows, row_key, rows_with_keys, texts_of
 from readerpulse.llm.ragged import Ragged
 from readerpulse.llm.shingles import commonness, overlaps, rarest_tokens, shingle_sets
 from readerpulse.llm.tasks import Chunk, Columns, map_chunks, map_groups
@@ -69,8 +69,8 @@ def similarity_classes(
 def drop_near_duplicates(docs: DataFrame, width: int = 5, threshold: float = 0.8) -> DataFrame:
     """The rows of ``docs`` that have the smallest id of their component, without repeats."""
     classes = similarity_classes(docs, width, threshold)
-    first = classes.where(F.col("key.doc_id").eqNullSafe(F.col("component_id")))
-    return rows_with_keys(docs, first.select("key").distinct()).select("row.*")
+    is_first = F.col("key.doc_id").eqNullSafe(F.col("component_id"))
+    return kept_rows(docs, classes.withColumn("kept", is_first))
 
 
 def _profiles(texts: DataFrame, width: int, threshold: Fraction) -> DataFrame:

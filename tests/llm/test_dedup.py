@@ -4,11 +4,13 @@ from fractions import Fraction
 from itertools import permutations
 
 import pytest
+from pyspark.sql import functions as F
 
 from readerpulse.llm import jobs
-from readerpulse.llm.documents import KEY_TYPE, rows_with_keys
+from readerpulse.llm.documents import KEY_TYPE, kept_rows, row_key, rows_maybe_in, rows_with_keys
 from readerpulse.llm.exact_dedup import DigestIndex, drop_exact_duplicates
 from readerpulse.llm.jaccard_join import drop_near_duplicates, similarity_classes
+from readerpulse.operators import joins
 from tests.llm.corpus import LOWER, ODD_ROWS, documents, edited, prose
 from tests.support.compare import assert_matches_definition, assert_same_rows, rows_of
 
@@ -107,3 +109,18 @@ def test_texts_are_shuffled_once_to_meet_their_keys(spark, settings):
     keys = spark.createDataFrame([((1, 2),)], f"key {KEY_TYPE}")
     rows = rows_with_keys(documents(spark, [(1, "text")]), keys)
     assert rows._jdf.queryExecution().executedPlan().toString().count("Exchange") == 2
+
+
+@pytest.mark.parametrize("filter_words", [1, joins.FILTER_WORDS])
+def test_kept_rows_are_exact_however_crowded_the_filter_is(spark, monkeypatch, filter_words):
+    monkeypatch.setattr(joins, "FILTER_WORDS", filter_words)
+    docs = documents(spark, [(number, "text") for number in [*range(200), 1, 1, 10, None]])
+    verdicts = docs.select(row_key(), (~(F.col("doc_id") % 10).eqNullSafe(0)).alias("kept"))
+    expected = [(None,), *((number,) for number in range(200) if number % 10)]
+    assert rows_of(kept_rows(docs, verdicts), "doc_id") == expected
+
+
+def test_texts_that_are_not_asked_for_stay_out_of_the_shuffle(spark):
+    docs = documents(spark, [(number, "text") for number in range(500)])
+    asked = docs.where("doc_id < 3").select(row_key())
+    assert rows_of(rows_maybe_in(docs, asked), "doc_id") == [(0,), (1,), (2,)]
