@@ -1,5 +1,7 @@
 """Live counts of users, subscribers and sessions."""
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,7 +11,7 @@ from readerpulse.functions.columns import all_present, least_row
 from readerpulse.functions.dates import is_among, month_start, week_end
 from readerpulse.functions.rules import covers_product
 from readerpulse.functions.sketches import approx_distinct
-from readerpulse.operators.joins import join_null_safe
+from readerpulse.operators.joins import join_null_safe, possible_matches
 from readerpulse.operators.segments import with_totals
 from readerpulse.operators.series import history_weeks
 from readerpulse.operators.subscribers import PAGEVIEW_KEY, tier
@@ -65,6 +67,14 @@ def _members(sides: DataFrame) -> DataFrame:
     )
 
 
+def _stored_matches(table: StoredTable, wanted: DataFrame, day: str, key: str) -> DataFrame:
+    """The stored rows with a ``day`` and a ``key`` of ``wanted``, and few others, unshuffled."""
+    days = distinct_dates(wanted, day)
+    sundays = (found + timedelta(6 - found.weekday()) for found in days)
+    stored = table.read_partitions(wanted.schema, {sunday.replace(day=1) for sunday in sundays})
+    return possible_matches(stored.where(is_among(day, days)), wanted, key)
+
+
 def stream_subscriber_activity(
     spark: SparkSession,
     data_dir: str,
@@ -77,7 +87,7 @@ def stream_subscriber_activity(
     Either side may come first, by any delay, so no row can ever be let go. The join's keys are
     therefore kept in a partitioned table beside the target and not in stream state. A batch
     joins only its own pageview ids, and adds the users and pageviews that no other batch has
-    counted, so a replay changes nothing.
+    counted, so a replay changes nothing. What it shuffles follows its own size, not the tables'.
     """
     inputs = Inputs(spark, data_dir)
     pageviews = inputs.stream(PAGEVIEWS, files_per_batch)
@@ -96,19 +106,19 @@ def stream_subscriber_activity(
     counted = StoredTable(spark, f"{table.path}_counted", "month_start")
 
     def count_new(batch: DataFrame, name: str) -> None:
-        days, months = (distinct_dates(batch, column) for column in ("date", "month_start"))
         arrived.append(batch)
-        nearby = arrived.read_partitions(batch.schema, months).where(is_among("date", days))
+        nearby = _stored_matches(arrived, batch, "date", "pageview_id")
         members = _members(nearby.join(batch.select(*PAGEVIEW_KEY), PAGEVIEW_KEY, "left_semi"))
-        noted = members.withColumn("batch", F.lit(name))
-        earlier = counted.read_partitions(noted.schema, months).where(F.col("batch") != name)
-        with cached(join_null_safe(noted, earlier, members.columns, "left_anti")) as new:
-            more = new.groupBy(*TIER_WEEK).agg(
-                F.count_if(F.col("kind") == "user_id").alias("subscribers"),
-                F.count_if(F.col("kind") == "pageview_id").alias("num_pv"),
-            )
-            table.add(more, ["week_end", "tier"], name)
-            counted.append(new)
+        with cached(members.withColumn("batch", F.lit(name))) as noted:
+            known = _stored_matches(counted, noted, "week_end", "member")
+            earlier = known.where(F.col("batch") != name)
+            with cached(join_null_safe(noted, earlier, members.columns, "left_anti")) as new:
+                more = new.groupBy(*TIER_WEEK).agg(
+                    F.count_if(F.col("kind") == "user_id").alias("subscribers"),
+                    F.count_if(F.col("kind") == "pageview_id").alias("num_pv"),
+                )
+                table.add(more, ["week_end", "tier"], name)
+                counted.append(new)
 
     apply_changes(sides, table, count_new, poll_seconds)
     return table.read(SUBSCRIBERS_SCHEMA).drop("month_start")

@@ -9,6 +9,7 @@ import pytest
 
 from readerpulse import streaming
 from readerpulse.sources import stored
+from readerpulse.streaming import audience
 from tests.support.compare import assert_matches_definition, rows_of
 from tests.support.faults import data_files, stopped_at
 from tests.support.odd_rows import odd_tables
@@ -96,6 +97,40 @@ def test_either_side_of_the_subscriber_join_may_come_first(spark, feed):
     assert rows_of(counts) == [(date(2022, 1, 9), "Guide Only", 1, 2)]
 
 
+def test_late_pageview_rewrites_only_the_week_of_its_session(spark, feed):
+    days = {"1": date(2022, 1, 5), "2": date(2022, 1, 12)}
+    feed.deliver(pageviews=[view(f"view-{user}", day, user) for user, day in days.items()])
+    streaming.stream_session_first_touch(spark, feed.source, feed.target)
+    other_week = data_files(feed.target, "last_week=2022-01-16")
+    feed.deliver(pageviews=[view("late", date(2022, 1, 4), "1")])
+    sessions = streaming.stream_session_first_touch(spark, feed.source, feed.target)
+    assert rows_of(sessions, "first_session_pv") == [("late",), ("view-2",)]
+    assert other_week and data_files(feed.target, "last_week=2022-01-16") == other_week
+
+
+def test_late_entitlement_meets_only_the_stored_rows_of_its_view(spark, feed, monkeypatch):
+    # The week of 31 January ends in February.
+    views = [view(f"view-{number}", date(2022, 1, 31), "1") for number in range(50)]
+    views.append(view("earlier", date(2022, 1, 5), "1"))
+    feed.deliver(pageviews=views, entitlements=[entitlement(seen) for seen in views[1:]])
+    streaming.stream_subscriber_activity(spark, feed.source, feed.target)
+    january = data_files(feed.target, "month_start=2022-01-01")
+
+    met, look_up = [], audience._stored_matches
+
+    def counting(*arguments):
+        rows = look_up(*arguments)
+        met.append(rows.count())
+        return rows
+
+    monkeypatch.setattr(audience, "_stored_matches", counting)
+    feed.deliver(entitlements=[entitlement(views[0])])
+    counts = streaming.stream_subscriber_activity(spark, feed.source, feed.target)
+    assert rows_of(counts, "subscribers", "num_pv") == [(1, 1), (1, 50)]
+    assert met == [2, 1]
+    assert january and data_files(feed.target, "month_start=2022-01-01") == january
+
+
 def test_polling_stream_takes_in_new_files_until_stopped(spark, feed):
     feed.deliver(page_events=[event(1, datetime(2022, 1, 5), clicks=1)])
     with ThreadPoolExecutor(1) as pool:
