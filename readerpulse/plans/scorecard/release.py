@@ -33,13 +33,15 @@ def release_scorecard(inputs: Inputs, run_date: date, live: StoredTable, log: St
 
     The metrics are computed once, so those that are published are those that were audited. The
     live rows carry their ``run_date``, so the log stays true even after a run that stopped
-    between publishing and logging.
+    between publishing and logging. A run that stopped while moving its audited files in is
+    finished first, so that even a held run leaves a whole table.
     """
     month = Period.month_before(run_date)
     metrics = materialize(monthly_metrics(inputs, month))
     missing = missing_actuals(metrics, run_date.year, month.first.month)
     candidate = scorecard(metrics, inputs.read(FORECAST), run_date.year)
     candidate = candidate.withColumn("run_date", F.lit(run_date))
+    live.finish_replacement(candidate.schema)
     visible = live.read(candidate.schema) if missing else live.replace(candidate)
     entry = visible.agg(
         F.lit(run_date).alias("run_date"),

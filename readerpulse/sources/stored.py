@@ -1,6 +1,6 @@
 """Output tables: plain Parquet folders that any tool can read, written safely under reruns."""
 
-from collections.abc import Callable, Collection
+from collections.abc import Callable, Collection, Iterator
 from datetime import date
 from enum import Enum, auto
 from secrets import randbelow
@@ -15,6 +15,7 @@ from readerpulse.sources.workspace import scratch_path
 # Spark's readers skip names that start with an underscore.
 _JOURNAL = "_journal"
 _COMPLETE = "_SUCCESS"
+_EMPTIED = "_EMPTIED"
 _PUBLISHED = "_PUBLISHED"
 
 _ATTEMPT_NUMBER = "mapreduce.job.application.attempt.id"
@@ -85,25 +86,27 @@ class StoredTable:
         """Create or wholly replace the table, and return what it then holds.
 
         An existing table stays until the new rows are completely written beside it. Only then is
-        it emptied, and the new files are moved in.
+        it emptied, and the new files are moved in; ``finish_replacement`` resumes such a move.
         """
         own = ("_", ".", "part-", f"{self.partition_by}=")
         foreign = [name for name in self._folder.names() if not name.startswith(own)]
         if foreign:
             raise ValueError(f"{self.path} is not an output table: it holds {foreign[0]}")
+        self.finish_replacement(rows.schema)
         if not self.exists():
             self._writer(rows).parquet(self.path)
             return self.read(rows.schema)
-        with self._folder.parent().staging_area("_replacement-") as stage:
-            self._writer(rows).parquet(stage.path)
-            nothing = self._no_rows(rows.schema).write
-            if self.partition_by:
-                nothing = nothing.partitionBy(self.partition_by)
-            _overwrite(nothing, self.path, "static")
-            for name in set(stage.names()) - {_COMPLETE}:
-                (stage / name).move_to(self._folder / name)
+        with self._replacements().staging_area("table@") as stage:
+            self._writer(rows).parquet(f"{stage.path}/rows")
+            stage.mark(_COMPLETE)
+            self._move_in(stage, rows.schema)
         return self.read(rows.schema)
 
+    def finish_replacement(self, schema: StructType) -> None:
+        """Move in the rest of any replacement that was completely written when its job stopped."""
+        for stage in _unpublished(self._replacements()):
+            self._move_in(stage, schema)
+
     def replace_partitions(self, rows: DataFrame, values: Collection[date]) -> None:
         """Make ``rows`` the content of the named partitions and leave all others alone.
 
@@ -166,11 +169,23 @@ class StoredTable:
 
     def recover(self, schema: StructType | str) -> None:
         """Finish any merge that stopped after its journal folder was complete."""
-        staged = self._folder / _JOURNAL / "staged"
-        for stage in (staged / name for name in staged.names()):
-            markers = stage.names()
-            if _COMPLETE in markers and _PUBLISHED not in markers:
-                self._publish_stage(stage, _as_struct(schema))
+        for stage in _unpublished(self._folder / _JOURNAL / "staged"):
+            self._publish_stage(stage, _as_struct(schema))
+
+    def _replacements(self) -> Folder:
+        return self._folder.parent() / f"_{self.path.rpartition('/')[2]}_replacements"
+
+    def _move_in(self, stage: Folder, schema: StructType) -> None:
+        if not (stage / _EMPTIED).exists():
+            nothing = self._no_rows(schema).write
+            if self.partition_by:
+                nothing = nothing.partitionBy(self.partition_by)
+            _overwrite(nothing, self.path, "static")
+            stage.mark(_EMPTIED)
+        written = stage / "rows"
+        for name in set(written.names()) - {_COMPLETE}:
+            (written / name).move_to(self._folder / name)
+        stage.mark(_PUBLISHED)
 
     def _publish_stage(self, stage: Folder, schema: StructType) -> None:
         rows = self._spark.read.schema(schema).parquet(f"{stage.path}/rows")
@@ -232,6 +247,13 @@ def distinct_dates(rows: DataFrame, column: str) -> list[date]:
     return sorted(row[0] for row in rows.select(column).dropna().distinct().collect())
 
 
+def _unpublished(staged: Folder) -> Iterator[Folder]:
+    for stage in (staged / name for name in staged.names()):
+        markers = stage.names()
+        if _COMPLETE in markers and _PUBLISHED not in markers:
+            yield stage
+
+
 def _overwrite(writer: DataFrameWriter, path: str, partition_mode: str) -> None:
     writer.mode("overwrite").option("partitionOverwriteMode", partition_mode).parquet(path)
 

@@ -11,8 +11,9 @@ from readerpulse.plans import ingest, scorecard, weekly
 from readerpulse.plans.ingest import content_clicks
 from readerpulse.plans.scorecard import release
 from readerpulse.plans.weekly import usage
+from readerpulse.sources.folders import Folder
 from tests.support.compare import rows_of
-from tests.support.faults import data_files
+from tests.support.faults import data_files, stopped_at
 from tests.support.odd_rows import fiscal_calendar
 from tests.support.tables import entitlement, event, view, visit
 
@@ -61,7 +62,9 @@ def test_content_refresh_reads_and_replaces_only_its_dates(spark, tables, tmp_pa
     assert rows_of(spark.read.parquet(target).drop("month_start")) == relabelled
 
 
-def test_incomplete_or_failed_release_leaves_the_last_good_one(spark, tables, tmp_path, break_rows):
+def test_incomplete_or_failed_release_leaves_the_last_good_one(
+    spark, tables, tmp_path, break_rows, monkeypatch
+):
     days = [date(2022, month, 15) for month in (3, 4, 5)]
     searched = {"session_channel_1": "Search", "content_type_1": "Review", "num_pclicks": 1}
     accounts = {"financial_entitlement": "Guide", "subscriber_type": "Guide_Only"}
@@ -90,6 +93,12 @@ def test_incomplete_or_failed_release_leaves_the_last_good_one(spark, tables, tm
         scorecard.scorecard_release_gate(spark, source, [april], target)
     assert rows_of(spark.read.parquet(target), "month_year", "pv") == [(date(2022, 5, 1), 5)] * 2
 
+    monkeypatch.undo()
+    with stopped_at(Folder, "move_to"):
+        scorecard.scorecard_release_gate(spark, source, [april], target)
+    log = scorecard.scorecard_release_gate(spark, source, [may], target)
+    assert rows_of(log.where("status = 'held'")) == [(may, "held", 1, april, 2, 6)]
+
 
 def test_weekly_usage_changes_one_week_and_only_on_a_monday(spark, tables, break_rows):
     elsewhere = view("news-1", MONDAY.date(), "1")

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from readerpulse.functions.periods import Period
 from readerpulse.sources import stored
+from readerpulse.sources.folders import Folder
 from readerpulse.sources.inputs import Inputs
 from readerpulse.sources.schemas import PAGE_EVENTS, PAGEVIEWS, SchemaError
 from readerpulse.sources.stored import StoredTable, save_in_catalog
@@ -151,6 +152,23 @@ def test_replacement_that_fails_leaves_the_old_table(table):
     assert rows_of(table.replace(add_one(table.read(SCHEMA))), "amount") == [(2,), (3,)]
 
 
+@pytest.mark.parametrize("stop", [(stored, "_overwrite"), (Folder, "move_to", 2)])
+def test_replacement_that_stops_while_moving_in_can_be_finished(table, frame, stop):
+    rows = [("c", 3, MONDAY), ("d", 4, TUESDAY)]
+    with stopped_at(*stop):
+        table.replace(frame(*rows))
+    table.finish_replacement(frame().schema)
+    assert rows_of(table.read(SCHEMA)) == rows
+
+
+def test_stopped_replacement_never_displaces_a_later_one(table, frame):
+    with stopped_at(Folder, "move_to", call=2):
+        table.replace(frame(("c", 3, MONDAY), ("d", 4, TUESDAY)))
+    table.replace(frame(("e", 5, None)))
+    table.finish_replacement(frame().schema)
+    assert rows_of(table.read(SCHEMA)) == [("e", 5, None)]
+
+
 def test_catalog_table_keeps_the_partitions_of_earlier_runs(spark, frame):
     for row in [("a", 1, MONDAY), ("b", 2, TUESDAY), ("c", 3, TUESDAY)]:
         save_in_catalog(frame(row), "runs", "day")
