@@ -2,7 +2,8 @@
 
 Each stage takes all that the one before it kept, and all but the last return the documents with
 their own columns. A stage's result is stored in the shared folder before the next reads it, so a
-lost executor never costs more than the current stage.
+lost executor never costs more than the current stage. With a working folder, neither does a run
+that stops altogether.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,7 +17,11 @@ from readerpulse.llm.packing import pack
 from readerpulse.llm.pieces import tokenizer_file
 from readerpulse.llm.pii import fit_span_classifier
 from readerpulse.llm.toxicity import fit_toxicity
+from readerpulse.sources.folders import Folder
 from readerpulse.sources.stored import StoredTable
+from readerpulse.sources.workspace import shared_folder
+
+_FINISHED = "_FINISHED"
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -57,9 +62,28 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the ``documents`` of the folder, and return the packed pieces."""
-    docs = read_table(spark, sf_dir)
-    for _, stage in STAGES:
-        docs = StoredTable(spark, None).replace(stage(spark, docs, sf_dir))
+def run(spark: SparkSession, sf_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Apply the stages to the ``documents`` of the folder, and return the packed pieces.
+
+    A ``work_dir`` keeps each stage's table under the stage's name, and a rerun starts at the
+    first unfinished one, so give each corpus a folder of its own. Without it, the tables between
+    the stages, each nearly a copy of the corpus, are removed once the pieces are stored.
+    """
+    if work_dir:
+        return _through(STAGES, spark, sf_dir, Folder(spark, work_dir))
+    *cleaning, (_, packing) = STAGES
+    with Folder(spark, shared_folder(spark)).staging_area("corpus-") as scratch:
+        cleaned = _through(cleaning, spark, sf_dir, scratch)
+        return StoredTable(spark, None).replace(packing(spark, cleaned, sf_dir))
+
+
+def _through(stages: list, spark: SparkSession, sf_dir: str, work: Folder) -> DataFrame:
+    docs, resuming = read_table(spark, sf_dir), True
+    for name, stage in stages:
+        folder = work / name
+        resuming = resuming and (folder / _FINISHED).exists()
+        if not resuming:
+            StoredTable(spark, folder.path).replace(stage(spark, docs, sf_dir))
+            folder.mark(_FINISHED)
+        docs = spark.read.parquet(folder.path)
     return docs

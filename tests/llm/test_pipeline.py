@@ -1,12 +1,17 @@
 import random
+from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from readerpulse.llm.jobs import JOBS
+from readerpulse.sources.folders import Folder
 from readerpulse.sources.stored import StoredTable
+from readerpulse.sources.workspace import shared_folder
 from tests.llm.corpus import ODD_ROWS, documents, edited, prose
 from tests.support.compare import rows_of
+from tests.support.faults import stopped_at
 
 MORE = ", lang string, source string, n_chars long"
 
@@ -42,6 +47,39 @@ def test_each_stage_removes_its_own_cases_and_nothing_else(spark, tmp_path):
     assert rows_of(first_pieces, "doc_id") == rows_of(docs, "doc_id")
 
 
+@pytest.fixture
+def stage_calls(monkeypatch) -> list[str]:
+    """Puts in three stages that append their names to the texts, and lists their calls."""
+    calls = []
+
+    def appending(name: str):
+        def stage(spark, docs, sf_dir):
+            calls.append(name)
+            return docs.withColumn("text", F.concat("text", F.lit(name)))
+
+        return name, stage
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [appending(name) for name in "abc"])
+    return calls
+
+
+def test_rerun_starts_at_the_stage_that_stopped(spark, tmp_path, stage_calls):
+    source, work = write_corpus(spark, tmp_path, [(1, "-")], []), str(tmp_path / "work")
+    with stopped_at(Folder, "mark", call=2):
+        corpus_pipeline.run(spark, source, work)
+    for _ in range(2):
+        assert rows_of(corpus_pipeline.run(spark, source, work), "text") == [("-abc",)]
+    assert stage_calls == ["a", "b", "b", "c"]
+
+
+def test_only_the_result_outlives_a_run_without_a_working_folder(spark, tmp_path, stage_calls):
+    shared = Path(shared_folder(spark))
+    before = set(shared.iterdir())
+    result = corpus_pipeline.run(spark, write_corpus(spark, tmp_path, [(1, "-")], []))
+    assert rows_of(result, "text") == [("-abc",)]
+    assert len(set(shared.iterdir()) - before) == 1
+
+
 @pytest.fixture(scope="module")
 def empty_corpus(spark, tmp_path_factory) -> str:
     return write_corpus(spark, tmp_path_factory.mktemp("corpus"), [], [])
