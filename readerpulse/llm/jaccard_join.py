@@ -21,7 +21,14 @@ from xxhash import xxh3_128_digest
 
 from readerpulse.functions.columns import salt
 from readerpulse.llm.count_tree import COUNT, CountTree, common_space, count_vectors, similar
-from readerpulse.llm.documents import KEY_TYPE, kept_rows, row_key, rows_with_keys, texts_of
+from readerpulse.llm.documents import (
+    KEY_TYPE,
+    kept_rows,
+    row_key,
+    rows_maybe_in,
+    rows_with_keys,
+    texts_of,
+)
 from readerpulse.llm.ragged import Ragged
 from readerpulse.llm.shingles import commonness, overlaps, rarest_tokens, shingle_sets
 from readerpulse.llm.tasks import Chunk, Columns, map_chunks, map_groups
@@ -61,8 +68,9 @@ def similarity_classes(
         )
     )
     tiles = _tiles(classes, _cells(profiles, classes, least), block_size)
-    candidates = rows_with_keys(texts, _candidates(tiles, least))
-    linked = materialize(_verified(candidates, width, least))
+    candidates = materialize(_candidates(tiles, least))
+    with_texts = rows_with_keys(rows_maybe_in(texts, candidates), candidates)
+    linked = materialize(_verified(with_texts, width, least))
     return _verdicts(profiles, classes, linked)
 
 
