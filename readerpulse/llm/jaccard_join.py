@@ -7,8 +7,9 @@
 4. Only texts in such pairs are sent to the tile, where the pairs are verified on whole sets.
 5. A tile reports a count of links and one edge per class, and the edges are joined up.
 
-Memory per task is bounded by the tile. Work grows with the number of pairs of different texts
-that are nearly similar, since every link is counted, but no pair is ever a row.
+Memory per task is bounded by the tile, and no pair is ever a row. Counting links takes work for
+every pair of different texts that are nearly similar. Finding just the components does not,
+since texts that are known to be connected need not meet.
 """
 
 from fractions import Fraction
@@ -19,7 +20,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
-from readerpulse.functions.columns import salt
 from readerpulse.llm.count_tree import COUNT, CountTree, common_space, count_vectors, similar
 from readerpulse.llm.documents import (
     KEY_TYPE,
@@ -32,16 +32,15 @@ from readerpulse.llm.documents import (
 from readerpulse.llm.ragged import Ragged
 from readerpulse.llm.shingles import commonness, overlaps, rarest_tokens, shingle_sets
 from readerpulse.llm.tasks import Chunk, Columns, map_chunks, map_groups
+from readerpulse.llm.tiles import TILE, all_tiles, cell_visits, remaining_tiles, scouting_tiles
 from readerpulse.operators.graphs import connected_components
 from readerpulse.operators.joins import join_lookup
 from readerpulse.sources.workspace import materialize
 
 BLOCK_SIZE = 512
-# A long text takes the room of several in a block: one for each so many shingles.
-SHINGLES_PER_PLACE = 1024
 
 _KEY = f"key {KEY_TYPE}"
-_TILE = ("cell", "low", "high")
+_CLASS = ("digest", "n_shingles", "key")
 
 
 def similarity_classes(
@@ -55,30 +54,77 @@ def similarity_classes(
     that share an id are one node of the components. A row without an id is matched only through
     equal sets; if none of those has an id, its component is null.
     """
-    if width < 1 or not 0 < threshold <= 1:
-        raise ValueError("need a width of at least 1 and a threshold above 0 and at most 1")
-    least = Fraction(threshold).limit_denominator(10**6)
-    texts = texts_of(docs)
-    profiles = materialize(_profiles(texts, width, least))
-    classes = materialize(
-        profiles.groupBy("digest", "n_shingles").agg(
-            F.min(F.when(F.col("key.doc_id").isNotNull(), F.col("key"))).alias("key"),
-            F.count("*").alias("copies"),
-            F.first("point").alias("point"),
-        )
-    )
-    tiles = _tiles(classes, _cells(profiles, classes, least), block_size)
-    candidates = materialize(_candidates(tiles, least))
-    with_texts = rows_with_keys(rows_maybe_in(texts, candidates), candidates)
-    linked = materialize(_verified(with_texts, width, least))
-    return _verdicts(profiles, classes, linked)
+    search = _Search(docs, width, threshold)
+    linked = search.links(all_tiles(search.classes, cell_visits(search.cells, block_size)))
+    links = linked.groupBy("key").agg(F.sum("links").alias("links"))
+    n_links = (F.zeroifnull("links") + F.col("copies") - 1).alias("n_links")
+    counted = search.classes.join(links, "key", "left").select(*_CLASS, n_links)
+    verdicts = search.verdicts(counted, connected_components(_edges(linked)))
+    return verdicts.withColumn("n_links", F.zeroifnull("n_links"))
+
+
+def similarity_components(
+    docs: DataFrame, width: int = 5, threshold: float = 0.8, block_size: int = BLOCK_SIZE
+) -> DataFrame:
+    """Exactly the rows of ``similarity_classes`` without ``n_links``, for far less work in crowds.
+
+    In a cell of several blocks, a few scouts meet all classes first. That connects most of a
+    group of near copies. Only the classes left outside the cell's largest component then meet
+    all others, so such a group costs in proportion to its size, and not to its square.
+    """
+    search = _Search(docs, width, threshold)
+    visits = materialize(cell_visits(search.cells, block_size))
+    components = connected_components(_edges(search.links(scouting_tiles(search.classes, visits))))
+    crowded = visits.where(F.array_max("visits.blocks") > 1)
+    if not crowded.isEmpty():
+        late = search.links(remaining_tiles(search.classes, crowded, components, block_size))
+        if not late.isEmpty():
+            components = connected_components(_edges(late).union(components))
+    return search.verdicts(search.classes.select(*_CLASS), components)
 
 
 def drop_near_duplicates(docs: DataFrame, width: int = 5, threshold: float = 0.8) -> DataFrame:
     """The rows of ``docs`` that have the smallest id of their component, without repeats."""
-    classes = similarity_classes(docs, width, threshold)
+    components = similarity_components(docs, width, threshold)
     is_first = F.col("key.doc_id").eqNullSafe(F.col("component_id"))
-    return kept_rows(docs, classes.withColumn("kept", is_first))
+    return kept_rows(docs, components.withColumn("kept", is_first))
+
+
+class _Search:
+    """The ``classes`` of equal sets in a table of documents, and the ``cells`` where they meet."""
+
+    def __init__(self, docs: DataFrame, width: int, threshold: float):
+        if width < 1 or not 0 < threshold <= 1:
+            raise ValueError("need a width of at least 1 and a threshold above 0 and at most 1")
+        self._width, self._least = width, Fraction(threshold).limit_denominator(10**6)
+        self._texts = texts_of(docs)
+        self._profiles = materialize(_profiles(self._texts, width, self._least))
+        self.classes = materialize(
+            self._profiles.groupBy("digest", "n_shingles").agg(
+                F.min(F.when(F.col("key.doc_id").isNotNull(), F.col("key"))).alias("key"),
+                F.count("*").alias("copies"),
+                F.first("point").alias("point"),
+            )
+        )
+        self.cells = materialize(_cells(self._profiles, self.classes, self._least))
+
+    def links(self, tiles: DataFrame) -> DataFrame:
+        """The verified links in ``tiles``. Few texts without a surviving pair are shuffled."""
+        candidates = materialize(_candidates(tiles, self._least))
+        with_texts = rows_with_keys(rows_maybe_in(self._texts, candidates), candidates)
+        return materialize(_verified(with_texts, self._width, self._least))
+
+    def verdicts(self, classes: DataFrame, components: DataFrame) -> DataFrame:
+        """Every row with its ``component_id``, and with any further columns of its class."""
+        own_id, more = F.col("key.doc_id"), classes.drop(*_CLASS).columns
+        outcomes = (
+            classes.where(F.col("n_shingles") > 0)
+            .join(components, own_id == F.col("node"), "left")
+            .select("digest", F.coalesce("component", own_id).alias("component"), *more)
+        )
+        return join_lookup(self._profiles, outcomes, "digest").select(
+            "key", "n_shingles", F.coalesce("component", own_id).alias("component_id"), *more
+        )
 
 
 def _profiles(texts: DataFrame, width: int, threshold: Fraction) -> DataFrame:
@@ -136,41 +182,6 @@ def _power(size: Column) -> Column:
     return F.floor(F.log2(F.greatest(size, F.lit(1))))
 
 
-def _tiles(classes: DataFrame, cells: DataFrame, block_size: int) -> DataFrame:
-    """Each class once for every tile of its ``block``, with its ``earlier`` cells."""
-    cells = materialize(cells)
-    places = F.sum(F.ceil(F.col("n_shingles") / SHINGLES_PER_PLACE))
-    loads = (
-        cells.groupBy("cell")
-        .agg(
-            F.least(F.ceil(places / block_size), F.count("*")).cast("int").alias("blocks"),
-            ((F.count("*") > 1) & F.bool_or("home")).alias("useful"),
-        )
-        .where("useful")
-    )
-    visits = (
-        join_lookup(cells, loads, "cell", "inner")
-        .groupBy("key")
-        .agg(F.collect_set(F.struct("cell", "blocks")).alias("visits"))
-    )
-    return (
-        classes.join(visits, "key")
-        .select("key", "copies", "point", F.col("visits.cell").alias("cells"), F.inline("visits"))
-        .withColumn("block", salt(F.col("blocks"), "key"))
-        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-        .select(
-            "cell",
-            F.least("block", "other").alias("low"),
-            F.greatest("block", "other").alias("high"),
-            "block",
-            "key",
-            "copies",
-            "point",
-            F.filter("cells", lambda cell: cell < F.col("cell")).alias("earlier"),
-        )
-    )
-
-
 def _candidates(tiles: DataFrame, threshold: Fraction) -> DataFrame:
     """The classes that have a surviving pair in a tile, with the ``seat`` of each partner."""
 
@@ -189,11 +200,11 @@ def _candidates(tiles: DataFrame, threshold: Fraction) -> DataFrame:
             counts = np.bincount(ones, minlength=len(seated))
             found.append((start + seated, np.arange(len(seated)), others, counts))
         rows, seats, partners, counts = map(np.concatenate, zip(*found))
-        carried = chunk.select([*_TILE, "key", "copies"]).take(rows).columns
+        carried = chunk.select([*TILE, "key", "copies"]).take(rows).columns
         return *carried, seats, Ragged.of_sizes(partners, counts).to_lists()
 
     schema = f"cell long, low int, high int, {_KEY}, copies long, seat int, partners array<int>"
-    return map_groups(tiles, _TILE, "key", search, schema)
+    return map_groups(tiles, TILE, "key", search, schema)
 
 
 def _tile_pairs(points: Ragged, sides: np.ndarray, threshold: Fraction) -> np.ndarray:
@@ -224,8 +235,8 @@ def _verified(candidates: DataFrame, width: int, threshold: Fraction) -> DataFra
         roots = chunk["key"].field("doc_id").take(_first_in_reach(len(chunk), ones, others))
         return chunk["key"].filter(links > 0), links[links > 0], roots.filter(links > 0)
 
-    rows = candidates.select(*_TILE, "seat", "key", "copies", "partners", "row.text")
-    return map_groups(rows, _TILE, "seat", verify, f"{_KEY}, links long, root long")
+    rows = candidates.select(*TILE, "seat", "key", "copies", "partners", "row.text")
+    return map_groups(rows, TILE, "seat", verify, f"{_KEY}, links long, root long")
 
 
 def _first_in_reach(count: int, ones: np.ndarray, others: np.ndarray) -> np.ndarray:
@@ -237,23 +248,5 @@ def _first_in_reach(count: int, ones: np.ndarray, others: np.ndarray) -> np.ndar
     return roots
 
 
-def _verdicts(profiles: DataFrame, classes: DataFrame, linked: DataFrame) -> DataFrame:
-    own_id = F.col("key.doc_id")
-    components = connected_components(linked.select(own_id, "root").toDF("source", "target"))
-    links = linked.groupBy("key").agg(F.sum("links").alias("links"))
-    links = links.join(components, own_id == F.col("node"), "left")
-    outcomes = (
-        classes.where(F.col("n_shingles") > 0)
-        .join(links, "key", "left")
-        .select(
-            "digest",
-            F.coalesce("component", own_id).alias("component"),
-            (F.zeroifnull("links") + F.col("copies") - 1).alias("n_links"),
-        )
-    )
-    return join_lookup(profiles, outcomes, "digest").select(
-        "key",
-        "n_shingles",
-        F.coalesce("component", own_id).alias("component_id"),
-        F.zeroifnull("n_links").alias("n_links"),
-    )
+def _edges(linked: DataFrame) -> DataFrame:
+    return linked.select("key.doc_id", "root").toDF("source", "target")

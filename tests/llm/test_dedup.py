@@ -6,10 +6,14 @@ from itertools import permutations
 import pytest
 from pyspark.sql import functions as F
 
-from readerpulse.llm import jobs
+from readerpulse.llm import jaccard_join, jobs
 from readerpulse.llm.documents import KEY_TYPE, kept_rows, row_key, rows_maybe_in, rows_with_keys
 from readerpulse.llm.exact_dedup import DigestIndex, drop_exact_duplicates
-from readerpulse.llm.jaccard_join import drop_near_duplicates, similarity_classes
+from readerpulse.llm.jaccard_join import (
+    drop_near_duplicates,
+    similarity_classes,
+    similarity_components,
+)
 from readerpulse.operators import joins
 from tests.llm.corpus import LOWER, ODD_ROWS, documents, edited, prose
 from tests.support.compare import assert_matches_definition, assert_same_rows, rows_of
@@ -60,6 +64,34 @@ def test_similarity_classes_equal_a_comparison_of_all_pairs(spark, width, thresh
     assert_same_rows(found, by_all_pairs(rows, width, threshold))
 
 
+def test_components_keep_the_links_that_no_scout_finds(spark):
+    chance = random.Random(3)
+    shared, drifting = prose(chance, 60), [prose(chance, 60)]
+    for _ in range(40):
+        drifting.append(edited(chance, drifting[-1], 3))
+    groups = [f"{shared} {prose(chance, 16)}" for _ in range(3)]
+    texts = [*drifting, *(edited(chance, text, chance.randrange(7)) for text in groups * 70)]
+    chance.shuffle(texts)
+    rows = [*enumerate(texts), *ODD_ROWS]
+    components = similarity_components(documents(spark, rows), 2, 0.8, block_size=4)
+    found = rows_of(components, "key.doc_id", "n_shingles", "component_id")
+    assert_same_rows(found, [row[:3] for row in by_all_pairs(rows, 2, "0.8")])
+
+
+def test_crowd_of_near_copies_is_connected_by_few_pairs_for_each(spark, monkeypatch):
+    chance, crowd, verified = random.Random(1), 4000, []
+    text, verify = prose(chance, 200), jaccard_join._verified
+
+    def counting(candidates, *settings):
+        verified.append(candidates.agg(F.sum(F.size("partners"))).first()[0] or 0)
+        return verify(candidates, *settings)
+
+    monkeypatch.setattr(jaccard_join, "_verified", counting)
+    docs = documents(spark, [(number, edited(chance, text, 1)) for number in range(crowd)])
+    assert rows_of(similarity_components(docs).groupBy("component_id").count()) == [(0, crowd)]
+    assert crowd <= sum(verified) < 100 * crowd
+
+
 def test_one_row_of_each_group_of_near_copies_stays(spark):
     text = prose(random.Random(1), 100)
     rows = [(3, text), (2, f"{text} more"), (2, f"{text} more"), (None, text), (4, None), (5, "")]
