@@ -98,10 +98,15 @@ class _Search:
             raise ValueError("need a width of at least 1 and a threshold above 0 and at most 1")
         self._width, self._least = width, Fraction(threshold).limit_denominator(10**6)
         self._texts = texts_of(docs)
-        self._profiles = materialize(_profiles(self._texts, width, self._least))
+        # Routing goes by a number of the row's own, since any number of texts may share an id.
+        has_id = F.col("key.doc_id").isNotNull()
+        number = F.when(has_id, F.monotonically_increasing_id())
+        profiles = _profiles(self._texts, width, self._least)
+        self._profiles = materialize(profiles.withColumn("number", number))
         self.classes = materialize(
             self._profiles.groupBy("digest", "n_shingles").agg(
-                F.min(F.when(F.col("key.doc_id").isNotNull(), F.col("key"))).alias("key"),
+                F.min(F.when(has_id, F.col("key"))).alias("key"),
+                F.min("number").alias("number"),
                 F.count("*").alias("copies"),
                 F.first("point").alias("point"),
             )
@@ -148,25 +153,25 @@ def _profiles(texts: DataFrame, width: int, threshold: Fraction) -> DataFrame:
 def _cells(profiles: DataFrame, classes: DataFrame, threshold: Fraction) -> DataFrame:
     """A row for each class in each ``cell``, saying whether its size is at ``home`` there.
 
-    A shared token stands for the least id that lists it, so near copies, which share very many
+    A shared token stands for the first row that lists it, so near copies, which share very many
     tokens, meet in a few cells only. Those are split by the power of two of the set size, and a
     class also visits the powers below its own in which it could have a partner.
     """
-    listed = profiles.select("key.doc_id", F.explode("rarest").alias("token")).dropna()
+    listed = profiles.select("number", F.explode("rarest").alias("token")).dropna()
     shared = (
         listed.groupBy("token")
-        .agg(F.min("doc_id").alias("anchor"), F.count("*").alias("listings"))
+        .agg(F.min("number").alias("anchor"), F.count("*").alias("listings"))
         .where(F.col("listings") > 1)
     )
     anchors = (
         join_lookup(listed, shared, "token", "inner")
-        .groupBy("doc_id")
+        .groupBy("number")
         .agg(F.collect_set("anchor").alias("anchors"))
     )
     size = F.col("n_shingles")
     smallest_partner = F.floor(size * threshold.numerator / threshold.denominator)
     return (
-        classes.join(anchors, F.col("key.doc_id") == F.col("doc_id"))
+        classes.join(anchors, "number")
         .withColumn("anchor", F.explode("anchors"))
         .withColumn("power", F.explode(F.sequence(_power(smallest_partner), _power(size))))
         .select(

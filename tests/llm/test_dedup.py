@@ -92,6 +92,14 @@ def test_crowd_of_near_copies_is_connected_by_few_pairs_for_each(spark, monkeypa
     assert crowd <= sum(verified) < 100 * crowd
 
 
+def test_texts_that_share_an_id_visit_only_their_own_cells(spark):
+    chance = random.Random(1)
+    texts = [prose(chance, 100) for _ in range(200)]
+    rows = [*enumerate(texts, 1), *((0, f"{text} more") for text in texts)]
+    cells = jaccard_join._Search(documents(spark, rows), 5, 0.8).cells
+    assert len(rows) <= cells.count() <= 2 * len(rows)
+
+
 def test_one_row_of_each_group_of_near_copies_stays(spark):
     text = prose(random.Random(1), 100)
     rows = [(3, text), (2, f"{text} more"), (2, f"{text} more"), (None, text), (4, None), (5, "")]
