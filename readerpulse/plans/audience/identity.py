@@ -22,7 +22,8 @@ def shared_device_edges(pageviews: DataFrame, events: DataFrame, max_users: int)
     """
     viewers = pageviews.where(all_present("pageview_id", "user_id"))
     viewers = viewers.select("pageview_id", "user_id").distinct()
-    devices = events.where(all_present("pageview_id", "agent_id")).select("pageview_id", "agent_id")
+    devices = events.where(all_present("pageview_id", "agent_id"))
+    devices = devices.select("pageview_id", "agent_id").distinct()
     crowded = viewers.groupBy("pageview_id").count().where(F.col("count") > max_users).drop("count")
     few_viewers = join_lookup(viewers, crowded, "pageview_id", "left_anti")
     links = materialize(
