@@ -70,7 +70,8 @@ def similarity_components(
 
     In a cell of several blocks, a few scouts meet all classes first. That connects most of a
     group of near copies. Only the classes left outside the cell's largest component then meet
-    all others, so such a group costs in proportion to its size, and not to its square.
+    all others, so such a group costs in proportion to its size, and not to its square. A crowd
+    whose texts are alike but seldom linked leaves many outside, and gains little.
     """
     search = _Search(docs, width, threshold)
     visits = materialize(cell_visits(search.cells, block_size))
