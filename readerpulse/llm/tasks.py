@@ -18,10 +18,11 @@ Chunk = pa.RecordBatch
 Columns = Sequence[pa.Array | np.ndarray | list]
 
 
-def _chunks(batch: pa.RecordBatch, max_bytes: int) -> Iterator[Chunk]:
+def split_chunks(batch: pa.RecordBatch, max_bytes: int = CHUNK_BYTES) -> Iterator[Chunk]:
+    """The rows in their order, as chunks of which only a single row may exceed ``max_bytes``."""
     if len(batch) > 1 and max(batch.nbytes, len(batch) * LEAST_ROW_BYTES) > max_bytes:
-        yield from _chunks(batch[: len(batch) // 2], max_bytes)
-        yield from _chunks(batch[len(batch) // 2 :], max_bytes)
+        yield from split_chunks(batch[: len(batch) // 2], max_bytes)
+        yield from split_chunks(batch[len(batch) // 2 :], max_bytes)
     elif len(batch):
         yield batch
 
@@ -36,7 +37,7 @@ def map_tasks(
     arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        chunks = (chunk for batch in batches for chunk in _chunks(batch, max_bytes))
+        chunks = (chunk for batch in batches for chunk in split_chunks(batch, max_bytes))
         for columns in compute(chunks):
             yield pa.record_batch(list(columns), schema=arrow_schema)
 

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from readerpulse.functions.columns import salt, total
 from readerpulse.llm.documents import binary_labels, texts_of
 from readerpulse.llm.ragged import Ragged
-from readerpulse.llm.tasks import Chunk, Columns, PerWorker, map_chunks, map_groups
+from readerpulse.llm.tasks import Chunk, Columns, PerWorker, map_chunks, map_groups, split_chunks
 from readerpulse.llm.weak_labels import sigmoid
 from readerpulse.llm.words import NOT_ALPHANUMERIC, chain, folded, folding, hash_spans, word_spans
 from readerpulse.sources.workspace import materialize
@@ -81,16 +81,33 @@ class Ftrl:
         return np.copysign(excess, -drift) / ((self.beta + norms) / self.alpha + self.l2)
 
 
-def fit_shard(features: Ragged, labels: np.ndarray, learner: Ftrl) -> Columns:
-    """The hashes and non-zero weights learned from sets of features, the intercept among them.
+def _recurring(parts: list[Ragged]) -> np.ndarray:
+    """The sorted hashes that lie in more than one set, and that of the intercept."""
+    ordered = np.concatenate([part.values for part in parts])
+    ordered.sort()
+    repeats = ordered[1:] == ordered[:-1]
+    repeats[1:] &= ~repeats[:-1]
+    return np.union1d(ordered[1:][repeats], [_INTERCEPT])
+
+
+def _coded(shard: Chunk) -> tuple[np.ndarray, Ragged]:
+    """A shard's recurring hashes, and each text's places among them, found chunk by chunk."""
+    parts = [word_features(chunk["text"]).distinct() for chunk in split_chunks(shard)]
+    hashes = _recurring(parts)
+    for at, features in enumerate(parts):
+        places = np.minimum(np.searchsorted(hashes, features.values), len(hashes) - 1)
+        parts[at] = features.holding(places).where(hashes[places] == features.values)
+    sizes = np.concatenate([part.sizes for part in parts])
+    return hashes, Ragged.of_sizes(np.concatenate([part.values for part in parts]), sizes)
+
+
+def fit_shard(shard: Chunk, learner: Ftrl) -> Columns:
+    """The hashes and non-zero weights learned from labelled texts, the intercept among them.
 
     A feature of a single example could only memorise it, and is left out. The others are scaled
     by their naive Bayes log-count ratio (Wang and Manning, 2012), which mutes ordinary words.
     """
-    ordered = np.sort(features.values)
-    hashes = np.unique(np.append(ordered[1:][ordered[1:] == ordered[:-1]], _INTERCEPT))
-    places = np.minimum(np.searchsorted(hashes, features.values), len(hashes) - 1)
-    examples = features.holding(places).where(hashes[places] == features.values)
+    (hashes, examples), labels = _coded(shard), shard["label"].to_numpy()
     seen = np.bincount(examples.values, minlength=len(hashes))
     toxic = np.bincount(examples.values, labels[examples.rows], len(hashes))
     usual = (toxic.sum() + 1) / (seen.sum() + 2)
@@ -168,10 +185,7 @@ def fit_toxicity(
     shards = 1 + examples.agg(total(F.octet_length("text"))).first()[0] // shard_bytes
 
     def learn(chunk: Chunk, offsets: np.ndarray) -> Columns:
-        fits = [
-            fit_shard(word_features(shard["text"]).distinct(), shard["label"].to_numpy(), learner)
-            for shard in (chunk[start:end] for start, end in pairwise(offsets))
-        ]
+        fits = [fit_shard(chunk[start:end], learner) for start, end in pairwise(offsets)]
         return [np.concatenate(column) for column in zip(*fits)]
 
     dealt = examples.withColumns({"shard": salt(shards, "text"), "draw": F.xxhash64("text")})
