@@ -13,7 +13,7 @@ from readerpulse.functions.columns import all_present, salt, total
 from readerpulse.operators.joins import join_lookup, stack
 from readerpulse.sources.workspace import materialize
 
-# The most nodes whose values are broadcast, and the most edges of one node in one task.
+# The links that a task is sized for, and the most edges of one node in one task.
 SHARD_SIZE = 500_000
 LEAST_LINKS_PER_TASK = 20_000
 STEPS_PER_PASS = 6
@@ -35,8 +35,8 @@ class _Graph:
     ``share`` of the weight that leaves its sender, and its receiver's number of ``out_edges``.
     Every node also has an ``own`` link, without a share, that leads back to it.
 
-    Up to ``shard_size`` nodes, values are broadcast and a step shuffles nothing. Beyond that
-    they are shuffled to the links, and a hub's links are cut into shards that each get a copy.
+    Values are shuffled to the links, and a hub's links are cut into shards that each get a copy.
+    They are never broadcast, which would gather all of them in one process at every step.
     """
 
     def __init__(self, edges: DataFrame, shard_size: int):
@@ -50,7 +50,6 @@ class _Graph:
             .withColumn("id", F.monotonically_increasing_id())
         )
         node_count, edge_count = self.nodes.agg(F.count("*"), total("out_edges")).first()
-        self._small = node_count <= shard_size
         self._shards = (F.floor(F.col("out_edges") / shard_size) + 1).cast("int")
 
         senders = self.nodes.select(
@@ -68,9 +67,10 @@ class _Graph:
         own = receivers.select(F.col("to").alias("id"), F.lit(0).alias("shard"), "to", "out_edges")
         links = stack([outward, own])
         size, cores = node_count + edge_count, edges.sparkSession.sparkContext.defaultParallelism
-        tasks = max(size // shard_size, min(cores, size // LEAST_LINKS_PER_TASK), 1)
-        layout = ["to"] if self._small else ["id", "shard"]
-        self._links = materialize(links).repartition(tasks, *layout).persist()
+        # A join leaves the links in place only if they are cached, in more than one partition.
+        tasks = max(size // shard_size, min(cores, size // LEAST_LINKS_PER_TASK), 2)
+        self._links = materialize(links).repartition(tasks, "id", "shard").persist()
+        self._links.count()
 
     def step(
         self, values: DataFrame, *aggregates: Column, sends: Column | None = None
@@ -80,13 +80,9 @@ class _Graph:
         ``values`` has the ``id`` and ``out_edges`` of ``nodes``, and so has the result. A node
         for which ``sends`` is false uses its own link only.
         """
-        if self._small:
-            messages = self._links.join(F.broadcast(values.drop("out_edges")), "id")
-        else:
-            copies = values.withColumn("shard", F.explode(F.sequence(F.lit(0), self._shards - 1)))
-            copies = copies.drop("out_edges").hint("shuffle_hash")
-            messages = self._links.join(copies, ["id", "shard"])
-        messages = messages.withColumn("own", F.isnull("share"))
+        copies = values.withColumn("shard", F.explode(F.sequence(F.lit(0), self._shards - 1)))
+        copies = copies.drop("out_edges").hint("shuffle_hash")
+        messages = self._links.join(copies, ["id", "shard"]).withColumn("own", F.isnull("share"))
         if sends is not None:
             messages = messages.where(F.col("own") | sends)
         received = messages.groupBy(F.col("to").alias("id"))

@@ -3,6 +3,7 @@ import random
 import numpy as np
 import pytest
 
+from readerpulse.operators import graphs
 from readerpulse.operators.graphs import connected_components, distances, page_rank
 from readerpulse.plans.audience import identity_stitching
 from readerpulse.plans.navigation import page_importance
@@ -25,6 +26,23 @@ def solved_ranks(edges: list[tuple]) -> dict[str, float]:
     return dict(zip(nodes, np.linalg.solve(np.identity(len(nodes)) - following.T, jumps)))
 
 
+@pytest.fixture
+def pass_plans(monkeypatch, capsys) -> list[str]:
+    """Gathers the executed plan of each pass over a graph's cached links."""
+    plans, materialize = [], graphs.materialize
+
+    def recording(rows):
+        stored = materialize(rows)
+        rows.explain()
+        plan = capsys.readouterr().out
+        if "InMemoryTableScan" in plan:
+            plans.append(plan)
+        return stored
+
+    monkeypatch.setattr(graphs, "materialize", recording)
+    return plans
+
+
 @pytest.mark.parametrize("source", ["sample_dir", "odd_dir"])
 def test_importance_matches_the_solved_chain(spark, request, source):
     data_dir = request.getfixturevalue(source)
@@ -49,6 +67,21 @@ def test_distances_follow_long_chains_and_shortcuts(spark, shard_size):
     assert rows_of(found) == sorted(expected.items())
 
 
+def test_ranks_are_never_broadcast(spark, pass_plans):
+    edges = [("a", "b", 2), ("a", "c", 1), ("b", "c", 1), ("c", "a", 1), ("c", "end", 3)]
+    ranks = page_rank(frame_of(spark, edges, EDGES))
+    assert dict(ranks.collect()) == pytest.approx(solved_ranks(edges), rel=1e-7)
+    assert {plan.count("BroadcastExchange") for plan in pass_plans} == {0}
+
+
+def test_distances_are_never_broadcast(spark, pass_plans):
+    edges = [(str(n), str(n + 1), 1) for n in range(8)]
+    found = distances(frame_of(spark, edges, EDGES), frame_of(spark, [("0",)], "node string"))
+    assert rows_of(found) == [(str(n), n) for n in range(9)]
+    # The first pass also looks up the origins, which Spark may broadcast if they measure small.
+    assert {plan.count("BroadcastExchange") for plan in pass_plans[1:]} == {0}
+
+
 def test_components_of_shuffled_chains_and_a_star(spark):
     nodes = [f"n{number:04}" for number in range(900)]
     random.Random(3).shuffle(nodes)
